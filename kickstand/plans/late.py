@@ -36,7 +36,7 @@ def merge_late_pings(messages: DataFrame, warehouse: Warehouse) -> list[str]:
     if days:
         stale = warehouse.folder.read_note(_STALE_DAYS, [])
         warehouse.folder.write_note(_STALE_DAYS, sorted({*stale, *days}))
-        staging.replace_days(apply_corrections(staging.read(days), winners).transform(on_days, days), days)
+        staging.replace(apply_corrections(staging.read(days), winners).transform(on_days, days), days)
     return days
 
 

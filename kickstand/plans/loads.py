@@ -39,7 +39,7 @@ def load_pings(landing: Landing, warehouse: Warehouse, days: Collection[str], tr
     tallies = _check_ping_files(landing, days)
     failures = {day: failure for day in days if (failure := _failure_of(ping_path(day), tallies.get(day)))}
     accepted = {day: tally for day, tally in tallies.items() if day not in failures}
-    staging.replace_days(_ping_records(landing, accepted), days)
+    staging.replace(_ping_records(landing, accepted), days)
     return failures
 
 
@@ -55,8 +55,8 @@ def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Col
         rejects = rejects.withColumnsRenamed({"file": "path", "file_day": "dd"})
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(MOBILITY_STAGING).replace_days(_ping_records(landing, tallies), days),
-        lambda: warehouse.table(PING_QUARANTINE).replace_days(rejects, days),
+        lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies), days),
+        lambda: warehouse.table(PING_QUARANTINE).replace(rejects, days),
     )
     return tallies
 
@@ -69,7 +69,7 @@ def load_weather(landing: Landing, warehouse: Warehouse) -> Failure | None:
     if failure := _failure_of(landing.weather_path, tally):
         staging.truncate()
         return failure
-    staging.replace_all(good_records(lines, WEATHER_FORMAT, [tally]))
+    staging.replace(good_records(lines, WEATHER_FORMAT, [tally]))
     return None
 
 

@@ -100,7 +100,7 @@ def truncate_and_reload(spark: SparkSession, data_dir: str, day: date = date(202
 
     def load(truncate: bool) -> DataFrame:
         warehouse = Warehouse.in_scratch(spark)
-        warehouse.table(MOBILITY_STAGING).replace_all(read_table(spark, data_dir, "pings"))
+        warehouse.table(MOBILITY_STAGING).replace(read_table(spark, data_dir, "pings"))
         loads.load_pings(landing, warehouse, days, truncate)
         return _count_staged(warehouse).select(F.lit(truncate).alias("truncated"), "*")
 
@@ -173,7 +173,7 @@ def merge_late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge missed and corrected pings into the staging table and return all of it."""
     pings, messages = read_tables(spark, data_dir, "pings", "late_pings")
     warehouse = Warehouse.in_scratch(spark)
-    warehouse.table(MOBILITY_STAGING).replace_all(pings)
+    warehouse.table(MOBILITY_STAGING).replace(pings)
     late.merge_late_pings(messages, warehouse)
     return warehouse.read(MOBILITY_STAGING)
 

@@ -47,14 +47,14 @@ def write_days(table: Table, rows: DataFrame, days: Days, on_violation: str) ->
     if on_violation not in (IGNORE, REPORT, REFUSE_DAY):
         raise ValueError(f"Unknown way to handle violations: {on_violation!r}.")
     if on_violation != REFUSE_DAY:
-        table.replace_days(rows, days)
+        table.replace(rows, days)
         return _check_days(table, table.read(days)) if on_violation == REPORT else {}
 
     rows = rows.persist()
     try:
         checks = _check_days(table, rows)
         refused = [day for day, check in checks.items() if check.violating]
-        table.replace_days(rows.where(~F.col("dd").isin(refused)), days)
+        table.replace(rows.where(~F.col("dd").isin(refused)), days)
         return checks
     finally:
         rows.unpersist()
@@ -89,7 +89,7 @@ def store_trips_aggregate(
 
 def store_weather(staged: DataFrame, warehouse: Warehouse) -> list[str]:
     """Rebuild the weather table. Return the dates that come more than once, whose trips will be overcounted."""
-    warehouse.table(WEATHER).replace_all(transform_weather(staged))
+    warehouse.table(WEATHER).replace(transform_weather(staged))
     repeated = sorted(row.dd for row in repeated_dates(staged).collect())
     if repeated:
         log.warning("%s has more than one row for %s", WEATHER.name, ", ".join(repeated))
@@ -113,8 +113,8 @@ def build_warehouse(
     """Fill all six tables from rows that were staged elsewhere, such as an export of another warehouse."""
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(MOBILITY_STAGING).replace_all(pings),
-        lambda: warehouse.table(WEATHER_STAGING).replace_all(staged_weather),
+        lambda: warehouse.table(MOBILITY_STAGING).replace(pings),
+        lambda: warehouse.table(WEATHER_STAGING).replace(staged_weather),
         lambda: store_weather(staged_weather, warehouse),
     )
     refresh_days(warehouse, rule=rule)

@@ -77,7 +77,7 @@ def city_day_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dashboard table of fleet, trip and weather figures per city and day."""
     table = Warehouse.in_scratch(spark).table(demand.DASHBOARD)
     pings, trips, weather = _pings(spark, data_dir), _trips(spark, data_dir), _weather(spark, data_dir)
-    table.replace_days(demand.city_day_dashboard(pings, trips, weather))
+    table.replace(demand.city_day_dashboard(pings, trips, weather))
     return table.read()
 
 
@@ -199,7 +199,7 @@ def fleet_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vehicle register, with a new version whenever city, model or provider changes."""
     table = Warehouse.in_scratch(spark).table(vehicles.VEHICLE_HISTORY)
-    table.replace_all(vehicles.vehicle_attribute_history(_pings(spark, data_dir)))
+    table.replace(vehicles.vehicle_attribute_history(_pings(spark, data_dir)))
     return table.read()
 
 
@@ -276,7 +276,7 @@ def last_activity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly active vehicles per city, estimated from stored daily sketches."""
     table = Warehouse.in_scratch(spark).table(summaries.FLEET_SKETCHES)
-    table.replace_days(summaries.fleet_sketches(_pings(spark, data_dir)))
+    table.replace(summaries.fleet_sketches(_pings(spark, data_dir)))
     return summaries.active_vehicles(table.read())
 
 

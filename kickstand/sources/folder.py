@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,11 @@ class Folder:
 
     def list(self, name: str = "") -> list[str]:
         """Return the names that Spark would read in a subfolder, none if it is absent."""
-        if not self.exists(name):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries(name)) if self.exists(name) else []
+
+    def any_file(self, name: str) -> str | None:
+        """Return one of the files that Spark would read in a subfolder, without going through them all."""
+        return next((f"{name}/{entry}" for entry in self._entries(name)), None)
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
@@ -62,5 +64,9 @@ class Folder:
         finally:
             stream.close()
 
+    def _entries(self, name: str) -> Iterator[str]:
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
+        return (entry for entry in entries if not entry.startswith(("_", ".")))
+
     def _locate(self, name: str = ""):
         return self._path_class(self.path_of(name))

@@ -22,6 +22,9 @@ from kickstand.sources.folder import Folder
 PARTITION = "day"
 _PATH_SAFE = "[0-9a-z][0-9a-z-]{0,15}"
 
+# The only partition of a table that is not stored by day.
+_UNDATED = "all"
+
 # A selection of day labels, or None for all days.
 Days = Collection[str] | None
 
@@ -88,30 +91,26 @@ class Table:
         days = (name.removeprefix(f"{PARTITION}=") for name in self._stored_partitions(None))
         return [day for day in days if day >= first_day]
 
-    def replace_days(self, rows: DataFrame, days: Days = None) -> None:
+    def replace(self, rows: DataFrame, days: Days = None) -> None:
         """Replace every day for which there are `rows`, and empty those of `days` for which there are none.
 
-        The rows may be derived from this very table, as old files are only given up once the new ones are
-        complete.
+        Without `days`, nothing of the earlier content remains. The rows may be derived from this very table,
+        as old files are only given up once the new ones are complete.
         """
-        earlier = {name: self.folder.list(name)[:1] for name in self._stored_partitions(days)}
-        self._write(rows, overwrite="dynamic")
+        earlier = {name: self.folder.any_file(name) for name in self._stored_partitions(days)}
+        self._write(rows)
         # Spark leaves a partition alone if it has no rows for it. Its files then keep their names.
-        for name, files in earlier.items():
-            if files and self.folder.exists(f"{name}/{files[0]}"):
-                no_rows(self.spark, self.schema).write.parquet(self.folder.path_of(name), mode="overwrite")
+        for name, file in earlier.items():
+            if file and self.folder.exists(file):
+                self._empty(name)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Recreate the table from `rows`, which must not be derived from it."""
-        self._write(rows, overwrite="static")
+    def append_batch(self, rows: DataFrame, batch: int) -> None:
+        """Add rows to their days. Appending under the same batch number again replaces the earlier attempt."""
+        self._write(rows, batch=F.lit(batch))
 
     def truncate(self) -> None:
         """Recreate the table without rows."""
-        self.replace_all(no_rows(self.spark, self.schema))
-
-    def append_batch(self, rows: DataFrame, batch: int) -> None:
-        """Add rows to their days. Appending under the same batch number again replaces the earlier attempt."""
-        self._write(rows, overwrite="dynamic", batch=F.lit(batch))
+        self._empty("")
 
     def _read(self, subfolders: list[str]) -> DataFrame:
         if not subfolders:
@@ -119,15 +118,21 @@ class Table:
         paths = [self.folder.path_of(name) for name in subfolders]
         return self.spark.read.schema(self.schema.ddl).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, overwrite: str, **partitions: Column) -> None:
-        rows = conform(rows, self.schema)
-        if self.schema.day:
-            partitions = {PARTITION: partition_of(F.expr(self.schema.day)), **partitions}
-        if partitions:
+    def _write(self, rows: DataFrame, **subpartitions: Column) -> None:
+        day = partition_of(F.expr(self.schema.day)) if self.schema.day else F.lit(_UNDATED)
+        partitions = {PARTITION: day, **subpartitions}
+        (
+            conform(rows, self.schema)
+            .withColumns(partitions)
             # Unlike repartitioning, rebalancing splits a large day over many tasks and merges small ones.
-            rows = rows.withColumns(partitions).hint("rebalance", *partitions, *self.schema.cluster_by)
-        writer = rows.write.option("partitionOverwriteMode", overwrite).partitionBy(*partitions)
-        writer.parquet(self.folder.path, mode="overwrite")
+            .hint("rebalance", PARTITION, *self.schema.cluster_by)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(self.folder.path, mode="overwrite")
+        )
+
+    def _empty(self, subfolder: str) -> None:
+        no_rows(self.spark, self.schema).write.parquet(self.folder.path_of(subfolder), mode="overwrite")
 
     def _stored_partitions(self, days: Days) -> list[str]:
         stored = [name for name in self.folder.list() if name.startswith(f"{PARTITION}=")]

@@ -79,8 +79,8 @@ def track_fleet_windows(pings: DataFrame, warehouse: Warehouse, interval: str |
         )
         concurrently(
             warehouse.spark,
-            lambda: state.replace_days(vehicles, days),
-            lambda: warehouse.table(FLEET_WINDOWS).replace_days(windows, days),
+            lambda: state.replace(vehicles, days),
+            lambda: warehouse.table(FLEET_WINDOWS).replace(windows, days),
         )
 
     single_pings = pings.select(
@@ -105,7 +105,7 @@ def track_vehicle_state(pings: DataFrame, warehouse: Warehouse, interval: str |
         # Of a stored row and its update, the update is the one that has seen more pings.
         newer = F.max_by(F.struct(*VEHICLE_STATE.columns), "pings_num").alias("row")
         merged = table.read().unionByName(updates).groupBy("sign").agg(newer).select("row.*")
-        table.replace_all(job.stage(batch_id, VEHICLE_STATE, merged))
+        table.replace(job.stage(batch_id, VEHICLE_STATE, merged))
 
     vehicles = pings.groupBy("sign").agg(
         F.max(F.struct(*READING, *CITY)).alias("latest"),

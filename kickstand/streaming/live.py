@@ -49,7 +49,10 @@ class LiveJob:
         may by then be partly replaced. Publishing that result again is harmless.
         """
         folder = self.folder
-        if folder.read_note("staged.json") != batch_id:
+        if folder.read_note("staged.json") == batch_id:
+            # Spark's own state store only advances if the batch is consumed.
+            new_state.write.format("noop").mode("append").save()
+        else:
             conform(new_state, schema).write.parquet(folder.path_of("staged"), mode="overwrite")
             folder.write_note("staged.json", batch_id)
         return folder.spark.read.schema(schema.ddl).parquet(folder.path_of("staged"))

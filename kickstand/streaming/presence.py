@@ -47,7 +47,7 @@ def track_sessions(
         fresh = slot_runs(batch, ["sign"], silence, pings_num=F.count("*"), min_energy=F.min("energylevel"))
         runs = _as_runs(table.read(days)).unionByName(fresh)
         merged = merge_runs(runs, ["sign"], silence, pings_num=F.sum("pings_num"), min_energy=F.min("min_energy"))
-        table.replace_days(job.stage(batch_id, VISIBILITY_SESSIONS, _as_periods(merged)), days)
+        table.replace(job.stage(batch_id, VISIBILITY_SESSIONS, _as_periods(merged)), days)
 
     return job.start(pings.select("sign", "time", "energylevel"), apply_batch)
 
@@ -83,8 +83,8 @@ def track_silences(
         table = warehouse.table(SILENCE_ALERTS)
         concurrently(
             warehouse.spark,
-            lambda: state.replace_days(spells, days),
-            lambda: table.replace_days(alerts, table.days_from(first_day)),
+            lambda: state.replace(spells, days),
+            lambda: table.replace(alerts, table.days_from(first_day)),
         )
 
     return job.start(pings.select("sign", "time"), apply_batch)

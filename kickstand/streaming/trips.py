@@ -65,8 +65,8 @@ def _track_gaps(
         merged = job.stage(batch_id, state.schema, merge_runs(runs, VEHICLE_DAY, rule.silence))
         concurrently(
             job.warehouse.spark,
-            lambda: state.replace_days(merged, days),
-            lambda: job.warehouse.table(target).replace_days(derive(gaps_between(merged, rule, details)), days),
+            lambda: state.replace(merged, days),
+            lambda: job.warehouse.table(target).replace(derive(gaps_between(merged, rule, details)), days),
         )
 
     return job.start(pings.select(*VEHICLE_DAY, *order), apply_batch)

@@ -67,13 +67,18 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in rows.select(*columns or ["*"]).collect())
 
 
-def run_sql(sql: str, folder: str | None = None, **tables: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over a data set, over the given tables, or both."""
+def metres(lat1, lng1, lat2, lng2):
+    """Great-circle distance, from the chord between the two points."""
+    lat1, lng1, lat2, lng2 = map(np.radians, (lat1, lng1, lat2, lng2))
+    across = np.abs(np.cos(lat1) * np.exp(1j * lng1) - np.cos(lat2) * np.exp(1j * lng2))
+    return 2 * 6_371_000 * np.arcsin(np.minimum(np.hypot(across, np.sin(lat1) - np.sin(lat2)) / 2, 1))
+
+
+def run_sql(sql: str, folder: str) -> pa.Table:
+    """Run DuckDB SQL over a data set."""
     with duckdb.connect() as connection:
-        for name in TABLES if folder else ():
+        for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        for name, table in tables.items():
-            connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
 
 
