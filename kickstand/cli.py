@@ -18,7 +18,7 @@ from kickstand.plans.loads import load_pings_with_quarantine
 from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, WEATHER
 from kickstand.session import build_session
 from kickstand.sources.dataset import TABLES
-from kickstand.sources.landing import WEATHER_PATH, Landing
+from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming import fleet, presence, trips
 
@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="folder of the suppliers' files")
+    files.add_argument("--ping-file", default=PING_PATH, help="name of a day's ping file in that folder: %(default)s")
     files.add_argument("--weather-file", default=WEATHER_PATH, help="name of the weather file in that folder")
     files.add_argument("--date", required=True, type=date.fromisoformat, help="the date, or the first of a range")
     files.add_argument("--until", type=date.fromisoformat, help="the last date of a range")
@@ -152,7 +153,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
-    return Landing(spark, args.landing, args.weather_file)
+    return Landing(spark, args.landing, args.ping_file, args.weather_file)
 
 
 def _days(args: argparse.Namespace) -> list[str]:

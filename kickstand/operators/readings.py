@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import seconds_between, utc_day, utc_text
 from kickstand.functions.geo import distance_m, has_no_fix
 from kickstand.functions.numeric import scale_to_percent
-from kickstand.operators.sequences import repeat_rows, with_previous
+from kickstand.operators.sequences import with_previous
 from kickstand.schemas import MOBILITY_STAGING
 from kickstand.session import materialize
 
@@ -38,25 +38,14 @@ def ping_deltas(pings: DataFrame) -> DataFrame:
 
     The changes are null for the first ping of a vehicle's day and zero for a repeated reading.
     """
-    readings = pings.groupBy(*VEHICLE_DAY, *READING).agg(F.count("*").alias("copies"))
-    originals = with_previous(readings, VEHICLE_DAY, READING).withColumns(
-        {f"{name}_diff": F.col(name).cast("double") - F.col(f"previous.{name}") for name in READING}
-    )
-    repeats = repeat_rows(readings, F.col("copies") - 1).withColumns(
-        {f"{name}_diff": F.lit(0.0) for name in READING}
-    )
-    return (
-        originals.drop("previous")
-        .unionByName(repeats)
-        .withColumn("time_parsed", utc_text(F.col("time")))
-        .select(*VEHICLE_DAY, "time", "time_parsed", *(f"{name}_diff" for name in READING))
-    )
+    changes = [(F.col(name).cast("double") - F.col(f"previous.{name}")).alias(f"{name}_diff") for name in READING]
+    linked = with_previous(pings, VEHICLE_DAY, READING)
+    return linked.select(*VEHICLE_DAY, "time", utc_text(F.col("time")).alias("time_parsed"), *changes)
 
 
 def ping_steps(pings: DataFrame, keys: Sequence[str] = VEHICLE_DAY) -> DataFrame:
     """Return each distinct reading with the `step_seconds`, `step_m` and `step_energy` that led to it."""
-    linked = with_previous(pings.select(*keys, *READING).distinct(), keys, READING)
-    return linked.withColumns(
+    return with_previous(pings, keys, READING, keep_repeats=False).withColumns(
         {
             "step_seconds": seconds_between(F.col("previous.time"), F.col("time")),
             "step_m": distance_m(F.col("previous.lat"), F.col("previous.lng"), F.col("lat"), F.col("lng")),

@@ -1,9 +1,8 @@
 """Runs: stretches in which a vehicle was heard from without a silence, kept as their first and last ping.
 
-Sorting each vehicle's pings in one task does not scale, because unregistered vehicles all share one sign.
-Runs avoid it. They can be cut from any share of the pings and merged afterwards, and the outcome is the same
-however the pings were shared out. That also makes them the state of the live tables: a late ping is just
-one more short run to merge.
+Runs can be cut from any share of a key's pings and merged afterwards, and the outcome is the same however the
+pings were shared out. So a crowd can be salted although its order matters. It also makes runs the state of
+the live tables: a late ping is just one more short run to merge.
 
 A frame of runs has the key columns and the structs `first` and `last`, both of which begin with `time`.
 """
@@ -16,27 +15,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between, time_slot
+from kickstand.operators.crowds import find_crowds
 
-# Input partitions are dealt out to this many lanes. No key, not even one ping copied over and over, can
-# bring a task more than one lane of the input. With silences of 150 seconds a lane passes on at most 576
-# runs per key and day, which bounds the merge as well.
+# A crowd is dealt out to this many lanes by the partition that its pings were read from, which spreads even
+# one ping that is copied over and over. With silences of 150 seconds a lane passes on at most 576 runs per
+# key and day, which bounds the merge as well.
 LANES = 4096
 
 
 def partial_runs(
     pings: DataFrame, keys: Sequence[str], silence: float, first: Sequence[str], last: Sequence[str]
 ) -> DataFrame:
-    """Cut each lane's pings into runs wherever a key is not heard from for `silence` seconds or more.
+    """Cut pings into runs wherever a key is not heard from for `silence` seconds or more, in one shuffle.
 
     Pings are ordered by the columns in `first`, of which `last` must be a prefix. `pings_num` counts each
-    run's rows. Runs of different lanes may overlap until they are merged.
+    run's rows. The runs of a crowd come from different lanes, and may overlap until they are merged.
     """
-    # Hashing the key into the lane gives the sort one number that tells nearly all groups apart.
-    lane = F.xxhash64(*keys, F.spark_partition_id() % LANES)
-    in_lane = Window.partitionBy("_lane", *keys).orderBy(*first)
+    # Packed into one struct, a ping goes through the sort and the window as a single block of bytes.
+    packed, groups = pings.select(*keys, "time", F.struct(*first).alias("first")), list(keys)
+    if (in_crowd := find_crowds(pings, keys)) is not None:
+        packed = packed.withColumn("_lane", F.when(in_crowd, F.spark_partition_id() % LANES))
+        groups.append("_lane")
+    in_lane = Window.partitionBy(groups).orderBy("time", "first")
     time = F.col("time")
 
-    marked = pings.select(*keys, *first, lane.alias("_lane")).withColumns(
+    marked = packed.withColumns(
         {
             "_row_no": F.row_number().over(in_lane),
             "_opens": _is_apart(F.lag(time).over(in_lane), time, silence),
@@ -50,8 +53,8 @@ def partial_runs(
     edges = marked.where("_opens OR _closes").select(
         *keys,
         "_opens",
-        F.struct(*first).alias("first"),
-        at_close(F.struct(*last)).alias("last"),
+        "first",
+        at_close(F.struct(*(f"first.{name}" for name in last))).alias("last"),
         (at_close(F.col("_row_no")) - F.col("_row_no") + 1).cast("bigint").alias("pings_num"),
     )
     return edges.where("_opens").drop("_opens")

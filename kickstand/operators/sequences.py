@@ -1,7 +1,9 @@
-"""Order-dependent work on every row of a key, without bringing the key to one task.
+"""Order-dependent work on every row of a key, without bringing a crowd to one task.
 
-Rows are sorted within short slices of time. Only what lies at the border of each slice goes on to a second,
-per-key step, whose size therefore depends on the calendar and not on the number of rows.
+An ordinary key is sorted whole. A crowd loses its repeats before it is shuffled, and is then cut into slices
+of about equal size along its order, so that only the border of each slice has to meet the next one.
+
+Rows here consist of the key columns and the columns that order them.
 """
 
 from __future__ import annotations
@@ -11,79 +13,100 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, time_slot
+from kickstand.operators.crowds import split_off_crowds
 from kickstand.session import materialize
 
-SLICE_SECONDS = HOUR
-
 # The most copies of a row that one task generates in a piece.
 _COPIES_PER_BLOCK = 10_000
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep_repeats: bool = True) -> DataFrame:
     """Add the struct `previous`: the `order` columns of the key's preceding row, null for its first.
 
-    `order` must begin with `time`.
+    A repeated row follows its twin, or is left out without `keep_repeats`.
     """
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    marked = _sliced(rows).withColumns(
-        {
-            "previous": F.lag(F.struct(*order)).over(in_slice),
-            "_is_last": F.lead("time").over(in_slice).isNull(),
-        }
+    current = F.struct(*order)
+    ordinary, crowds = split_off_crowds(rows.select(*keys, *order), keys)
+    linked = ordinary.withColumn("previous", F.lag(current).over(Window.partitionBy(*keys).orderBy(*order)))
+    if not keep_repeats:
+        linked = linked.where(~current.eqNullSafe(F.col("previous")))
+    if crowds is None:
+        return linked
+
+    sliced = _slice_crowds(crowds, keys, order)
+    # The last row of each slice visits the next slice, where it serves as a predecessor and is then dropped.
+    next_slice = F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    visitors = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max(current).alias("last"))
+        .select(*keys, "last.*", next_slice.alias("_slice"))
+        .where("_slice IS NOT NULL")
     )
-    inner = marked.where("previous IS NOT NULL")
-    openers = (
-        marked.where("previous IS NULL OR _is_last")
-        .withColumns({"_is_first": F.col("previous").isNull(), "previous": F.lag(F.struct(*order)).over(in_key)})
-        .where("_is_first")
+    originals = (
+        sliced.unionByName(visitors, allowMissingColumns=True)
+        .withColumn("previous", F.lag(current).over(Window.partitionBy("_slice", *keys).orderBy(*order)))
+        .where("_copies IS NOT NULL")
     )
-    return inner.select(*rows.columns, "previous").unionByName(openers.select(*rows.columns, "previous"))
+    linked = linked.unionByName(originals.select(linked.columns))
+    if keep_repeats:
+        repeats = _repeat_rows(sliced, F.col("_copies") - 1).withColumn("previous", current)
+        linked = linked.unionByName(repeats.select(linked.columns))
+    return linked
 
 
 def number_stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column, **measures: Column
 ) -> DataFrame:
-    """Number, from 1 per key, the stretches of consecutive rows in which the boolean column `flag` holds.
+    """Number, from 1 per key, the stretches of consecutive rows that meet a condition.
 
-    Rows without the flag take the number of the stretch before them, or 0. The result has the keys,
-    `stretch_no`, `flag` and `measures` aggregated over pieces of a stretch, for the caller to combine.
-    `order` must begin with `time`.
+    Other rows take the number of the stretch before them, or 0. The result has the keys, `stretch_no`,
+    `is_inside` for the condition, and `measures` aggregated over pieces of a stretch for the caller to
+    combine. Measures must not depend on how often a row is repeated, and keys must not be null.
     """
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    is_set = F.col(flag)
-    pieces = materialize(
-        _sliced(rows)
-        .withColumns({"_before": F.lag(flag).over(in_slice), "_after": F.lead(flag).over(in_slice)})
-        .withColumn(
-            "_local_no",
-            F.count_if(is_set & ~F.col("_before").eqNullSafe(True)).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, 0)
-            ),
+    ordinary, crowds = split_off_crowds(rows.select(*keys, *order), keys)
+
+    def pieces_of(ordered: DataFrame, groups: Sequence[str]) -> DataFrame:
+        in_group, inside = Window.partitionBy(*groups).orderBy(*order), F.col("is_inside")
+        begins = inside & ~F.col("_before").eqNullSafe(True)
+        return (
+            ordered.withColumn("is_inside", condition)
+            .withColumns({"_before": F.lag(inside).over(in_group), "_after": F.lead(inside).over(in_group)})
+            .withColumn("stretch_no", F.count_if(begins).over(in_group.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*groups, "stretch_no", "is_inside")
+            .agg(
+                F.bool_or(inside & F.col("_before").isNull()).alias("_at_start"),
+                F.bool_or(inside & F.col("_after").isNull()).alias("_at_end"),
+                *(measure.alias(name) for name, measure in measures.items()),
+            )
         )
-        .groupBy("_slice", *keys, "_local_no", flag)
-        .agg(
-            F.bool_or(is_set & F.col("_before").isNull()).alias("_at_start"),
-            F.bool_or(is_set & F.col("_after").isNull()).alias("_at_end"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        ),
-        "stretches",
-    )
+
+    columns = [*keys, "stretch_no", "is_inside", *measures]
+    numbered = pieces_of(ordinary, keys).select(columns)
+    if crowds is None:
+        return numbered
+
+    pieces = materialize(pieces_of(_slice_crowds(crowds, keys, order), ["_slice", *keys]), "stretches")
     slices = pieces.groupBy(*keys, "_slice").agg(
-        *(F.max(name).alias(name) for name in ("_local_no", "_at_start", "_at_end"))
+        *(F.max(name).alias(name) for name in ("stretch_no", "_at_start", "_at_end"))
     )
     # A stretch that runs over a border was counted in both slices.
     by_slice = Window.partitionBy(*keys).orderBy("_slice")
     continues = F.col("_at_start") & F.lag("_at_end", default=False).over(by_slice)
-    offsets = slices.withColumn("_begun", F.col("_local_no") - continues.cast("int")).select(
-        *keys, "_slice", (F.sum("_begun").over(by_slice) - F.col("_local_no")).alias("_offset")
+    offsets = slices.withColumn("_begun", F.col("stretch_no") - continues.cast("int")).select(
+        *keys, "_slice", (F.sum("_begun").over(by_slice) - F.col("stretch_no")).alias("_offset")
     )
-    stretch_no = (F.col("_offset") + F.col("_local_no")).alias("stretch_no")
-    return pieces.join(offsets, [*keys, "_slice"]).select(*keys, stretch_no, flag, *measures)
+    renumbered = pieces.join(offsets, [*keys, "_slice"]).withColumn("stretch_no", F.expr("stretch_no + _offset"))
+    return numbered.unionByName(renumbered.select(columns))
 
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
+def _slice_crowds(crowds: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Return each distinct row with its `_copies` and its `_slice`, whose numbers rise along the order."""
+    distinct = crowds.groupBy(*keys, *order).agg(F.count("*").alias("_copies"))
+    # Spark draws the borders of ranges from a sample, so they only stay the same once they are written down.
+    return materialize(distinct.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+
+
+def _repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """Repeat each row `times` times. A row with very many copies is multiplied by many tasks."""
     blocks = (
         rows.withColumn("_times", times)
@@ -93,7 +116,3 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     )
     block_size = F.least(F.col("_times") - F.col("_done"), F.lit(_COPIES_PER_BLOCK))
     return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size))).select(rows.columns)
-
-
-def _sliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_slice", time_slot(F.col("time"), SLICE_SECONDS))

@@ -14,7 +14,7 @@ from kickstand.session import concurrently, scratch_folder
 from kickstand.sources.archive import in_delivery_order, ping_deliveries, restore_files
 from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT, Tally, bad_lines, good_records, tally_lines
 from kickstand.sources.folder import Folder
-from kickstand.sources.landing import Landing, ping_path
+from kickstand.sources.landing import Landing
 from kickstand.sources.literal import literal_rows
 from kickstand.sources.warehouse import Warehouse, no_rows
 
@@ -37,7 +37,7 @@ def load_pings(landing: Landing, warehouse: Warehouse, days: Collection[str], tr
     if truncate:
         staging.truncate()
     tallies = _check_ping_files(landing, days)
-    failures = {day: failure for day in days if (failure := _failure_of(ping_path(day), tallies.get(day)))}
+    failures = {day: failure for day in days if (failure := _failure_of(landing.ping_path(day), tallies.get(day)))}
     accepted = {day: tally for day, tally in tallies.items() if day not in failures}
     staging.replace(_ping_records(landing, accepted), days)
     return failures
@@ -47,11 +47,11 @@ def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Col
     """Stage the good lines of each day's file and set the bad ones aside. Return the tally of each file."""
     tallies = _check_ping_files(landing, days)
     for day in sorted(set(days) - set(tallies)):
-        log.warning("%s was not delivered", ping_path(day))
+        log.warning("%s was not delivered", landing.ping_path(day))
 
     rejects = no_rows(warehouse.spark, PING_QUARANTINE)
-    if faulty_days := [day for day, tally in tallies.items() if tally.bad_lines]:
-        rejects = bad_lines(landing.ping_lines(faulty_days), PING_FORMAT)
+    if faulty := {day: tally for day, tally in tallies.items() if tally.bad_lines}:
+        rejects = bad_lines(landing.ping_lines(faulty), PING_FORMAT, faulty.values())
         rejects = rejects.withColumnsRenamed({"file": "path", "file_day": "dd"})
     concurrently(
         warehouse.spark,
@@ -65,7 +65,7 @@ def load_weather(landing: Landing, warehouse: Warehouse) -> Failure | None:
     """Replace the staged weather by the weather file. A missing or faulty file leaves the table empty."""
     staging = warehouse.table(WEATHER_STAGING)
     lines = landing.weather_lines() if landing.has_weather() else None
-    tally = None if lines is None else tally_lines(lines).get(None, Tally())
+    tally = None if lines is None else tally_lines(lines, WEATHER_FORMAT).get(None, Tally())
     if failure := _failure_of(landing.weather_path, tally):
         staging.truncate()
         return failure
@@ -105,14 +105,14 @@ def replay_deliveries(deliveries: DataFrame, ping_lines: DataFrame, warehouse: W
 def _check_ping_files(landing: Landing, days: Collection[str]) -> dict[str, Tally]:
     """Return the tally of each day that has a file."""
     delivered = [day for day in days if landing.has_pings(day)]
-    tallies = tally_lines(landing.ping_lines(delivered)) if delivered else {}
+    tallies = tally_lines(landing.ping_lines(delivered), PING_FORMAT) if delivered else {}
     return {day: tallies.get(day, Tally()) for day in delivered}
 
 
 def _ping_records(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:
     if not tallies:
         return no_rows(landing.spark, MOBILITY_STAGING)
-    return good_records(landing.ping_lines(tallies), PING_FORMAT, list(tallies.values()))
+    return good_records(landing.ping_lines(tallies), PING_FORMAT, tallies.values())
 
 
 def _failure_of(path: str, tally: Tally | None) -> Failure | None:

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.frames import union_all
 from kickstand.sources.archive import in_delivery_order, ping_deliveries
-from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT, parse_lines
+from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT
 
 
 def rejected_lines(deliveries: DataFrame, ping_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
     """List every line of every delivered file that cannot be loaded, with its leftmost fault."""
     file_days = ping_deliveries(deliveries).select("file_id", "file_day")
-    parsed = {
-        "ping": parse_lines(ping_lines.join(file_days, "file_id", "left"), PING_FORMAT),
-        "weather": parse_lines(weather_lines, WEATHER_FORMAT),
+    faults = {
+        "ping": PING_FORMAT.faults(ping_lines.join(file_days, "file_id", "left")),
+        "weather": WEATHER_FORMAT.faults(weather_lines),
     }
-    checked = union_all(
+    return union_all(
         lines.select(F.lit(source).alias("source"), "line_id", "file_id", "reason", "column_name")
-        for source, lines in parsed.items()
+        for source, lines in faults.items()
     )
-    return checked.where(F.col("reason").isNotNull())
 
 
 def file_freshness(deliveries: DataFrame, ping_lines: DataFrame, due_hour: int = 7) -> DataFrame:

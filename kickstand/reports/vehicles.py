@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between, utc_date
 from kickstand.functions.numeric import sum_if
+from kickstand.operators.crowds import split_off_crowds
 from kickstand.operators.readings import LOW_ENERGY, READING, VEHICLE_DAY, clean_pings, ping_order
 from kickstand.operators.runs import join_runs, link_runs
 from kickstand.operators.sequences import number_stretches
@@ -108,10 +109,9 @@ def parking_spells(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame
 
 def low_battery_episodes(pings: DataFrame, low_energy: int = LOW_ENERGY) -> DataFrame:
     """Find each stretch of a sign's pings with a low battery, over all days, and when it recovered."""
-    is_low, time = F.col("is_low"), F.col("time")
-    readings = pings.select("sign", *READING).distinct().withColumn("is_low", F.col("energylevel") < low_energy)
+    is_low, time, energy = F.col("is_inside"), F.col("time"), F.col("energylevel")
     pieces = number_stretches(
-        readings, ["sign"], READING, "is_low", since=F.min(time), until=F.max(time), lowest=F.min("energylevel")
+        pings, ["sign"], READING, energy < low_energy, since=F.min(time), until=F.max(time), lowest=F.min(energy)
     )
     return (
         pieces.where("stretch_no > 0")
@@ -188,17 +188,25 @@ def vehicle_attribute_history(pings: DataFrame) -> DataFrame:
     A missing model or provider is no change: the latest known one is carried forward.
     """
     tracked = (*CITY, "model", "provider")
-    # With one ping per second, the length of a vehicle's history is bounded by the calendar.
-    last_ping = F.max(F.struct(*ping_order(tracked, VEHICLE)[1:])).alias("ping")
-    seconds = pings.groupBy(*VEHICLE, "time").agg(last_ping).select(*VEHICLE, "time", "ping.*")
+    order = ping_order(tracked, VEHICLE)
+    pings, crowds = split_off_crowds(pings.select(*VEHICLE, *order), VEHICLE)
+    if crowds is not None:
+        # Only the last ping of each second counts, which bounds even a crowd's history by the calendar.
+        last_pings = crowds.groupBy(*VEHICLE, "time").agg(F.max(F.struct(*order)).alias("ping"))
+        pings = pings.unionByName(last_pings.select(*VEHICLE, "ping.*"))
+
+    by_time = Window.partitionBy(*VEHICLE).orderBy(*order)
+    time, state = F.col("time"), F.struct(*tracked)
+    is_new = ~state.eqNullSafe(F.lag(state).over(by_time))
+    is_last = ~time.eqNullSafe(F.lead(time).over(by_time))
+    # One pass drops nearly all pings: those that repeat what an earlier second said, or are not their second's last.
+    news = pings.withColumn("matters", is_last & (is_new | (time == F.lag(time).over(by_time)))).where("matters")
 
-    by_time = Window.partitionBy(*VEHICLE).orderBy("time")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
     known = {name: F.last(F.nullif(name, F.lit("")), ignorenulls=True).over(so_far) for name in ("model", "provider")}
-    state = F.struct(*tracked)
     return (
-        seconds.withColumns(known)
-        .withColumn("is_new", ~state.eqNullSafe(F.lag(state).over(by_time)))
+        news.withColumns(known)
+        .withColumn("is_new", is_new)
         .where("is_new")
         .select(
             *VEHICLE,

@@ -23,13 +23,14 @@ class Schema:
     """A table's name, columns and layout.
 
     `day` is a SQL expression for the day a row is stored under; a table without one is only ever replaced
-    whole. Rows that agree in `cluster_by` are kept in the same files of their day.
+    whole. A table that `is_bulk` holds about every ping, so it is written without a shuffle, by the tasks
+    that read its rows. Those of any other table are first gathered into few files per day.
     """
 
     name: str
     fields: tuple[Field, ...]
     day: str | None = None
-    cluster_by: tuple[str, ...] = ()
+    is_bulk: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -72,7 +73,7 @@ MOBILITY_STAGING = Schema(
         Field("category", "string", 20),
     ),
     day="dd",
-    cluster_by=("sign",),
+    is_bulk=True,
 )
 
 WEATHER_STAGING = Schema(

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from kickstand.session import concurrently, scratch_folder
 from kickstand.sources.dataset import read_table
 from kickstand.sources.folder import Folder
-from kickstand.sources.landing import PING_FILE_PREFIX, WEATHER_PATH, Landing
+from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
 from kickstand.sources.literal import literal_rows
 from kickstand.sources.warehouse import days_of
 
-_PING_PATH = rf"\A(?!0000)(\d{{4}})/(\d\d)/{PING_FILE_PREFIX}(\1-\2-\d\d)\.csv\z"
+_PING_PATH = PING_PATH.replace(".", r"\.").format(year=r"(?!0000)(\d{4})", month=r"(\d\d)", date=r"(\1-\2-\d\d)")
 
 
 def ping_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep the deliveries whose path is that of a real date's ping file, and add the date as `file_day`."""
-    dated = deliveries.withColumn("file_day", F.regexp_extract("path", _PING_PATH, 3))
+    dated = deliveries.withColumn("file_day", F.regexp_extract("path", rf"\A{_PING_PATH}\z", 3))
     return dated.where(F.col("file_day").try_cast("date").isNotNull())
 
 

@@ -5,22 +5,24 @@ by position. A field is either free of separators and quotes, or wrapped in quot
 doubled. An empty field is null and nothing is trimmed.
 
 Spark's CSV source cannot vouch for such a file: it skips blank lines, repairs stray quotes, takes `1e3` or
-`NaN` for numbers and checks only the columns that a query uses. So files are read as text and every line
-is checked with column expressions.
+`NaN` for numbers and checks only the columns that a query uses. So files are read as text, each line is held
+against one pattern made from the table's schema, and only lines that match go to Spark's CSV parser.
+
+A frame of lines has the text in `line` and, for a dated format, the date of its file in `file_day`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING, Field, Schema
 
-_NUMBER_PATTERNS = {"int": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(?:\.[0-9]+)?\z"}
+_QUOTED_CHARACTER = r'(?:[^"\r\n]|"")'
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,58 @@ class FileFormat:
     separator: str
     day_column: str | None = None
 
+    @property
+    def is_good(self) -> Column:
+        """Whether a line can be loaded. Where `file_day` is null the day is not checked."""
+        patterns = (
+            f"({self._pattern(field)})" if field.name == self.day_column else self._pattern(field)
+            for field in self.schema.fields
+        )
+        record = _whole(re.escape(self.separator).join(patterns))
+        if self.day_column is None:
+            return F.col("line").rlike(record)
+        day = F.btrim(F.regexp_extract("line", record, 1), F.lit('"'))
+        return F.when(F.col("file_day").isNull(), F.col("line").rlike(record)).otherwise(day == F.col("file_day"))
+
+    def records(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """Return the typed columns of the good lines, after the columns named in `kept`."""
+        record = F.from_csv("line", self.schema.ddl, {"sep": self.separator, "escape": '"'})
+        # As a generator the parser runs once per line, however many of its columns later filters use.
+        return lines.where(self.is_good).select(*kept, F.inline(F.array(record)))
+
+    def faults(self, lines: DataFrame) -> DataFrame:
+        """Return the bad lines with the `reason` and `column_name` of their leftmost fault.
+
+        The reason is `shape`, `missing`, `number`, `length` or `wrong_day`.
+        """
+        fields, separator = self.schema.fields, re.escape(self.separator)
+        any_field = f'(?:"{_QUOTED_CHARACTER}*+"|{self._plain_character}*+)'
+        is_well_formed = F.col("line").rlike(_whole(f"{any_field}(?:{separator}{any_field}){{{len(fields) - 1}}}"))
+        texts = F.regexp_extract_all(F.concat("line", F.lit(self.separator)), F.lit(f"({any_field}){separator}"))
+
+        fault = F.when(F.col("_texts").isNull(), _fault("shape", None))
+        for position, field in enumerate(fields):
+            text = F.col("_texts")[position]
+            reason = F.when(text.isin("", '""'), "missing").otherwise("length" if field.type == "string" else "number")
+            fault = fault.when(~text.rlike(_whole(self._pattern(field))), _fault(reason, field.name))
+        return (
+            lines.where(~self.is_good)
+            .withColumn("_texts", F.when(is_well_formed, texts))
+            .select(*lines.columns, F.inline(F.array(fault.otherwise(_fault("wrong_day", self.day_column)))))
+        )
+
+    @property
+    def _plain_character(self) -> str:
+        return rf'[^{re.escape(self.separator)}"\r\n]'
+
+    def _pattern(self, field: Field) -> str:
+        """The pattern of a field whose value is within the column's type and limits."""
+        if field.type == "string":
+            length = f"{{{int(field.required)},{field.max_length or ''}}}+"
+            return f'(?:{self._plain_character}{length}|"{_QUOTED_CHARACTER}{length}")'
+        number = f"(?:{_NUMBER_PATTERNS[field.type]}){'' if field.required else '?'}"
+        return f'(?:{number}|"{number}")'
+
 
 PING_FORMAT = FileFormat(MOBILITY_STAGING, ",", day_column="dd")
 WEATHER_FORMAT = FileFormat(WEATHER_STAGING, ";")
@@ -45,54 +99,31 @@ class Tally:
     sound_headers: int = 0
 
 
-def parse_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Add the typed columns of each `line`, and the `reason` and `column_name` of its leftmost fault.
-
-    The reason is null for a good line, else `shape`, `missing`, `number`, `length` or `wrong_day`. Dated
-    formats need the column `file_day`; where it is null the day is not checked.
-    """
-    schema = file_format.schema
-    # Exploding a single value keeps Catalyst from repeating the split in every filter that uses a field.
-    split = lines.withColumn("_texts", F.explode(F.array(_split(F.col("line"), file_format))))
-    texts = {field.name: F.get("_texts", position) for position, field in enumerate(schema.fields)}
-
-    fault = F.when(~F.array_size("_texts").eqNullSafe(len(texts)), _fault("shape", None))
-    for field in schema.fields:
-        for reason, is_faulty in _field_checks(field, texts[field.name]):
-            fault = fault.when(is_faulty, _fault(reason, field.name))
-    if day := file_format.day_column:
-        fault = fault.when(texts[day] != F.col("file_day"), _fault("wrong_day", day))
-
-    values = [_value(field, texts[field.name]).alias(field.name) for field in schema.fields]
-    checked = split.select("*", F.inline(F.array(fault)))
-    return checked.select(*lines.columns, *values, "reason", "column_name")
-
-
-def read_lines(
-    spark: SparkSession, paths: Sequence[str], file_format: FileFormat, file_day: Column | None = None
-) -> DataFrame:
-    """Parse all lines of some files, headers included. A path may be a folder of parts, each with a header.
+def read_lines(spark: SparkSession, paths: Sequence[str], file_day: Column | None = None) -> DataFrame:
+    """Read all lines of some files, headers included. A path may be a folder of parts, each with a header.
 
     `file_day` derives a file's date from its path, the column `file`.
     """
-    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    lines = text.select(
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
-    day = F.lit(None).cast("string") if file_day is None else file_day
-    return parse_lines(lines.withColumn("file_day", day), file_format)
+    return lines.withColumn("file_day", F.lit(None).cast("string") if file_day is None else file_day)
 
 
-def tally_lines(lines: DataFrame) -> dict[str | None, Tally]:
+def tally_lines(lines: DataFrame, file_format: FileFormat) -> dict[str | None, Tally]:
     """Count the lines below the headers for each `file_day`, in one pass over the files."""
-    is_bad = F.col("reason").isNotNull()
-    parts = lines.groupBy("file_day", "file").agg(
-        F.count("*").alias("lines"),
-        F.count_if(is_bad).alias("bad_lines"),
-        F.min_by(is_bad, "position").cast("int").alias("bad_header"),
+    is_bad = F.col("is_bad")
+    parts = (
+        lines.withColumn("is_bad", ~file_format.is_good)
+        .groupBy("file_day", "file")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(is_bad).alias("bad_lines"),
+            F.min_by(is_bad, F.when(F.col("split") == 0, F.col("position"))).cast("int").alias("bad_header"),
+        )
     )
     files = parts.groupBy("file_day").agg(
         F.sum(F.col("lines") - 1),
@@ -102,58 +133,52 @@ def tally_lines(lines: DataFrame) -> dict[str | None, Tally]:
     return {day: Tally(*counts) for day, *counts in files.collect()}
 
 
-def good_records(lines: DataFrame, file_format: FileFormat, tallies: Sequence[Tally]) -> DataFrame:
+def good_records(lines: DataFrame, file_format: FileFormat, tallies: Iterable[Tally]) -> DataFrame:
     """Return the typed columns of the good lines below the headers.
 
     A header of column names fails the checks and so drops out for free. Taking it out by position costs a
     shuffle, which is only paid if the tallies found a header that looks like a record.
     """
-    good = lines.where(F.col("reason").isNull())
-    if any(tally.sound_headers for tally in tallies):
-        good = _without_headers(good, lines, file_format)
-    return good.select(*file_format.schema.columns)
+    return file_format.records(_below_headers(lines) if _has_sound_header(tallies) else lines)
 
 
-def bad_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+def bad_lines(lines: DataFrame, file_format: FileFormat, tallies: Iterable[Tally]) -> DataFrame:
     """Return the bad lines below the headers, unchanged and with their faults."""
-    bad = _without_headers(lines.where(F.col("reason").isNotNull()), lines, file_format)
-    return bad.select("file", "file_day", "line", "reason", "column_name")
+    with_headers = lines if _has_sound_header(tallies) else lines.where(~file_format.is_good)
+    return file_format.faults(_below_headers(with_headers).select("file", "file_day", "line"))
+
 
+def _has_sound_header(tallies: Iterable[Tally]) -> bool:
+    return any(tally.sound_headers for tally in tallies)
 
-def _without_headers(chosen: DataFrame, lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Take one copy of each file's first line out of `chosen`; a header repeated further down stays."""
-    first_splits = lines.where(F.col("position").isNotNull())
-    headers = first_splits.groupBy("file", "file_day").agg(F.min_by("line", "position").alias("line"))
-    return parse_lines(chosen.select(headers.columns).exceptAll(headers), file_format)
 
+def _below_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first of each file's lines. A task sorts one split of a file, never the whole."""
+    line_no = F.row_number().over(Window.partitionBy("file", "split").orderBy("position"))
+    return lines.withColumn("line_no", line_no).where("split > 0 OR line_no > 1")
 
-def _split(line: Column, file_format: FileFormat) -> Column:
-    """The unquoted fields of a line, or null if one is malformed. Lines without quotes skip the patterns."""
-    separator, count = re.escape(file_format.separator), len(file_format.schema.fields)
-    field = rf'(?:"((?:[^"\r\n]++|"")*+)"|([^{separator}"\r\n]*+))'
-    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    is_well_formed = line.rlike(rf"\A{field}(?:{separator}{field}){{{count - 1}}}\z")
-    # No well-formed field has a line break, so line breaks can stand in for the separators outside quotes.
-    one_per_line = F.regexp_replace(F.concat(line, F.lit(file_format.separator)), field + separator, "$1$2\n")
-    unquoted = F.slice(F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n"), 1, count)
-    return F.when(is_plain, F.split(line, separator)).when(is_well_formed, unquoted)
 
+def _fault(reason: Column | str, column_name: str | None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
 
-def _value(field: Field, text: Column) -> Column:
-    if field.type == "string":
-        return F.when(text != "", text)
-    return F.when(text.rlike(_NUMBER_PATTERNS[field.type]), text.try_cast(field.type))
 
+def _whole(pattern: str) -> str:
+    return rf"\A{pattern}\z"
 
-def _field_checks(field: Field, text: Column) -> Iterator[tuple[str, Column]]:
-    if field.required:
-        yield "missing", text == ""
-    if field.type != "string":
-        is_finite = F.coalesce(F.abs(_value(field, text).cast("double")) < float("inf"), F.lit(False))
-        yield "number", (text != "") & ~is_finite
-    if field.max_length is not None:
-        yield "length", F.length(text) > field.max_length
 
+def _digits_up_to(limit: int) -> str:
+    """The pattern of the whole numbers from 0 to `limit`: those with fewer digits, or with a lesser digit first."""
+    digits = str(limit)
+    lesser = [
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "0*(?:{})".format("|".join([rf"\d{{1,{len(digits) - 1}}}+", *lesser, digits]))
 
-def _fault(reason: str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+
+# An int has 32 bits, and a double stays finite with up to 308 digits before its point.
+_NUMBER_PATTERNS = {
+    "int": f"{_digits_up_to(2**31 - 1)}|-{_digits_up_to(2**31)}",
+    "double": r"-?0*\d{1,308}+(?:\.\d++)?",
+}

@@ -7,40 +7,51 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT, read_lines
+from kickstand.sources.delimited import read_lines
 from kickstand.sources.folder import Folder
 
-# The suppliers' file names: `2021/03/mobility-data-2021-03-01.csv` and `weather.csv`.
-PING_FILE_PREFIX = "mobility-data-"
+# The suppliers' file names, such as `2021/03/mobility-data-2021-03-01.csv`.
+PING_PATH = "{year}/{month}/mobility-data-{date}.csv"
 WEATHER_PATH = "weather.csv"
 
 
-def ping_path(day: str) -> str:
+def ping_path(day: str, template: str = PING_PATH) -> str:
     """Return the path of a day's ping file within a landing folder. `day` is yyyy-MM-dd."""
     year, month, _ = day.split("-")
-    return f"{year}/{month}/{PING_FILE_PREFIX}{day}.csv"
+    return template.format(year=year, month=month, date=day)
 
 
 class Landing:
-    """Finds delivered files and reads their lines. It never changes them."""
+    """Finds delivered files and reads their lines. It never changes them.
 
-    def __init__(self, spark: SparkSession, path: str, weather_path: str = WEATHER_PATH):
+    `ping_template` names a day's file by `{date}`, and may also use `{year}` and `{month}`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, ping_template: str = PING_PATH, weather_path: str = WEATHER_PATH
+    ):
+        if "{date}" not in ping_template:
+            raise ValueError(f"The path of the ping files, {ping_template!r}, must contain {{date}}.")
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.ping_template = ping_template
         self.weather_path = weather_path
 
+    def ping_path(self, day: str) -> str:
+        return ping_path(day, self.ping_template)
+
     def has_pings(self, day: str) -> bool:
-        return self.folder.exists(ping_path(day))
+        return self.folder.exists(self.ping_path(day))
 
     def has_weather(self) -> bool:
         return self.folder.exists(self.weather_path)
 
     def ping_lines(self, days: Collection[str]) -> DataFrame:
-        """Parse the ping files of the given days, which must exist, in a single scan."""
-        file_day = F.left(F.substring_index("file", f"/{PING_FILE_PREFIX}", -1), F.lit(len("yyyy-MM-dd")))
-        paths = [self.folder.path_of(ping_path(day)) for day in sorted(set(days))]
-        return read_lines(self.spark, paths, PING_FORMAT, file_day)
+        """Read the ping files of the given days, which must exist, in a single scan."""
+        last_date_in_path = F.regexp_extract("file", r"\A.*(\d{4}-\d\d-\d\d)", 1)
+        paths = [self.folder.path_of(self.ping_path(day)) for day in sorted(set(days))]
+        return read_lines(self.spark, paths, last_date_in_path)
 
     def weather_lines(self) -> DataFrame:
-        """Parse the weather file, which must exist."""
-        return read_lines(self.spark, [self.folder.path_of(self.weather_path)], WEATHER_FORMAT)
+        """Read the weather file, which must exist."""
+        return read_lines(self.spark, [self.folder.path_of(self.weather_path)])

@@ -121,15 +121,12 @@ class Table:
     def _write(self, rows: DataFrame, **subpartitions: Column) -> None:
         day = partition_of(F.expr(self.schema.day)) if self.schema.day else F.lit(_UNDATED)
         partitions = {PARTITION: day, **subpartitions}
-        (
-            conform(rows, self.schema)
-            .withColumns(partitions)
+        rows = conform(rows, self.schema).withColumns(partitions)
+        if not self.schema.is_bulk:
             # Unlike repartitioning, rebalancing splits a large day over many tasks and merges small ones.
-            .hint("rebalance", PARTITION, *self.schema.cluster_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.folder.path, mode="overwrite")
-        )
+            rows = rows.hint("rebalance", PARTITION)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+        writer.parquet(self.folder.path, mode="overwrite")
 
     def _empty(self, subfolder: str) -> None:
         no_rows(self.spark, self.schema).write.parquet(self.folder.path_of(subfolder), mode="overwrite")

@@ -10,17 +10,17 @@ from kickstand.operators.frames import union_all
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
 from kickstand.session import concurrently
 from kickstand.sources.archive import current_files, ping_deliveries
-from kickstand.sources.delimited import PING_FORMAT, parse_lines
+from kickstand.sources.delimited import PING_FORMAT
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming.live import LiveJob
 
-STAGED_LINES = Schema("staged_lines", fields(line_id="bigint") + MOBILITY_STAGING.fields, day="dd")
+STAGED_LINES = Schema("staged_lines", fields(line_id="bigint") + MOBILITY_STAGING.fields, day="dd", is_bulk=True)
 QUARANTINED_LINES = Schema(
     "quarantined_lines",
     fields(line_id="bigint", path="string", file_day="string", line="string", reason="string", column_name="string"),
     day="file_day",
 )
-DISTINCT_PINGS = Schema("distinct_pings", MOBILITY_STAGING.fields, day="dd")
+DISTINCT_PINGS = Schema("distinct_pings", MOBILITY_STAGING.fields, day="dd", is_bulk=True)
 
 
 def ingest_lines(
@@ -30,11 +30,11 @@ def ingest_lines(
     files = current_files(ping_deliveries(deliveries)).select("file_id", "path", "file_day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed, is_bad = parse_lines(batch.join(files, "file_id"), PING_FORMAT), F.col("reason").isNotNull()
+        current = batch.join(files, "file_id")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(STAGED_LINES).append_batch(parsed.where(~is_bad), batch_id),
-            lambda: warehouse.table(QUARANTINED_LINES).append_batch(parsed.where(is_bad), batch_id),
+            lambda: warehouse.table(STAGED_LINES).append_batch(PING_FORMAT.records(current, "line_id"), batch_id),
+            lambda: warehouse.table(QUARANTINED_LINES).append_batch(PING_FORMAT.faults(current), batch_id),
         )
 
     return LiveJob(warehouse, "ingest_lines", interval).start(lines, apply_batch)
