@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.catalog import QUERIES
 from kickstand.operators.trips import DEFAULT_RULE, TripRule
@@ -18,12 +19,13 @@ from kickstand.plans.loads import load_pings_with_quarantine
 from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, WEATHER
 from kickstand.session import build_session
 from kickstand.sources.dataset import TABLES
+from kickstand.sources.feed import stream_files
 from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming import fleet, presence, trips
+from kickstand.streaming import fleet, ingest, presence, trips
 
 _TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
-_LIVE_JOBS = ("trips", "trips-aggregate", "fleet-windows", "vehicle-state", "sessions", "silences")
+_LIVE_JOBS = ("trips", "trips-aggregate", "fleet-windows", "vehicle-state", "sessions", "silences", "distinct-pings")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -52,8 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
     rule = argparse.ArgumentParser(add_help=False)
     rule.add_argument("--maintenance-threshold", type=int, default=DEFAULT_RULE.maintenance_threshold, help="seconds")
     rule.add_argument("--charge-threshold", type=float, default=DEFAULT_RULE.charge_threshold, help="battery points")
+    rule.add_argument("--min-gap", type=int, default=DEFAULT_RULE.min_gap, help="seconds")
+    rule.add_argument("--min-move", type=float, default=DEFAULT_RULE.min_move, help="degrees")
     rule.add_argument("--normalize-energy", action="store_true", help="scale energy to each day's highest reading")
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+
     parser = argparse.ArgumentParser(prog="kickstand", description="Trip analytics for shared-vehicle fleets.")
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -80,10 +87,14 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help='such as "2 minutes"; without it the job catches up and ends')
     live.add_argument("--files-per-batch", type=int, default=1000)
 
-    query = add("query", _query)
+    sql = add("sql", _sql, warehouse, output)
+    sql.add_argument("statement")
+    sql.add_argument("--date", type=date.fromisoformat, help="read only this date, or a range from it")
+    sql.add_argument("--until", type=date.fromisoformat, help="the last date of that range")
+
+    query = add("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that `list` prints")
     query.add_argument("--data", required=True, help="folder of a data set")
-    query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
     commands.add_parser("list", help="List the queries.")
     return parser
@@ -123,8 +134,7 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Keep a live table current from a feed of pings."""
     warehouse = Warehouse(spark, args.warehouse)
-    reader = spark.readStream.schema(MOBILITY_STAGING.ddl).option("maxFilesPerTrigger", args.files_per_batch)
-    pings = reader.parquet(args.feed, recursiveFileLookup=True)
+    pings = stream_files(spark, args.feed, MOBILITY_STAGING.ddl, args.files_per_batch)
     match args.job:
         case "trips":
             query = trips.track_trips(pings, warehouse, _rule(args), args.interval)
@@ -135,21 +145,24 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
         case "vehicle-state":
             query = fleet.track_vehicle_state(pings, warehouse, args.interval)
         case "sessions":
-            query = presence.track_sessions(pings, warehouse, interval=args.interval)
-        case _:
+            query = presence.track_sessions(pings, warehouse, args.min_gap, args.interval)
+        case "silences":
             query = presence.track_silences(pings, warehouse, args.maintenance_threshold, args.interval)
+        case _:
+            query = ingest.deduplicate_pings(pings, warehouse=warehouse, interval=args.interval)
     query.awaitTermination()
     return True
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a job, report or model over a data set."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
-    return True
+    return _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a Spark SQL statement over the six tables."""
+    Warehouse(spark, args.warehouse).create_views(days=_days(args) if args.date else None)
+    return _deliver(spark.sql(args.statement), args)
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
@@ -161,4 +174,12 @@ def _days(args: argparse.Namespace) -> list[str]:
 
 
 def _rule(args: argparse.Namespace) -> TripRule:
-    return TripRule(args.maintenance_threshold, args.charge_threshold, normalize_energy=args.normalize_energy)
+    return TripRule(**{field.name: getattr(args, field.name) for field in dataclasses.fields(TripRule)})
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> bool:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+    return True

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.operators.frames import union_all
 from kickstand.operators.readings import READING, VEHICLE_DAY
 from kickstand.operators.trips import DEFAULT_RULE, NO_TRIP, TripRule, find_gaps, is_type
 from kickstand.schemas import MOBILITY_STAGING
@@ -14,15 +15,13 @@ from kickstand.session import materialize
 IDENTITY = ("sign", "code", "time")
 
 # The differences that make a trip a changed one.
-_COMPARED = (
-    "type", "time_diff", "start_energy", "end_energy", "start_lat", "start_lng", "end_lat", "end_lng",
-)
+_COMPARED = ("type", "time_diff", "start_energy", "end_energy", "start_lat", "start_lng", "end_lat", "end_lng")
 
 
-def winning_pings(messages: DataFrame) -> DataFrame:
-    """Return the ping of the newest message about each identity, ready to be joined to large tables."""
+def winning_pings(messages: DataFrame, *within: str) -> DataFrame:
+    """Return the ping of the newest message about each identity, for each value of the columns `within`."""
     newest = F.max_by(F.struct(*MOBILITY_STAGING.columns), F.struct("received_at", "message_id"))
-    return materialize(messages.groupBy(*IDENTITY).agg(newest.alias("ping")).select("ping.*"), "late-pings")
+    return messages.groupBy(*within, *IDENTITY).agg(newest.alias("ping")).select(*within, "ping.*")
 
 
 def apply_corrections(pings: DataFrame, winners: DataFrame) -> DataFrame:
@@ -30,12 +29,25 @@ def apply_corrections(pings: DataFrame, winners: DataFrame) -> DataFrame:
     return _match(pings, winners, "left_anti").unionByName(winners.select(pings.columns))
 
 
-def changed_rows(pings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Return the distinct rows that corrections add or remove. A plain resend of a single row is neither."""
-    removed = _match(pings, winners, "left_semi").withColumn("_change", F.lit(-1))
-    added = winners.withColumn("_change", F.lit(1))
-    balance = removed.unionByName(added).groupBy(pings.columns).agg(F.sum("_change").alias("_change"))
-    return balance.where("_change != 0").drop("_change")
+def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
+    """Return each `batch` and `dd` that gains or loses a row when the winners are applied batch after batch.
+
+    A batch adds its winners, and removes the stored rows or earlier winners that they replace. Where both
+    are the same single row, the message was a plain resend and changes nothing.
+    """
+    columns = MOBILITY_STAGING.columns
+    stored = _match(pings, winners, "left_semi").groupBy(*columns).agg(F.count("*").alias("copies"))
+    first_batches = winners.groupBy(*IDENTITY).agg(F.min("batch").alias("batch"))
+    next_batch = F.lead("batch").over(Window.partitionBy(*IDENTITY).orderBy("batch"))
+    changes = union_all(
+        [
+            _match(stored, first_batches, "inner", "batch").withColumn("change", -F.col("copies")),
+            winners.withColumns({"batch": next_batch, "change": F.lit(-1)}).where("batch IS NOT NULL"),
+            winners.withColumn("change", F.lit(1)),
+        ]
+    )
+    balance = changes.groupBy("batch", *columns).agg(F.sum("change").alias("change"))
+    return balance.where("change != 0").select("batch", "dd").distinct()
 
 
 def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
@@ -43,7 +55,7 @@ def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT
 
     Only vehicles that have a message are looked at, and both versions of their days go through one pass.
     """
-    winners = winning_pings(messages)
+    winners = materialize(winning_pings(messages), "late-pings")
     stored = pings.select("code", *VEHICLE_DAY, *READING).join(winners.select("sign").distinct(), "sign", "left_semi")
     versions = stored.withColumn("is_new", F.lit(False)).unionByName(
         apply_corrections(stored, winners).withColumn("is_new", F.lit(True))
@@ -66,6 +78,7 @@ def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT
     )
 
 
-def _match(pings: DataFrame, winners: DataFrame, how: str) -> DataFrame:
-    identities = winners.select(*(F.col(name).alias(f"_{name}") for name in IDENTITY))
-    return pings.join(identities, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in IDENTITY], how)
+def _match(pings: DataFrame, winners: DataFrame, how: str, *taken: str) -> DataFrame:
+    """Join on the identity, taking only the named columns from the winners."""
+    identities = winners.selectExpr(*taken, *(f"{name} AS _{name}" for name in IDENTITY))
+    return pings.join(identities, F.expr(" AND ".join(f"{name} <=> _{name}" for name in IDENTITY)), how)

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.schemas import Schema
 
 
-def limit_checks(schema: Schema) -> dict[tuple[str, str], Column]:
-    """Return, by column and rule, the condition under which a row breaks that limit."""
+def limit_checks(schema: Schema) -> dict[tuple[str, str], str]:
+    """Return, by column and rule, the SQL condition under which a row breaks that limit."""
     checks = {}
     for field in schema.fields:
         if field.required:
-            checks[field.name, "not_null"] = F.col(field.name).isNull()
+            checks[field.name, "not_null"] = f"`{field.name}` IS NULL"
         if field.max_length is not None:
-            checks[field.name, "max_length"] = F.length(field.name) > field.max_length
+            checks[field.name, "max_length"] = f"length(`{field.name}`) > {field.max_length}"
     return checks
 
 
 def breaks_limits(schema: Schema) -> Column:
     """Whether a row breaks any limit of a table."""
-    return reduce(operator.or_, limit_checks(schema).values(), F.lit(False)).eqNullSafe(True)
+    return F.expr("({}) IS TRUE".format(" OR ".join(["false", *limit_checks(schema).values()])))
 
 
 def violations_per_day(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -36,14 +33,11 @@ def violations_per_day(rows: DataFrame, schema: Schema) -> DataFrame:
 
 def violations_per_limit(rows: DataFrame, schema: Schema) -> DataFrame:
     """Count the rows and days that break each limit, leaving out the limits that hold."""
-    broken = [
-        F.when(is_broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for (column, rule), is_broken in limit_checks(schema).items()
-    ]
+    checks = [f"'{column}', '{rule}', {is_broken}" for (column, rule), is_broken in limit_checks(schema).items()]
     return (
         rows.where(breaks_limits(schema))
-        .select("dd", F.inline(F.array(*broken)))
-        .where(F.col("rule").isNotNull())
+        .selectExpr("dd", f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, rule, is_broken)")
+        .where("is_broken")
         .groupBy(F.lit(schema.name).alias("table_name"), "column_name", "rule")
         .agg(
             F.count("*").alias("violations_num"),

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import seconds_between, time_slot
+from kickstand.functions.clock import time_slot
 from kickstand.operators.crowds import find_crowds
 
 # A crowd is dealt out to this many lanes by the partition that its pings were read from, which spreads even
@@ -32,32 +32,28 @@ def partial_runs(
     run's rows. The runs of a crowd come from different lanes, and may overlap until they are merged.
     """
     # Packed into one struct, a ping goes through the sort and the window as a single block of bytes.
-    packed, groups = pings.select(*keys, "time", F.struct(*first).alias("first")), list(keys)
+    packed, groups = pings.selectExpr(*keys, "time", f"struct({', '.join(first)}) AS first"), list(keys)
     if (in_crowd := find_crowds(pings, keys)) is not None:
         packed = packed.withColumn("_lane", F.when(in_crowd, F.spark_partition_id() % LANES))
         groups.append("_lane")
-    in_lane = Window.partitionBy(groups).orderBy("time", "first")
-    time = F.col("time")
-
-    marked = packed.withColumns(
-        {
-            "_row_no": F.row_number().over(in_lane),
-            "_opens": _is_apart(F.lag(time).over(in_lane), time, silence),
-            "_closes": _is_apart(time, F.lead(time).over(in_lane), silence),
-        }
-    )
-
-    def at_close(value: Column) -> Column:
-        return F.when(F.col("_closes"), value).otherwise(F.lead(value).over(in_lane))
-
-    edges = marked.where("_opens OR _closes").select(
+    in_lane = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY time, first)"
+
+    edges = packed.selectExpr(
+        "*",
+        f"row_number() {in_lane} AS _row_no",
+        f"(bigint(time) - lag(time) {in_lane} < {silence}) IS NOT TRUE AS _opens",
+        f"(lead(time) {in_lane} - bigint(time) < {silence}) IS NOT TRUE AS _closes",
+    ).where("_opens OR _closes")
+    # Among the edges, a ping that opens a run either closes it too or is followed by the one that does.
+    ending = "struct({})".format(", ".join(f"first.{name}" for name in last))
+    runs = edges.selectExpr(
         *keys,
         "_opens",
         "first",
-        at_close(F.struct(*(f"first.{name}" for name in last))).alias("last"),
-        (at_close(F.col("_row_no")) - F.col("_row_no") + 1).cast("bigint").alias("pings_num"),
+        f"if(_closes, {ending}, lead({ending}) {in_lane}) AS last",
+        f"if(_closes, 0, lead(_row_no) {in_lane} - _row_no) + 1L AS pings_num",
     )
-    return edges.where("_opens").drop("_opens")
+    return runs.where("_opens").drop("_opens")
 
 
 def slot_runs(pings: DataFrame, keys: Sequence[str], silence: int, **measures: Column) -> DataFrame:
@@ -77,8 +73,7 @@ def link_runs(runs: DataFrame, keys: Sequence[str], silence: float) -> DataFrame
     """Give each run that ends a silence the ping that began it, as `before`. It is null for other runs."""
     earlier_runs = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     linked = runs.withColumn("before", F.max("last").over(earlier_runs))
-    ends_silence = seconds_between(F.col("before.time"), F.col("first.time")) >= silence
-    return linked.withColumn("before", F.when(ends_silence, F.col("before")))
+    return linked.withColumn("before", F.expr(f"if(bigint(first.time) - before.time >= {silence}, before, NULL)"))
 
 
 def join_runs(linked: DataFrame, keys: Sequence[str], cut: Column, **measures: Column) -> DataFrame:
@@ -99,8 +94,3 @@ def join_runs(linked: DataFrame, keys: Sequence[str], cut: Column, **measures: C
 def merge_runs(runs: DataFrame, keys: Sequence[str], silence: float, **measures: Column) -> DataFrame:
     """Merge runs that overlap or lie less than `silence` seconds apart, aggregating `measures` over them."""
     return join_runs(link_runs(runs, keys, silence), keys, F.col("before").isNotNull(), **measures)
-
-
-def _is_apart(earlier: Column, later: Column, silence: float) -> Column:
-    """Whether two times are a silence apart, or one of them does not exist."""
-    return F.coalesce(seconds_between(earlier, later) >= silence, F.lit(True))

@@ -92,12 +92,12 @@ def ping_runs(
 
 def measure_gaps(linked: DataFrame) -> DataFrame:
     """Add where, when and with how much energy the gap before each linked run began and ended."""
-    ends = {
-        f"{side}_{name}": F.col(f"{ping}.{column}")
+    ends = (
+        f"{ping}.{column} AS {side}_{name}"
         for side, ping in (("start", "before"), ("end", "first"))
         for name, column in zip(("time", "lat", "lng", "energy"), READING)
-    }
-    return _with_changes(linked.withColumns(ends))
+    )
+    return _with_changes(linked.selectExpr("*", *ends))
 
 
 def gaps_between(
@@ -168,15 +168,11 @@ def classify_gaps(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
 
 
 def _with_changes(gaps: DataFrame) -> DataFrame:
-    def change(name: str) -> Column:
-        return F.col(f"end_{name}").cast("double") - F.col(f"start_{name}")
-
-    return gaps.withColumns(
-        {
-            "start_energy": F.col("start_energy").cast("double"),
-            "end_energy": F.col("end_energy").cast("double"),
-            "time_diff": change("time"),
-            "energylevel_diff": change("energy"),
-            "move": F.greatest(F.abs(change("lat")), F.abs(change("lng"))),
-        }
-    )
+    measures = {
+        "start_energy": "double(start_energy)",
+        "end_energy": "double(end_energy)",
+        "time_diff": "double(end_time) - start_time",
+        "energylevel_diff": "double(end_energy) - start_energy",
+        "move": "greatest(abs(end_lat - start_lat), abs(end_lng - start_lng))",
+    }
+    return gaps.withColumns({name: F.expr(sql) for name, sql in measures.items()})

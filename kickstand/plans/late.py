@@ -3,41 +3,38 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.corrections import apply_corrections, changed_rows, winning_pings
+from kickstand.operators.corrections import apply_corrections, changed_days, winning_pings
 from kickstand.operators.trips import DEFAULT_RULE, TripRule
 from kickstand.plans.tables import refresh_days
-from kickstand.schemas import MOBILITY_STAGING
-from kickstand.sources.warehouse import Warehouse, days_of, on_days
+from kickstand.schemas import MOBILITY_STAGING, Schema, fields
+from kickstand.sources.warehouse import Warehouse, on_days
 
 log = logging.getLogger(__name__)
 
 # The days whose pings have changed since their trips and aggregates were derived.
 _STALE_DAYS = "_journal/stale-days.json"
 
+# Stored by batch, so that Spark sees each batch's size and broadcasts only those under its threshold.
+_WINNERS = Schema("winning_pings", fields(batch="string") + MOBILITY_STAGING.fields, day="batch")
+
 
 def merge_late_pings(messages: DataFrame, warehouse: Warehouse) -> list[str]:
-    """Upsert late messages into the staging table and return the days that gained or lost a row.
+    """Upsert late messages into the staging table and return the days that gained or lost a row."""
+    return dict(_merge_batches(messages, F.lit("all"), warehouse)).get("all", [])
 
-    Only those days are rewritten. They are noted as stale beforehand, so that a job which stops after the
-    merge still refreshes them the next time, although merging again then finds nothing to change.
-    """
-    staging = warehouse.table(MOBILITY_STAGING)
-    winners = winning_pings(messages)
-    earliest, latest = winners.agg(F.min("time"), F.max("time")).first()
-    if earliest is None:
-        return []
-    # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
-    candidates = staging.read().where(F.col("time").between(earliest, latest))
-    days = days_of(changed_rows(candidates, winners))
-    if days:
-        stale = warehouse.folder.read_note(_STALE_DAYS, [])
-        warehouse.folder.write_note(_STALE_DAYS, sorted({*stale, *days}))
-        staging.replace(apply_corrections(staging.read(days), winners).transform(on_days, days), days)
-    return days
+
+def apply_late_batches(messages: DataFrame, warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> None:
+    """Merge messages in one batch per date of receipt, oldest first, refreshing the warehouse after each."""
+    refresh_stale_days(warehouse, rule)
+    received_on = F.col("received_at").cast("date").cast("string")
+    for batch, days in _merge_batches(messages, received_on, warehouse):
+        log.info("The messages of %s changed %s", batch, ", ".join(days))
+        refresh_stale_days(warehouse, rule)
 
 
 def refresh_stale_days(warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> list[str]:
@@ -49,9 +46,21 @@ def refresh_stale_days(warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> l
     return days
 
 
-def apply_late_batches(messages: DataFrame, warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> None:
-    """Merge messages in one batch per date of receipt, oldest first, refreshing the warehouse after each."""
-    received_on = "CAST(CAST(received_at AS date) AS string)"
-    for day in days_of(messages, received_on):
-        merge_late_pings(messages.where(F.col("received_at").cast("date") == day), warehouse)
-        log.info("Messages of %s changed the days %s", day, refresh_stale_days(warehouse, rule))
+def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse) -> Iterator[tuple[str, list[str]]]:
+    """Merge batch after batch, and after each one that changed anything yield its name and the days rewritten.
+
+    One search of the staging table serves all batches. Days are noted as stale before they are rewritten, so
+    that a job which stops after a merge still refreshes them, although merging again finds nothing to change.
+    """
+    staging, winners = warehouse.table(MOBILITY_STAGING), Warehouse.in_scratch(warehouse.spark).table(_WINNERS)
+    winners.replace(winning_pings(messages.withColumn("batch", batch_of), "batch"))
+
+    # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
+    earliest, latest = winners.read().agg(F.min("time"), F.max("time")).first()
+    candidates = staging.read().where(F.col("time").between(earliest, latest))
+    batches = changed_days(candidates, winners.read()).groupBy("batch").agg(F.sort_array(F.collect_list("dd")))
+
+    for batch, days in sorted(batches.collect()):
+        warehouse.folder.write_note(_STALE_DAYS, sorted({*warehouse.folder.read_note(_STALE_DAYS, []), *days}))
+        staging.replace(on_days(apply_corrections(staging.read(days), winners.read([batch])), days), days)
+        yield batch, days

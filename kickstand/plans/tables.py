@@ -98,13 +98,7 @@ def store_weather(staged: DataFrame, warehouse: Warehouse) -> list[str]:
 
 def refresh_days(warehouse: Warehouse, days: Days = None, rule: TripRule = DEFAULT_RULE) -> None:
     """Derive the trips and both aggregates of the given days anew from the stored pings and weather."""
-    pings = warehouse.read(MOBILITY_STAGING, days)
-
-    def refresh_trips() -> None:
-        store_trips(pings, warehouse, days, rule)
-        store_trips_aggregate(warehouse.read(MOBILITY_TRIPS, days), warehouse.read(WEATHER), warehouse, days)
-
-    concurrently(warehouse.spark, refresh_trips, lambda: store_base_aggregate(pings, warehouse, days))
+    _derive_days(warehouse.read(MOBILITY_STAGING, days), warehouse.read(WEATHER), warehouse, days, rule)
 
 
 def build_warehouse(
@@ -116,8 +110,22 @@ def build_warehouse(
         lambda: warehouse.table(MOBILITY_STAGING).replace(pings),
         lambda: warehouse.table(WEATHER_STAGING).replace(staged_weather),
         lambda: store_weather(staged_weather, warehouse),
+        lambda: _derive_days(pings, transform_weather(staged_weather), warehouse, None, rule),
     )
-    refresh_days(warehouse, rule=rule)
+
+
+def _derive_days(pings: DataFrame, weather: DataFrame, warehouse: Warehouse, days: Days, rule: TripRule) -> None:
+    """Replace days in the three derived tables, given just the pings of those days."""
+
+    def derive_trips() -> None:
+        trips = warehouse.table(MOBILITY_TRIPS)
+        trips.replace(calculate_trips(pings, rule), days)
+        warehouse.table(TRIPS_AGGREGATE).replace(aggregate_trips(trips.read(days), weather), days)
+
+    def derive_base() -> None:
+        warehouse.table(BASE_AGGREGATE).replace(aggregate_base(pings), days)
+
+    concurrently(warehouse.spark, derive_trips, derive_base)
 
 
 def _check_days(table: Table, rows: DataFrame) -> dict[str, DayCheck]:

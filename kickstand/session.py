@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and days run the same plans over and over, and with these their generated code is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -5,8 +5,8 @@ by position. A field is either free of separators and quotes, or wrapped in quot
 doubled. An empty field is null and nothing is trimmed.
 
 Spark's CSV source cannot vouch for such a file: it skips blank lines, repairs stray quotes, takes `1e3` or
-`NaN` for numbers and checks only the columns that a query uses. So files are read as text, each line is held
-against one pattern made from the table's schema, and only lines that match go to Spark's CSV parser.
+`NaN` for numbers, drops some control characters and checks only the columns that a query uses. So files are
+read as text, each line is held against one pattern made from the table's schema, and those that match are split.
 
 A frame of lines has the text in `line` and, for a dated format, the date of its file in `file_day`.
 """
@@ -48,31 +48,46 @@ class FileFormat:
 
     def records(self, lines: DataFrame, *kept: str) -> DataFrame:
         """Return the typed columns of the good lines, after the columns named in `kept`."""
-        record = F.from_csv("line", self.schema.ddl, {"sep": self.separator, "escape": '"'})
-        # As a generator the parser runs once per line, however many of its columns later filters use.
-        return lines.where(self.is_good).select(*kept, F.inline(F.array(record)))
+        # Few lines have quotes, and the others need no pattern to find their fields.
+        texts = F.when(F.col("line").contains('"'), self._texts).otherwise(F.split("line", re.escape(self.separator)))
+        values = (_value(f"_texts[{position}]", field) for position, field in enumerate(self.schema.fields))
+        return lines.where(self.is_good).withColumn("_texts", texts).selectExpr(*kept, *values)
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """Return the bad lines with the `reason` and `column_name` of their leftmost fault.
 
         The reason is `shape`, `missing`, `number`, `length` or `wrong_day`.
         """
-        fields, separator = self.schema.fields, re.escape(self.separator)
-        any_field = f'(?:"{_QUOTED_CHARACTER}*+"|{self._plain_character}*+)'
-        is_well_formed = F.col("line").rlike(_whole(f"{any_field}(?:{separator}{any_field}){{{len(fields) - 1}}}"))
-        texts = F.regexp_extract_all(F.concat("line", F.lit(self.separator)), F.lit(f"({any_field}){separator}"))
-
-        fault = F.when(F.col("_texts").isNull(), _fault("shape", None))
-        for position, field in enumerate(fields):
-            text = F.col("_texts")[position]
-            reason = F.when(text.isin("", '""'), "missing").otherwise("length" if field.type == "string" else "number")
-            fault = fault.when(~text.rlike(_whole(self._pattern(field))), _fault(reason, field.name))
+        fields = self.schema.fields
+        is_well_formed = F.col("line").rlike(_whole(re.escape(self.separator).join([self._any_field] * len(fields))))
+        fits = F.array(*(F.get("_texts", at).rlike(_whole(self._pattern(field))) for at, field in enumerate(fields)))
+
+        position = F.col("_position")
+        reason = (
+            F.when(F.col("_texts").isNull(), "shape")
+            .when(position < 0, "wrong_day")
+            .when(F.get("_texts", position).isin("", '""'), "missing")
+            .when(position.isin([at for at, field in enumerate(fields) if field.type == "string"]), "length")
+            .otherwise("number")
+        )
+        column_name = F.get(F.lit([self.day_column, *self.schema.columns]), position + 1)
         return (
             lines.where(~self.is_good)
-            .withColumn("_texts", F.when(is_well_formed, texts))
-            .select(*lines.columns, F.inline(F.array(fault.otherwise(_fault("wrong_day", self.day_column)))))
+            .withColumn("_texts", F.when(is_well_formed, self._texts))
+            .withColumn("_position", F.when(F.col("_texts").isNotNull(), F.array_position(fits, False).cast("int") - 1))
+            .select(*lines.columns, reason.alias("reason"), column_name.alias("column_name"))
         )
 
+    @property
+    def _texts(self) -> Column:
+        """The fields of a well-formed line, as they are written."""
+        field = f"({self._any_field}){re.escape(self.separator)}"
+        return F.regexp_extract_all(F.concat("line", F.lit(self.separator)), F.lit(field))
+
+    @property
+    def _any_field(self) -> str:
+        return f'(?:"{_QUOTED_CHARACTER}*+"|{self._plain_character}*+)'
+
     @property
     def _plain_character(self) -> str:
         return rf'[^{re.escape(self.separator)}"\r\n]'
@@ -158,8 +173,11 @@ def _below_headers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", line_no).where("split > 0 OR line_no > 1")
 
 
-def _fault(reason: Column | str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
+def _value(text: str, field: Field) -> str:
+    """SQL that turns a field as it is written into its typed column."""
+    inner = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
+    unquoted = f"""if(startswith({text}, '"'), {inner}, {text})"""
+    return f"""try_cast(if({text} IN ('', '""'), NULL, {unquoted}) AS {field.type}) AS `{field.name}`"""
 
 
 def _whole(pattern: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 from collections.abc import Iterator
 from typing import Any
@@ -21,6 +22,11 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> Folder:
+        folder = copy.copy(self)
+        folder.path = self.path_of(name)
+        return folder
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.schemas import Schema
+from kickstand.schemas import CORE_TABLES, Schema
 from kickstand.session import scratch_folder
 from kickstand.sources.folder import Folder
 
@@ -132,11 +132,9 @@ class Table:
         no_rows(self.spark, self.schema).write.parquet(self.folder.path_of(subfolder), mode="overwrite")
 
     def _stored_partitions(self, days: Days) -> list[str]:
-        stored = [name for name in self.folder.list() if name.startswith(f"{PARTITION}=")]
         if days is None:
-            return stored
-        wanted = {partition_folder(day) for day in days}
-        return [name for name in stored if name in wanted]
+            return [name for name in self.folder.list() if name.startswith(f"{PARTITION}=")]
+        return sorted(filter(self.folder.exists, {partition_folder(day) for day in days}))
 
 
 class Warehouse:
@@ -152,7 +150,12 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, schema: Schema) -> Table:
-        return Table(Folder(self.spark, self.folder.path_of(schema.name)), schema)
+        return Table(self.folder.subfolder(schema.name), schema)
 
     def read(self, schema: Schema, days: Days = None) -> DataFrame:
         return self.table(schema).read(days)
+
+    def create_views(self, tables: Iterable[Schema] = CORE_TABLES, days: Days = None) -> None:
+        """Let `spark.sql` read tables under their names, as they are now. With `days` it sees only those."""
+        for schema in tables:
+            self.read(schema, days if schema.day else None).createOrReplaceTempView(schema.name)

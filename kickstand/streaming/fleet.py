@@ -16,8 +16,8 @@ from kickstand.streaming.live import LiveJob
 WINDOW_SECONDS = 600
 
 # An exact count of distinct vehicles can only be updated if it is known which ones a window has seen.
-VEHICLE_WINDOWS = Schema(
-    "vehicle_windows",
+WINDOW_SIGHTINGS = Schema(
+    "window_sightings",
     fields(
         city="string",
         country="string",
@@ -59,28 +59,28 @@ VEHICLE_STATE = Schema(
 
 
 def track_fleet_windows(pings: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep each city's pings, visible vehicles and battery state per ten-minute window."""
-    job, state = LiveJob(warehouse, "track_fleet_windows", interval), warehouse.table(VEHICLE_WINDOWS)
+    """Keep each city's pings, visible vehicles and battery state per ten-minute window.
+
+    A batch only appends its sightings and counts its own windows again, so its work does not grow over the day.
+    """
+    job = LiveJob(warehouse, "track_fleet_windows", interval)
+    sightings, windows = warehouse.table(WINDOW_SIGHTINGS), warehouse.table(FLEET_WINDOWS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch.select("window_start").distinct(), VEHICLE_WINDOWS.day)
-        by_vehicle = state.read(days).unionByName(batch).groupBy(*CITY, "window_start", "sign")
-        merged = by_vehicle.agg(
-            F.sum("pings_num").alias("pings_num"),
-            F.sum("energy_sum").alias("energy_sum"),
-            F.min("energy_min").alias("energy_min"),
-        )
-        vehicles = job.stage(batch_id, VEHICLE_WINDOWS, merged)
-        windows = vehicles.groupBy(*CITY, "window_start").agg(
+        touched = batch.select("window_start").distinct().selectExpr("*", FLEET_WINDOWS.day).collect()
+        is_touched, days = F.col("window_start").isin([row[0] for row in touched]), {row[1] for row in touched}
+        earlier = sightings.read_batches(days, before=batch_id).where(is_touched)
+        counted = _per_vehicle(earlier.unionByName(batch)).groupBy(*CITY, "window_start").agg(
             F.sum("pings_num").alias("pings_num"),
             F.count("*").alias("vehicles_num"),
             F.count_if(F.col("energy_min") < LOW_ENERGY).alias("low_vehicles_num"),
             (F.sum("energy_sum") / F.sum("pings_num")).alias("energy_level_avg"),
         )
+        updated = windows.read(days).where(~is_touched).unionByName(counted)
         concurrently(
             warehouse.spark,
-            lambda: state.replace(vehicles, days),
-            lambda: warehouse.table(FLEET_WINDOWS).replace(windows, days),
+            lambda: sightings.append_batch(_per_vehicle(batch), batch_id),
+            lambda: windows.replace(job.stage(batch_id, FLEET_WINDOWS, updated), days),
         )
 
     single_pings = pings.select(
@@ -113,3 +113,11 @@ def track_vehicle_state(pings: DataFrame, warehouse: Warehouse, interval: str |
         F.count("*").alias("pings_num"),
     )
     return job.start(vehicles.select("sign", "latest.*", "first_time", "pings_num"), upsert, output_mode="update")
+
+
+def _per_vehicle(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*CITY, "window_start", "sign").agg(
+        F.sum("pings_num").alias("pings_num"),
+        F.sum("energy_sum").alias("energy_sum"),
+        F.min("energy_min").alias("energy_min"),
+    )

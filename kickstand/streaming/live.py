@@ -27,7 +27,7 @@ class LiveJob:
 
     @property
     def folder(self) -> Folder:
-        return Folder(self.warehouse.spark, self.warehouse.folder.path_of(f"_streams/{self.name}"))
+        return self.warehouse.folder.subfolder(f"_streams/{self.name}")
 
     def start(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_mode: str = "append"

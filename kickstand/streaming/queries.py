@@ -1,83 +1,97 @@
 """The live jobs as entry points over a data set.
 
-Each replays its tables in the order in which their rows arrived, into a new warehouse below the shared
-folder. The job stops and resumes between batches, and its table is returned as read back at the end.
+Each streams its tables in several batches into a new warehouse below the shared folder, and returns its own
+table as read back at the end. Tables of many files are streamed where they lie. Spark cannot spread a single
+file over batches, so other tables are replayed from a copy, with the job stopped and resumed between batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.functions.clock import day_start
+from kickstand.operators.readings import READING
 from kickstand.operators.weather import transform_weather
-from kickstand.schemas import MOBILITY_TRIPS, TRIPS_AGGREGATE, Schema
-from kickstand.sources.dataset import read_table
+from kickstand.schemas import CITY, MOBILITY_TRIPS, TRIPS_AGGREGATE, Schema
+from kickstand.session import concurrently
+from kickstand.sources.dataset import read_table, stream_table
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming import fleet, ingest, presence, trips
-from kickstand.streaming.replay import Replay, play
+from kickstand.streaming.replay import BATCHES, Replay, play
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ping lines as they land, each exactly once, with bad lines set aside."""
-    lines = Replay(read_table(spark, data_dir, "ping_lines"), arrival=F.col("line_id"))
     job = partial(ingest.ingest_lines, deliveries=read_table(spark, data_dir, "deliveries"))
-    return _run(spark, job, [lines], ingest.STAGED_LINES)
+    return _run(spark, data_dir, job, ingest.STAGED_LINES, {"ping_lines": F.col("line_id")})
 
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the regular and the late feed into one table in which no ping comes twice."""
-    late = Replay(read_table(spark, data_dir, "late_pings"), arrival=F.col("message_id"))
-    return _run(spark, ingest.deduplicate_pings, [_replay_pings(spark, data_dir), late], ingest.DISTINCT_PINGS)
+    arrivals = {**_ping_arrival(), "late_pings": F.col("message_id")}
+    return _run(spark, data_dir, ingest.deduplicate_pings, ingest.DISTINCT_PINGS, arrivals)
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect rides, charges and maintenance stops as pings arrive."""
-    return _run(spark, trips.track_trips, [_replay_pings(spark, data_dir)], MOBILITY_TRIPS)
+    return _run(spark, data_dir, trips.track_trips, MOBILITY_TRIPS, _ping_arrival())
 
 
 def stream_trips_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily trip and weather aggregate live."""
     job = partial(trips.track_trips_aggregate, weather=transform_weather(read_table(spark, data_dir, "weather_days")))
-    return _run(spark, job, [_replay_pings(spark, data_dir)], TRIPS_AGGREGATE)
+    return _run(spark, data_dir, job, TRIPS_AGGREGATE, _ping_arrival())
 
 
 def stream_fleet_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each city's visible vehicles and battery state in ten-minute windows."""
-    pings = _replay_pings(spark, data_dir, "city", "country", "sign", "time", "energylevel")
-    return _run(spark, fleet.track_fleet_windows, [pings], fleet.FLEET_WINDOWS)
+    columns = (*CITY, "sign", "dd", "time", "energylevel")
+    return _run(spark, data_dir, fleet.track_fleet_windows, fleet.FLEET_WINDOWS, _ping_arrival(), columns)
 
 
 def stream_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each vehicle's latest position and battery level."""
-    pings = _replay_pings(spark, data_dir, "city", "country", "sign", "time", "lat", "lng", "energylevel")
-    return _run(spark, fleet.track_vehicle_state, [pings], fleet.VEHICLE_STATE)
+    columns = (*CITY, "sign", "dd", *READING)
+    return _run(spark, data_dir, fleet.track_vehicle_state, fleet.VEHICLE_STATE, _ping_arrival(), columns)
 
 
 def stream_visibility_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group arriving pings into the unbroken periods in which each vehicle was on offer."""
-    pings = _replay_pings(spark, data_dir, "sign", "time", "energylevel")
-    return _run(spark, presence.track_sessions, [pings], presence.VISIBILITY_SESSIONS)
+    columns = ("sign", "dd", "time", "energylevel")
+    return _run(spark, data_dir, presence.track_sessions, presence.VISIBILITY_SESSIONS, _ping_arrival(), columns)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when a vehicle has been silent for five hours, and close it when it is back."""
-    pings = _replay_pings(spark, data_dir, "sign", "time")
-    return _run(spark, presence.track_silences, [pings], presence.SILENCE_ALERTS)
+    columns = ("sign", "dd", "time")
+    return _run(spark, data_dir, presence.track_silences, presence.SILENCE_ALERTS, _ping_arrival(), columns)
 
 
-def _replay_pings(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    """Replay the given columns of the pings, or all. A ping arrives at its time, or on its filing day if later."""
-    pings = read_table(spark, data_dir, "pings")
-    arrival = F.greatest("time", day_start(F.col("dd")))
-    return Replay(pings.select(*columns, "dd") if columns else pings, arrival)
+def _ping_arrival() -> dict[str, Column]:
+    """A ping arrives at its time, or at the start of its filing day if that is later."""
+    return {"pings": F.greatest("time", day_start(F.col("dd")))}
 
 
-def _run(spark: SparkSession, job: Callable[..., StreamingQuery], replays: list[Replay], result: Schema) -> DataFrame:
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., StreamingQuery],
+    result: Schema,
+    arrivals: Mapping[str, Column],
+    columns: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Run a job to the end over some `columns` of the tables named in `arrivals`."""
     warehouse = Warehouse.in_scratch(spark)
-    play(replays, partial(job, warehouse=warehouse))
+    start_job = partial(job, warehouse=warehouse)
+    tables = {name: read_table(spark, data_dir, name).select(*columns) for name in arrivals}
+    files_per_batch = {name: len(rows.inputFiles()) // BATCHES for name, rows in tables.items()}
+    if all(files_per_batch.values()):
+        start_job(*(stream_table(spark, data_dir, *batching) for batching in files_per_batch.items())).awaitTermination()
+    else:
+        play(concurrently(spark, *(partial(Replay, tables[name], arrivals[name]) for name in tables)), start_job)
     return warehouse.read(result)

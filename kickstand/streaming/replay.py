@@ -1,21 +1,26 @@
-"""Playing stored tables back as streams, to fill a live table from history or to try a live job on it."""
+"""Playing stored rows back as streams in their order of arrival, to try a live job on history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kickstand.session import scratch_folder
+from kickstand.session import concurrently, scratch_folder
+from kickstand.sources.feed import stream_files
 from kickstand.sources.folder import Folder
 
 BATCHES = 3
 
 
 class Replay:
-    """A table cut into batches of about equal size by when its rows arrived, to be released one by one."""
+    """A copy of some rows, cut into batches of about equal size that are released one by one.
+
+    `arrival` is a number that orders the rows. It must follow from a row's own values.
+    """
 
     def __init__(self, rows: DataFrame, arrival: Column, batches: int = BATCHES):
         spark = rows.sparkSession
@@ -25,16 +30,19 @@ class Replay:
         shares = [number / batches for number in range(1, batches)]
         cuts = rows.select(arrival.cast("double").alias("arrival")).approxQuantile("arrival", shares, 0.05)
         batch = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(self._folder.path_of("held"))
 
-        Folder(spark, self._folder.path_of("released")).create()
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(self._folder.path_of("released"))
+        def hold(number: int) -> None:
+            rows.where(batch == number).write.parquet(self._folder.path_of(f"held/{number}"))
+
+        concurrently(spark, *(partial(hold, number) for number in range(batches)))
+        released = self._folder.subfolder("released")
+        released.create()
+        self.stream = stream_files(spark, released.path, rows.schema.toDDL())
 
     def release(self, number: int) -> None:
         """Let the stream see one more batch."""
-        if self._folder.exists(f"held/batch={number}"):
-            self._folder.move(f"held/batch={number}", f"released/{number}")
+        if number < self.batches:
+            self._folder.move(f"held/{number}", f"released/{number}")
 
 
 def play(replays: Sequence[Replay], start_job: Callable[..., StreamingQuery]) -> None:

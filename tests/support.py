@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -74,6 +77,20 @@ def metres(lat1, lng1, lat2, lng2):
     return 2 * 6_371_000 * np.arcsin(np.minimum(np.hypot(across, np.sin(lat1) - np.sin(lat2)) / 2, 1))
 
 
+@contextmanager
+def side_by_side(request, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """Run `check` with the parameters of every selected test that uses the calling fixture, several at a time.
+
+    A single job on so few rows leaves most cores idle. The outcomes are keyed by the parameters' values.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a data set."""
     with duckdb.connect() as connection:

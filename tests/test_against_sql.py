@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from kickstand import specs
 from kickstand.catalog import QUERIES
-from tests.support import assert_same_rows, data_dir, run_sql
+from tests.support import assert_same_rows, data_dir, run_sql, side_by_side
 
 STATED = [name for name in QUERIES if name in specs.names()]
 CASES = [(data, name) for data in ("sample", "awkward") for name in STATED] + [("empty", name) for name in QUERIES]
@@ -16,7 +14,6 @@ CASES = [(data, name) for data in ("sample", "awkward") for name in STATED] + [(
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_data, empty_data):
-    """Run the selected cases side by side, as a single job on so few rows leaves most cores idle."""
     folders = {"sample": data_dir("sf0.001"), "awkward": awkward_data, "empty": empty_data}
 
     def compare(data: str, name: str) -> None:
@@ -26,10 +23,8 @@ def comparisons(request, spark, awkward_data, empty_data):
         else:
             assert result.collect() == []
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, compare) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize(("data", "name"), CASES)

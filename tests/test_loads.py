@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import functions as F
 
 from kickstand.plans.loads import PING_QUARANTINE, load_pings, load_pings_with_quarantine, load_weather
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
-from kickstand.sources.delimited import PING_FORMAT, parse_lines
+from kickstand.sources.delimited import PING_FORMAT
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
 from tests.support import DAY, PING_HEADER, bag, deliver, deliver_weather, frame, ping, ping_line
@@ -33,17 +35,38 @@ FAULTS = {
 }
 
 
-def parse(spark, lines):
-    return parse_lines(frame(spark, [(line, DAY) for line in lines], "line string, file_day string"), PING_FORMAT)
+def lines_of_the_day(spark, lines):
+    return frame(spark, [(line, DAY) for line in lines], "line string, file_day string")
 
 
 def test_leftmost_fault_decides(spark):
-    assert {row.line: (row.reason, row.column_name) for row in parse(spark, FAULTS).collect()} == FAULTS
+    lines = lines_of_the_day(spark, FAULTS)
+    verdicts = [(row.line, (row.reason, row.column_name)) for row in PING_FORMAT.faults(lines).collect()]
+    verdicts += [(row.line, (None, None)) for row in PING_FORMAT.records(lines, "line").collect()]
+    assert len(verdicts) == len(FAULTS)
+    assert dict(verdicts) == FAULTS
+
+
+def test_whole_numbers_are_accepted_exactly_within_32_bits(spark):
+    steps = [0, *(sign * 10**power for sign in (1, -1) for power in range(11))]
+    numbers = {edge + step for edge in (0, 2**31 - 1, -(2**31)) for step in steps}
+    records = PING_FORMAT.records(lines_of_the_day(spark, [ping_line(time=number) for number in numbers]))
+    assert {row.time for row in records.collect()} == {number for number in numbers if -(2**31) <= number < 2**31}
 
 
 def test_fields_are_unquoted_but_not_trimmed(spark):
-    parsed = parse(spark, [ping_line(city='"Arden, ""Old"""', sign=" a ", model='""')])
-    assert parsed.select(*MOBILITY_STAGING.columns).first().asDict() == ping(city='Arden, "Old"', sign=" a ", model=None)
+    lines = lines_of_the_day(spark, [ping_line(city='"Arden, ""Old"""', sign=" a ", model='""')])
+    assert PING_FORMAT.records(lines).first().asDict() == ping(city='Arden, "Old"', sign=" a ", model=None)
+
+
+def test_any_short_text_survives_the_round_trip(spark):
+    alphabet = ['"', ",", " ", "\t", "\\", "#", "\0", "'", "a", "\ufeff", "\u2028", "🛴"]
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in itertools.product(alphabet, repeat=length)]
+    spellings = {'"{}"'.format(text.replace('"', '""')): text for text in texts}
+    spellings |= {text: text for text in [*texts, "null", "NaN", "\\N"] if not set(text) & set('",')}
+    expected = {ping_line(city=field, code=field, category=field): (text,) * 3 for field, text in spellings.items()}
+    records = PING_FORMAT.records(lines_of_the_day(spark, expected), "line").collect()
+    assert {row.line: (row.city, row.code, row.category) for row in records} == expected
 
 
 def test_each_day_loads_all_or_nothing(landing, inbox, warehouse):

@@ -1,51 +1,13 @@
-"""Live tables end up as the batch result, in whatever order pings arrive and wherever a job is stopped."""
+"""Late pings correct what a live table has already reported."""
 
 from __future__ import annotations
 
-from functools import partial
-
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from kickstand import specs
 from kickstand.cli import main
-from kickstand.operators.weather import transform_weather
-from kickstand.schemas import MOBILITY_TRIPS, TRIPS_AGGREGATE
-from kickstand.sources.dataset import read_table
-from kickstand.streaming import fleet, ingest, presence, trips
-from kickstand.streaming.live import LiveJob
-from kickstand.streaming.replay import Replay
-from tests.support import MIDNIGHT, assert_same_rows, bag, frame, ping, run_sql
-
-# The statement of each job's final table, with the job, the tables it streams and the table it keeps.
-JOBS = {
-    "stream_file_ingest": (ingest.ingest_lines, ["ping_lines"], ingest.STAGED_LINES),
-    "stream_dedup_pings": (ingest.deduplicate_pings, ["pings", "late_pings"], ingest.DISTINCT_PINGS),
-    "stream_trips": (trips.track_trips, ["pings"], MOBILITY_TRIPS),
-    "stream_trips_aggregate": (trips.track_trips_aggregate, ["pings"], TRIPS_AGGREGATE),
-    "stream_fleet_windows": (fleet.track_fleet_windows, ["pings"], fleet.FLEET_WINDOWS),
-    "stream_vehicle_state": (fleet.track_vehicle_state, ["pings"], fleet.VEHICLE_STATE),
-    "stream_visibility_sessions": (presence.track_sessions, ["pings"], presence.VISIBILITY_SESSIONS),
-    "stream_silence_alerts": (presence.track_silences, ["pings"], presence.SILENCE_ALERTS),
-}
-
-
-@pytest.fixture
-def second_batch_dies_once(monkeypatch):
-    """Stop a job after its second batch has changed the tables but before Spark has recorded that."""
-    start, survivors = LiveJob.start, set()
-
-    def start_with_fault(job, stream, apply_batch, **options):
-        def apply_and_die(batch, batch_id):
-            apply_batch(batch, batch_id)
-            if batch_id == 1 and job.name not in survivors:
-                survivors.add(job.name)
-                raise RuntimeError("stopped by the test")
-
-        return start(job, stream, apply_and_die, **options)
-
-    monkeypatch.setattr(LiveJob, "start", start_with_fault)
+from kickstand.schemas import TRIPS_AGGREGATE
+from kickstand.streaming import fleet, ingest, presence
+from tests.support import MIDNIGHT, bag, frame, ping
 
 
 @pytest.fixture
@@ -59,27 +21,6 @@ def feed(spark, warehouse, tmp_path):
     return arrive
 
 
-@pytest.mark.usefixtures("second_batch_dies_once")
-@pytest.mark.parametrize("name", JOBS)
-def test_random_arrival_with_a_stop_gives_the_batch_result(spark, awkward_data, warehouse, name):
-    job, sources, result = JOBS[name]
-    if job is ingest.ingest_lines:
-        job = partial(job, deliveries=read_table(spark, awkward_data, "deliveries"))
-    if job is trips.track_trips_aggregate:
-        job = partial(job, weather=transform_weather(read_table(spark, awkward_data, "weather_days")))
-    replays = [Replay(read_table(spark, awkward_data, source), arrival=F.rand(7)) for source in sources]
-    start = partial(job, *(replay.stream for replay in replays), warehouse=warehouse)
-
-    for number in range(3):
-        for replay in replays:
-            replay.release(number)
-        if number == 1:
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                start().awaitTermination()
-        start().awaitTermination()
-    assert_same_rows(warehouse.read(result), run_sql(specs.statement(name), awkward_data))
-
-
 def test_late_ping_inside_a_gap_removes_the_trip_and_its_group(feed, warehouse):
     feed("trips-aggregate", ping(0), ping(240, lat=49.0))
     assert bag(warehouse.read(TRIPS_AGGREGATE), "type", "trips_num") == {("ride", 1): 1}
@@ -106,3 +47,18 @@ def test_alert_is_raised_by_the_clock_then_closed_then_withdrawn(feed, warehouse
     assert alerts() == {("A", MIDNIGHT, MIDNIGHT + 20_000)}
     feed("silences", ping(10_000))
     assert alerts() == set()
+
+
+def test_late_ping_recounts_its_own_window_and_leaves_the_next(feed, warehouse):
+    feed("fleet-windows", ping(0), ping(600))
+    feed("fleet-windows", ping(599, energylevel=10), ping(599, sign="B", energylevel=30))
+    assert bag(warehouse.read(fleet.FLEET_WINDOWS).drop("city", "country")) == {
+        (MIDNIGHT, 3, 2, 1, 30.0): 1,
+        (MIDNIGHT + 600, 1, 1, 0, 50.0): 1,
+    }
+
+
+def test_repeat_is_removed_but_a_correction_is_kept(feed, warehouse):
+    feed("distinct-pings", ping(0), ping(0))
+    feed("distinct-pings", ping(0), ping(0, energylevel=49))
+    assert bag(warehouse.read(ingest.DISTINCT_PINGS), "energylevel") == {(50,): 1, (49,): 1}
