@@ -21,7 +21,7 @@ from kickstand.session import build_session
 from kickstand.sources.dataset import TABLES
 from kickstand.sources.feed import stream_files
 from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
-from kickstand.sources.warehouse import Warehouse
+from kickstand.sources.warehouse import Days, Warehouse
 from kickstand.streaming import fleet, ingest, presence, trips
 
 _TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
@@ -30,7 +30,10 @@ _LIVE_JOBS = ("trips", "trips-aggregate", "fleet-windows", "vehicle-state", "ses
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in the given session or a new one, and return the exit status."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "until", None) and not (args.date and args.date <= args.until):
+        parser.error("--until needs a --date that is not after it")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:28}{query.__doc__.splitlines()[0]}")
@@ -58,6 +61,10 @@ def build_parser() -> argparse.ArgumentParser:
     rule.add_argument("--min-move", type=float, default=DEFAULT_RULE.min_move, help="degrees")
     rule.add_argument("--normalize-energy", action="store_true", help="scale energy to each day's highest reading")
 
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--date", type=date.fromisoformat, help="read only this date, or a range from it")
+    period.add_argument("--until", type=date.fromisoformat, help="the last date of that range")
+
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
@@ -79,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("load-leniently", _load_leniently, files, warehouse)
     add("merge-late", _merge_late, warehouse, rule).add_argument("messages", help="Parquet table of late messages")
-    add("gate", _gate, warehouse).add_argument("--table", choices=_TABLES_BY_NAME, action="append")
+    add("gate", _gate, warehouse, period).add_argument("--table", choices=_TABLES_BY_NAME, action="append")
 
     live = add("live", _live, warehouse, rule)
     live.add_argument("job", choices=_LIVE_JOBS)
@@ -87,10 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help='such as "2 minutes"; without it the job catches up and ends')
     live.add_argument("--files-per-batch", type=int, default=1000)
 
-    sql = add("sql", _sql, warehouse, output)
-    sql.add_argument("statement")
-    sql.add_argument("--date", type=date.fromisoformat, help="read only this date, or a range from it")
-    sql.add_argument("--until", type=date.fromisoformat, help="the last date of that range")
+    add("sql", _sql, warehouse, period, output).add_argument("statement")
 
     query = add("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that `list` prints")
@@ -128,7 +132,7 @@ def _merge_late(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _gate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check that the named tables, or all six, have rows."""
     tables = [_TABLES_BY_NAME[name] for name in args.table or _TABLES_BY_NAME]
-    return check_tables(Warehouse(spark, args.warehouse), tables).problem is None
+    return check_tables(Warehouse(spark, args.warehouse), tables, _period(args)).problem is None
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -161,7 +165,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a Spark SQL statement over the six tables."""
-    Warehouse(spark, args.warehouse).create_views(days=_days(args) if args.date else None)
+    Warehouse(spark, args.warehouse).create_views(days=_period(args))
     return _deliver(spark.sql(args.statement), args)
 
 
@@ -173,6 +177,10 @@ def _days(args: argparse.Namespace) -> list[str]:
     return date_range(args.date, args.until or args.date)
 
 
+def _period(args: argparse.Namespace) -> Days:
+    return _days(args) if args.date else None
+
+
 def _rule(args: argparse.Namespace) -> TripRule:
     return TripRule(**{field.name: getattr(args, field.name) for field in dataclasses.fields(TripRule)})
 

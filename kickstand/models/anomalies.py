@@ -68,7 +68,7 @@ def anomaly_scores(symptoms: DataFrame, alarm: float = 4.0) -> DataFrame:
         for (part, excess), quartile in zip(excesses.items(), quartiles)
     }
 
-    worst = F.greatest(*(F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("part")) for part in SYMPTOMS))
+    worst = F.greatest(*(F.expr(f"struct({part}_score AS score, '{part}' AS part)") for part in SYMPTOMS))
     scored = symptoms.withColumns(scores).withColumns(
         {"anomaly_score": worst["score"], "suspected_part": F.when(worst["score"] >= alarm, worst["part"])}
     )

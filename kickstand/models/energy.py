@@ -18,8 +18,9 @@ def ride_energy_model(rides: DataFrame, min_rides: int = 20) -> DataFrame:
     Only plausible rides with possible battery readings count. The fit needs nothing but means and
     covariances, so it is a single aggregation. Its columns are null where it has no unique solution.
     """
-    usable = F.col("plausible") & F.col("start_energy").between(*ENERGY_RANGE) & F.col("end_energy").between(*ENERGY_RANGE)
-    km, minutes, used = F.col("distance_m") / 1000, F.col("time_diff") / 60, F.col("start_energy") - F.col("end_energy")
+    before, after = F.col("start_energy"), F.col("end_energy")
+    usable = F.col("plausible") & before.between(*ENERGY_RANGE) & after.between(*ENERGY_RANGE)
+    km, minutes, used = F.col("distance_m") / 1000, F.col("time_diff") / 60, before - after
 
     km_var, minutes_var, shared = F.var_pop(km), F.var_pop(minutes), F.covar_pop(km, minutes)
     km_effect, minutes_effect = F.covar_pop(km, used), F.covar_pop(minutes, used)

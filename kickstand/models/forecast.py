@@ -99,8 +99,9 @@ def _shared_rhythm(hours: DataFrame, weather: DataFrame, cut: int) -> np.ndarray
         return np.nan_to_num(values.clip(seen.min(), seen.max()) - seen.mean()) if seen.size else np.zeros(len(values))
 
     clock = np.eye(24)[hour.astype(int)]
-    effects = [clock, clock * weekend[:, None] / 2, weekend, centred(temperature) / 20, centred(np.log1p(rain.clip(0))) / 4]
-    design = np.column_stack(effects)
+    # The smaller an effect is scaled, the more evidence it needs against the ridge.
+    weekend_clock, warmth, wetness = clock * weekend[:, None], centred(temperature), centred(np.log1p(rain.clip(0)))
+    design = np.column_stack([clock, weekend_clock / 2, weekend, warmth / 20, wetness / 4])
     return np.exp(design @ _poisson_ridge(design[is_past], rides[is_past]))
 
 

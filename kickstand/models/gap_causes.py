@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 # The first is predicted when there is nothing to learn from.
 CAUSES = ("ride", "charge", "maintenance", "relocation", "dropout")
 
-_EXAMPLES_PER_TASK = 50_000
+_EXAMPLES_PER_TASK = 1_000_000
 
 
 def predict_causes(pings: DataFrame, labels: DataFrame, cut: int) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.operators.frames import union_all
-from kickstand.operators.readings import READING, VEHICLE_DAY
-from kickstand.operators.trips import DEFAULT_RULE, NO_TRIP, TripRule, find_gaps, is_type
+from kickstand.operators.readings import VEHICLE_DAY
+from kickstand.operators.trips import DEFAULT_RULE, NO_TRIP, TripRule, gaps_between, is_type, ping_runs
 from kickstand.schemas import MOBILITY_STAGING
 from kickstand.session import materialize
 
@@ -17,6 +17,9 @@ IDENTITY = ("sign", "code", "time")
 # The differences that make a trip a changed one.
 _COMPARED = ("type", "time_diff", "start_energy", "end_energy", "start_lat", "start_lng", "end_lat", "end_lng")
 
+# Up to this many corrections, the 8-byte hashes of their signs are broadcast to pass over all other vehicles.
+_BROADCAST_SIGNS = 1_000_000
+
 
 def winning_pings(messages: DataFrame, *within: str) -> DataFrame:
     """Return the ping of the newest message about each identity, for each value of the columns `within`."""
@@ -53,14 +56,21 @@ def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
 def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
     """List the trips that appear, vanish or change once late messages are merged.
 
-    Only vehicles that have a message are looked at, and both versions of their days go through one pass.
+    The pings that no message touches are sorted only once, and their runs serve both versions of a day.
     """
+    if rule.normalize_energy:
+        raise ValueError("Changes cannot be listed for normalised energy, as one ping may rescale a whole day.")
     winners = materialize(winning_pings(messages), "late-pings")
-    stored = pings.select("code", *VEHICLE_DAY, *READING).join(winners.select("sign").distinct(), "sign", "left_semi")
-    versions = stored.withColumn("is_new", F.lit(False)).unionByName(
-        apply_corrections(stored, winners).withColumn("is_new", F.lit(True))
-    )
-    trips = find_gaps(versions, rule, keys=(*VEHICLE_DAY, "is_new")).where(~is_type(NO_TRIP))
+    if winners.count() <= _BROADCAST_SIGNS:
+        signs = winners.select(F.xxhash64("sign").alias("sign_hash"))
+        pings = pings.join(F.broadcast(signs), F.xxhash64("sign") == F.col("sign_hash"), "left_semi")
+
+    # `is_new` is false for a replaced ping, true for a winner, and null for a ping of both versions.
+    keys = (*VEHICLE_DAY, "is_new")
+    stored = _match(pings, winners.withColumn("is_new", F.lit(False)), "left", "is_new")
+    runs = ping_runs(union_all([stored, winners.withColumn("is_new", F.lit(True))]), rule, keys=keys)
+    versions = runs.withColumn("is_new", F.explode(F.expr("if(is_new IS NULL, array(false, true), array(is_new))")))
+    trips = gaps_between(versions, rule, keys=keys).where(~is_type(NO_TRIP))
 
     trip, is_new = F.struct(*_COMPARED), F.col("is_new")
     pairs = trips.groupBy(*VEHICLE_DAY, "end_time").agg(

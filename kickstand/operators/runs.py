@@ -1,75 +1,61 @@
 """Runs: stretches in which a vehicle was heard from without a silence, kept as their first and last ping.
 
 Runs can be cut from any share of a key's pings and merged afterwards, and the outcome is the same however the
-pings were shared out. So a crowd can be salted although its order matters. It also makes runs the state of
-the live tables: a late ping is just one more short run to merge.
+pings were shared out. So a crowd can be spread over the cluster although its order matters. It also makes runs
+the state of the live tables: a late ping is just one more short run to merge.
 
 A frame of runs has the key columns and the structs `first` and `last`, both of which begin with `time`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import time_slot
-from kickstand.operators.crowds import find_crowds
-
-# A crowd is dealt out to this many lanes by the partition that its pings were read from, which spreads even
-# one ping that is copied over and over. With silences of 150 seconds a lane passes on at most 576 runs per
-# key and day, which bounds the merge as well.
-LANES = 4096
+from kickstand.operators.crowds import split_off_crowds
 
 
 def partial_runs(
-    pings: DataFrame, keys: Sequence[str], silence: float, first: Sequence[str], last: Sequence[str]
+    pings: DataFrame, keys: Sequence[str], silence: int, first: Sequence[str], last: Sequence[str]
 ) -> DataFrame:
-    """Cut pings into runs wherever a key is not heard from for `silence` seconds or more, in one shuffle.
+    """Cut pings into runs wherever a key is not heard from for `silence` seconds or more.
 
     Pings are ordered by the columns in `first`, of which `last` must be a prefix. `pings_num` counts each
-    run's rows. The runs of a crowd come from different lanes, and may overlap until they are merged.
+    run's rows. An ordinary key takes one shuffle and one sort. A crowd is aggregated instead, first by its
+    copies and then by time, which leaves at most one run per slot: 576 a day for silences of 150 seconds.
     """
-    # Packed into one struct, a ping goes through the sort and the window as a single block of bytes.
-    packed, groups = pings.selectExpr(*keys, "time", f"struct({', '.join(first)}) AS first"), list(keys)
-    if (in_crowd := find_crowds(pings, keys)) is not None:
-        packed = packed.withColumn("_lane", F.when(in_crowd, F.spark_partition_id() % LANES))
-        groups.append("_lane")
-    in_lane = f"OVER (PARTITION BY {', '.join(groups)} ORDER BY time, first)"
-
-    edges = packed.selectExpr(
-        "*",
-        f"row_number() {in_lane} AS _row_no",
-        f"(bigint(time) - lag(time) {in_lane} < {silence}) IS NOT TRUE AS _opens",
-        f"(lead(time) {in_lane} - bigint(time) < {silence}) IS NOT TRUE AS _closes",
-    ).where("_opens OR _closes")
-    # Among the edges, a ping that opens a run either closes it too or is followed by the one that does.
-    ending = "struct({})".format(", ".join(f"first.{name}" for name in last))
-    runs = edges.selectExpr(
-        *keys,
-        "_opens",
-        "first",
-        f"if(_closes, {ending}, lead({ending}) {in_lane}) AS last",
-        f"if(_closes, 0, lead(_row_no) {in_lane} - _row_no) + 1L AS pings_num",
-    )
-    return runs.where("_opens").drop("_opens")
-
-
-def slot_runs(pings: DataFrame, keys: Sequence[str], silence: int, **measures: Column) -> DataFrame:
-    """Partial runs that know only their times, plus any aggregates of their pings.
+    ordinary, crowds = split_off_crowds(pings, keys)
+    runs = _sorted_runs(ordinary, keys, silence, first, last)
+    if crowds is None:
+        return runs
+    distinct = crowds.groupBy(*keys, *first).count()
+    return runs.unionByName(slot_runs(distinct, keys, silence, first, last, pings_num=F.sum("count")))
+
+
+def slot_runs(
+    pings: DataFrame,
+    keys: Sequence[str],
+    silence: int,
+    first: Sequence[str] = ("time",),
+    last: Sequence[str] = ("time",),
+    **measures: Column,
+) -> DataFrame:
+    """Return one partial run per key and slot of `silence` seconds, with any aggregates of its pings.
 
-    Pings in one slot of `silence` seconds always belong to the same run, so a plain aggregation finds these.
+    Pings in one slot always belong to the same run, so a plain aggregation finds these.
     """
     slots = pings.groupBy(*keys, time_slot(F.col("time"), silence)).agg(
-        F.struct(F.min("time").alias("time")).alias("first"),
-        F.struct(F.max("time").alias("time")).alias("last"),
+        _extreme(F.min, first).alias("first"),
+        _extreme(F.max, last).alias("last"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     return slots.select(*keys, "first", "last", *measures)
 
 
-def link_runs(runs: DataFrame, keys: Sequence[str], silence: float) -> DataFrame:
+def link_runs(runs: DataFrame, keys: Sequence[str], silence: int) -> DataFrame:
     """Give each run that ends a silence the ping that began it, as `before`. It is null for other runs."""
     earlier_runs = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     linked = runs.withColumn("before", F.max("last").over(earlier_runs))
@@ -91,6 +77,38 @@ def join_runs(linked: DataFrame, keys: Sequence[str], cut: Column, **measures: C
     )
 
 
-def merge_runs(runs: DataFrame, keys: Sequence[str], silence: float, **measures: Column) -> DataFrame:
+def merge_runs(runs: DataFrame, keys: Sequence[str], silence: int, **measures: Column) -> DataFrame:
     """Merge runs that overlap or lie less than `silence` seconds apart, aggregating `measures` over them."""
     return join_runs(link_runs(runs, keys, silence), keys, F.col("before").isNotNull(), **measures)
+
+
+def _sorted_runs(
+    pings: DataFrame, keys: Sequence[str], silence: int, first: Sequence[str], last: Sequence[str]
+) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY time, first)"
+    # Packed into one struct, a ping goes through the sort and the window as a single block of bytes.
+    packed = pings.selectExpr(*keys, "time", f"struct({', '.join(first)}) AS first")
+    edges = packed.selectExpr(
+        "*",
+        f"row_number() {in_order} AS row_no",
+        f"(bigint(time) - lag(time) {in_order} < {silence}) IS NOT TRUE AS opens",
+        f"(lead(time) {in_order} - bigint(time) < {silence}) IS NOT TRUE AS closes",
+    ).where("opens OR closes")
+
+    # Among the edges, a ping that opens a run either closes it too or is followed by the one that does.
+    ending = "struct({})".format(", ".join(f"first.{name}" for name in last))
+    runs = edges.selectExpr(
+        *keys,
+        "opens",
+        "first",
+        f"if(closes, {ending}, lead({ending}) {in_order}) AS last",
+        f"if(closes, 0, lead(row_no) {in_order} - row_no) + 1L AS pings_num",
+    )
+    return runs.where("opens").drop("opens")
+
+
+def _extreme(pick: Callable[[Column], Column], columns: Sequence[str]) -> Column:
+    """Aggregate: the least or greatest struct of some columns. On a bare number Spark needs no sort for it."""
+    if len(columns) == 1:
+        return F.struct(pick(F.col(columns[0])).alias(columns[0]))
+    return pick(F.struct(*columns))

@@ -102,8 +102,9 @@ def number_stretches(
 def _slice_crowds(crowds: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return each distinct row with its `_copies` and its `_slice`, whose numbers rise along the order."""
     distinct = crowds.groupBy(*keys, *order).agg(F.count("*").alias("_copies"))
+    sliced = distinct.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     # Spark draws the borders of ranges from a sample, so they only stay the same once they are written down.
-    return materialize(distinct.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    return materialize(sliced, "slices")
 
 
 def _repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

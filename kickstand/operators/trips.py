@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import utc_text
 from kickstand.functions.geo import distance_m
 from kickstand.functions.numeric import scale_to_percent
 from kickstand.operators.readings import DETAILS, READING, VEHICLE_DAY, daily_energy_max, ping_order
-from kickstand.operators.runs import link_runs, partial_runs
+from kickstand.operators.runs import join_runs, link_runs, partial_runs
 from kickstand.schemas import CITY, MOBILITY_TRIPS
 
 RIDE, CHARGE, MAINTENANCE = TRIP_TYPES = ("ride", "charge", "maintenance")
@@ -39,6 +39,10 @@ class TripRule:
     min_move: float = 0.0005
     normalize_energy: bool = False
 
+    def __post_init__(self) -> None:
+        if self.silence < 1:
+            raise ValueError("A gap and a maintenance stop must last at least one second.")
+
     @property
     def silence(self) -> int:
         """The shortest gap that can be a trip."""
@@ -90,23 +94,13 @@ def ping_runs(
     return partial_runs(pings, keys, rule.silence, first, last)
 
 
-def measure_gaps(linked: DataFrame) -> DataFrame:
-    """Add where, when and with how much energy the gap before each linked run began and ended."""
-    ends = (
-        f"{ping}.{column} AS {side}_{name}"
-        for side, ping in (("start", "before"), ("end", "first"))
-        for name, column in zip(("time", "lat", "lng", "energy"), READING)
-    )
-    return _with_changes(linked.selectExpr("*", *ends))
-
-
 def gaps_between(
     runs: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = (), keys: Sequence[str] = VEHICLE_DAY
 ) -> DataFrame:
     """Return one measured row with its `type` for each gap between runs, be it a trip or not."""
-    gaps = link_runs(runs, keys, rule.silence).where(F.col("before").isNotNull())
+    gaps = link_runs(runs, keys, rule.silence).where("before IS NOT NULL")
     described = gaps.select("*", *(f"first.{name}" for name in details if name not in keys))
-    return measure_gaps(described).withColumn("type", rule.gap_type).drop("first", "last", "pings_num")
+    return _classified(_with_ends(described), rule).drop("first", "last", "pings_num")
 
 
 def find_gaps(
@@ -121,16 +115,30 @@ def find_gaps(
     By default the key is a vehicle's filing day, so no gap spans two days. `details` of the later ping
     become columns; `start_details` of the earlier one are fields of `before`.
     """
-    gaps = gaps_between(ping_runs(pings, rule, details, keys, start_details), rule, details, keys)
-    if not rule.normalize_energy:
-        return gaps
-    if "dd" not in keys:
+    if rule.normalize_energy and "dd" not in keys:
         raise ValueError("Energy is normalised per day, so the keys must include dd.")
-    # Pings are ordered by their raw readings, so it is enough to scale the two ends of each gap.
-    scaled = gaps.join(daily_energy_max(pings), "dd").withColumns(
-        {name: scale_to_percent(F.col(name), F.col("day_max")) for name in ("start_energy", "end_energy")}
+    gaps = gaps_between(ping_runs(pings, rule, details, keys, start_details), rule, details, keys)
+    return _normalized(gaps, pings, rule)
+
+
+def runs_after_gaps(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = ()) -> DataFrame:
+    """Return all partial runs, each with the measures and `type` of the gap before it, or type `_` without one."""
+    linked = link_runs(ping_runs(pings, rule, details), VEHICLE_DAY, rule.silence)
+    return _normalized(_classified(_with_ends(linked), rule), pings, rule)
+
+
+def spells_between_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = ()) -> DataFrame:
+    """Cut each vehicle's day at its trips into runs, with the types of the trips they are `begun_by` and `ended_by`."""
+    is_trip = ~is_type(NO_TRIP)
+    spells = join_runs(
+        runs_after_gaps(pings, rule, details),
+        VEHICLE_DAY,
+        cut=is_trip,
+        pings_num=F.sum("pings_num"),
+        begun_by=F.max(F.when(is_trip, F.col("type"))),
     )
-    return _with_changes(scaled.drop("day_max")).withColumn("type", rule.gap_type)
+    in_order = Window.partitionBy(*VEHICLE_DAY).orderBy("first.time")
+    return spells.withColumn("ended_by", F.lead("begun_by").over(in_order))
 
 
 def find_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = CITY) -> DataFrame:
@@ -167,7 +175,17 @@ def classify_gaps(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
     return find_gaps(pings, rule).select(*VEHICLE_DAY, "end_time", "time_diff", "energylevel_diff", moved, "type")
 
 
-def _with_changes(gaps: DataFrame) -> DataFrame:
+def _with_ends(linked: DataFrame) -> DataFrame:
+    """Add where, when and with how much energy the gap before each linked run began and ended."""
+    ends = (
+        f"{ping}.{column} AS {side}_{name}"
+        for side, ping in (("start", "before"), ("end", "first"))
+        for name, column in zip(("time", "lat", "lng", "energy"), READING)
+    )
+    return linked.selectExpr("*", *ends)
+
+
+def _classified(gaps: DataFrame, rule: TripRule) -> DataFrame:
     measures = {
         "start_energy": "double(start_energy)",
         "end_energy": "double(end_energy)",
@@ -175,4 +193,14 @@ def _with_changes(gaps: DataFrame) -> DataFrame:
         "energylevel_diff": "double(end_energy) - start_energy",
         "move": "greatest(abs(end_lat - start_lat), abs(end_lng - start_lng))",
     }
-    return gaps.withColumns({name: F.expr(sql) for name, sql in measures.items()})
+    return gaps.withColumns({name: F.expr(sql) for name, sql in measures.items()}).withColumn("type", rule.gap_type)
+
+
+def _normalized(gaps: DataFrame, pings: DataFrame, rule: TripRule) -> DataFrame:
+    """Apply the rule's energy scale, if any. Pings are ordered by raw readings, so only the gaps' ends need it."""
+    if not rule.normalize_energy:
+        return gaps
+    scaled = gaps.join(daily_energy_max(pings), "dd").withColumns(
+        {name: scale_to_percent(F.col(name), F.col("day_max")) for name in ("start_energy", "end_energy")}
+    )
+    return _classified(scaled.drop("day_max"), rule)

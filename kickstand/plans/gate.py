@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.frames import union_all
 from kickstand.schemas import CORE_TABLES, Schema
 from kickstand.sources.literal import literal_rows
-from kickstand.sources.warehouse import Warehouse
+from kickstand.sources.warehouse import Days, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +43,13 @@ class GateResult:
         return literal_rows(spark, rows, "check_no int, table_name string, num_records bigint, passed boolean")
 
 
-def check_tables(warehouse: Warehouse, tables: Sequence[Schema] = CORE_TABLES) -> GateResult:
-    """Count the stored rows of the given tables, over all days and in one job, and log the outcome."""
+def check_tables(warehouse: Warehouse, tables: Sequence[Schema] = CORE_TABLES, days: Days = None) -> GateResult:
+    """Count the stored rows of the given tables in one job, and log the outcome.
+
+    Older days let a table pass although today is empty. With `days`, the daily tables count only those.
+    """
     counted = union_all(
-        warehouse.read(table).select(F.lit(table.name).alias("name"), F.count("*")) for table in tables
+        warehouse.read(table, days).select(F.lit(table.name).alias("name"), F.count("*")) for table in tables
     )
     counts = dict(counted.collect())
     result = GateResult({table.name: counts[table.name] for table in tables})

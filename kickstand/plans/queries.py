@@ -32,7 +32,7 @@ from kickstand.session import concurrently
 from kickstand.sources.archive import current_files, delivered_days, ping_deliveries, restore_landing
 from kickstand.sources.dataset import read_table, read_tables
 from kickstand.sources.literal import literal_rows
-from kickstand.sources.warehouse import Days, Warehouse, days_of, no_rows
+from kickstand.sources.warehouse import Days, Warehouse, no_rows
 
 # The dates that the daily run is scheduled for.
 FIRST_DATE = date(2021, 3, 1)

@@ -20,7 +20,7 @@ from kickstand.schemas import (
     WEATHER,
     WEATHER_STAGING,
 )
-from kickstand.session import concurrently
+from kickstand.session import cached, concurrently
 from kickstand.sources.warehouse import Days, Table, Warehouse, on_days
 
 log = logging.getLogger(__name__)
@@ -50,14 +50,11 @@ def write_days(table: Table, rows: DataFrame, days: Days, on_violation: str) ->
         table.replace(rows, days)
         return _check_days(table, table.read(days)) if on_violation == REPORT else {}
 
-    rows = rows.persist()
-    try:
+    with cached(rows):
         checks = _check_days(table, rows)
         refused = [day for day, check in checks.items() if check.violating]
         table.replace(rows.where(~F.col("dd").isin(refused)), days)
-        return checks
-    finally:
-        rows.unpersist()
+    return checks
 
 
 def store_trips(
@@ -118,9 +115,12 @@ def _derive_days(pings: DataFrame, weather: DataFrame, warehouse: Warehouse, day
     """Replace days in the three derived tables, given just the pings of those days."""
 
     def derive_trips() -> None:
-        trips = warehouse.table(MOBILITY_TRIPS)
-        trips.replace(calculate_trips(pings, rule), days)
-        warehouse.table(TRIPS_AGGREGATE).replace(aggregate_trips(trips.read(days), weather), days)
+        with cached(calculate_trips(pings, rule)) as trips:
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.table(MOBILITY_TRIPS).replace(trips, days),
+                lambda: warehouse.table(TRIPS_AGGREGATE).replace(aggregate_trips(trips, weather), days),
+            )
 
     def derive_base() -> None:
         warehouse.table(BASE_AGGREGATE).replace(aggregate_base(pings), days)

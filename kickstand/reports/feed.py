@@ -1,4 +1,4 @@
-"""Audits of the ping feed itself: wrong labels, repeats, leaping positions and outages."""
+"""Audits of the ping feed itself: wrong labels, repeats, leaping positions, outages and odd volumes."""
 
 from __future__ import annotations
 
@@ -107,3 +107,29 @@ def feed_outages(pings: DataFrame, trips: DataFrame, silence: int = 600, lookbac
         .join(witnesses, [*CITY, "silent_from"])
         .select(*CITY, "silent_from", "silent_to", "vehicles_before", "trips_spanning")
     )
+
+
+def feed_volume_drift(pings: DataFrame, history_days: int = 7, min_history: int = 3, factor: float = 2) -> DataFrame:
+    """Hold each city's pings of a date against its median of the dates before, to catch cut or doubled files.
+
+    A row-count gate passes both. A city's dates run from its first ping to the last of any city, by the pings'
+    own time. `verdict` is `missing` without pings, else `unknown` with fewer than `min_history` earlier dates,
+    `drop` or `surge` if the pings differ from the median by more than `factor`, and otherwise `usual`.
+    """
+    by_day = pings.groupBy(*CITY, utc_date(F.col("time")).alias("ping_date"))
+    volumes = materialize(by_day.agg(F.count("*").alias("pings_num")), "daily-pings")
+    last = F.lit(volumes.agg(F.max("ping_date")).first()[0]).cast("date")
+    calendar = volumes.groupBy(*CITY).agg(F.explode(F.sequence(F.min("ping_date"), last)).alias("ping_date"))
+
+    before = Window.partitionBy(*CITY).orderBy("ping_date").rowsBetween(-history_days, -1)
+    count, usual = F.col("pings_num"), F.col("usual_pings")
+    verdict = (
+        F.when(count == 0, "missing")
+        .when(usual.isNull(), "unknown")
+        .when(count * factor < usual, "drop")
+        .when(count > usual * factor, "surge")
+        .otherwise("usual")
+    )
+    median = F.when(F.count("*").over(before) >= min_history, F.percentile(count, 0.5).over(before))
+    days = calendar.join(volumes, [*CITY, "ping_date"], "left").fillna(0)
+    return days.withColumn("usual_pings", median).withColumn("verdict", verdict)

@@ -11,7 +11,7 @@ from kickstand.operators import trips as trip_operators
 from kickstand.operators.aggregates import CITY_DAY, aggregate_base, aggregate_trips
 from kickstand.operators.trips import calculate_trips, find_gaps, find_rides, find_trips
 from kickstand.operators.weather import repeated_dates, transform_weather
-from kickstand.reports import deliveries, demand, feed, integrity, places, rule_checks, summaries, vehicles
+from kickstand.reports import deliveries, demand, feed, integrity, places, rule_checks, summaries, vehicles, waiting
 from kickstand.schemas import (
     BASE_AGGREGATE,
     CITY,
@@ -176,6 +176,16 @@ def parking_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.parking_spells(_pings(spark, data_dir))
 
 
+def wait_for_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a parked vehicle finds its next rider, per city and battery band."""
+    return waiting.wait_for_ride(_pings(spark, data_dir))
+
+
+def collection_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, drained and unused vehicles that staff should fetch, with their last place."""
+    return vehicles.collection_list(_pings(spark, data_dir))
+
+
 def low_battery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch in which a vehicle's battery was low, and when it recovered."""
     return vehicles.low_battery_episodes(_pings(spark, data_dir))
@@ -257,6 +267,11 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_outages(_pings(spark, data_dir), _trips(spark, data_dir))
 
 
+def feed_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily pings against its usual number, which shows files that were cut short or doubled."""
+    return feed.feed_volume_drift(_pings(spark, data_dir))
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number of trips of each type depends on the rule's thresholds."""
     return rule_checks.threshold_sensitivity(_pings(spark, data_dir))

@@ -1,19 +1,6 @@
-WITH parts AS (
-    SELECT *,
-        regexp_extract(
-            lastactivity,
-            '\A(\d{4}-\d\d-\d\d)T(\d\d):([0-5]\d):([0-5]\d)(?:\.\d{1,9})?(?:Z|([+-])(\d\d):([0-5]\d))\z',
-            ['day', 'h', 'm', 's', 'side', 'offset_h', 'offset_m']
-        ) AS part,
-        coalesce(try_cast(part['offset_h'] AS INTEGER) * 60 + try_cast(part['offset_m'] AS INTEGER), 0) AS offset_minutes,
-        CASE WHEN part['h'] < '24' AND offset_minutes <= 18 * 60 THEN
-            epoch(try_cast(part['day'] || ' ' || part['h'] || ':' || part['m'] || ':' || part['s'] AS TIMESTAMP))
-            - if(part['side'] = '-', -60, 60) * offset_minutes
-        END AS instant
-    FROM $calculate_trips
-)
 SELECT provider, type, count(*) AS trips_num, count(instant) AS readable_num,
     count(*) FILTER (instant BETWEEN start_time AND end_time) AS confirmed_num,
     confirmed_num / nullif(readable_num, 0) AS confirmed_share
-FROM parts
+FROM $calculate_trips
+LEFT JOIN $activity_times USING (lastactivity)
 GROUP BY provider, type

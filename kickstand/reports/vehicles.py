@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import seconds_between, utc_date
+from kickstand.functions.clock import DAY, parse_instant, seconds_between, utc_date
 from kickstand.functions.numeric import sum_if
 from kickstand.operators.crowds import split_off_crowds
 from kickstand.operators.readings import LOW_ENERGY, READING, VEHICLE_DAY, clean_pings, ping_order
-from kickstand.operators.runs import join_runs, link_runs
 from kickstand.operators.sequences import number_stretches
 from kickstand.operators.trips import (
     DEFAULT_RULE,
@@ -19,10 +18,11 @@ from kickstand.operators.trips import (
     TripRule,
     find_gaps,
     is_type,
-    measure_gaps,
-    ping_runs,
+    runs_after_gaps,
+    spells_between_trips,
 )
 from kickstand.schemas import CITY, Schema, fields
+from kickstand.session import materialize
 
 VEHICLE_HISTORY = Schema(
     "vehicle_history",
@@ -73,7 +73,7 @@ def vehicle_utilization(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> Data
     duration = F.col("time_diff").cast("bigint")
     observed = seconds_between(F.min("first.time"), F.max("last.time"))
     return (
-        _runs_after_trips(pings, rule)
+        runs_after_gaps(pings, rule)
         .groupBy(*VEHICLE_DAY)
         .agg(
             observed.alias("observed_seconds"),
@@ -87,15 +87,7 @@ def vehicle_utilization(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> Data
 
 def parking_spells(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
     """Condense each vehicle's day into the spells between its trips, with the type of trip that ended each."""
-    is_trip = ~is_type(NO_TRIP)
-    spells = join_runs(
-        _runs_after_trips(pings, rule),
-        VEHICLE_DAY,
-        cut=is_trip,
-        pings_num=F.sum("pings_num"),
-        begun_by=F.max(F.when(is_trip, F.col("type"))),
-    )
-    return spells.select(
+    return spells_between_trips(pings, rule).select(
         *VEHICLE_DAY,
         F.col("first.time").alias("start_time"),
         F.col("last.time").alias("end_time"),
@@ -103,7 +95,7 @@ def parking_spells(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame
         "first.lng",
         "pings_num",
         (F.col("last.energylevel").cast("bigint") - F.col("first.energylevel")).alias("energy_change"),
-        F.lead("begun_by").over(Window.partitionBy(*VEHICLE_DAY).orderBy("first.time")).alias("ended_by"),
+        "ended_by",
     )
 
 
@@ -218,7 +210,20 @@ def vehicle_attribute_history(pings: DataFrame) -> DataFrame:
     )
 
 
-def _runs_after_trips(pings: DataFrame, rule: TripRule) -> DataFrame:
-    """All partial runs, each with the measures and `type` of the gap before it, or type `_` without one."""
-    linked = link_runs(ping_runs(pings, rule), VEHICLE_DAY, rule.silence)
-    return measure_gaps(linked).withColumn("type", rule.gap_type)
+def collection_list(
+    pings: DataFrame, low_energy: int = LOW_ENERGY, idle_seconds: int = 2 * DAY, missing_seconds: int = 3 * DAY
+) -> DataFrame:
+    """List the vehicles that staff should fetch or look for at the time of the newest ping, with their last place.
+
+    Pings are cleaned first. The `reason` is the first that holds: `missing` if the vehicle has been silent for
+    `missing_seconds`, `low_battery`, or `idle` if the provider has seen no activity for `idle_seconds`.
+    """
+    last_ping = F.max(F.struct(*READING, *CITY, "lastactivity")).alias("ping")
+    vehicles = materialize(clean_pings(pings).groupBy(*VEHICLE).agg(last_ping).select(*VEHICLE, "ping.*"), "last-pings")
+    now = F.lit(vehicles.agg(F.max("time")).first()[0])
+    reason = (
+        F.when(seconds_between(F.col("time"), now) >= missing_seconds, "missing")
+        .when(F.col("energylevel") < low_energy, "low_battery")
+        .when(seconds_between(parse_instant(F.col("lastactivity")), now) >= idle_seconds, "idle")
+    )
+    return vehicles.select(*VEHICLE, *CITY, *READING, reason.alias("reason")).where("reason IS NOT NULL")

@@ -70,8 +70,8 @@ class Table:
         self.schema = schema
 
     def read(self, days: Days = None) -> DataFrame:
-        """Return the stored rows. With `days`, no other day's files are listed or opened."""
-        if days is None:
+        """Return the stored rows. A table stored by day lists and opens only the files of `days`."""
+        if days is None or self.schema.day is None:
             return self._read([""] if self.folder.exists() else [])
         return self._read(self._stored_partitions(days))
 
@@ -158,4 +158,4 @@ class Warehouse:
     def create_views(self, tables: Iterable[Schema] = CORE_TABLES, days: Days = None) -> None:
         """Let `spark.sql` read tables under their names, as they are now. With `days` it sees only those."""
         for schema in tables:
-            self.read(schema, days if schema.day else None).createOrReplaceTempView(schema.name)
+            self.read(schema, days).createOrReplaceTempView(schema.name)

@@ -91,7 +91,8 @@ def _run(
     tables = {name: read_table(spark, data_dir, name).select(*columns) for name in arrivals}
     files_per_batch = {name: len(rows.inputFiles()) // BATCHES for name, rows in tables.items()}
     if all(files_per_batch.values()):
-        start_job(*(stream_table(spark, data_dir, *batching) for batching in files_per_batch.items())).awaitTermination()
+        streams = (stream_table(spark, data_dir, name, files) for name, files in files_per_batch.items())
+        start_job(*streams).awaitTermination()
     else:
         play(concurrently(spark, *(partial(Replay, tables[name], arrivals[name]) for name in tables)), start_job)
     return warehouse.read(result)

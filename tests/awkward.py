@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 
 from kickstand.sources.dataset import TABLES
 from kickstand.sources.landing import ping_path
-from tests.support import MIDNIGHT, PING_HEADER, WEATHER_HEADER, arrow_table, ping, ping_line
+from tests.support import PING_HEADER, WEATHER_HEADER, arrow_table, ping, ping_line
 
 INT_MAX = 2**31 - 1
 ODD_DAYS = ("", " 2021-03-01", "03/01=%21", "März", "..", "__HIVE_DEFAULT_PARTITION__")
+SIGNS = ("A", " a", "", "ß", "B", "C", "A sign that is too long", "PENDING", "PENDING", "PENDING")
 HOMES = (
     ("Arden", "Velt", 48.7758, 9.1829),
     ("Arden", "Ost", 0.0, 0.0),
@@ -64,7 +65,7 @@ def write_data(folder: Path, tables: dict[str, list], files: int = 3) -> str:
 
 def _pings(chance: random.Random) -> list[dict]:
     rows = []
-    for number, sign in enumerate(["A", " a", "", "ß", "B", "C", "A sign that is too long", "PENDING", "PENDING", "PENDING"]):
+    for number, sign in enumerate(SIGNS):
         city, country, lat, lng = HOMES[number % len(HOMES)]
         second, energy, code = chance.randrange(600), 60, chance.choice([None, f"00{number}"])
         for _ in range(150):
@@ -104,12 +105,12 @@ def _late_pings(chance: random.Random, pings: list[dict]) -> list[dict]:
     messages = []
     originals = chance.sample([row for row in pings if row["sign"] != "OLD"], 40)
     for original in originals + originals[:10]:
-        change = chance.choice([{}, {"lat": 48.9}, {"energylevel": 99}, {"dd": "2021-03-05"}, {"time": original["time"] + 75}])
-        messages.append(original | change)
+        changes = [{}, {"lat": 48.9}, {"energylevel": 99}, {"dd": "2021-03-05"}, {"time": original["time"] + 75}]
+        messages.append(original | chance.choice(changes))
     # Every ping of one day is refiled, which must leave that day empty.
     messages += [row | {"dd": "2021-03-01"} for row in pings if row["dd"] == "flat"]
     receipts = [datetime(2021, 3, 4, 23, 30), datetime(2021, 3, 5), datetime(2021, 3, 5, 9)]
-    messages = [{"message_id": number, "received_at": chance.choice(receipts), **row} for number, row in enumerate(messages)]
+    messages = [{"message_id": no, "received_at": chance.choice(receipts), **row} for no, row in enumerate(messages)]
     return messages + messages[:5]
 
 
@@ -121,7 +122,8 @@ def _weather_days() -> list[tuple]:
 
 def _labels(chance: random.Random, pings: list[dict]) -> list[tuple]:
     causes = ["ride", "ride", "charge", "maintenance", "relocation", "dropout", "Ride", None]
-    return [(number, row["sign"], row["time"], chance.choice(causes)) for number, row in enumerate(chance.choices(pings, k=400))]
+    labelled = chance.choices(pings, k=400)
+    return [(number, row["sign"], row["time"], chance.choice(causes)) for number, row in enumerate(labelled)]
 
 
 def _zones() -> list[tuple]:
@@ -144,9 +146,10 @@ def _zones() -> list[tuple]:
         [*block, None],
         [*block, (None, 9.0)],
     ]
+    outlines = [ring and [corner and {"lat": corner[0], "lng": corner[1]} for corner in ring] for ring in rings]
     return [
-        (2 * number + side, "Nowhere", "Velt", kind, None, ring and [corner and {"lat": corner[0], "lng": corner[1]} for corner in ring])
-        for number, ring in enumerate(rings)
+        (2 * number + side, "Nowhere", "Velt", kind, None, outline)
+        for number, outline in enumerate(outlines)
         for side, kind in enumerate(["no_parking", "No_Parking"])
     ]
 
@@ -180,14 +183,16 @@ def _archive() -> dict[str, list[tuple]]:
         (ping_path("2021-02-30"), PING_HEADER, rides(0)),
         ("2021/04/mobility-data-2021-03-06.csv", PING_HEADER, rides(5) + [""]),
     ]
+    quoted = '2021-03-01;"Arden; Old";Velt;7;9;0.5;70'
     weather = [
         ("weather.csv", WEATHER_HEADER, ["2021-03-01;Arden;Velt;1;9;0,5;70", "2021-03-01;Arden;Velt;;9;0.5;70%"]),
-        ("weather.csv", WEATHER_HEADER, ['2021-03-01;"Arden; Old";Velt;7;9;0.5;70'] * 2 + ["2021-03-05;Arden;Velt;-3;0;2;80"]),
+        ("weather.csv", WEATHER_HEADER, [quoted, quoted, "2021-03-05;Arden;Velt;-3;0;2;80"]),
     ]
     due = datetime(2021, 3, 2, 7)
     archive = {"deliveries": [], "ping_lines": [(0, 999, "a line without a file")], "weather_lines": []}
     for file_id, (path, header, lines) in enumerate(files + weather):
-        archive["deliveries"].append((file_id, path, due + timedelta(hours=20, microseconds=-1) * ((file_id + 1) // 2), header))
+        delivered_at = due + timedelta(hours=20, microseconds=-1) * ((file_id + 1) // 2)
+        archive["deliveries"].append((file_id, path, delivered_at, header))
         table = archive["weather_lines" if path == "weather.csv" else "ping_lines"]
         table += [(len(table) + number, file_id, line) for number, line in enumerate(lines)]
     return archive

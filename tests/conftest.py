@@ -2,28 +2,15 @@ from __future__ import annotations
 
 import pytest
 
-from kickstand.session import build_session
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data, write_empty_data
-from tests.support import data_dir
+from tests.support import data_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, which need room for their generated code but no large buffers.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.buffer.pageSize": "1m",
-        # Far from UTC and with daylight saving time, to show that no result depends on the session's zone.
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session()
 
 
 @pytest.fixture

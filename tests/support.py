@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kickstand.schemas import MOBILITY_STAGING
+from kickstand.session import build_session
 from kickstand.sources.dataset import TABLES
 from kickstand.sources.landing import ping_path
 
@@ -28,6 +29,22 @@ PING_HEADER = ",".join(MOBILITY_STAGING.columns)
 WEATHER_HEADER = "date;city;country;temperature_min;temperature_max;rain;humidity"
 
 
+def local_session() -> SparkSession:
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, which need room for their generated code but no large buffers.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+        # Far from UTC and with daylight saving time, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -36,7 +53,8 @@ def ping(second: int = 0, **values) -> dict:
     """A ping of a made-up scooter, `second` seconds after the start of `DAY` and filed under its own day."""
     day = datetime.fromtimestamp(MIDNIGHT + second, UTC).date().isoformat()
     defaults = ("Arden", "Velt", 48.0, 9.0, "S1", "A", "001", 50, "electric", None, "Acme", "go")
-    return dict(zip(MOBILITY_STAGING.columns, (*defaults, MIDNIGHT + second, day[:4], day[:7], day, "scooter"))) | values
+    row = (*defaults, MIDNIGHT + second, day[:4], day[:7], day, "scooter")
+    return dict(zip(MOBILITY_STAGING.columns, row)) | values
 
 
 def ping_line(second: int = 0, **values) -> str:
@@ -58,7 +76,8 @@ def deliver_weather(landing: Path, lines: list[str]) -> None:
 def arrow_table(rows: list, ddl: str) -> pa.Table:
     """A table from dictionaries or tuples."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, rows: list, ddl: str = MOBILITY_STAGING.ddl) -> DataFrame:
@@ -102,7 +121,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any order. Doubles may differ in their last digits."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     for name, ours, theirs in zip(found.column_names, _sorted(found).columns, _sorted(expected).columns):
         assert ours.is_null().equals(theirs.is_null()), f"nulls of {name} differ"

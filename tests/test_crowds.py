@@ -47,9 +47,9 @@ def test_only_the_large_key_is_a_crowd(skewed_pings):
     assert crowds.find_crowds(ordinary, VEHICLE_DAY) is None
 
 
-def test_no_sort_holds_more_of_a_crowd_than_one_partition_read(skewed_pings):
-    runs = ping_runs(skewed_pings).where("sign = 'PENDING'")
-    assert runs.agg(F.sum("pings_num"), F.max("pings_num")).first() == (100_000, 8_334)
+def test_crowd_is_reduced_to_one_run_per_slot_before_it_is_sorted(skewed_pings):
+    runs = ping_runs(skewed_pings.withColumn("sign", F.lit("PENDING")))
+    assert runs.agg(F.sum("pings_num"), F.count("*")).first() == (300_000, 300 * 60 // 150)
 
 
 def test_copies_in_a_crowd_all_come_back(skewed_pings):

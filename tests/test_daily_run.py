@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from kickstand.cli import main
+from kickstand.operators.corrections import changed_days
 from kickstand.plans import late, loads, tables
 from kickstand.plans.daily import DailyRun, date_range
 from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, MOBILITY_TRIPS, TRIPS_AGGREGATE, WEATHER_STAGING
@@ -133,6 +134,31 @@ def test_command_line_exit_status_follows_the_run(spark, landing, warehouse):
     places = ["--landing", landing.folder.path, "--warehouse", warehouse.folder.path]
     assert main(["gate", *places[2:]], spark) == 1
     assert main(["run", *places, "--date", DAY], spark) == 0
+    assert main(["gate", *places[2:], "--date", DAY], spark) == 0
+    assert main(["gate", *places[2:], "--date", DAYS[1]], spark) == 1
     assert main(["run", *places, "--date", DAYS[2], "--step", "load_pings"], spark) == 1
     assert main(["load-leniently", *places, "--date", DAYS[2]], spark) == 0
     assert bag(warehouse.read(MOBILITY_STAGING), "dd") == {(DAY,): 3, (DAYS[2],): 3}
+
+
+def test_stored_tables_answer_sql(spark, warehouse, tmp_path):
+    pings = [ping(0), ping(600, lat=49.0), ping(86_400), ping(87_000, lat=49.0)]
+    weather = [(DAY, "Arden", "Velt", 7, 9, 0.0, 60)]
+    tables.build_warehouse(frame(spark, pings), frame(spark, weather, WEATHER_STAGING.ddl), warehouse)
+    statement = "SELECT dd, type, weather_type FROM mobility_trips LEFT JOIN weather USING (dd)"
+    output = str(tmp_path / "answer")
+    assert main(["sql", statement, "--warehouse", warehouse.folder.path, "--date", DAY, "--output", output], spark) == 0
+    assert bag(spark.read.parquet(output)) == {(DAY, "ride", "Very good"): 1}
+
+
+def test_each_batch_changes_the_days_that_its_predecessor_left(spark):
+    stored = frame(spark, [ping(), ping(86_400, sign="TWICE"), ping(86_400, sign="TWICE")])
+    batches = {
+        "1": ping(dd=DAYS[2]),
+        "2": ping(dd=DAYS[2]),
+        "3": ping(dd=DAYS[3]),
+        "4": ping(86_400, sign="TWICE"),
+    }
+    rows = [{"batch": batch, **row} for batch, row in batches.items()]
+    changes = changed_days(stored, frame(spark, rows, f"batch string, {MOBILITY_STAGING.ddl}"))
+    assert sorted(bag(changes)) == [("1", DAY), ("1", DAYS[2]), ("3", DAYS[2]), ("3", DAYS[3]), ("4", DAYS[1])]

@@ -59,7 +59,8 @@ def test_hubs_are_the_means_of_their_rides(spark, any_data):
 def test_clustering_converges_on_all_points_from_a_small_sample(spark):
     chance = np.random.default_rng(5)
     points = np.vstack([chance.normal(centre, 1, size=(700, 2)) for centre in (0, 6, 12)] + [np.full((1000, 2), 6.5)])
-    rows = frame(spark, [("many", *point) for point in points] + [("few", 1.0, 1.0)] * 4, "kind string, x double, y double")
+    kinds = [("many", *point) for point in points] + [("few", 1.0, 1.0)] * 4
+    rows = frame(spark, kinds, "kind string, x double, y double")
     found = {row.kind: row for row in cluster_centres(rows, ["kind"], ["x", "y"], 3, 1e-3, seed_points=40).collect()}
     assert (found["few"].centres, found["few"].sizes) == ([[1.0, 1.0]], [4])
     centres = np.array(found["many"].centres)
@@ -105,16 +106,20 @@ def test_energy_model_equals_least_squares(spark, any_data):
 
 
 def test_energy_model_is_null_where_the_fit_is_not_unique(spark):
-    rides = [("one speed", 3.3 * seconds, float(seconds), 90.0, 80.0 - seconds % 7, True) for seconds in range(200, 220)]
-    rides += [("one route", 1234.5, float(seconds), 90.0, 80.0, True) for seconds in range(200, 220)]
+    durations = [float(seconds) for seconds in range(200, 220)]
+    rides = [("one speed", 3.3 * seconds, seconds, 90.0, 80.0 - seconds % 7, True) for seconds in durations]
+    rides += [("one route", 1234.5, seconds, 90.0, 80.0, True) for seconds in durations]
     ddl = "model string, distance_m double, time_diff double, start_energy double, end_energy double, plausible boolean"
     assert bag(ride_energy_model(frame(spark, rides, ddl)).drop("model")) == {(20, None, None, None, None): 2}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_classifier_is_right_on_nine_in_ten_held_out_labels(spark, scale):
-    sql = f"SELECT sign, end_time, arg_max(cause, label_id) AS cause FROM gap_labels WHERE cause IN {CAUSES} GROUP BY ALL"
-    held_out = result(spark, "gap_cause_classifier", data_dir(scale)).query("held_out").merge(select(sql, data_dir(scale)))
+    sql = f"""
+        SELECT sign, end_time, arg_max(cause, label_id) AS cause FROM gap_labels WHERE cause IN {CAUSES} GROUP BY ALL
+    """
+    predictions = result(spark, "gap_cause_classifier", data_dir(scale))
+    held_out = predictions.query("held_out").merge(select(sql, data_dir(scale)))
     assert len(held_out) >= 200
     assert (held_out.predicted_cause == held_out.cause).mean() >= 0.9
 
@@ -133,7 +138,8 @@ def test_classifier_ignores_held_out_labels_and_row_order(spark, awkward_data):
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.1), ("sf0.1", 0.7)])
 def test_forecast_against_each_citys_past_mean(spark, scale, allowed):
     sql = f"SELECT city, country, count(*) / 264 AS mean FROM $measured_rides WHERE end_time < {CUT} GROUP BY ALL"
-    hours = result(spark, "ride_demand_forecast", data_dir(scale)).merge(select(sql, data_dir(scale)), how="left").fillna(0)
+    forecast = result(spark, "ride_demand_forecast", data_dir(scale))
+    hours = forecast.merge(select(sql, data_dir(scale)), how="left").fillna(0)
     assert set(hours.groupby(CITY).size()) == {72}
     assert ((hours.predicted - hours.rides_num) ** 2).sum() <= allowed * ((hours["mean"] - hours.rides_num) ** 2).sum()
 
@@ -141,10 +147,12 @@ def test_forecast_against_each_citys_past_mean(spark, scale, allowed):
 def test_forecast_counts_the_rides_but_does_not_look_at_them(spark, awkward_data):
     pings, staged_weather = read_tables(spark, awkward_data, "pings", "weather_days")
     cut, weather = MIDNIGHT + 36_000, transform_weather(staged_weather)
-    full, blind = (
-        forecast_rides(rows, find_trips(rows), weather, cut).toArrow().to_pandas().set_index([*CITY, "hour_start"]).sort_index()
-        for rows in (pings, pings.where(F.col("time") < cut))
-    )
+
+    def forecast(rows) -> pd.DataFrame:
+        hours = forecast_rides(rows, find_trips(rows), weather, cut).toArrow().to_pandas()
+        return hours.set_index([*CITY, "hour_start"]).sort_index()
+
+    full, blind = forecast(pings), forecast(pings.where(F.col("time") < cut))
     assert np.isfinite(full.predicted).all() and (full.predicted >= 0).all()
     pd.testing.assert_series_equal(full.predicted, blind.predicted)
     sql = f"SELECT city, country, end_time // 3600 * 3600 AS hour FROM $measured_rides WHERE end_time >= {cut}"
@@ -187,12 +195,14 @@ def test_failing_parts_rank_above_a_healthy_fleet(spark):
     ranked = anomaly_scores(vehicle_symptoms(frame(spark, pings))).orderBy("anomaly_rank").collect()
     assert len(ranked) == 44
     assert [row.suspected_part for row in ranked] == [row.sign.lower() for row in ranked[:3]] + [None] * 41
-    assert all(row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in ranked) for row in ranked)
+    for row in ranked:
+        assert row.anomaly_rank == 1 + sum(other.anomaly_score > row.anomaly_score for other in ranked)
 
 
 def test_sketches_of_small_fleets_are_exact(spark, any_data):
     sql = """
-        SELECT city, country, today.utc_date AS active_date, pings_num, vehicles_day, count(DISTINCT sign) AS vehicles_7d
+        SELECT city, country, today.utc_date AS active_date, pings_num, vehicles_day,
+            count(DISTINCT sign) AS vehicles_7d
         FROM (
             SELECT city, country, utc_date, count(*) AS pings_num, count(DISTINCT sign) AS vehicles_day
             FROM $dated_pings GROUP BY ALL

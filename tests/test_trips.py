@@ -96,7 +96,13 @@ def test_every_copy_of_a_much_repeated_ping_keeps_its_delta_row(spark):
 
 
 def test_weather_average_is_cut_toward_zero(spark):
-    cases = {(7, 8): (7, "Medium"), (8, 8): (8, "Very good"), (6, 6): (6, "Medium"), (5, 6): (5, "Bad"), (-3, 0): (-1, "Bad")}
+    cases = {
+        (7, 8): (7, "Medium"),
+        (8, 8): (8, "Very good"),
+        (6, 6): (6, "Medium"),
+        (5, 6): (5, "Bad"),
+        (-3, 0): (-1, "Bad"),
+    }
     staged = frame(spark, [(DAY, "Arden", "Velt", *span, 0.0, 50) for span in cases], WEATHER_STAGING.ddl)
     classes = bag(transform_weather(staged), "temperature_min", "temperature_max", "temperature_avg", "weather_type")
     assert set(classes) == {span + outcome for span, outcome in cases.items()}
