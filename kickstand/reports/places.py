@@ -89,40 +89,37 @@ def vehicles_near_ride_start(
     """Count the other vehicles seen near each ride's start just before it, with the nearest and the fullest.
 
     Rides that start in the same place and second share one search, so a crowded spot costs the same however
-    many rides leave it. The search keeps the runners-up too, for when the winner is the ride's own vehicle.
+    many rides leave it. The vehicles that stay behind are then aggregated into one row per search.
     """
     origin = ["start_time", "start_lat", "start_lng"]
     rides = materialize(trips.where(is_type(RIDE)).select(*TRIP_KEY, *origin), "ride-starts")
     sightings = join_recent_nearby(rides.select(origin).distinct(), pings, radius_m, lookback)
     vehicles = sightings.groupBy(*origin, "sign").agg(
-        F.min("distance_m").alias("distance_m"), F.max("energylevel").alias("energy")
+        F.min("distance_m").alias("distance"), F.max("energylevel").alias("energy")
     )
 
-    around, sign = Window.partitionBy(origin), F.col("sign")
-    winners = vehicles.withColumns(
-        {
-            "nearest_sign": F.min_by("sign", "distance_m").over(around),
-            "fullest_sign": F.max_by("sign", "energy").over(around),
-        }
-    )
-    surroundings = winners.groupBy(*origin, "nearest_sign", "fullest_sign").agg(
-        F.count("*").alias("vehicles"),
-        F.min("distance_m").alias("nearest"),
-        F.min(F.when(sign != F.col("nearest_sign"), F.col("distance_m"))).alias("next_nearest"),
-        F.max("energy").alias("fullest"),
-        F.max(F.when(sign != F.col("fullest_sign"), F.col("energy"))).alias("next_fullest"),
+    # A search always finds its riders, through the pings with which their rides began. One ping begins several
+    # rides only if it was filed under several days.
+    riders = rides.groupBy(*origin, "sign").agg(F.collect_list(F.struct(*TRIP_KEY)).alias("rides"))
+    parties = (
+        vehicles.join(riders, [*origin, "sign"], "left")
+        .groupBy(*origin, F.when(F.col("rides").isNotNull(), F.col("sign")).alias("rider"))
+        .agg(
+            F.any_value("rides").alias("rides"),
+            F.count("*").alias("vehicles"),
+            F.min("distance").alias("distance"),
+            F.max("energy").alias("energy"),
+        )
     )
 
-    def best_other(measure: str) -> Column:
-        return F.when(sign == F.col(f"{measure}_sign"), F.col(f"next_{measure}")).otherwise(F.col(measure))
-
-    # Every search finds at least the ride's own vehicle, through the ping with which the ride began.
-    return rides.join(surroundings, origin).select(
-        *TRIP_KEY,
-        (F.col("vehicles") - 1).alias("nearby_num"),
-        best_other("nearest").alias("nearest_m"),
-        best_other("fullest").alias("best_energy"),
-    )
+    search = Window.partitionBy(origin)
+    others = [search.orderBy(order("rider")).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc, F.desc)]
+    measures = {
+        "nearby_num": F.sum("vehicles").over(search) - 1,
+        "nearest_m": F.least(*(F.min("distance").over(side) for side in others)),
+        "best_energy": F.greatest(*(F.max("energy").over(side) for side in others)),
+    }
+    return parties.withColumns(measures).select(F.inline("rides"), *measures)
 
 
 def zone_ride_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
