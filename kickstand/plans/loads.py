@@ -36,41 +36,39 @@ def load_pings(landing: Landing, warehouse: Warehouse, days: Collection[str], tr
     staging = warehouse.table(MOBILITY_STAGING)
     if truncate:
         staging.truncate()
-    tallies = _check_ping_files(landing, days)
-    failures = {day: failure for day in days if (failure := _failure_of(landing.ping_path(day), tallies.get(day)))}
-    accepted = {day: tally for day, tally in tallies.items() if day not in failures}
-    staging.replace(_ping_records(landing, accepted), days)
+    with landing.unchanged(*map(landing.ping_path, days)):
+        tallies = _check_ping_files(landing, days)
+        failures = {day: failure for day in days if (failure := _failure_of(landing.ping_path(day), tallies.get(day)))}
+        accepted = {day: tally for day, tally in tallies.items() if day not in failures}
+        staging.replace(_ping_records(landing, accepted), days)
     return failures
 
 
 def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Collection[str]) -> dict[str, Tally]:
     """Stage the good lines of each day's file and set the bad ones aside. Return the tally of each file."""
-    tallies = _check_ping_files(landing, days)
+    with landing.unchanged(*map(landing.ping_path, days)):
+        tallies = _check_ping_files(landing, days)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies), days),
+            lambda: warehouse.table(PING_QUARANTINE).replace(_ping_rejects(landing, tallies), days),
+        )
     for day in sorted(set(days) - set(tallies)):
         log.warning("%s was not delivered", landing.ping_path(day))
-
-    rejects = no_rows(warehouse.spark, PING_QUARANTINE)
-    if faulty := {day: tally for day, tally in tallies.items() if tally.bad_lines}:
-        rejects = bad_lines(landing.ping_lines(faulty), PING_FORMAT, faulty.values())
-        rejects = rejects.withColumnsRenamed({"file": "path", "file_day": "dd"})
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies), days),
-        lambda: warehouse.table(PING_QUARANTINE).replace(rejects, days),
-    )
     return tallies
 
 
 def load_weather(landing: Landing, warehouse: Warehouse) -> Failure | None:
     """Replace the staged weather by the weather file. A missing or faulty file leaves the table empty."""
     staging = warehouse.table(WEATHER_STAGING)
-    lines = landing.weather_lines() if landing.has_weather() else None
-    tally = None if lines is None else tally_lines(lines, WEATHER_FORMAT).get(None, Tally())
-    if failure := _failure_of(landing.weather_path, tally):
-        staging.truncate()
-        return failure
-    staging.replace(good_records(lines, WEATHER_FORMAT, [tally]))
-    return None
+    with landing.unchanged(landing.weather_path):
+        lines = landing.weather_lines() if landing.has_weather() else None
+        tally = None if lines is None else tally_lines(lines, WEATHER_FORMAT).get(None, Tally())
+        if failure := _failure_of(landing.weather_path, tally):
+            staging.truncate()
+        else:
+            staging.replace(good_records(lines, WEATHER_FORMAT, [tally]))
+    return failure
 
 
 def replay_deliveries(deliveries: DataFrame, ping_lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -115,6 +113,14 @@ def _ping_records(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:
     return good_records(landing.ping_lines(tallies), PING_FORMAT, tallies.values())
 
 
+def _ping_rejects(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:
+    faulty = {day: tally for day, tally in tallies.items() if tally.bad_lines}
+    if not faulty:
+        return no_rows(landing.spark, PING_QUARANTINE)
+    rejects = bad_lines(landing.ping_lines(faulty), PING_FORMAT, faulty.values())
+    return rejects.withColumnsRenamed({"file": "path", "file_day": "dd"})
+
+
 def _failure_of(path: str, tally: Tally | None) -> Failure | None:
     """Decide whether a file can be loaded whole, and log the reason if not."""
     if tally is None:

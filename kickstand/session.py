@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Batches and days run the same plans over and over, and with these their generated code is compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets any longer method, which is slower than not fusing the operators at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -14,7 +14,7 @@ A frame of lines has the text in `line` and, for a dated format, the date of its
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -48,10 +48,18 @@ class FileFormat:
 
     def records(self, lines: DataFrame, *kept: str) -> DataFrame:
         """Return the typed columns of the good lines, after the columns named in `kept`."""
+        return self.parse(lines.where(self.is_good), *kept)
+
+    def parse(self, good_lines: DataFrame, *kept: str) -> DataFrame:
+        """Like `records`, for lines that are known to be good."""
         # Few lines have quotes, and the others need no pattern to find their fields.
-        texts = F.when(F.col("line").contains('"'), self._texts).otherwise(F.split("line", re.escape(self.separator)))
-        values = (_value(f"_texts[{position}]", field) for position, field in enumerate(self.schema.fields))
-        return lines.where(self.is_good).withColumn("_texts", texts).selectExpr(*kept, *values)
+        quoted, plain = F.transform(self._texts, _unquote), F.split("line", re.escape(self.separator))
+        split = good_lines.withColumn("_values", F.when(F.col("line").contains('"'), quoted).otherwise(plain))
+        typed = (
+            f"try_cast(nullif(get(_values, {at}), '') AS {field.type}) AS `{field.name}`"
+            for at, field in enumerate(self.schema.fields)
+        )
+        return split.selectExpr(*kept, *typed)
 
     def faults(self, lines: DataFrame) -> DataFrame:
         """Return the bad lines with the `reason` and `column_name` of their leftmost fault.
@@ -112,6 +120,7 @@ class Tally:
     lines: int = 0
     bad_lines: int = 0
     sound_headers: int = 0
+    header_hashes: Sequence[int] = ()
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], file_day: Column | None = None) -> DataFrame:
@@ -130,40 +139,46 @@ def read_lines(spark: SparkSession, paths: Sequence[str], file_day: Column | Non
 
 def tally_lines(lines: DataFrame, file_format: FileFormat) -> dict[str | None, Tally]:
     """Count the lines below the headers for each `file_day`, in one pass over the files."""
-    is_bad = F.col("is_bad")
+    is_bad, from_the_top = F.col("is_bad"), F.when(F.col("split") == 0, F.col("position"))
     parts = (
         lines.withColumn("is_bad", ~file_format.is_good)
         .groupBy("file_day", "file")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_bad).alias("bad_lines"),
-            F.min_by(is_bad, F.when(F.col("split") == 0, F.col("position"))).cast("int").alias("bad_header"),
+            F.min_by(is_bad, from_the_top).cast("int").alias("bad_header"),
+            F.min_by(F.xxhash64("line"), from_the_top).alias("header_hash"),
         )
     )
     files = parts.groupBy("file_day").agg(
-        F.sum(F.col("lines") - 1),
-        F.sum(F.col("bad_lines") - F.col("bad_header")),
-        F.sum(1 - F.col("bad_header")),
+        F.expr("sum(lines - 1)"),
+        F.expr("sum(bad_lines - bad_header)"),
+        F.expr("sum(1 - bad_header)"),
+        F.collect_set("header_hash"),
     )
-    return {day: Tally(*counts) for day, *counts in files.collect()}
+    return {day: Tally(*findings) for day, *findings in files.collect()}
 
 
-def good_records(lines: DataFrame, file_format: FileFormat, tallies: Iterable[Tally]) -> DataFrame:
-    """Return the typed columns of the good lines below the headers.
+def good_records(lines: DataFrame, file_format: FileFormat, tallies: Collection[Tally]) -> DataFrame:
+    """Return the typed columns of the good lines below the headers. The files must be as they were tallied.
 
     A header of column names fails the checks and so drops out for free. Taking it out by position costs a
     shuffle, which is only paid if the tallies found a header that looks like a record.
     """
-    return file_format.records(_below_headers(lines) if _has_sound_header(tallies) else lines)
+    is_wanted = file_format.is_good
+    if not any(tally.bad_lines for tally in tallies):
+        # Only what may be a header has to be checked a second time.
+        is_wanted = ~F.xxhash64("line").isin([code for tally in tallies for code in tally.header_hashes]) | is_wanted
+    return file_format.parse((_below_headers(lines) if _has_sound_header(tallies) else lines).where(is_wanted))
 
 
-def bad_lines(lines: DataFrame, file_format: FileFormat, tallies: Iterable[Tally]) -> DataFrame:
+def bad_lines(lines: DataFrame, file_format: FileFormat, tallies: Collection[Tally]) -> DataFrame:
     """Return the bad lines below the headers, unchanged and with their faults."""
     with_headers = lines if _has_sound_header(tallies) else lines.where(~file_format.is_good)
     return file_format.faults(_below_headers(with_headers).select("file", "file_day", "line"))
 
 
-def _has_sound_header(tallies: Iterable[Tally]) -> bool:
+def _has_sound_header(tallies: Collection[Tally]) -> bool:
     return any(tally.sound_headers for tally in tallies)
 
 
@@ -173,11 +188,9 @@ def _below_headers(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", line_no).where("split > 0 OR line_no > 1")
 
 
-def _value(text: str, field: Field) -> str:
-    """SQL that turns a field as it is written into its typed column."""
-    inner = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-    unquoted = f"""if(startswith({text}, '"'), {inner}, {text})"""
-    return f"""try_cast(if({text} IN ('', '""'), NULL, {unquoted}) AS {field.type}) AS `{field.name}`"""
+def _unquote(text: Column) -> Column:
+    inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"'), inner).otherwise(text)
 
 
 def _whole(pattern: str) -> str:

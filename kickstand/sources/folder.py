@@ -30,6 +30,14 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def modified_at(self, name: str) -> int | None:
+        """Return when a file was last changed, in Unix milliseconds, or None if there is none.
+
+        Object stores keep no time for a folder, so one of its files stands in for it.
+        """
+        files = self._fs.listStatus(self._locate(name)) if self.exists(name) else []
+        return next((file.getModificationTime() for file in files if file.isFile()), None)
+
     def create(self) -> None:
         self._fs.mkdirs(self._locate())
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ class Landing:
     def has_weather(self) -> bool:
         return self.folder.exists(self.weather_path)
 
+    @contextmanager
+    def unchanged(self, *paths: str) -> Iterator[None]:
+        """Raise at the end of a load if one of its files was delivered meanwhile, so that the load is run again."""
+        before = {path: self.folder.modified_at(path) for path in paths}
+        yield
+        for path, modified_at in before.items():
+            if self.folder.modified_at(path) != modified_at:
+                raise OSError(f"{path} was delivered while it was being loaded.")
+
     def ping_lines(self, days: Collection[str]) -> DataFrame:
         """Read the ping files of the given days, which must exist, in a single scan."""
         last_date_in_path = F.regexp_extract("file", r"\A.*(\d{4}-\d\d-\d\d)", 1)

@@ -6,9 +6,10 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from kickstand.plans.daily import DailyRun
 from kickstand.plans.loads import PING_QUARANTINE, load_pings, load_pings_with_quarantine, load_weather
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
-from kickstand.sources.delimited import PING_FORMAT
+from kickstand.sources.delimited import PING_FORMAT, tally_lines
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
 from tests.support import DAY, PING_HEADER, bag, deliver, deliver_weather, frame, ping, ping_line
@@ -77,6 +78,21 @@ def test_each_day_loads_all_or_nothing(landing, inbox, warehouse):
     assert bag(warehouse.read(MOBILITY_STAGING)) == {tuple(ping().values()): 2}
 
 
+def test_file_that_is_replaced_after_its_check_is_checked_again(landing, inbox, warehouse, monkeypatch):
+    redeliveries = [[ping_line(), "cut sh"]]
+
+    def tally_and_redeliver(*args):
+        tallies = tally_lines(*args)
+        if redeliveries:
+            deliver(inbox, DAY, redeliveries.pop())
+        return tallies
+
+    deliver(inbox, DAY, [ping_line()])
+    monkeypatch.setattr("kickstand.plans.loads.tally_lines", tally_and_redeliver)
+    assert DailyRun(landing, warehouse, retry_delay=0).run([DAY], ["load_pings"]).status(DAY) == "refused"
+    assert warehouse.read(MOBILITY_STAGING).isEmpty()
+
+
 def test_withdrawn_file_empties_its_day(landing, inbox, warehouse):
     for lines in ([ping_line()], []):
         deliver(inbox, DAY, lines)

@@ -9,13 +9,14 @@ import pytest
 from kickstand.catalog import QUERIES
 from kickstand.operators.trips import calculate_trips, classify_gaps
 from kickstand.sources.dataset import read_table
-from tests.support import data_dir
+from kickstand.sources.delimited import PING_FORMAT
+from tests.support import DAY, data_dir, deliver, ping_line
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -45,6 +46,12 @@ def test_filter_on_the_day_of_trips_reaches_the_scan(plan_of, pings):
     assert re.search(r"PushedFilters: .*EqualTo\(dd,", plan_of(calculate_trips(pings).where("dd = '2021-03-01'")))
 
 
+def test_code_that_parses_lines_is_short_enough_for_the_jvm_to_compile(plan_of, landing, inbox):
+    deliver(inbox, DAY, [ping_line()])
+    code = plan_of(PING_FORMAT.records(landing.ping_lines([DAY])), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize("name", ["top_start_cells", "ping_map_sample"])
 def test_best_of_a_group_are_picked_before_the_shuffle(spark, plan_of, name):
     assert nodes(plan_of(QUERIES[name](spark, data_dir("sf0.001")))).count("WindowGroupLimit") == 2
