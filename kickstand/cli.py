@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kickstand").setLevel(logging.INFO)
-    return 0 if args.handler(spark or build_session(args.master), args) else 1
+    return 0 if args.handler(spark or build_session(args.master, dict(args.conf)), args) else 1
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -70,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="kickstand", description="Trip analytics for shared-vehicle fleets.")
     parser.add_argument("--master", help="Spark master, if spark-submit has not set one")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(name: str, handler, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -169,6 +170,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _deliver(spark.sql(args.statement), args)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form key=value")
+    return key, value
+
+
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     return Landing(spark, args.landing, args.ping_file, args.weather_file)
 

@@ -77,14 +77,12 @@ class Table:
 
     def read_batches(self, days: Days, before: int) -> DataFrame:
         """Return the rows that batches with a lower number appended to the given days."""
-        return self._read(
-            [
-                f"{day}/{batch}"
-                for day in self._stored_partitions(days)
-                for batch in self.folder.list(day)
-                if int(batch.removeprefix("batch=")) < before
-            ]
-        )
+        paths = [self.folder.path_of(name) for name in self._stored_partitions(days)]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema.ddl}, {PARTITION} string, batch bigint")
+        batches = reader.option("basePath", self.folder.path).parquet(*paths)
+        return batches.where(F.col("batch") < before).select(*self.schema.columns)
 
     def days_from(self, first_day: str) -> list[str]:
         """Return the stored days that sort at or after a day, for tables whose days are all path-safe."""

@@ -22,7 +22,7 @@ from kickstand.operators.clustering import cluster_centres
 from kickstand.operators.trips import find_trips
 from kickstand.operators.weather import transform_weather
 from kickstand.reports.summaries import active_vehicles, fleet_sketches, ping_map_sample
-from kickstand.sources.dataset import read_table, read_tables
+from kickstand.sources.dataset import TABLES, read_table, read_tables
 from tests.support import MIDNIGHT, assert_same_rows, bag, data_dir, frame, ping, run_sql
 
 CUT = int(HOLD_OUT_FROM.timestamp())
@@ -135,6 +135,13 @@ def test_classifier_ignores_held_out_labels_and_row_order(spark, awkward_data):
     assert set(bag(untrained, "predicted_cause")) == {("ride",)}
 
 
+@pytest.mark.parametrize("cause", ["ride", "dropout"])
+def test_classifier_with_a_single_label_predicts_it_everywhere(spark, cause):
+    pings = frame(spark, [ping(0), ping(600), ping(9000, lat=49.0)])
+    labels = frame(spark, [(1, "A", MIDNIGHT + 600, cause)], TABLES["gap_labels"])
+    assert bag(predict_causes(pings, labels, CUT), "predicted_cause") == {(cause,): 2}
+
+
 @pytest.mark.parametrize(("scale", "allowed"), [("sf0.01", 1.1), ("sf0.1", 0.7)])
 def test_forecast_against_each_citys_past_mean(spark, scale, allowed):
     sql = f"SELECT city, country, count(*) / 264 AS mean FROM $measured_rides WHERE end_time < {CUT} GROUP BY ALL"
