@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is a crowd from about this many rows on. One vehicle sends 720 pings a day.
+# A key is a crowd from about this many rows on, provided that they fill this share of an average shuffle
+# partition. One vehicle sends 720 pings a day.
 CROWD_ROWS = 50_000
+_CROWD_SHARE = 0.25
 
 # The sample is expected to hold this many rows of the smallest crowd.
 _SAMPLED_ROWS = 50
 
-# Only the largest crowds are named. Any other key holds less than one row in this many.
+# Only the largest crowds are named. Any other key holds less than one row in this many, and is sorted whole.
 _NAMED_CROWDS = 2_000
 
 
@@ -27,9 +29,12 @@ def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     This runs a small job at once, which reads only the key columns.
     """
     key = F.xxhash64(*keys)
-    sample = rows.sample(min(_SAMPLED_ROWS / CROWD_ROWS, 1.0), seed=0)
-    sizes = sample.groupBy(key.alias("key")).count().where(F.col("count") >= min(_SAMPLED_ROWS, CROWD_ROWS))
-    crowds = [row.key for row in sizes.orderBy(F.desc("count")).take(_NAMED_CROWDS)]
+    sample = rows.sample(min(_SAMPLED_ROWS / CROWD_ROWS, 1.0), seed=0).select(key.alias("key"))
+    # The roll-up adds the size of the whole sample, under the key null.
+    sizes = sample.rollup("key").count().where(f"count >= {min(_SAMPLED_ROWS, CROWD_ROWS)}")
+    largest = dict(sizes.orderBy(F.desc("count")).take(_NAMED_CROWDS + 1))
+    partition_size = largest.pop(None, 0) / _shuffle_partitions(rows.sparkSession)
+    crowds = [code for code, size in largest.items() if size >= partition_size * _CROWD_SHARE]
     return key.isin(crowds) if crowds else None
 
 
@@ -37,3 +42,8 @@ def split_off_crowds(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     """Return the rows of ordinary keys, and those of crowds or None."""
     in_crowd = find_crowds(rows, keys)
     return (rows, None) if in_crowd is None else (rows.where(~in_crowd), rows.where(in_crowd))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.plans.outcome import MISSING, REFUSED, Failure, Failures
-from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING, Schema, fields
+from kickstand.schemas import MOBILITY_STAGING, Schema, fields
 from kickstand.session import concurrently, scratch_folder
 from kickstand.sources.archive import in_delivery_order, ping_deliveries, restore_files
-from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT, Tally, bad_lines, good_records, tally_lines
+from kickstand.sources.delimited import (
+    PING_FORMAT,
+    WEATHER_FORMAT,
+    FileFormat,
+    Tally,
+    bad_lines,
+    good_records,
+    tally_lines,
+)
 from kickstand.sources.folder import Folder
 from kickstand.sources.landing import Landing
 from kickstand.sources.literal import literal_rows
@@ -27,30 +35,36 @@ PING_QUARANTINE = Schema(
 )
 
 
-def load_pings(landing: Landing, warehouse: Warehouse, days: Collection[str], truncate: bool = False) -> Failures:
+def load_pings(
+    landing: Landing,
+    warehouse: Warehouse,
+    days: Collection[str],
+    truncate: bool = False,
+    file_format: FileFormat = PING_FORMAT,
+) -> Failures:
     """Replace the staged pings of the given days by their files, each day all or nothing.
 
     A day whose file is missing or has a bad line ends up empty, and does not hold up the others. With
-    `truncate` the whole table is emptied first.
+    `truncate` the whole table is emptied first. Another `file_format` loads into the table of its schema.
     """
-    staging = warehouse.table(MOBILITY_STAGING)
+    staging = warehouse.table(file_format.schema)
     if truncate:
         staging.truncate()
     with landing.unchanged(*map(landing.ping_path, days)):
-        tallies = _check_ping_files(landing, days)
+        tallies = _check_ping_files(landing, days, file_format)
         failures = {day: failure for day in days if (failure := _failure_of(landing.ping_path(day), tallies.get(day)))}
         accepted = {day: tally for day, tally in tallies.items() if day not in failures}
-        staging.replace(_ping_records(landing, accepted), days)
+        staging.replace(_ping_records(landing, accepted, file_format), days)
     return failures
 
 
 def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Collection[str]) -> dict[str, Tally]:
     """Stage the good lines of each day's file and set the bad ones aside. Return the tally of each file."""
     with landing.unchanged(*map(landing.ping_path, days)):
-        tallies = _check_ping_files(landing, days)
+        tallies = _check_ping_files(landing, days, PING_FORMAT)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies), days),
+            lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies, PING_FORMAT), days),
             lambda: warehouse.table(PING_QUARANTINE).replace(_ping_rejects(landing, tallies), days),
         )
     for day in sorted(set(days) - set(tallies)):
@@ -58,16 +72,16 @@ def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Col
     return tallies
 
 
-def load_weather(landing: Landing, warehouse: Warehouse) -> Failure | None:
+def load_weather(landing: Landing, warehouse: Warehouse, file_format: FileFormat = WEATHER_FORMAT) -> Failure | None:
     """Replace the staged weather by the weather file. A missing or faulty file leaves the table empty."""
-    staging = warehouse.table(WEATHER_STAGING)
+    staging = warehouse.table(file_format.schema)
     with landing.unchanged(landing.weather_path):
         lines = landing.weather_lines() if landing.has_weather() else None
-        tally = None if lines is None else tally_lines(lines, WEATHER_FORMAT).get(None, Tally())
+        tally = None if lines is None else tally_lines(lines, file_format).get(None, Tally())
         if failure := _failure_of(landing.weather_path, tally):
             staging.truncate()
         else:
-            staging.replace(good_records(lines, WEATHER_FORMAT, [tally]))
+            staging.replace(good_records(lines, file_format, [tally]))
     return failure
 
 
@@ -100,17 +114,20 @@ def replay_deliveries(deliveries: DataFrame, ping_lines: DataFrame, warehouse: W
     )
 
 
-def _check_ping_files(landing: Landing, days: Collection[str]) -> dict[str, Tally]:
+def _check_ping_files(landing: Landing, days: Collection[str], file_format: FileFormat) -> dict[str, Tally]:
     """Return the tally of each day that has a file."""
     delivered = [day for day in days if landing.has_pings(day)]
-    tallies = tally_lines(landing.ping_lines(delivered), PING_FORMAT) if delivered else {}
+    tallies = tally_lines(landing.ping_lines(delivered), file_format) if delivered else {}
     return {day: tallies.get(day, Tally()) for day in delivered}
 
 
-def _ping_records(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:
+def _ping_records(landing: Landing, tallies: dict[str, Tally], file_format: FileFormat) -> DataFrame:
     if not tallies:
-        return no_rows(landing.spark, MOBILITY_STAGING)
-    return good_records(landing.ping_lines(tallies), PING_FORMAT, tallies.values())
+        return no_rows(landing.spark, file_format.schema)
+    records = good_records(landing.ping_lines(tallies), file_format, tallies.values())
+    # Should a file change after its check, a stray line must not replace a day that is not being loaded.
+    stray = F.raise_error("A line is filed under a day that is not being loaded.")
+    return records.withColumn("dd", F.when(F.col("dd").isin(list(tallies)), F.col("dd")).otherwise(stray))
 
 
 def _ping_rejects(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:

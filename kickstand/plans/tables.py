@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,11 @@ def store_trips(
     days: Days = None,
     rule: TripRule = DEFAULT_RULE,
     on_violation: str = IGNORE,
+    table_name: str = MOBILITY_TRIPS.name,
 ) -> dict[str, DayCheck]:
-    """Derive the trips of the given days from staged pings and replace these days in the trip table."""
+    """Derive the trips of the given days from staged pings and replace these days in a trip table."""
     trips = calculate_trips(on_days(pings, days), rule)
-    return write_days(warehouse.table(MOBILITY_TRIPS), trips, days, on_violation)
+    return write_days(warehouse.table(replace(MOBILITY_TRIPS, name=table_name)), trips, days, on_violation)
 
 
 def store_base_aggregate(

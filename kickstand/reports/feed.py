@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between, time_slot, utc_date
+from kickstand.operators.crowds import split_off_crowds
 from kickstand.operators.readings import VEHICLE_DAY, ping_steps
 from kickstand.operators.trips import DEFAULT_RULE
 from kickstand.schemas import CITY, MOBILITY_STAGING
@@ -34,24 +35,31 @@ def day_label_audit(pings: DataFrame) -> DataFrame:
 
 def duplicate_ping_audit(pings: DataFrame) -> DataFrame:
     """Measure each day's repeated and contradicting pings, and the signs that several vehicles share."""
-    moments = (
-        pings.groupBy(*MOBILITY_STAGING.columns)
+    moment = (*VEHICLE_DAY, "time")
+    ordinary, crowds = split_off_crowds(pings, moment)
+    # Nearly every ping is alone in its second, and only the others have to be compared column by column.
+    twins = ordinary.withColumn("rows", F.count("*").over(Window.partitionBy(*moment))).where("rows > 1").drop("rows")
+    repeats = (
+        (twins if crowds is None else twins.unionByName(crowds))
+        .groupBy(*MOBILITY_STAGING.columns)
         .count()
-        .groupBy(*VEHICLE_DAY, "time")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
-    )
-    repeats = moments.groupBy("dd").agg(
-        F.sum("rows").alias("rows_num"),
-        F.sum(F.col("rows") - F.col("versions")).alias("repeated_num"),
-        F.count_if(F.col("versions") > 1).alias("conflicts_num"),
+        .groupBy(*moment)
+        .agg(F.sum(F.col("count") - 1).alias("repeats"), F.count("*").alias("versions"))
+        .groupBy("dd")
+        .agg(F.sum("repeats").alias("repeated_num"), F.count_if(F.col("versions") > 1).alias("conflicts_num"))
     )
     signs = pings.groupBy(*VEHICLE_DAY).agg(F.count("*").alias("rows"), F.count_distinct("code").alias("codes"))
-    sharing = signs.groupBy("dd").agg(
+    days = signs.groupBy("dd").agg(
+        F.sum("rows").alias("rows_num"),
         F.count_if(F.col("codes") > 1).alias("shared_signs_num"),
         F.min_by("sign", F.struct(-F.col("rows"), "sign")).alias("top_sign"),
         F.max("rows").alias("top_sign_rows"),
     )
-    return repeats.join(sharing, "dd")
+    return (
+        days.join(repeats, "dd", "left")
+        .fillna(0)
+        .select("dd", "rows_num", "repeated_num", "conflicts_num", "shared_signs_num", "top_sign", "top_sign_rows")
+    )
 
 
 def position_jumps(pings: DataFrame, jump_m: float = JUMP_M, silence: int = DEFAULT_RULE.min_gap) -> DataFrame:

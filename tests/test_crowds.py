@@ -10,8 +10,10 @@ from kickstand.catalog import QUERIES
 from kickstand.operators import crowds
 from kickstand.operators.readings import VEHICLE_DAY, ping_deltas
 from kickstand.operators.trips import ping_runs
+from kickstand.reports.feed import duplicate_ping_audit
+from kickstand.schemas import MOBILITY_STAGING
 from kickstand.sources.dataset import read_table
-from tests.support import DAY, MIDNIGHT, assert_same_rows, bag, run_sql, side_by_side
+from tests.support import DAY, MIDNIGHT, assert_same_rows, bag, frame, ping, run_sql, side_by_side
 
 ORDERED_JOBS = (
     "calculate_trips",
@@ -57,6 +59,13 @@ def test_copies_in_a_crowd_all_come_back(skewed_pings):
     assert set(bag(deltas.groupBy("time_diff").count())) == {(None, 1), (0.0, 99_999)}
 
 
+def test_audit_counts_the_repeats_of_a_crowd_and_of_ordinary_pings(spark):
+    counted = [ping() | {"n": 100_000}, ping(lat=49.0) | {"n": 1}, ping(sign="B") | {"n": 2}, ping(sign="C") | {"n": 1}]
+    pings = frame(spark, counted, f"{MOBILITY_STAGING.ddl}, n int").withColumn("n", F.expr("explode(sequence(1, n))"))
+    assert crowds.find_crowds(pings, (*VEHICLE_DAY, "time")) is not None
+    assert duplicate_ping_audit(pings.drop("n")).collect() == [(DAY, 100_004, 100_000, 1, 0, "A", 100_001)]
+
+
 class TestSmallCrowds:
     @pytest.fixture(scope="class")
     @classmethod

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from kickstand.plans.daily import DailyRun
 from kickstand.plans.loads import PING_QUARANTINE, load_pings, load_pings_with_quarantine, load_weather
-from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
-from kickstand.sources.delimited import PING_FORMAT, tally_lines
+from kickstand.plans.tables import store_trips
+from kickstand.schemas import MOBILITY_STAGING, MOBILITY_TRIPS, WEATHER_STAGING
+from kickstand.sources.delimited import PING_FORMAT, FileFormat, tally_lines
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
 from tests.support import DAY, PING_HEADER, bag, deliver, deliver_weather, frame, ping, ping_line
@@ -78,8 +82,11 @@ def test_each_day_loads_all_or_nothing(landing, inbox, warehouse):
     assert bag(warehouse.read(MOBILITY_STAGING)) == {tuple(ping().values()): 2}
 
 
-def test_file_that_is_replaced_after_its_check_is_checked_again(landing, inbox, warehouse, monkeypatch):
-    redeliveries = [[ping_line(), "cut sh"]]
+@pytest.mark.parametrize("bad_line", ["cut sh", ping_line(86_400, sign="STRAY"), ping_line(lat="north")])
+def test_file_that_is_replaced_after_its_check_is_checked_again(landing, inbox, warehouse, monkeypatch, bad_line):
+    deliver(inbox, NEXT_DAY, [ping_line(86_400)])
+    load_pings(landing, warehouse, [NEXT_DAY])
+    redeliveries = [[ping_line(), bad_line]]
 
     def tally_and_redeliver(*args):
         tallies = tally_lines(*args)
@@ -90,7 +97,7 @@ def test_file_that_is_replaced_after_its_check_is_checked_again(landing, inbox,
     deliver(inbox, DAY, [ping_line()])
     monkeypatch.setattr("kickstand.plans.loads.tally_lines", tally_and_redeliver)
     assert DailyRun(landing, warehouse, retry_delay=0).run([DAY], ["load_pings"]).status(DAY) == "refused"
-    assert warehouse.read(MOBILITY_STAGING).isEmpty()
+    assert bag(warehouse.read(MOBILITY_STAGING), "dd", "sign") == {(NEXT_DAY, "A"): 1}
 
 
 def test_withdrawn_file_empties_its_day(landing, inbox, warehouse):
@@ -139,3 +146,16 @@ def test_weather_is_replaced_whole_and_emptied_by_a_bad_line(landing, inbox, war
     deliver_weather(inbox, [f"{DAY};Arden;Velt;-3;8;0,5;70"])
     assert load_weather(landing, warehouse).status == "refused"
     assert warehouse.read(WEATHER_STAGING).isEmpty()
+
+
+def test_another_supplier_has_its_own_file_names_format_and_tables(spark, inbox, warehouse):
+    staging, trips = replace(MOBILITY_STAGING, name="bike_staging"), replace(MOBILITY_TRIPS, name="bike_trips")
+    inbox.mkdir()
+    with gzip.open(inbox / f"bikes_{DAY}.txt.gz", "wt") as file:
+        file.write("\n".join([PING_HEADER, ping_line(0), ping_line(600, lat=49.0)]).replace(",", "|"))
+
+    landing = Landing(spark, str(inbox), ping_template="bikes_{date}.txt.gz")
+    assert load_pings(landing, warehouse, [DAY], file_format=FileFormat(staging, "|", day_column="dd")) == {}
+    store_trips(warehouse.read(staging), warehouse, table_name=trips.name)
+    assert bag(warehouse.read(trips), "type") == {("ride",): 1}
+    assert warehouse.folder.list() == ["bike_staging", "bike_trips"]
