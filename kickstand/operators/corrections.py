@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.operators.crowds import BROADCAST_ROWS, find_crowds
 from kickstand.operators.frames import union_all
 from kickstand.operators.readings import VEHICLE_DAY
 from kickstand.operators.trips import DEFAULT_RULE, NO_TRIP, TripRule, gaps_between, is_type, ping_runs
@@ -17,9 +18,6 @@ IDENTITY = ("sign", "code", "time")
 # The differences that make a trip a changed one.
 _COMPARED = ("type", "time_diff", "start_energy", "end_energy", "start_lat", "start_lng", "end_lat", "end_lng")
 
-# Up to this many corrections, the 8-byte hashes of their signs are broadcast to pass over all other vehicles.
-_BROADCAST_SIGNS = 1_000_000
-
 
 def winning_pings(messages: DataFrame, *within: str) -> DataFrame:
     """Return the ping of the newest message about each identity, for each value of the columns `within`."""
@@ -27,9 +25,12 @@ def winning_pings(messages: DataFrame, *within: str) -> DataFrame:
     return messages.groupBy(*within, *IDENTITY).agg(newest.alias("ping")).select(*within, "ping.*")
 
 
-def apply_corrections(pings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Replace all rows of each corrected identity by its winning ping, and add the missed ones."""
-    return _match(pings, winners, "left_anti").unionByName(winners.select(pings.columns))
+def apply_corrections(pings: DataFrame, winners: DataFrame, in_crowd: Column | None = None) -> DataFrame:
+    """Replace all rows of each corrected identity by its winning ping, and add the missed ones.
+
+    `in_crowd` is what `find_crowds` says of the pings' identities, so that several batches can share one look.
+    """
+    return _match(pings, winners, in_crowd, "left_anti").unionByName(winners.select(pings.columns))
 
 
 def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
     are the same single row, the message was a plain resend and changes nothing.
     """
     columns = MOBILITY_STAGING.columns
-    stored = _match(pings, winners, "left_semi").groupBy(*columns).agg(F.count("*").alias("copies"))
+    corrected = _match(pings, winners, find_crowds(pings, IDENTITY), "left_semi")
+    stored = corrected.groupBy(*columns).agg(F.count("*").alias("copies"))
     first_batches = winners.groupBy(*IDENTITY).agg(F.min("batch").alias("batch"))
     next_batch = F.lead("batch").over(Window.partitionBy(*IDENTITY).orderBy("batch"))
     changes = union_all(
         [
-            _match(stored, first_batches, "inner", "batch").withColumn("change", -F.col("copies")),
+            _join(stored, first_batches, "inner", "batch").withColumn("change", -F.col("copies")),
             winners.withColumns({"batch": next_batch, "change": F.lit(-1)}).where("batch IS NOT NULL"),
             winners.withColumn("change", F.lit(1)),
         ]
@@ -61,13 +63,15 @@ def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT
     if rule.normalize_energy:
         raise ValueError("Changes cannot be listed for normalised energy, as one ping may rescale a whole day.")
     winners = materialize(winning_pings(messages), "late-pings")
-    if winners.count() <= _BROADCAST_SIGNS:
+    in_crowd = find_crowds(pings, IDENTITY)
+    if winners.count() <= BROADCAST_ROWS:
+        # Vehicles without a message are passed over, as long as that needs no shuffle.
         signs = winners.select(F.xxhash64("sign").alias("sign_hash"))
         pings = pings.join(F.broadcast(signs), F.xxhash64("sign") == F.col("sign_hash"), "left_semi")
 
     # `is_new` is false for a replaced ping, true for a winner, and null for a ping of both versions.
     keys = (*VEHICLE_DAY, "is_new")
-    stored = _match(pings, winners.withColumn("is_new", F.lit(False)), "left", "is_new")
+    stored = _match(pings, winners.withColumn("is_new", F.lit(False)), in_crowd, "left", "is_new")
     runs = ping_runs(union_all([stored, winners.withColumn("is_new", F.lit(True))]), rule, keys=keys)
     versions = runs.withColumn("is_new", F.explode(F.expr("if(is_new IS NULL, array(false, true), array(is_new))")))
     trips = gaps_between(versions, rule, keys=keys).where(~is_type(NO_TRIP))
@@ -88,7 +92,15 @@ def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT
     )
 
 
-def _match(pings: DataFrame, winners: DataFrame, how: str, *taken: str) -> DataFrame:
+def _match(pings: DataFrame, winners: DataFrame, in_crowd: Column | None, how: str, *taken: str) -> DataFrame:
+    """Like `_join`, but crowds are not shuffled. Their number is bounded, and each has one winner per batch."""
+    if in_crowd is None:
+        return _join(pings, winners, how, *taken)
+    crowds = _join(pings.where(in_crowd), F.broadcast(winners.where(in_crowd)), how, *taken)
+    return _join(pings.where(~in_crowd), winners, how, *taken).unionByName(crowds)
+
+
+def _join(pings: DataFrame, winners: DataFrame, how: str, *taken: str) -> DataFrame:
     """Join on the identity, taking only the named columns from the winners."""
     identities = winners.selectExpr(*taken, *(f"{name} AS _{name}" for name in IDENTITY))
     return pings.join(identities, F.expr(" AND ".join(f"{name} <=> _{name}" for name in IDENTITY)), how)

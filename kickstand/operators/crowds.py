@@ -22,6 +22,9 @@ _SAMPLED_ROWS = 50
 # Only the largest crowds are named. Any other key holds less than one row in this many, and is sorted whole.
 _NAMED_CROWDS = 2_000
 
+# The most rows of a few small columns that are ever broadcast on purpose.
+BROADCAST_ROWS = 500_000
+
 
 def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return the condition under which a row belongs to a crowd, or None if there is no crowd.
@@ -44,6 +47,29 @@ def split_off_crowds(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return (rows, None) if in_crowd is None else (rows.where(~in_crowd), rows.where(in_crowd))
 
 
+def join_evenly(rows: DataFrame, partners: DataFrame, keys: Sequence[str], partners_num: int) -> DataFrame:
+    """Broadcast the partners if a count has shown that they are few, and else use `join_salted`."""
+    if partners_num <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(partners), list(keys))
+    return join_salted(rows, partners, keys)
+
+
+def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for rows whose repeats do not matter. A crowd loses them, and is salted by its content.
+
+    Spark's own handling of skew goes by compressed size, and so overlooks rows that are all alike.
+    """
+    in_crowd = find_crowds(rows, keys)
+    if in_crowd is None:
+        return rows.join(partners, list(keys))
+    salts = _shuffle_partitions(rows.sparkSession)
+    crowds = rows.where(in_crowd).distinct().withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    replicas = partners.where(in_crowd).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark does not know how much the replicas have grown, and might broadcast them.
+    salted = crowds.join(replicas.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return rows.where(~in_crowd).join(partners.where(~in_crowd), list(keys)).unionByName(salted)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

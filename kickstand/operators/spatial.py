@@ -1,4 +1,7 @@
-"""Spatial joins as equi-joins on grid cells, followed by an exact test."""
+"""Spatial joins as equi-joins on grid cells, followed by an exact test.
+
+Crowded cells are salted. Points that are equal in every column may come back just once.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import distance_m, earth_centred, encloses, is_polygon, ring_edges
+from kickstand.operators.crowds import join_evenly, join_salted
 from kickstand.session import materialize
 
 # Zone grids: cells of level 0 are this many degrees wide, and each further level is this much coarser.
@@ -21,9 +25,10 @@ def join_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     it can cross, which keeps the test short for long rings.
     """
     cells = materialize(_zone_cells(zones), "zone-cells")
-    levels = [row[0] for row in cells.select("_level").distinct().collect()] or [0]
+    # An edge weighs about as much as a row of its own.
+    levels = dict(cells.groupBy("_level").agg(F.sum(F.size("_edges") + 1)).collect()) or {0: 0}
     probes = points.select("*", F.inline(F.array(*(_point_cell(level) for level in levels))))
-    candidates = probes.join(cells, ["_level", "_row", "_column"])
+    candidates = join_evenly(probes, cells, ["_level", "_row", "_column"], sum(levels.values()))
     return candidates.where(encloses(F.col("_edges"), F.col("lat"), F.col("lng"))).select(*points.columns, "zone_id")
 
 
@@ -47,7 +52,7 @@ def join_recent_nearby(probes: DataFrame, pings: DataFrame, radius_m: float, loo
 
     home = [*(F.floor(axis / edge) for axis in _axes("lat", "lng")), F.floor(F.col("time") / period)]
     return (
-        reached.join(pings.withColumn("_cell", F.xxhash64(*home)), "_cell")
+        join_salted(pings.withColumn("_cell", F.xxhash64(*home)), reached, ["_cell"])
         .where(F.col("time").between(start_time - lookback, start_time))
         .withColumn("distance_m", distance_m(F.col("start_lat"), F.col("start_lng"), F.col("lat"), F.col("lng")))
         .where(F.col("distance_m") <= radius_m)

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.corrections import apply_corrections, changed_days, winning_pings
+from kickstand.operators.corrections import IDENTITY, apply_corrections, changed_days, winning_pings
+from kickstand.operators.crowds import find_crowds
 from kickstand.operators.trips import DEFAULT_RULE, TripRule
 from kickstand.plans.tables import refresh_days
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
@@ -58,9 +59,12 @@ def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse)
     # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
     earliest, latest = winners.read().agg(F.min("time"), F.max("time")).first()
     candidates = staging.read().where(F.col("time").between(earliest, latest))
-    batches = changed_days(candidates, winners.read()).groupBy("batch").agg(F.sort_array(F.collect_list("dd")))
+    changes = changed_days(candidates, winners.read()).groupBy("batch").agg(F.sort_array(F.collect_list("dd")))
+    batches = sorted(changes.collect())
+    in_crowd = find_crowds(staging.read({day for _, days in batches for day in days}), IDENTITY)
 
-    for batch, days in sorted(batches.collect()):
+    for batch, days in batches:
         warehouse.folder.write_note(_STALE_DAYS, sorted({*warehouse.folder.read_note(_STALE_DAYS, []), *days}))
-        staging.replace(on_days(apply_corrections(staging.read(days), winners.read([batch])), days), days)
+        merged = apply_corrections(staging.read(days), winners.read([batch]), in_crowd)
+        staging.replace(on_days(merged, days), days)
         yield batch, days

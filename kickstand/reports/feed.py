@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between, time_slot, utc_date
-from kickstand.operators.crowds import split_off_crowds
+from kickstand.operators.crowds import join_evenly, split_off_crowds
 from kickstand.operators.readings import VEHICLE_DAY, ping_steps
 from kickstand.operators.trips import DEFAULT_RULE
 from kickstand.schemas import CITY, MOBILITY_STAGING
@@ -92,9 +92,10 @@ def feed_outages(pings: DataFrame, trips: DataFrame, silence: int = 600, lookbac
     )
 
     since = F.col("silent_from").cast("bigint") - lookback
+    sightings = pings.select(*CITY, time_slot(time, silence).alias("slot"), "sign", "time")
+    lookbacks = outages.withColumn("slot", F.explode(F.sequence(time_slot(since, silence), "slot")))
     witnesses = (
-        pings.withColumn("slot", time_slot(time, silence))
-        .join(outages.withColumn("slot", F.explode(F.sequence(time_slot(since, silence), "slot"))), place_and_slot)
+        join_evenly(sightings, lookbacks, place_and_slot, lookbacks.count())
         .where(time.between(since, F.col("silent_from")))
         .groupBy(*CITY, "silent_from")
         .agg(F.count_distinct("sign").alias("vehicles_before"))

@@ -9,7 +9,7 @@ from kickstand.functions.clock import time_slot
 from kickstand.functions.geo import COARSE_GRID, FINE_GRID, cell_index
 from kickstand.operators.components import label_patches
 from kickstand.operators.random_walk import stationary_shares
-from kickstand.operators.readings import LOW_ENERGY, VEHICLE_DAY
+from kickstand.operators.readings import LOW_ENERGY, READING, VEHICLE_DAY
 from kickstand.operators.spatial import join_recent_nearby, join_zones
 from kickstand.operators.trips import RIDE, is_type
 from kickstand.schemas import CITY
@@ -93,7 +93,7 @@ def vehicles_near_ride_start(
     """
     origin = ["start_time", "start_lat", "start_lng"]
     rides = materialize(trips.where(is_type(RIDE)).select(*TRIP_KEY, *origin), "ride-starts")
-    sightings = join_recent_nearby(rides.select(origin).distinct(), pings, radius_m, lookback)
+    sightings = join_recent_nearby(rides.select(origin).distinct(), pings.select("sign", *READING), radius_m, lookback)
     vehicles = sightings.groupBy(*origin, "sign").agg(
         F.min("distance_m").alias("distance"), F.max("energylevel").alias("energy")
     )
@@ -124,8 +124,9 @@ def vehicles_near_ride_start(
 
 def zone_ride_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Count the rides that start in each zone, end in it, and do both. Only geometry decides."""
+    ends = materialize(trip_ends(trips.where(is_type(RIDE)), *TRIP_KEY), "ride-ends")
     visits = (
-        join_zones(trip_ends(trips.where(is_type(RIDE)), *TRIP_KEY), zones)
+        join_zones(ends, zones)
         .groupBy("zone_id", *TRIP_KEY)
         .agg(F.bool_or("is_start").alias("starts"), F.bool_or(~F.col("is_start")).alias("ends"))
     )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from kickstand.operators.corrections import IDENTITY
 from kickstand.sources.dataset import TABLES
 from kickstand.sources.landing import ping_path
 from tests.support import PING_HEADER, WEATHER_HEADER, arrow_table, ping, ping_line
@@ -35,7 +37,8 @@ ACTIVITY_TIMES = (
 )
 
 
-def write_awkward_data(folder: Path, seed: int = 0) -> str:
+def write_awkward_data(folder: Path, seed: int = 0, copies: int = 0) -> str:
+    """Write the data set, with as many more `copies` of three pings that get corrected and of three others."""
     chance = random.Random(seed)
     pings = _pings(chance)
     tables = {
@@ -46,6 +49,9 @@ def write_awkward_data(folder: Path, seed: int = 0) -> str:
         "city_zones": _zones(),
         **_archive(),
     }
+    identity = itemgetter(*IDENTITY)
+    corrected = set(map(identity, tables["late_pings"]))
+    pings += ([row for row in pings if identity(row) in corrected][:3] + pings[-3:]) * copies
     return write_data(folder, tables)
 
 

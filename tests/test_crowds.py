@@ -7,26 +7,35 @@ from pyspark.sql import functions as F
 
 from kickstand import specs
 from kickstand.catalog import QUERIES
-from kickstand.operators import crowds
+from kickstand.operators import corrections, crowds
+from kickstand.operators.corrections import IDENTITY
 from kickstand.operators.readings import VEHICLE_DAY, ping_deltas
 from kickstand.operators.trips import ping_runs
 from kickstand.reports.feed import duplicate_ping_audit
 from kickstand.schemas import MOBILITY_STAGING
 from kickstand.sources.dataset import read_table
+from tests.awkward import write_awkward_data
 from tests.support import DAY, MIDNIGHT, assert_same_rows, bag, frame, ping, run_sql, side_by_side
 
-ORDERED_JOBS = (
+CROWDED_JOBS = (
     "calculate_trips",
     "cleaned_trips",
+    "duplicate_ping_audit",
+    "feed_outages",
     "late_ping_trip_changes",
     "low_battery_episodes",
+    "merge_late_pings",
+    "no_parking_report",
     "parking_spells",
     "ping_deltas",
     "position_jumps",
+    "refresh_changed_days",
     "stream_trips",
     "trips_across_days",
     "vehicle_attribute_history",
     "vehicle_utilization",
+    "vehicles_near_ride_start",
+    "zone_ride_counts",
 )
 
 
@@ -54,6 +63,12 @@ def test_crowd_is_reduced_to_one_run_per_slot_before_it_is_sorted(skewed_pings):
     assert runs.agg(F.sum("pings_num"), F.count("*")).first() == (300_000, 300 * 60 // 150)
 
 
+def test_salted_join_gives_every_distinct_row_all_its_partners_once(spark):
+    rows = spark.range(300_000).selectExpr("if(id < 200000, 0, id) AS cell", "id % 1000 AS vehicle")
+    partners = frame(spark, [(0, "a"), (0, "b"), (200_001, "c"), (-1, "d")], "cell bigint, zone string")
+    assert bag(crowds.join_salted(rows, partners, ["cell"]), "zone") == {("a",): 1000, ("b",): 1000, ("c",): 1}
+
+
 def test_copies_in_a_crowd_all_come_back(skewed_pings):
     deltas = ping_deltas(skewed_pings).where("sign = 'PENDING'")
     assert set(bag(deltas.groupBy("time_diff").count())) == {(None, 1), (0.0, 99_999)}
@@ -69,21 +84,26 @@ def test_audit_counts_the_repeats_of_a_crowd_and_of_ordinary_pings(spark):
 class TestSmallCrowds:
     @pytest.fixture(scope="class")
     @classmethod
-    def crowded_comparisons(cls, request, spark, awkward_data):
-        """Make crowds of the larger keys in the awkward data, and keep Spark from merging their small slices."""
+    def crowded_comparisons(cls, request, spark, tmp_path_factory):
+        """Treat the awkward data as if it were large: its bigger keys are crowds, and their slices stay apart."""
+        data = write_awkward_data(tmp_path_factory.mktemp("crowded"), copies=250)
         session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "12")
         session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
         def compare(name: str) -> None:
-            assert_same_rows(QUERIES[name](session, awkward_data), run_sql(specs.statement(name), awkward_data))
+            assert_same_rows(QUERIES[name](session, data), run_sql(specs.statement(name), data))
 
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(crowds, "CROWD_ROWS", 50)
-            pings = read_table(session, awkward_data, "pings")
-            assert all(part.count() for part in crowds.split_off_crowds(pings, VEHICLE_DAY))
+            for module in (crowds, corrections):
+                patch.setattr(module, "BROADCAST_ROWS", 0)
+            pings = read_table(session, data, "pings")
+            for keys in (VEHICLE_DAY, IDENTITY):
+                assert all(part.count() for part in crowds.split_off_crowds(pings, keys))
             with side_by_side(request, compare) as outcomes:
                 yield outcomes
 
-    @pytest.mark.parametrize("name", ORDERED_JOBS)
+    @pytest.mark.parametrize("name", CROWDED_JOBS)
     def test_job_matches_its_statement(self, crowded_comparisons, name):
         crowded_comparisons[name,].result()

@@ -58,7 +58,8 @@ def test_best_of_a_group_are_picked_before_the_shuffle(spark, plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["trips_with_weather", "no_parking_report", "vehicles_near_ride_start"])
-def test_joins_have_keys_and_force_no_broadcast(spark, plan_of, name):
+def test_joins_have_keys_and_broadcast_nothing_beyond_the_limits(spark, plan_of, monkeypatch, name):
+    monkeypatch.setattr("kickstand.operators.crowds.BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     steps = nodes(plan_of(QUERIES[name](session, data_dir("sf0.001"))))
