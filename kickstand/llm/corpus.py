@@ -44,11 +44,11 @@ def in_fold(fold: int, folds: int) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """A small stand-in for a whole row, so that operators can decide on rows without moving their texts.
 
-    Keys sort by `doc_id`, nulls last. Rows that share an id are told apart by a hash of their content.
+    Keys sort by `doc_id`, nulls last. Rows that share an id are told apart by hashes of their content.
     """
-    others = F.struct(*(_column(name) for name in docs.columns if name != "text"))
-    content = F.xxhash64("text", F.isnull("text"), F.to_json(others))
-    return F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", content.alias("content")).alias("row_key")
+    others = F.to_json(F.struct(*(_column(name) for name in docs.columns if name != "text")))
+    hashes = F.xxhash64("text", F.isnull("text")).alias("text_hash"), F.hash(others).alias("others_hash")
+    return F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", *hashes).alias("row_key")
 
 
 def whole_row(docs: DataFrame) -> Column:

@@ -15,7 +15,7 @@ from itertools import count, cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.corpus import WORD, attach_documents, row_key, whole_text
@@ -73,7 +73,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     draws = materialize(draws.select("row_key", "shard", "epoch"), "draws")
     shards = (draws.agg(F.max("shard")).first()[0] or 0) + 1
     mixed = attach_documents(draws, docs).repartitionById(shards, "shard")
-    shuffled = mixed.sortWithinPartitions(F.xxhash64("epoch", "row_key", F.lit(recipe.seed)))
+    shuffled = mixed.sortWithinPartitions(F.xxhash64("epoch", _lot(recipe.seed)), "row_key")
     return shuffled.select("shard", "epoch", "document")
 
 
@@ -148,16 +148,21 @@ def _plan_sources(sized: DataFrame, recipe: Recipe) -> pa.Table:
     return pa.table([*columns, quotas, np.array(strides, np.int64), shifts], names)
 
 
+def _lot(seed: int) -> Column:
+    """A random number that follows from a row's id and text, so that adding a column leaves the mix as it is."""
+    return F.xxhash64(F.lit(seed), "row_key.doc_id", "row_key.text_hash")
+
+
 def _end_to_end(rows: DataFrame, seed: int) -> DataFrame:
     """Add `start`: the words before a row in its source's random order.
 
     A source of n rows is summed in about √n lanes of √n rows, so not even the largest meets in one task.
     """
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "row_key")).withColumn("lane", F.pmod("draw", "lanes"))
+    rows = rows.withColumn("draw", _lot(seed)).withColumn("lane", F.pmod("draw", "lanes"))
     lanes = rows.groupBy("source_index", "lane").agg(F.sum("size").alias("words"))
     before_lane = F.sum("words").over(Window.partitionBy("source_index").orderBy("lane")) - F.col("words")
     lanes = lanes.select("source_index", "lane", before_lane.alias("before_lane"))
-    in_lane = Window.partitionBy("source_index", "lane").orderBy("draw", "serial")
+    in_lane = Window.partitionBy("source_index", "lane").orderBy("draw", "row_key", "serial")
     start = F.col("before_lane") + F.sum("size").over(in_lane) - F.col("size")
     return rows.join(lanes, ["source_index", "lane"]).withColumn("start", start)
 
