@@ -82,7 +82,7 @@ class Page:
         self._linked_chars, self._in_link = 0, False
         self._muted: list[str] = []
 
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
         for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag:

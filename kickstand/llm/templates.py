@@ -65,7 +65,7 @@ def extract_main_text(pages: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """From `host`, `page` and the html in `text`, return per host its number of `members` and its `classes`.
 
-    Classes come most widespread first. Each has its `share` of the pages, its `tokens` in their usual order, and for
+    The widest and largest classes come first. Each has its `share` of the pages, its `tokens` in order, and for
     each start tag among them the new `prose` that an average page puts there: a text counts once however often it
     recurs. Only hashes are shuffled, by host and token, so a large host is spread like any other.
     """
@@ -94,14 +94,14 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(member)).alias("ordered"))
         .where(F.size("ordered") > 1)
     )
-    described = F.struct("share", F.col("ordered.token").alias("tokens"), F.col("ordered.prose").alias("prose"))
+    described = F.expr("struct(share, size(ordered) AS size, ordered.token AS tokens, ordered.prose AS prose)")
     templates = classes.groupBy("host").agg(F.sort_array(F.collect_list(described), asc=False).alias("classes"))
     return hosts.join(templates, "host", "left")
 
 
 def main_text(page: Page, classes: list[dict]) -> str:
     """Return the text in the page's main slot, given the classes of its host."""
-    template = nest_classes([token.key for token in page.tokens], classes)
+    template = nest_classes(_differentiated_keys(page, classes), classes)
     class_of = {key: own for own in template for key in own["tokens"]}
     usual_prose = {key: prose for own in template for key, prose in zip(own["tokens"], own["prose"])}
 
@@ -142,6 +142,20 @@ def nest_classes(keys: list[int], classes: list[dict]) -> list[dict]:
     return list(valid.values())
 
 
+def _differentiated_keys(page: Page, classes: list[dict]) -> list[int]:
+    """Return the page's tokens, less the tags around a text of another class, which stands for its whole element.
+
+    So a fixed notice in a plain paragraph is not taken for one of the paragraphs that come and go.
+    """
+    class_no = {key: number for number, own in enumerate(classes) for key in own["tokens"]}
+    keys, wrapping = [token.key for token in page.tokens], set()
+    for place, (key, role, text, _) in enumerate(page.tokens):
+        if text and key in class_no and class_no[key] != class_no.get(role):
+            if keys[place - 1 : place + 2] == [role, key, ~role]:
+                wrapping |= {place - 1, place + 1}
+    return [key for place, key in enumerate(keys) if place not in wrapping]
+
+
 def _first_offender(keys: list[int], classes: dict[int, dict]) -> int | None:
     places = {key: (number, place) for number, own in classes.items() for place, key in enumerate(own["tokens"])}
     # The classes that have begun, innermost last, with the place of the token that each waits for.
