@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,8 +36,10 @@ def local_session() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of tiny jobs, which need room for their generated code but no large buffers.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # The tests run thousands of tiny jobs, whose generated code needs room but no optimising, and no large buffers.
+        "spark.driver.extraJavaOptions": (
+            "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
         "spark.buffer.pageSize": "1m",
         # Far from UTC and with daylight saving time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -110,6 +114,30 @@ def side_by_side(request, check: Callable[..., None]) -> Iterator[dict[tuple, Fu
         pool.shutdown(cancel_futures=True)
 
 
+class Killed(BaseException):
+    """Stands for the end of the process, which nothing may catch."""
+
+
+@contextmanager
+def killed_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the code in the block to die on entering a function for the given time."""
+    function, calls = getattr(owner, name), count(1)
+
+    def die_or_go_on(*args, **options):
+        if next(calls) >= call:
+            raise Killed
+        return function(*args, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(owner, name, die_or_go_on)
+        yield
+
+
+def parquet_files(folder: str | Path) -> dict[str, int]:
+    """All Parquet files in and below a local folder, hidden ones too, with the times of their last change."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a data set."""
     with duckdb.connect() as connection:
