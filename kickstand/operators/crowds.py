@@ -7,6 +7,8 @@ as a crowd only decides how rows are shared out among tasks. It never shows in a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +21,29 @@ _CROWD_SHARE = 0.25
 # The sample is expected to hold this many rows of the smallest crowd.
 _SAMPLED_ROWS = 50
 
-# Only the largest crowds are named. Any other key holds less than one row in this many, and is sorted whole.
-_NAMED_CROWDS = 2_000
-
 # The most rows of a few small columns that are ever broadcast on purpose.
 BROADCAST_ROWS = 500_000
 
+SALT = "_salt"
+
 
 def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return the condition under which a row belongs to a crowd, or None if there is no crowd.
 
-    This runs a small job at once, which reads only the key columns.
+    This runs a small job at once, which reads only the key columns. As a crowd fills a share of a shuffle partition,
+    the number of partitions bounds the number of crowds. The condition names their values, so that a scan for them
+    can skip the files and row groups that have none.
     """
-    key = F.xxhash64(*keys)
-    sample = rows.sample(min(_SAMPLED_ROWS / CROWD_ROWS, 1.0), seed=0).select(key.alias("key"))
+    key, partitions = F.xxhash64(*keys), _shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(min(_SAMPLED_ROWS / CROWD_ROWS, 1.0), seed=0).select(F.struct(key, *keys).alias("key"))
     # The roll-up adds the size of the whole sample, under the key null.
     sizes = sample.rollup("key").count().where(f"count >= {min(_SAMPLED_ROWS, CROWD_ROWS)}")
-    largest = dict(sizes.orderBy(F.desc("count")).take(_NAMED_CROWDS + 1))
-    partition_size = largest.pop(None, 0) / _shuffle_partitions(rows.sparkSession)
-    crowds = [code for code, size in largest.items() if size >= partition_size * _CROWD_SHARE]
-    return key.isin(crowds) if crowds else None
+    largest = dict(sizes.orderBy(F.desc("count")).take(int(partitions / _CROWD_SHARE) + 1))
+    partition_size = largest.pop(None, 0) / partitions
+    crowds = [crowd for crowd, size in largest.items() if size >= partition_size * _CROWD_SHARE]
+    if not crowds:
+        return None
+    return reduce(and_, map(_is_among, [key, *map(F.col, keys)], map(set, zip(*crowds))))
 
 
 def split_off_crowds(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -59,15 +64,47 @@ def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Da
 
     Spark's own handling of skew goes by compressed size, and so overlooks rows that are all alike.
     """
+    salted, replicas = salt_crowds(rows, partners, keys, by=rows.columns)
+    return salted.join(replicas, [*keys, SALT]).drop(SALT)
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
+    """Join rows, repeats included, to a table of few keys, such as days or cities, any of which may have most rows.
+
+    The table is broadcast if `lookup_rows`, or else a count, shows that it is small. Otherwise crowds are salted.
+    """
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    salted, replicas = salt_crowds(rows, lookup, keys, by=rows.columns, keep_repeats=True)
+    return salted.join(replicas, [*keys, SALT], how).drop(SALT)
+
+
+def broadcast_if_few(rows: DataFrame, rows_num: int) -> DataFrame | None:
+    """Return the rows marked for broadcasting, or None if they are too many."""
+    return F.broadcast(rows) if rows_num <= BROADCAST_ROWS else None
+
+
+def salt_crowds(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], by: Sequence[str], keep_repeats: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both sides of a join. A crowd is spread by its columns `by`, and its partners get every salt."""
     in_crowd = find_crowds(rows, keys)
     if in_crowd is None:
-        return rows.join(partners, list(keys))
-    salts = _shuffle_partitions(rows.sparkSession)
-    crowds = rows.where(in_crowd).distinct().withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    replicas = partners.where(in_crowd).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+    if not keep_repeats:
+        rows = rows.where(~in_crowd).unionByName(rows.where(in_crowd).distinct())
+    salts = F.when(in_crowd, _shuffle_partitions(rows.sparkSession)).otherwise(1)
+    replicas = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark does not know how much the replicas have grown, and might broadcast them.
-    salted = crowds.join(replicas.hint("merge"), [*keys, "_salt"]).drop("_salt")
-    return rows.where(~in_crowd).join(partners.where(~in_crowd), list(keys)).unionByName(salted)
+    return rows.withColumn(SALT, F.pmod(F.hash(*by), salts)), replicas.hint("merge")
+
+
+def _is_among(column: Column, values: set) -> Column:
+    """Like `isin`, but never null, and true for null if that is among the values."""
+    is_listed = column.isNotNull() & column.isin(list(values - {None}))
+    return is_listed | column.isNull() if None in values else is_listed
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

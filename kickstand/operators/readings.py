@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import seconds_between, utc_day, utc_text
 from kickstand.functions.geo import distance_m, has_no_fix
 from kickstand.functions.numeric import scale_to_percent
+from kickstand.operators.crowds import join_lookup
 from kickstand.operators.sequences import with_previous
 from kickstand.schemas import MOBILITY_STAGING
 from kickstand.session import materialize
@@ -62,7 +63,7 @@ def daily_energy_max(pings: DataFrame) -> DataFrame:
 def normalize_energy(pings: DataFrame) -> DataFrame:
     """Add `day_max` and `energy_scaled`, each reading as a percentage of its day's highest."""
     scaled = scale_to_percent(F.col("energylevel"), F.col("day_max"))
-    return pings.join(daily_energy_max(pings), "dd").withColumn("energy_scaled", scaled)
+    return join_lookup(pings, daily_energy_max(pings), ["dd"]).withColumn("energy_scaled", scaled)
 
 
 def tidy_sign(sign: Column) -> Column:

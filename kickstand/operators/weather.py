@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.crowds import join_lookup
 from kickstand.schemas import WEATHER
 
 # Average temperatures, in degrees Celsius, above which a day is of the class "Very good" and "Medium".
@@ -36,7 +37,7 @@ def repeated_dates(staged: DataFrame) -> DataFrame:
 
 def attach_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Pair rows with every weather row of their day. A row without weather stays, with nulls."""
-    return rows.join(weather.select("dd", *WEATHER_FIGURES, "weather_type"), "dd", "left")
+    return join_lookup(rows, weather.select("dd", *WEATHER_FIGURES, "weather_type"), ["dd"], "left")
 
 
 def warmest_per_day(weather: DataFrame) -> DataFrame:
