@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.geo import COARSE_GRID, METRES_PER_DEGREE
 from kickstand.operators.clustering import cluster_centres
+from kickstand.operators.crowds import join_lookup
 from kickstand.operators.transport import plan_moves
 from kickstand.reports.places import cell_columns, trip_ends
 from kickstand.schemas import CITY
@@ -21,7 +22,7 @@ def hub_placement(rides: DataFrame, hubs: int = 8, tolerance_m: float = 5) -> Da
     starts = materialize(rides.where("plausible").select(*CITY, "start_lat", "start_lng"), "ride-starts")
     east_scale = F.abs(F.cos(F.radians(F.avg("start_lat")))) * METRES_PER_DEGREE
     planes = materialize(starts.groupBy(*CITY).agg(east_scale.alias("east_scale")), "city-planes")
-    points = starts.join(planes, list(CITY)).withColumns(
+    points = join_lookup(starts, planes, CITY).withColumns(
         {"north": F.col("start_lat") * METRES_PER_DEGREE, "east": F.col("start_lng") * F.col("east_scale")}
     )
     return (

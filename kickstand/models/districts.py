@@ -1,109 +1,120 @@
 """Service districts: connected parts of a city that most rides do not leave.
 
-Spark reduces a city's rides to flows between the tiles of a map. Starting from single tiles, neighbouring
-districts are then merged while they exchange more rides than their sizes would suggest, which raises the
-modularity of the division (Clauset, Newman and Moore 2004).
+Starting from single cells, neighbouring districts are merged while they exchange more rides than their sizes would
+suggest, which raises the modularity of the division (Clauset, Newman and Moore 2004). The districts of all cities
+are the nodes of one sparse graph. In every pass each picks its best neighbour, and the graph is contracted.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.reports.places import CELL, ROUTE, ride_routes
+from kickstand.operators.crowds import join_lookup
+from kickstand.reports.places import CELL, ride_routes
 from kickstand.schemas import CITY
 from kickstand.session import materialize
 
-# A tile is one coarse cell. In a city with more cells than this, tiles double in width until they are few enough.
-TILES_PER_CITY = 800
+# Why a district wants to merge. A city follows only the strongest reason that any of its districts has.
+_RAISES_MODULARITY, _KEEPS_TOO_FEW, _CITY_KEEPS_TOO_FEW = 3, 2, 1
 
-_NEAREST_TILES = 4
-_CELL_BITS = 64
+_AROUND = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1) if north or east]
 
 
-def flow_districts(rides: DataFrame, min_staying: float = 0.6, tiles_per_city: int = TILES_PER_CITY) -> DataFrame:
+def flow_districts(rides: DataFrame, min_staying: float = 0.6) -> DataFrame:
     """Assign every coarse cell in which a plausible ride starts or ends to a district of its city.
 
-    Merging goes on until at least the share `min_staying` of the city's rides stay within a district.
-    Districts are numbered from 1, busiest first. `rides_out` counts the rides that start in the cell and
-    `rides_staying` those of them that end in the same district.
+    Merging goes on until every district keeps more of its rides than chance would, and at least the share
+    `min_staying` of the city's rides stay within a district. Districts are numbered from 1, busiest first. `rides_out`
+    counts the rides that start in the cell and `rides_staying` those of them that end in the same district.
     """
-    routes = materialize(ride_routes(rides.where("plausible")).drop("duration_avg"), "routes")
-    tiled = routes.join(_tile_shifts(routes, tiles_per_city), list(CITY))
-    flows = tiled.groupBy(*CITY, *(_tile(name).alias(name) for name in ROUTE)).agg(F.sum("rides_num").alias("rides"))
-
-    def divide(key: tuple, city: pd.DataFrame) -> pd.DataFrame:
-        ends = city[list(ROUTE)].to_numpy().reshape(-1, 2)
-        tiles, numbers = np.unique(ends, axis=0, return_inverse=True)
-        exchange = np.zeros((len(tiles), len(tiles)))
-        exchange[tuple(numbers.reshape(-1, 2).T)] = city.rides
-        districts = _merge_tiles(exchange + exchange.T, _adjacency(tiles), min_staying)
-        return pd.DataFrame(tiles, columns=["tile_lat", "tile_lng"]).assign(number=districts, **dict(zip(CITY, key)))
-
-    schema = "city string, country string, tile_lat bigint, tile_lng bigint, number int"
-    districts = materialize(flows.groupBy(*CITY).applyInPandas(divide, schema), "districts")
-    for end in ("from", "to"):
-        tiled = tiled.withColumns({"tile_lat": _tile(f"{end}_lat"), "tile_lng": _tile(f"{end}_lng")})
-        tiled = tiled.join(districts.withColumnRenamed("number", f"{end}_district"), [*CITY, "tile_lat", "tile_lng"])
-
-    staying = F.when(F.col("from_district") == F.col("to_district"), F.col("rides_num"))
-    none = F.lit(None).cast("bigint")
-    origin = ("from_lat", "from_lng", "from_district", "rides_num", staying)
-    destination = ("to_lat", "to_lng", "to_district", none, none)
-    return (
-        tiled.select(*CITY, F.stack(F.lit(2), *origin, *destination).alias(*CELL, "district_no", "out", "staying"))
-        .groupBy(*CITY, *CELL, "district_no")
-        .agg(F.sum("out").alias("rides_out"), F.sum("staying").alias("rides_staying"))
-        .fillna(0)
-    )
+    ends = (_cell(F.col(f"{end}_lat"), F.col(f"{end}_lng")).alias(node) for end, node in (("from", "a"), ("to", "b")))
+    routes = materialize(ride_routes(rides.where("plausible")).select(*CITY, *ends, "rides_num"), "routes")
+    links = materialize(_cell_links(routes), "links")
+    cells = links.groupBy(*CITY, F.col("a").alias("cell")).agg(F.sum("rides").alias("size"))
+    cities_num = routes.select(*CITY).distinct().count()
 
+    members = cells.withColumn("a", F.col("cell"))
+    while (mergers := _mergers(links, min_staying, cities_num)) is not None:
+        links = materialize(_added_up(_renamed(_renamed(links, mergers, "a"), mergers, "b")), "links")
+        members = _renamed(members, mergers, "a")
+    return _count_rides(routes, materialize(members, "districts"))
 
-def _tile(cell_index: str) -> Column:
-    return F.call_function("shiftright", F.col(cell_index), F.col("shift"))
 
+def _cell(lat: Column, lng: Column) -> Column:
+    return F.struct(lat.alias("cell_lat"), lng.alias("cell_lng"))
+
+
+def _cell_links(routes: DataFrame) -> DataFrame:
+    """Link cells `a` and `b` both ways, with the `rides` between them and whether one `touches` the other."""
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")
+    flows = routes.select(*CITY, both_ways, F.col("rides_num").alias("rides"), F.lit(False).alias("touches"))
+    cells = flows.select(*CITY, "a").distinct()
+    around = (_cell(F.try_add("a.cell_lat", F.lit(n)), F.try_add("a.cell_lng", F.lit(e))) for n, e in _AROUND)
+    borders = cells.withColumn("b", F.explode(F.array(*around))).join(cells.withColumnRenamed("a", "b"), [*CITY, "b"])
+    return _added_up(flows.unionByName(borders.withColumns({"rides": F.lit(0), "touches": F.lit(True)})))
+
+
+def _added_up(links: DataFrame) -> DataFrame:
+    return links.groupBy(*CITY, "a", "b").agg(F.sum("rides").alias("rides"), F.max("touches").alias("touches"))
 
-def _tile_shifts(routes: DataFrame, tiles_per_city: int) -> DataFrame:
-    """Return, as `shift`, how often each city's tiles must double in width. Four tiles cover any map."""
-    cells = routes.select(*CITY, F.stack(F.lit(2), *ROUTE).alias(*CELL)).distinct()
-    return materialize(
-        cells.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(_CELL_BITS - 1))))
-        .groupBy(*CITY, "shift")
-        .agg(F.count_distinct(*map(_tile, CELL)).alias("tiles"))
-        .where(F.col("tiles") <= max(tiles_per_city, 4))
-        .groupBy(*CITY)
-        .agg(F.min("shift").alias("shift")),
-        "tile-sizes",
-    )
 
+def _renamed(rows: DataFrame, targets: DataFrame, node: str) -> DataFrame:
+    """Replace the district in the column `node` by its target, if the pairs (`a`, `b`) give it one."""
+    renames = targets.select(*CITY, F.col("a").alias(node), F.col("b").alias("target"))
+    return rows.join(renames, [*CITY, node], "left").withColumn(node, F.coalesce("target", node)).drop("target")
 
-def _adjacency(tiles: np.ndarray) -> np.ndarray:
-    """Tiles are neighbours if they touch or one is among the other's nearest, so that outliers have some too."""
-    spans = np.abs(tiles[:, None].astype(float) - tiles).max(axis=2)
-    reach = np.sort(spans, axis=1)[:, min(_NEAREST_TILES, len(tiles) - 1)]
-    near = spans <= reach[:, None]
-    return near | near.T
-
-
-def _merge_tiles(exchange: np.ndarray, adjacent: np.ndarray, min_staying: float) -> np.ndarray:
-    """Return each tile's district, given the symmetric matrices of rides and of neighbours."""
-    share, district = exchange / exchange.sum(), np.arange(len(exchange))
-    while len(share) > 1:
-        size = share.sum(axis=1)
-        expected = np.outer(size, size)
-        # Scaling the gain in modularity by the sizes keeps one district from swallowing its surroundings first.
-        gain = (share - expected) / np.sqrt(expected)
-        np.fill_diagonal(gain, -np.inf)
-        if (adjacent & np.isfinite(gain)).any():
-            gain[~adjacent] = -np.inf
-        kept, absorbed = sorted(divmod(int(gain.argmax()), len(gain)))
-        if gain[kept, absorbed] <= 0 and share.trace() >= min_staying:
-            break
-        for matrix in (share, adjacent):
-            matrix[kept] += matrix[absorbed]
-            matrix[:, kept] += matrix[:, absorbed]
-        share, adjacent = (np.delete(np.delete(matrix, absorbed, 0), absorbed, 1) for matrix in (share, adjacent))
-        district = np.where(district == absorbed, kept, district - (district > absorbed))
-    busiest_first = np.argsort(-share.sum(axis=1), kind="stable")
-    return np.argsort(busiest_first)[district] + 1
+
+def _mergers(links: DataFrame, min_staying: float, cities_num: int) -> DataFrame | None:
+    """Return the districts `a` that now become part of a district `b`, or None if all are content.
+
+    Two that pick each other merge. Whoever picks one of them, or a content one, joins too; the others wait.
+    """
+    choices = materialize(_choices(links, min_staying, cities_num), "choices")
+    if choices.isEmpty():
+        return None
+    cities = choices.groupBy(*CITY).agg(F.max("reason").alias("strongest"), F.median("gain").alias("usual_gain"))
+    # Merging at a loss is done sparingly, by the better half of the choices at a time.
+    is_due = f"reason = strongest AND (reason > {_CITY_KEEPS_TOO_FEW} OR gain >= usual_gain)"
+    picks = materialize(join_lookup(choices, cities, CITY, lookup_rows=cities_num).where(is_due), "picks")
+    onward = _renamed(picks.withColumn("next", F.col("b")), picks, "next")
+    returning = _renamed(onward.withColumn("after_next", F.col("next")), picks, "after_next").where("after_next = b")
+    return materialize(returning.select(*CITY, "a", F.least("b", "next").alias("b")), "mergers")
+
+
+def _choices(links: DataFrame, min_staying: float, cities_num: int) -> DataFrame:
+    """Give each district `a` that has a `reason` to merge its best partner `b`, one that touches it if any does."""
+    sizes = F.sum("rides").cast("double").alias("size"), F.expr("sum(if(a = b, rides, 0))").alias("kept")
+    districts = links.groupBy(*CITY, "a").agg(*sizes)
+    cities = links.groupBy(*CITY).agg(*sizes).toDF(*CITY, "city_size", "city_kept")
+    pairs = (
+        join_lookup(links.where("a != b"), cities, CITY, lookup_rows=cities_num)
+        .join(districts.toDF(*CITY, "b", "partner_size", "partner_kept"), [*CITY, "b"])
+        .join(districts, [*CITY, "a"])
+    )
+    # Scaling the gain in modularity by the sizes keeps one district from swallowing its surroundings first.
+    gain = F.expr("(rides * city_size - size * partner_size) / sqrt(size * partner_size)").alias("gain")
+    # Both ends of a link break its ties alike, so picks cannot run in circles.
+    offer = F.struct("touches", gain, F.xxhash64(F.least("a", "b"), F.greatest("a", "b")), "b")
+    reason = (
+        F.when(F.col("best.gain") > 0, _RAISES_MODULARITY)
+        .when(F.expr("kept * city_size <= size * size"), _KEEPS_TOO_FEW)
+        .when(F.col("city_kept") < min_staying * F.col("city_size"), _CITY_KEEPS_TOO_FEW)
+    )
+    best = pairs.groupBy(*CITY, "a", "size", "kept", "city_size", "city_kept").agg(F.max(offer).alias("best"))
+    return best.select(*CITY, "a", "best.b", "best.gain", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def _count_rides(routes: DataFrame, members: DataFrame) -> DataFrame:
+    """Number the districts `a` of the member cells, and count each cell's rides."""
+    number = F.row_number().over(Window.partitionBy(*CITY).orderBy(F.desc("size"), "a")).alias("district_no")
+    numbers = members.groupBy(*CITY, "a").agg(F.sum("size").alias("size")).select(*CITY, "a", number)
+    numbered = members.join(numbers, [*CITY, "a"]).select(*CITY, "cell", "district_no")
+    for end in ("a", "b"):
+        routes = routes.join(numbered.toDF(*CITY, end, f"{end}_district"), [*CITY, end])
+    leaving = routes.groupBy(*CITY, F.col("a").alias("cell")).agg(
+        F.sum("rides_num").alias("rides_out"),
+        F.expr("sum(if(a_district = b_district, rides_num, 0))").alias("rides_staying"),
+    )
+    counted = numbered.join(leaving, [*CITY, "cell"], "left").fillna(0)
+    return counted.select(*CITY, *(f"cell.{axis}" for axis in CELL), "district_no", "rides_out", "rides_staying")

@@ -8,12 +8,13 @@ rides to show a rhythm of their own.
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import HOUR, hour_of_day, is_weekend, time_slot, utc_day
+from kickstand.functions.clock import DAY, HOUR, hour_of_day, is_weekend, time_slot, utc_day
 from kickstand.operators.trips import RIDE, is_type
 from kickstand.operators.weather import mean_per_day
 from kickstand.schemas import CITY
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 # A city's own rhythm counts as much as the shared one once this many rides were expected in an hour of the day.
 _OWN_RHYTHM_RIDES = 200.0
 
+_BREAK_DAYS = 365
 _RIDGE = 2.0
 _NEWTON_STEPS = 50
 
@@ -34,26 +36,29 @@ def forecast_rides(
     weather: DataFrame,
     cut: int,
     horizon_hours: int = 72,
-    history_hours: int = 264,
+    history_hours: int | None = None,
 ) -> DataFrame:
     """Forecast the hours from `cut`, a full hour in Unix seconds, for every city with a ping before it.
 
     Rides count in the hour in which they end, so those before the cut depend on no later ping. The rides that
     did happen are returned as `rides_num`, and the error is logged beside that of each city's past mean.
+    Without `history_hours` it learns from all history, back to the last break of a year or more in the rides.
     """
     if cut % HOUR:
         raise ValueError("The cut must be a full hour.")
-    first, end = cut - history_hours * HOUR, cut + horizon_hours * HOUR
     hour_start, rides_num = F.col("hour_start"), F.col("rides_num")
     is_past = hour_start < cut
 
     by_hour = trips.where(is_type(RIDE)).groupBy(*CITY, (time_slot(F.col("end_time"), HOUR) * HOUR).alias("hour_start"))
+    counted = materialize(by_hour.agg(F.count("*").alias("rides_num")), "rides")
+    history_hours = history_hours or _hours_of_history(counted, cut)
+    first, end = cut - history_hours * HOUR, cut + horizon_hours * HOUR
     hours = materialize(
         pings.where(F.col("time") < cut)
         .groupBy(*CITY)
         .agg(F.min("time").alias("launch"))
         .withColumn("hour_start", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(end - HOUR), F.lit(HOUR))))
-        .join(by_hour.agg(F.count("*").alias("rides_num")), [*CITY, "hour_start"], "left")
+        .join(counted, [*CITY, "hour_start"], "left")
         .fillna(0),
         "hourly-rides",
     )
@@ -77,6 +82,14 @@ def forecast_rides(
     return forecast.select(*CITY, "hour_start", "rides_num", "predicted")
 
 
+def _hours_of_history(counted: DataFrame, cut: int) -> int:
+    """Return the hours from the first day with rides to the cut. Rides before a long break come from wrong clocks."""
+    past = counted.where(F.col("hour_start") < cut)
+    days = sorted(row[0] for row in past.select(time_slot(F.col("hour_start"), DAY)).distinct().collect())
+    starts = days[:1] + [later for earlier, later in pairwise(days) if later - earlier >= _BREAK_DAYS]
+    return (cut - starts[-1] * DAY) // HOUR if starts else 1
+
+
 def _shared_rhythm(hours: DataFrame, weather: DataFrame, cut: int) -> np.ndarray:
     """Fit the whole fleet's past rides, one row per hour, and return the relative demand of every hour."""
     start = F.col("hour_start")

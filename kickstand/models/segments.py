@@ -58,5 +58,5 @@ def usage_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     centres = cluster_centres(scaled, ["fleet"], list(scores), segments, tolerance=1e-3).first()
     # The few centres of the one group travel as a literal.
     places = F.lit(centres["centres"] if centres else None).cast("array<array<double>>")
-    segment = nearest_centre(list(scores))["cluster"] + 1
+    segment = nearest_centre(list(scores), segments) + 1
     return scaled.withColumn("centres", places).select(*profiles.columns, segment.alias("segment"))

@@ -1,164 +1,102 @@
 """K-means for many groups at once, such as one clustering per city.
 
-Good first centres are searched on a bounded sample of each group. Lloyd's iterations then run over all
-points as plain aggregations, so a group of any size is spread over the cluster.
+Each step is one aggregation over all points, so a group of any size is spread over the cluster. It moves every
+centre to the mean of its points, as in Lloyd's algorithm. While a group lacks centres it also draws a new one, with
+odds that grow with a point's squared distance from the others, as in k-means++.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.operators.frames import union_all
+from kickstand.operators.crowds import join_lookup
+from kickstand.operators.frames import for_each, union_all
 from kickstand.session import materialize
 
-log = logging.getLogger(__name__)
+# So many starts are tried side by side. A few steps after all have their centres, the best goes on alone.
+_TRIES = 6
+_TRIAL_STEPS = 3
 
-# The search for first centres sees at most about twice this many points of a group.
-SEED_POINTS = 25_000
-
-_SEED_TRIES = 8
-_TRIAL_STEPS = 12
-_MAX_STEPS = 300
-_HASH_RANGE = 2**40
+_HASH_RANGE = 2**52
 
 
 def cluster_centres(
-    rows: DataFrame,
-    groups: Sequence[str],
-    features: Sequence[str],
-    k: int,
-    tolerance: float,
-    seed_points: int = SEED_POINTS,
+    rows: DataFrame, groups: Sequence[str], features: Sequence[str], k: int, tolerance: float
 ) -> DataFrame:
     """Return for each group the arrays `centres` and `sizes`, with the centres in ascending order.
 
     A group gets `k` centres, or one per distinct point if it has fewer. Every centre is nearest to at least
-    one row and lies within `tolerance` of the mean of its rows. The result does not depend on row order.
+    one row and lies within `tolerance` of the mean of its rows: a group is stepped until that holds, which it does in
+    the end as every step lowers its squared distances. The result does not depend on row order.
     """
     points = materialize(rows.groupBy(*groups, *features).agg(F.count("*").alias("_weight")), "points")
-    centres = _first_centres(points, groups, features, k, seed_points)
-    settled = []
-    for _ in range(_MAX_STEPS):
-        state = materialize(_lloyd_step(points, centres, groups, features), "centres")
-        moving = state.where(F.col("shift") > tolerance)
-        settled.append(state.where(F.col("shift") <= tolerance))
-        if moving.isEmpty():
-            break
-        centres = moving.select(*groups, F.col("moved").alias("centres"))
-    else:
-        log.warning("Some clusters were still moving after %d steps", _MAX_STEPS)
-        settled.append(moving)
-    return union_all(settled).select(*groups, "centres", "sizes")
-
-
-def nearest_centre(features: Sequence[str]) -> Column:
-    """The struct (squared distance, `cluster`) of a row's nearest among `centres`; ties go to the first."""
-
-    def entry(centre: Column, number: Column) -> Column:
-        distance = _squared_distance([F.col(name) for name in features], centre)
-        return F.struct(distance.alias("squared_distance"), number.alias("cluster"))
-
-    return F.array_min(F.transform("centres", entry))
-
-
-def _squared_distance(point: Sequence[Column], centre: Column) -> Column:
-    return sum(F.pow(value - centre[axis], 2) for axis, value in enumerate(point))
-
-
-def _lloyd_step(points: DataFrame, centres: DataFrame, groups: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Count each centre's rows, and give the centres' next places as `moved` with the longest way as `shift`."""
-    weight = F.col("_weight")
-    means = [F.sum(F.col(name) * weight) / F.sum(weight) for name in features]
-    clusters = (
-        points.join(centres, list(groups))
-        .select("*", F.inline(F.array(nearest_centre(features))))
-        .groupBy(*groups, "cluster")
-        .agg(
-            F.struct(F.sum(weight).alias("size"), F.array(*means).alias("mean")).alias("members"),
-            F.max(F.struct("squared_distance", F.array(*features).alias("point"))).alias("outlier"),
-        )
-        .groupBy(*groups)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("cluster", "members"))).alias("members"),
-            F.max("outlier")["point"].alias("outlier"),
-        )
+    wanted = materialize(points.groupBy(*groups).agg(F.least(F.count("*"), F.lit(k)).alias("wanted")), "groups")
+    centres = for_each(wanted, "try_no", range(_TRIES)).withColumn("centres", F.array().cast("array<array<double>>"))
+    step, settled, open_num = _step(groups, features, k, tolerance), [], wanted.count() * _TRIES
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col("cost").cast("float"), "try_no"))
+    for number in count(1):
+        state = step(join_lookup(points, centres, groups, lookup_rows=open_num * k))
+        if number == k + _TRIAL_STEPS:
+            state = state.withColumn("place", place).where("place = 1").drop("place")
+        state = materialize(state, "centres")
+        if number >= k + _TRIAL_STEPS or not open_num:
+            settled.append(state.where("is_settled"))
+            state = state.where("NOT is_settled")
+            if not (open_num := state.count()):
+                return union_all(settled).select(*groups, "centres", "sizes")
+        centres = state.select(*groups, "try_no", "wanted", F.col("moved").alias("centres"))
+
+
+def nearest_centre(features: Sequence[str], k: int) -> Column:
+    """The number, from 0, of a row's nearest among its up to `k` `centres`; ties go to the first."""
+    distances = _squared_distances(features, k)
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
+
+
+def _squared_distances(features: Sequence[str], k: int) -> str:
+    def to(centre: int) -> str:
+        return " + ".join(f"pow(`{name}` - get(centres, {centre})[{axis}], 2)" for axis, name in enumerate(features))
+
+    return f"array({', '.join(map(to, range(k)))})"
+
+
+def _step(groups: Sequence[str], features: Sequence[str], k: int, tolerance: float) -> Callable[[DataFrame], DataFrame]:
+    """Return the step from points with their `centres` to each try's `sizes`, `cost`, `moved` and `is_settled`."""
+    attempt = (*groups, "try_no", "wanted", "centres")
+    distance = F.expr(f"array_min({_squared_distances(features, k)})")
+    assigned = {"cluster": nearest_centre(features, k), "cost": F.col("_weight") * F.coalesce(distance, F.lit(1.0))}
+
+    # The greatest of the odds, each divided by an exponential variate, is a draw by those odds.
+    uniform = (F.pmod(F.xxhash64("try_no", F.size("centres"), *features), F.lit(_HASH_RANGE)) + 0.5) / _HASH_RANGE
+    luck = F.col("cost") / -F.log(uniform)
+    per_cluster = (
+        F.sum("_weight").alias("size"),
+        F.sum("cost").alias("cost"),
+        F.array(*(F.sum(F.col(name) * F.col("_weight")) / F.sum("_weight") for name in features)).alias("mean"),
+        F.max("luck").alias("luck"),
+        F.array(*(F.max_by(name, "luck") for name in features)).alias("drawn"),
     )
-
-    def members(number: Column) -> Column:
-        return F.try_element_at("members", number)
-
-    def shift(centre: Column, number: Column) -> Column:
-        way = _squared_distance([centre[axis] for axis in range(len(features))], members(number)["mean"])
-        return F.coalesce(F.sqrt(way), F.lit(float("inf")))
-
-    # A centre without rows starts again at the point that is served worst.
-    moved = F.transform("centres", lambda _, number: F.coalesce(members(number)["mean"], "outlier"))
-    return centres.join(clusters, list(groups)).select(
-        *groups,
-        "centres",
-        F.transform("centres", lambda _, number: F.coalesce(members(number)["size"], F.lit(0))).alias("sizes"),
-        F.sort_array(moved).alias("moved"),
-        F.array_max(F.transform("centres", shift)).alias("shift"),
+    shift = sum(F.pow(F.col("mean")[axis] - F.get("centres", "cluster")[axis], 2) for axis in range(len(features)))
+    member = F.when(F.col("cluster").isNotNull(), F.struct("cluster", "size", "mean"))
+    per_attempt = (
+        F.sort_array(F.collect_list(member)).alias("clusters"),
+        F.sum("cost").alias("cost"),
+        F.sqrt(F.max(shift)).alias("shift"),
+        F.max_by("drawn", "luck").alias("drawn"),
     )
 
+    # A centre without points has no mean and so drops out, and a drawn point takes its place.
+    lacks_centres = (F.size("clusters") < F.col("wanted")) & (F.col("cost") > 0)
+    moved = F.when(lacks_centres, F.array_append("clusters.mean", F.col("drawn"))).otherwise(F.col("clusters.mean"))
+    is_settled = ~lacks_centres & (F.size("clusters") == F.size("centres")) & (F.col("shift") <= tolerance)
+    outcome = {"sizes": F.col("clusters.size"), "moved": F.sort_array(moved), "is_settled": is_settled}
 
-def _first_centres(
-    points: DataFrame, groups: Sequence[str], features: Sequence[str], k: int, seed_points: int
-) -> DataFrame:
-    totals = points.groupBy(*groups).agg(F.count("*").alias("_points"), F.sum("_weight").alias("_total"))
-    # Heavy points are all but certain to be drawn, and each drawn point stands for those passed over.
-    share = F.greatest(1 / F.col("_points"), F.col("_weight") / F.col("_total"))
-    chance = F.least(seed_points * share, F.lit(1.0))
-    sample = (
-        points.join(materialize(totals, "point-totals"), list(groups))
-        .where(F.pmod(F.xxhash64(*features), F.lit(_HASH_RANGE)) < chance * _HASH_RANGE)
-        .select(*groups, *features, (F.col("_weight") / chance).alias("_weight"))
-    )
+    def step(points: DataFrame) -> DataFrame:
+        clusters = points.withColumns(assigned).withColumn("luck", luck).groupBy(*attempt, "cluster").agg(*per_cluster)
+        return clusters.groupBy(*attempt).agg(*per_attempt).withColumns(outcome).drop("clusters", "drawn")
 
-    def search(key: tuple, drawn: pd.DataFrame) -> pd.DataFrame:
-        drawn = drawn.sort_values(list(features))
-        best = _search_centres(drawn[list(features)].to_numpy(float), drawn["_weight"].to_numpy(), k)
-        return pd.DataFrame([(*key, sorted(best.tolist()))], columns=[*groups, "centres"])
-
-    schema = f"{points.select(*groups).schema.toDDL()}, centres array<array<double>>"
-    spread = sample.repartition(points.sparkSession.sparkContext.defaultParallelism, *groups)
-    return materialize(spread.groupBy(*groups).applyInPandas(search, schema), "first-centres")
-
-
-def _search_centres(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Try several k-means++ starts briefly and run the best one to the end."""
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(0)
-    starts = (_spread_centres(points, weights, k, random) for _ in range(_SEED_TRIES))
-    trials = [_improve(points, weights, centres, _TRIAL_STEPS) for centres in starts]
-    _, best = min(trials, key=lambda trial: trial[0])
-    return _improve(points, weights, best, _MAX_STEPS)[1]
-
-
-def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, gap = [], np.full(len(points), np.inf)
-    for _ in range(k):
-        odds = weights * gap if chosen and gap.any() else weights
-        chosen.append(points[random.choice(len(points), p=odds / odds.sum())])
-        gap = np.minimum(gap, ((points - chosen[-1]) ** 2).sum(axis=1))
-    return np.array(chosen)
-
-
-def _improve(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int) -> tuple[float, np.ndarray]:
-    for _ in range(steps):
-        distances = sum((values[:, None] - places) ** 2 for values, places in zip(points.T, centres.T))
-        nearest = distances.argmin(axis=1)
-        sizes = np.bincount(nearest, weights, len(centres))[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * values, len(centres)) for values in points.T])
-        moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances.min(axis=1)), centres
+    return step

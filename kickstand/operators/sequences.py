@@ -99,6 +99,19 @@ def number_stretches(
     return numbered.unionByName(renumbered.select(columns))
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
+    """Add `running_total`: the sum of an amount over a key's rows so far. No two of them may tie in the order.
+
+    All rows are cut into slices of about equal size, so the largest key costs no more than as many rows of small ones.
+    """
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    totals = sliced.groupBy(*keys, "_slice").agg(F.sum(amount).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_total")
+    within = F.sum(amount).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    joined = sliced.join(totals.withColumn("_before", before), [*keys, "_slice"])
+    return joined.select(*rows.columns, (F.col("_before") + within).alias("running_total"))
+
+
 def _slice_crowds(crowds: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Return each distinct row with its `_copies` and its `_slice`, whose numbers rise along the order."""
     distinct = crowds.groupBy(*keys, *order).agg(F.count("*").alias("_copies"))

@@ -1,9 +1,13 @@
 """Cheap transport plans that carry every cell's surplus to cells with a deficit.
 
-Any feasible plan can be improved piecewise: a block of its moves is a balanced problem of its own, and
-solving the block exactly keeps the whole plan feasible (domain decomposition, after Benamou 1994). A group
-that fits into one block is thus optimal after one sweep. A larger one is swept again with the blocks cut
-along other directions until that stops paying, and no task ever holds more than a block.
+Any feasible plan can be improved piecewise: a block of its moves is a balanced problem of its own, and solving the
+block exactly keeps the whole plan feasible (domain decomposition, after Benamou 1994). Spark sweeps over each group
+in such blocks, cut along a new direction every time, until the group's own plan is proven good enough.
+
+The proof is by duality. Take any price for a vehicle's place that changes by no more than the distance moved: then
+no plan costs less than the price of all surpluses minus that of all deficits. Good prices come from solving the
+group on a map of wider tiles. When sweeps stop paying before plan and bound meet, the group's blocks double in
+size, and so does the number of its tiles. Both end in the exact solution, so every group gets there.
 """
 
 from __future__ import annotations
@@ -14,51 +18,57 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.geo import cell_centre, distance_m
+from kickstand.functions.geo import EARTH_RADIUS_M, cell_centre, distance_m
+from kickstand.operators.crowds import join_lookup
+from kickstand.operators.frames import for_each, union_all
+from kickstand.operators.sequences import with_running_total
 from kickstand.session import materialize
 
-# A block's cost matrix has at most the square of this many entries.
+# The size at which every group's blocks start.
 MOVES_PER_BLOCK = 2_000
 
-# Sweeping ends when this many sweeps in a row have each saved less than this share of the cost.
-_PATIENCE = 3
-_WORTHWHILE_SAVING = 0.002
+# A group's blocks double after a sweep that saves less than this share of its cost.
+_WORTHWHILE_SAVING = 0.02
+
+# The first plan lines vehicles up in stretches of this many.
+_LINED_UP_AT_ONCE = 10_000
 
 _GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 _PRICED_AT_ONCE = 20_000
 
-_FROM, _TO = ["from_lat", "from_lng"], ["to_lat", "to_lng"]
+_CELL, _FROM, _TO = ["cell_lat", "cell_lng"], ["from_lat", "from_lng"], ["to_lat", "to_lng"]
 
 
 def plan_moves(
-    balances: DataFrame, groups: Sequence[str], grid: int, moves_per_block: int = MOVES_PER_BLOCK
+    balances: DataFrame, groups: Sequence[str], grid: int, moves_per_block: int = MOVES_PER_BLOCK, slack: float = 0.1
 ) -> DataFrame:
     """Return moves of `vehicles_num` over `distance_m` that level out each cell's `surplus` within its group.
 
     Cells (`cell_lat`, `cell_lng`) lie on a grid of `grid` cells per degree, and the surpluses of a group add
-    up to 0.
+    up to 0. Each group's plan costs at most the share `slack` more than its cheapest, whatever the other groups are.
+    """
+    cells = materialize(balances.where("surplus != 0"), "balances")
+    moves, settled = _feasible_moves(cells, groups), []
+    start = {"_block_size": F.lit(moves_per_block), "_earlier_cost": F.lit(math.inf)}
+    unproven = materialize(cells.select(*groups).distinct().withColumns(start), "groups")
+    for sweep in itertools.count():
+        moves = _sweep(join_lookup(moves, unproven, groups), groups, grid, sweep * _GOLDEN_ANGLE)
+        unproven = _still_unproven(unproven, moves, cells, groups, grid, slack)
+        settled.append(moves.join(unproven, list(groups), "left_anti"))
+        if unproven.isEmpty():
+            return union_all(settled).drop("_block").withColumn("distance_m", _move_length(grid))
+
+
+def cheapest_flows(
+    cost: np.ndarray, supply: Sequence[int], demand: Sequence[int]
+) -> tuple[list[tuple[int, int, int]], np.ndarray]:
+    """Solve one balanced transport problem by the simplex method.
+
+    Returns (source, target, amount) triples, and the dual prices of the targets.
     """
-    moves = _sweep(_feasible_moves(balances, groups), groups, grid, moves_per_block, direction=0.0)
-    optimal, unsettled = moves.where("NOT _is_split"), moves.where("_is_split")
-
-    def total_cost(plan: DataFrame) -> float:
-        return plan.agg(F.sum(F.col("vehicles_num") * _move_length(grid))).first()[0] or 0.0
-
-    cost, idle_sweeps = total_cost(unsettled), 0
-    for sweep in itertools.count(1):
-        if cost == 0 or idle_sweeps == _PATIENCE:
-            break
-        unsettled = _sweep(unsettled, groups, grid, moves_per_block, sweep * _GOLDEN_ANGLE)
-        earlier_cost, cost = cost, total_cost(unsettled)
-        idle_sweeps = idle_sweeps + 1 if cost > earlier_cost * (1 - _WORTHWHILE_SAVING) else 0
-    return optimal.unionByName(unsettled).drop("_is_split").withColumn("distance_m", _move_length(grid))
-
-
-def cheapest_flows(cost: np.ndarray, supply: Sequence[int], demand: Sequence[int]) -> list[tuple[int, int, int]]:
-    """Solve one balanced transport problem by the simplex method; return (source, target, amount) triples."""
     sources = len(supply)
     # Giving every source one extra part in `scale` rules out ties, and with them endless pivoting.
     scale = 2 * sources + 1
@@ -115,59 +125,107 @@ def cheapest_flows(cost: np.ndarray, supply: Sequence[int], demand: Sequence[int
                 improved = True
 
     amounts = ((a, b - sources, (flow + sources) // scale) for a in range(sources) for b, flow in flows[a].items())
-    return [move for move in amounts if move[2]]
+    return [move for move in amounts if move[2]], price[sources:]
 
 
 def _move_length(grid: int) -> Column:
     return distance_m(*(cell_centre(F.col(name), grid) for name in _FROM + _TO))
 
 
-def _feasible_moves(balances: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _feasible_moves(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Line up the spare vehicles and the missing ones by cell, and send the n-th spare to the n-th vacancy."""
-    cell, gives = F.struct("cell_lat", "cell_lng"), F.col("gives")
-    by_cell = Window.partitionBy(*groups, "gives").orderBy("cell_lat", "cell_lng")
-    from_the_end = Window.partitionBy(*groups).orderBy(F.desc("position"))
+    cell, gives, vehicles, end = F.struct(*_CELL), F.col("gives"), F.abs("surplus"), F.col("running_total")
+    lined_up = with_running_total(cells.withColumn("gives", F.col("surplus") > 0), [*groups, "gives"], _CELL, vehicles)
+    stretches = F.sequence(F.floor((end - vehicles) / _LINED_UP_AT_ONCE), F.floor((end - 1) / _LINED_UP_AT_ONCE))
+    position = F.least(end - F.col("stretch") * _LINED_UP_AT_ONCE, F.lit(_LINED_UP_AT_ONCE))
     borders = (
-        balances.where("surplus != 0")
-        .withColumn("gives", F.col("surplus") > 0)
-        .withColumn("position", F.sum(F.abs("surplus")).over(by_cell))
-        .groupBy(*groups, "position")
+        lined_up.withColumn("stretch", F.explode(stretches))
+        .groupBy(*groups, "stretch", position.alias("position"))
         .agg(F.max(F.when(gives, cell)).alias("source"), F.max(F.when(~gives, cell)).alias("target"))
     )
+    from_the_end = Window.partitionBy(*groups, "stretch").orderBy(F.desc("position"))
     source, target = (F.last(side, ignorenulls=True).over(from_the_end) for side in ("source", "target"))
     amount = F.col("position") - F.lead("position", default=0).over(from_the_end)
     moves = borders.select(*groups, source.alias("source"), target.alias("target"), amount.alias("vehicles_num"))
     return moves.select(*groups, "source.*", "target.*", "vehicles_num").toDF(*groups, *_FROM, *_TO, "vehicles_num")
 
 
-def _sweep(moves: DataFrame, groups: Sequence[str], grid: int, block_size: int, direction: float) -> DataFrame:
-    """Cut each group's moves into strips across a compass direction and solve every strip exactly."""
+def _sweep(moves: DataFrame, groups: Sequence[str], grid: int, direction: float) -> DataFrame:
+    """Cut each group's moves into strips of `_block_size` across a compass direction and solve every strip exactly."""
     north, east = (F.col(start).cast("double") + F.col(end) for start, end in zip(_FROM, _TO))
-    along = Window.partitionBy(*groups).orderBy(north * math.cos(direction) + east * math.sin(direction), *_FROM, *_TO)
-    blocks = moves.withColumns(
-        {
-            "_block": F.floor((F.row_number().over(along) - 1) / block_size),
-            "_is_split": F.count("*").over(Window.partitionBy(*groups)) > block_size,
-        }
-    )
+    placed = moves.withColumn("_along", north * math.cos(direction) + east * math.sin(direction))
+    block = F.floor((F.col("running_total") - 1) / F.col("_block_size")).alias("_block")
+    numbered = with_running_total(placed, groups, ["_along", *_FROM, *_TO], F.lit(1))
+    blocks = numbered.select(*groups, block, *_FROM, *_TO, "vehicles_num")
 
-    def solve(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        supply, demand = (block.groupby(end).vehicles_num.sum() for end in (_FROM, _TO))
+    def solve(key: tuple, strip: pd.DataFrame) -> pd.DataFrame:
+        supply, demand = (strip.groupby(end).vehicles_num.sum() for end in (_FROM, _TO))
         starts, ends = np.array(supply.index.tolist()), np.array(demand.index.tolist())
-        cost = _central_angles((starts + 0.5) / grid, (ends + 0.5) / grid)
-        solved = [(*starts[a], *ends[b], n) for a, b, n in cheapest_flows(cost, supply.tolist(), demand.tolist())]
-        labels = dict(zip([*groups, "_is_split"], key))
-        return pd.DataFrame(solved, columns=[*_FROM, *_TO, "vehicles_num"]).assign(**labels)
+        flows, _ = cheapest_flows(_metres((starts + 0.5) / grid, (ends + 0.5) / grid), supply.tolist(), demand.tolist())
+        solved = pd.DataFrame([(*starts[a], *ends[b], n) for a, b, n in flows], columns=[*_FROM, *_TO, "vehicles_num"])
+        return solved.assign(**dict(zip([*groups, "_block"], key)))
+
+    solved = _spread(blocks, [*groups, "_block"]).applyInPandas(solve, blocks.schema)
+    sums = F.sum("vehicles_num").alias("vehicles_num"), F.max("_block").alias("_block")
+    return materialize(solved.groupBy(*groups, *_FROM, *_TO).agg(*sums), "moves")
+
+
+def _still_unproven(
+    unproven: DataFrame, moves: DataFrame, cells: DataFrame, groups: Sequence[str], grid: int, slack: float
+) -> DataFrame:
+    """Keep the groups whose plans are not yet known to be good enough. A single block's plan is the cheapest."""
+    cost = F.col("cost")
+    plans = moves.groupBy(*groups).agg(F.sum(F.col("vehicles_num") * _move_length(grid)), F.max("_block"))
+    split = materialize(unproven.join(plans.toDF(*groups, "cost", "last").where("last > 0"), list(groups)), "groups")
+    if split.isEmpty():
+        return split
+    bounds = _lower_bounds(join_lookup(cells, split, groups), groups, grid)
+    growth = F.when(cost > F.col("_earlier_cost") * (1 - _WORTHWHILE_SAVING), 2).otherwise(1)
+    above = split.join(bounds, list(groups), "left").fillna({"bound": 0}).where(cost > (1 + slack) * F.col("bound"))
+    progress = {"_block_size": F.col("_block_size") * growth, "_earlier_cost": cost}
+    return materialize(above.withColumns(progress).select(unproven.columns), "groups")
+
+
+def _lower_bounds(cells: DataFrame, groups: Sequence[str], grid: int) -> DataFrame:
+    """Return a `bound` below the cost of any plan for each group, unless all its tiles are level.
+
+    A place is priced by its cheapest way to a tile with a deficit, less that tile's dual price.
+    """
+
+    def price_tiles(key: tuple, tiles: pd.DataFrame) -> pd.DataFrame:
+        tiles = tiles.sort_values(["lat", "lng"])
+        sources, targets = tiles[tiles.surplus > 0], tiles[tiles.surplus < 0]
+        starts, ends = (side[["lat", "lng"]].to_numpy() for side in (sources, targets))
+        _, prices = cheapest_flows(_metres(starts, ends), sources.surplus.tolist(), (-targets.surplus).tolist())
+        return pd.DataFrame([(*key, np.column_stack([ends, prices]).tolist())], columns=[*groups, "targets"])
+
+    schema = f"{cells.select(*groups).schema.toDDL()}, targets array<array<double>>"
+    prices = materialize(_spread(_tiles(cells, groups, grid), groups).applyInPandas(price_tiles, schema), "prices")
+    lat, lng = (cell_centre(F.col(name), grid) for name in _CELL)
+    price = F.array_min(F.transform("targets", lambda target: distance_m(lat, lng, target[0], target[1]) - target[2]))
+    priced = join_lookup(cells, prices, groups, lookup_rows=prices.agg(F.sum(F.size("targets"))).first()[0] or 0)
+    return priced.groupBy(*groups).agg(F.sum(F.col("surplus") * price).alias("bound"))
+
+
+def _tiles(cells: DataFrame, groups: Sequence[str], grid: int) -> DataFrame:
+    """Add up the surpluses on the finest map on which a group has no more tiles than its `_block_size`."""
+    tile = [F.call_function("shiftright", F.col(name), F.col("shift")) for name in _CELL]
+    maps = for_each(cells, "shift", range(64)).groupBy(*groups, "_block_size", "shift")
+    # Four tiles cover any map.
+    fitting = maps.agg(F.count_distinct(*tile).alias("tiles")).where("tiles <= greatest(_block_size, 4)")
+    shifts = materialize(fitting.groupBy(*groups).agg(F.min("shift").alias("shift")), "tile-sizes")
+    middles = (cell_centre(F.avg(f"cell_{axis}"), grid).alias(axis) for axis in ("lat", "lng"))
+    tiles = join_lookup(cells, shifts, groups).groupBy(*groups, *tile).agg(*middles, F.sum("surplus").alias("surplus"))
+    return tiles.where("surplus != 0").select(*groups, "lat", "lng", "surplus")
+
 
-    block_key = [*groups, "_is_split", "_block"]
-    spread = blocks.repartition(moves.sparkSession.sparkContext.defaultParallelism, *block_key)
-    solved = spread.groupBy(*block_key).applyInPandas(solve, blocks.drop("_block").schema)
-    merged = solved.groupBy(*groups, "_is_split", *_FROM, *_TO).agg(F.sum("vehicles_num").alias("vehicles_num"))
-    return materialize(merged, "moves")
+def _spread(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows that are few in bytes but long in the solving, so that Spark does not leave them to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
 
 
-def _central_angles(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Great-circle distances on the unit sphere between two arrays of (lat, lng)."""
+def _metres(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Great-circle distances between two arrays of (lat, lng)."""
     (lat1, lng1), (lat2, lng2) = np.radians(starts).T[:, :, None], np.radians(ends).T
     haversine = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lng2 - lng1) / 2) ** 2
-    return 2 * np.arcsin(np.sqrt(haversine.clip(0, 1)))
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))

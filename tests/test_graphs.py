@@ -11,6 +11,7 @@ import pytest
 
 from kickstand import specs
 from kickstand.catalog import QUERIES
+from kickstand.operators import transport
 from kickstand.operators.components import connected_components, label_patches
 from kickstand.operators.random_walk import stationary_shares
 from kickstand.operators.transport import cheapest_flows, plan_moves
@@ -104,25 +105,45 @@ def test_simplex_finds_the_best_of_all_assignments(seed):
     chance = np.random.default_rng(seed)
     starts, ends = (np.unique(chance.integers(4, size=6), return_inverse=True)[1] for _ in range(2))
     cost = chance.integers(4, size=(starts.max() + 1, ends.max() + 1)).astype(float)
-    flows = cheapest_flows(cost, np.bincount(starts).tolist(), np.bincount(ends).tolist())
+    flows, prices = cheapest_flows(cost, np.bincount(starts).tolist(), np.bincount(ends).tolist())
     assert sorted(start for start, _, amount in flows for _ in range(amount)) == sorted(starts)
     assert sorted(end for _, end, amount in flows for _ in range(amount)) == sorted(ends)
     best = min(cost[starts, order].sum() for order in itertools.permutations(ends))
     assert sum(cost[start, end] * amount for start, end, amount in flows) == best
+    assert (cost - prices).min(axis=1)[starts].sum() + prices[ends].sum() == best
 
 
-def test_plan_in_blocks_comes_close_to_the_optimum(spark):
+def test_plan_in_blocks_comes_close_to_the_optimum_also_beside_a_costlier_city(spark):
     chance, surplus = np.random.default_rng(4), Counter()
     for start in chance.normal(0, 8, size=(3000, 2)):
         surplus["a", *map(int, np.floor(start))] -= 1
         surplus["a", *map(int, np.floor(start + chance.normal(0, 2, size=2)))] += 1
+    for row in range(300):
+        surplus["costly", row, 0], surplus["costly", row, 5000] = 70, -70
     balances = frame(spark, [(*cell, amount) for cell, amount in surplus.items()], f"{CELLS}, surplus bigint")
-    whole, in_blocks = (plan_moves(balances, ["city"], 200, size).collect() for size in (2000, 200))
+    whole, in_blocks = (plan_moves(balances, ["city"], 200, size, slack=0.05).collect() for size in (2000, 200))
     assert surpluses_levelled(whole) == surpluses_levelled(in_blocks) == surplus
-    optimum, cost = (sum(move.vehicles_num * move.distance_m for move in plan) for plan in (whole, in_blocks))
+    optimum, cost = (sum(m.vehicles_num * m.distance_m for m in plan if m.city == "a") for plan in (whole, in_blocks))
     assert optimum * (1 - 1e-9) <= cost <= optimum * 1.05
 
 
+def test_large_city_is_proven_close_to_its_known_optimum_while_still_in_blocks(spark, monkeypatch):
+    # Each of 2,500 cells sends its vehicles due north, and no plan can cover fewer degrees of latitude.
+    amounts = {(row, column): 1 + (row * column) % 3 for row in range(50) for column in range(50)}
+    surplus = Counter({("a", row, column): amount for (row, column), amount in amounts.items()})
+    surplus.subtract({("a", row + 50, column): amount for (row, column), amount in amounts.items()})
+    sweep, block_sizes = transport._sweep, []
+    monkeypatch.setattr(
+        transport, "_sweep", lambda moves, *args: block_sizes.append(moves.first()["_block_size"]) or sweep(moves, *args)
+    )
+    balances = frame(spark, [(*cell, amount) for cell, amount in surplus.items()], f"{CELLS}, surplus bigint")
+    plan = plan_moves(balances, ["city"], 200, moves_per_block=300).collect()
+    assert surpluses_levelled(plan) == surplus
+    optimum = sum(amounts.values()) * metres(0, 0, 50 / 200, 0)
+    assert optimum * (1 - 1e-9) <= sum(move.vehicles_num * move.distance_m for move in plan) <= optimum * 1.1
+    assert set(block_sizes) == {300}
+
+
 def test_rebalancing_plan_levels_every_cell_at_least_cost(spark, any_data):
     sql = """
         SELECT city, country, floor(unnest([start_lat, end_lat]) * 200) AS y,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import random
 
 import numpy as np
@@ -56,16 +58,16 @@ def test_hubs_are_the_means_of_their_rides(spark, any_data):
         assert distances.min(axis=1).sum() <= points.var(axis=0).sum() * len(points) / 2 + 1e-6
 
 
-def test_clustering_converges_on_all_points_from_a_small_sample(spark):
+def test_clustering_settles_on_all_of_many_points_whatever_their_order(spark):
     chance = np.random.default_rng(5)
-    points = np.vstack([chance.normal(centre, 1, size=(700, 2)) for centre in (0, 6, 12)] + [np.full((1000, 2), 6.5)])
+    points = np.vstack([chance.normal(centre, 1, size=(20_000, 2)) for centre in (0, 9, 18)] + [np.full((9000, 2), 9.5)])
     kinds = [("many", *point) for point in points] + [("few", 1.0, 1.0)] * 4
     rows = frame(spark, kinds, "kind string, x double, y double")
-    found = {row.kind: row for row in cluster_centres(rows, ["kind"], ["x", "y"], 3, 1e-3, seed_points=40).collect()}
+    found = {row.kind: row for row in cluster_centres(rows.repartition(3), ["kind"], ["x", "y"], 3, 1e-3).collect()}
     assert (found["few"].centres, found["few"].sizes) == ([[1.0, 1.0]], [4])
     centres = np.array(found["many"].centres)
     nearest = squared_distances(points, centres).argmin(axis=1)
-    assert found["many"].sizes == np.bincount(nearest).tolist() == [700, 1700, 700]
+    assert found["many"].sizes == np.bincount(nearest).tolist() == [20_000, 29_000, 20_000]
     np.testing.assert_allclose([points[nearest == number].mean(axis=0) for number in range(3)], centres, atol=1e-3)
 
 
@@ -166,8 +168,25 @@ def test_forecast_counts_the_rides_but_does_not_look_at_them(spark, awkward_data
     assert full.rides_num[full.rides_num > 0].to_dict() == select(sql, awkward_data).value_counts().to_dict()
 
 
-@pytest.mark.parametrize("tiles_per_city", [800, 10])
-def test_districts_follow_the_rides(spark, tiles_per_city):
+def rides_between(spark, ends: list[tuple]):
+    return frame(spark, ends, "start_lat double, start_lng double, end_lat double, end_lng double").selectExpr(
+        "*", "'Arden' AS city", "'Velt' AS country", "'ride' AS type", "600D AS time_diff", "true AS plausible"
+    )
+
+
+def test_districts_of_a_large_city_are_found_to_the_cell(spark):
+    chance, borders, ends = random.Random(8), (0, 17, 39, 60), []
+    for west, east in itertools.pairwise(borders):
+        cells = list(itertools.product(range(50), range(west, east)))
+        routes = [((y, x), (y + up, x + over)) for y, x in cells for up, over in ((0, 1), (1, 0)) if x + over < east]
+        routes = [route for route in routes if route[1][0] < 50] + [(cell, chance.choice(cells)) for cell in cells * 8]
+        ends += [tuple((index + 0.5) / 200 for cell in route for index in cell) for route in routes]
+    cells = flow_districts(rides_between(spark, ends + [(0.1, 0.01, 0.1, 0.29)] * 5)).collect()
+    assert len(cells) == 3000
+    assert {(bisect.bisect(borders, cell.cell_lng), cell.district_no) for cell in cells} == {(2, 1), (3, 2), (1, 3)}
+
+
+def test_districts_follow_the_rides(spark):
     chance = random.Random(6)
 
     def place(quarter: int) -> tuple[float, float]:
@@ -175,10 +194,7 @@ def test_districts_follow_the_rides(spark, tiles_per_city):
 
     ends = [(*place(quarter), *place(quarter)) for quarter in (-1, 0, 1) for _ in range(700 + 100 * quarter)]
     ends += [(*place(-1), *place(1)) for _ in range(20)]
-    rides = frame(spark, ends, "start_lat double, start_lng double, end_lat double, end_lng double").selectExpr(
-        "*", "'Arden' AS city", "'Velt' AS country", "'ride' AS type", "600D AS time_diff", "true AS plausible"
-    )
-    cells = flow_districts(rides, tiles_per_city=tiles_per_city).collect()
+    cells = flow_districts(rides_between(spark, ends)).collect()
     assert {(cell.cell_lng // 4, cell.district_no) for cell in cells} == {(1, 1), (0, 2), (-1, 3)}
     assert (sum(cell.rides_out for cell in cells), sum(cell.rides_staying for cell in cells)) == (2120, 2100)
 
