@@ -57,6 +57,11 @@ def is_weekend(seconds: Column) -> Column:
     return F.weekday(utc_date(seconds)) >= 5
 
 
+def is_date(day: Column) -> Column:
+    """Whether a day label is, in full, a real date yyyy-MM-dd."""
+    return day.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z") & day.try_cast("date").isNotNull()
+
+
 def day_start(day: Column) -> Column:
     """First second of a day label, or null if the label is no date."""
     return F.unix_date(day.try_cast("date")).cast("bigint") * DAY

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.clock import utc_text
 from kickstand.functions.geo import distance_m
 from kickstand.functions.numeric import scale_to_percent
+from kickstand.operators.crowds import join_lookup
 from kickstand.operators.readings import DETAILS, READING, VEHICLE_DAY, daily_energy_max, ping_order
 from kickstand.operators.runs import join_runs, link_runs, partial_runs
 from kickstand.schemas import CITY, MOBILITY_TRIPS
@@ -121,24 +122,33 @@ def find_gaps(
     return _normalized(gaps, pings, rule)
 
 
-def runs_after_gaps(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = ()) -> DataFrame:
+def runs_after_gaps(
+    pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = (), keys: Sequence[str] = VEHICLE_DAY
+) -> DataFrame:
     """Return all partial runs, each with the measures and `type` of the gap before it, or type `_` without one."""
-    linked = link_runs(ping_runs(pings, rule, details), VEHICLE_DAY, rule.silence)
+    linked = link_runs(ping_runs(pings, rule, details, keys), keys, rule.silence)
     return _normalized(_classified(_with_ends(linked), rule), pings, rule)
 
 
-def spells_between_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = ()) -> DataFrame:
-    """Cut each vehicle's day at its trips into runs, with the types of the trips they are `begun_by` and `ended_by`."""
+def spells_between_trips(
+    pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = (), keys: Sequence[str] = VEHICLE_DAY
+) -> DataFrame:
+    """Cut each vehicle's day at its trips into runs, with the types of the trips they are `begun_by` and `ended_by`.
+
+    `ridden_off` tells whether a spell ended in a ride that a scooter could have made.
+    """
     is_trip = ~is_type(NO_TRIP)
     spells = join_runs(
-        runs_after_gaps(pings, rule, details),
-        VEHICLE_DAY,
+        _with_speed(runs_after_gaps(pings, rule, details, keys)),
+        keys,
         cut=is_trip,
         pings_num=F.sum("pings_num"),
         begun_by=F.max(F.when(is_trip, F.col("type"))),
+        ridden_in=F.bool_or(is_type(RIDE) & F.col("plausible")),
     )
-    in_order = Window.partitionBy(*VEHICLE_DAY).orderBy("first.time")
-    return spells.withColumn("ended_by", F.lead("begun_by").over(in_order))
+    in_order = Window.partitionBy(*keys).orderBy("first.time")
+    endings = {"ended_by": F.lead("begun_by").over(in_order), "ridden_off": F.lead("ridden_in", 1, False).over(in_order)}
+    return spells.withColumns(endings).drop("ridden_in")
 
 
 def find_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = CITY) -> DataFrame:
@@ -148,20 +158,18 @@ def find_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequenc
 
 def find_rides(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = CITY) -> DataFrame:
     """Return the rides with their straight-line `distance_m`, `speed_kmh` and whether that is `plausible`."""
-    ends = (F.col(name) for name in ("start_lat", "start_lng", "end_lat", "end_lng"))
-    return (
-        find_trips(pings, rule, details)
-        .where(is_type(RIDE))
-        .withColumn("distance_m", distance_m(*ends))
-        .withColumn("speed_kmh", F.col("distance_m") / F.col("time_diff") * 3.6)
-        .withColumn("plausible", F.col("speed_kmh") <= TOP_SPEED_KMH)
-    )
+    return measured_rides(find_trips(pings, rule, details))
 
 
-def as_trip_table(gaps: DataFrame) -> DataFrame:
-    """Turn gaps that have all details into the rows of the trip table."""
+def measured_rides(trips: DataFrame) -> DataFrame:
+    """Like `find_rides`, from trips that have been derived already."""
+    return _with_speed(trips.where(is_type(RIDE)))
+
+
+def as_trip_table(gaps: DataFrame, *kept: str) -> DataFrame:
+    """Turn gaps that have all details into the rows of the trip table, followed by the columns named in `kept`."""
     trips = gaps.where(~is_type(NO_TRIP)).withColumn("time_parsed", utc_text(F.col("end_time")))
-    return trips.select(*MOBILITY_TRIPS.columns)
+    return trips.select(*MOBILITY_TRIPS.columns, *kept)
 
 
 def calculate_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:
@@ -185,6 +193,15 @@ def _with_ends(linked: DataFrame) -> DataFrame:
     return linked.selectExpr("*", *ends)
 
 
+def _with_speed(gaps: DataFrame) -> DataFrame:
+    ends = (F.col(name) for name in ("start_lat", "start_lng", "end_lat", "end_lng"))
+    return (
+        gaps.withColumn("distance_m", distance_m(*ends))
+        .withColumn("speed_kmh", F.col("distance_m") / F.col("time_diff") * 3.6)
+        .withColumn("plausible", F.col("speed_kmh") <= TOP_SPEED_KMH)
+    )
+
+
 def _classified(gaps: DataFrame, rule: TripRule) -> DataFrame:
     measures = {
         "start_energy": "double(start_energy)",
@@ -200,7 +217,7 @@ def _normalized(gaps: DataFrame, pings: DataFrame, rule: TripRule) -> DataFrame:
     """Apply the rule's energy scale, if any. Pings are ordered by raw readings, so only the gaps' ends need it."""
     if not rule.normalize_energy:
         return gaps
-    scaled = gaps.join(daily_energy_max(pings), "dd").withColumns(
+    scaled = join_lookup(gaps, daily_energy_max(pings), ["dd"]).withColumns(
         {name: scale_to_percent(F.col(name), F.col("day_max")) for name in ("start_energy", "end_energy")}
     )
     return _classified(scaled.drop("day_max"), rule)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.clock import seconds_between, time_slot, utc_date
+from kickstand.functions.clock import is_date, seconds_between, time_slot, utc_date
 from kickstand.operators.crowds import join_evenly, split_off_crowds
-from kickstand.operators.readings import VEHICLE_DAY, ping_steps
+from kickstand.operators.frames import union_all
+from kickstand.operators.readings import READING, VEHICLE_DAY, ping_steps
 from kickstand.operators.trips import DEFAULT_RULE
 from kickstand.schemas import CITY, MOBILITY_STAGING
 from kickstand.session import materialize
+from kickstand.sources.warehouse import days_of
 
 # A parked vehicle that moves further than this between two polls has a faulty tracker.
 JUMP_M = 500
@@ -118,27 +120,35 @@ def feed_outages(pings: DataFrame, trips: DataFrame, silence: int = 600, lookbac
     )
 
 
-def feed_volume_drift(pings: DataFrame, history_days: int = 7, min_history: int = 3, factor: float = 2) -> DataFrame:
-    """Hold each city's pings of a date against its median of the dates before, to catch cut or doubled files.
+def feed_volume_drift(pings: DataFrame, history_days: int = 7, min_history: int = 3, factor: float = 1.5) -> DataFrame:
+    """Hold each day's file, and each city's part of it, against the days before, to catch cut or doubled files.
 
-    A row-count gate passes both. A city's dates run from its first ping to the last of any city, by the pings'
-    own time. `verdict` is `missing` without pings, else `unknown` with fewer than `min_history` earlier dates,
-    `drop` or `surge` if the pings differ from the median by more than `factor`, and otherwise `usual`.
+    A row-count gate passes both. Rows for whole files have no city, and are the steadier measure. A city's days are
+    the dates with a file, from its first. `verdict` is the first that holds: `missing` without pings, `doubled` if
+    there are `factor` times as many as distinct ones, `unknown` with fewer than `min_history` earlier days, `drop` or
+    `surge` if the distinct pings differ from their median, `usual_pings`, by `factor` or more, and `usual`.
     """
-    by_day = pings.groupBy(*CITY, utc_date(F.col("time")).alias("ping_date"))
-    volumes = materialize(by_day.agg(F.count("*").alias("pings_num")), "daily-pings")
-    last = F.lit(volumes.agg(F.max("ping_date")).first()[0]).cast("date")
-    calendar = volumes.groupBy(*CITY).agg(F.explode(F.sequence(F.min("ping_date"), last)).alias("ping_date"))
-
-    before = Window.partitionBy(*CITY).orderBy("ping_date").rowsBetween(-history_days, -1)
-    count, usual = F.col("pings_num"), F.col("usual_pings")
+    dated = pings.where(is_date(F.col("dd")))
+    readings = dated.groupBy(*CITY, *VEHICLE_DAY, "code", *READING).count()
+    volumes = readings.groupingSets([[*CITY, "dd"], ["dd"]], *CITY, "dd").agg(
+        F.sum("count").alias("pings_num"), F.count("*").alias("distinct_num")
+    )
+    volumes = materialize(volumes, "daily-pings")
+    file_days = F.lit(days_of(volumes)).cast("array<string>")
+    launches = volumes.groupBy(*CITY).agg(F.min("dd").alias("launch"))
+    calendar = launches.select(*CITY, F.explode(F.filter(file_days, lambda day: day >= F.col("launch"))).alias("dd"))
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pings_num", "distinct_num"))
+    days = union_all([volumes, calendar]).groupBy(*CITY, "dd").agg(*counts)
+
+    before = Window.partitionBy(*CITY).orderBy("dd").rowsBetween(-history_days, -1)
+    count, usual = F.col("distinct_num"), F.col("usual_pings")
     verdict = (
         F.when(count == 0, "missing")
+        .when(F.col("pings_num") >= count * factor, "doubled")
         .when(usual.isNull(), "unknown")
-        .when(count * factor < usual, "drop")
-        .when(count > usual * factor, "surge")
+        .when(count * factor <= usual, "drop")
+        .when(count >= usual * factor, "surge")
         .otherwise("usual")
     )
     median = F.when(F.count("*").over(before) >= min_history, F.percentile(count, 0.5).over(before))
-    days = calendar.join(volumes, [*CITY, "ping_date"], "left").fillna(0)
     return days.withColumn("usual_pings", median).withColumn("verdict", verdict)

@@ -1,9 +1,12 @@
-WITH waits AS (
+-- The pair of sign and code stands in for the sign, so that the trip rule sees one vehicle per pair.
+WITH cleaned AS MATERIALIZED (SELECT * REPLACE (to_json([sign, code])::VARCHAR AS sign) FROM $cleaned_pings),
+waits AS (
+    WITH pings AS (FROM cleaned)
     SELECT trip.city, trip.country, least(trip.end_energy::BIGINT, 99) // 20 * 20 AS energy_band,
-        ceil((spell.end_time::BIGINT - spell.start_time) / 60) AS minutes, (ended_by = 'ride') IS TRUE AS is_ride
+        ceil((spell.end_time::BIGINT - spell.start_time) / 60) AS minutes, ride.plausible IS TRUE AS is_ride
     FROM $parking_spells spell
     JOIN $calculate_trips trip ON (trip.sign, trip.dd, trip.end_time) = (spell.sign, spell.dd, spell.start_time)
-    WHERE trip.end_energy BETWEEN 0 AND 100
+    LEFT JOIN $measured_rides ride ON (ride.sign, ride.dd, ride.start_time) = (spell.sign, spell.dd, spell.end_time)
 ),
 one_by_one AS (
     SELECT *,

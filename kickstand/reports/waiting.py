@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import seconds_between
-from kickstand.operators.readings import ENERGY_RANGE
-from kickstand.operators.trips import DEFAULT_RULE, RIDE, TripRule, spells_between_trips
+from kickstand.operators.readings import ENERGY_RANGE, clean_pings
+from kickstand.operators.trips import DEFAULT_RULE, TripRule, spells_between_trips
+from kickstand.reports.vehicles import VEHICLE
 from kickstand.schemas import CITY
 
 
@@ -22,19 +23,20 @@ def wait_for_ride(
 ) -> DataFrame:
     """Estimate, per city and battery band, the share of parked vehicles rented within each of some minutes.
 
-    A wait begins when a trip ends and is counted in started minutes. `energy_band` is the lower end of the
-    band of its first reading, with a full battery in the top band; impossible readings are in none.
+    Pings are cleaned first, and vehicles that share a sign are told apart by their codes. A wait begins when a trip
+    ends and is counted in started minutes; only a plausible ride is a rental. `energy_band` is the lower end of the
+    band of its first reading, with a full battery in the top band.
     """
     energy, group = F.col("first.energylevel"), [*CITY, "energy_band"]
     band = F.floor(F.least(energy, F.lit(ENERGY_RANGE[1] - 1)) / band_width) * band_width
     minutes = F.ceil(seconds_between(F.col("first.time"), F.col("last.time")) / 60)
     # Counted per minute first, a group is no longer than a day however many waits it has.
     histogram = (
-        spells_between_trips(pings, rule, CITY)
-        .where(F.col("begun_by").isNotNull() & energy.between(*ENERGY_RANGE))
-        .select("first.city", "first.country", band.alias("energy_band"), minutes.alias("minutes"), "ended_by")
+        spells_between_trips(clean_pings(pings), rule, CITY, keys=(*VEHICLE, "dd"))
+        .where(F.col("begun_by").isNotNull())
+        .select("first.city", "first.country", band.alias("energy_band"), minutes.alias("minutes"), "ridden_off")
         .groupBy(*group, "minutes")
-        .agg(F.count("*").alias("waits"), F.count_if(F.col("ended_by") == RIDE).alias("rides"))
+        .agg(F.count("*").alias("waits"), F.count_if("ridden_off").alias("rides"))
     )
     still_waiting = F.sum("waits").over(Window.partitionBy(group).orderBy(F.desc("minutes")))
     rented = (

@@ -3,39 +3,63 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kickstand.operators.trips import TripRule
 from kickstand.reports.feed import feed_volume_drift
 from kickstand.reports.vehicles import collection_list, parking_spells
 from kickstand.reports.waiting import wait_for_ride
-from tests.support import bag, frame, ping
+from kickstand.sources.dataset import read_table
+from tests.support import bag, data_dir, frame, ping
 
 
 def test_wait_that_is_cut_off_counts_for_as_long_as_it_was_seen(spark):
     pings = []
     for sign, minutes, is_rented in (("A", 10, True), ("B", 20, False), ("C", 30, True), ("D", 100, False)):
         pings += [ping(0, sign=sign, lat=47.0), *(ping(600 + 120 * n, sign=sign) for n in range(minutes // 2 + 1))]
-        pings += [ping(1200 + 60 * minutes, sign=sign, lat=49.0, energylevel=-1)] * is_rented
-    (band,) = wait_for_ride(frame(spark, pings)).drop("city", "country").collect()
+        pings += [ping(1200 + 60 * minutes, sign=sign, lat=48.01, energylevel=5)] * is_rented
+    (band,) = wait_for_ride(frame(spark, pings)).where("energy_band > 0").drop("city", "country").collect()
     # One of four is rented after 10 minutes, and one of the two that are still there after 30.
     assert band == pytest.approx((40, 4, 2, 1 / 4, 1 - 3 / 4 * 1 / 2, 1 - 3 / 4 * 1 / 2))
 
 
+def test_unregistered_vehicles_wait_one_by_one_and_a_leap_is_no_rental(spark):
+    def sighting(second: int, vehicle: int, **values) -> dict:
+        return ping(second, sign="PENDING", code=str(vehicle), lat=48 + vehicle / 100, **values)
+
+    pings = [sighting(0, vehicle, energylevel=5) for vehicle in range(2)]
+    pings += [sighting(600 * turn, turn % 2) for turn in range(1, 21)]
+    pings.append(ping(14_000, sign="PENDING", code="0", lat=60.0))
+    assert bag(wait_for_ride(frame(spark, pings)), "waits_num", "rides_num", "rented_240min") == {(3, 0, 0): 1}
+
+
 def test_volume_is_held_against_the_median_of_the_week_before(spark):
-    volumes = [10, 10, 10, 5, 4, 0, 16]
+    volumes = [12, 12, 12, 9, 8, 0, 16]
     pings = [ping(day * 86_400 + second) for day, volume in enumerate(volumes) for second in range(volume)]
-    days = feed_volume_drift(frame(spark, [*pings, ping(7 * 86_400, city="Newtown")])).orderBy("city", "ping_date")
+    newtown = [ping(day * 86_400, city="Newtown") for day in (5, 7, 7)]
+    days = feed_volume_drift(frame(spark, pings + newtown)).where("city IS NOT NULL").orderBy("city", "dd")
     assert [(day.usual_pings, day.verdict) for day in days.collect()] == [
         *[(None, "unknown")] * 3,
-        (10, "usual"),
-        (10, "drop"),
-        (10, "missing"),
-        (7.5, "surge"),
-        (10, "missing"),
+        (12, "usual"),
+        (12, "drop"),
+        (12, "missing"),
+        (10.5, "surge"),
+        (12, "missing"),
         (None, "unknown"),
+        (None, "missing"),
+        (None, "doubled"),
     ]
 
 
+def test_doubled_and_halved_files_are_the_only_ones_flagged(spark):
+    pings, doubled, halved = read_table(spark, data_dir("sf0.1"), "pings"), "2021-03-02", "2021-03-08"
+    spoiled = pings.where((F.col("dd") != halved) | (F.hash("sign", "time") < 0)).union(pings.where(F.col("dd") == doubled))
+    days = feed_volume_drift(spoiled).collect()
+    flagged = {day.dd: day.verdict for day in days if day.city is None and day.verdict not in ("usual", "unknown")}
+    assert flagged == {doubled: "doubled", halved: "drop"}
+    assert {day.verdict for day in days if day.dd == doubled and day.pings_num} == {"doubled"}
+
+
 def test_collection_goes_by_the_last_possible_reading(spark):
     now = 3 * 86_400
     pings = [
