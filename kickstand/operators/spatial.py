@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import distance_m, earth_centred, encloses, is_polygon, ring_edges
-from kickstand.operators.crowds import join_evenly, join_salted
+from kickstand.operators.crowds import SALT, broadcast_if_few, join_evenly, salt_crowds
 from kickstand.session import materialize
 
 # Zone grids: cells of level 0 are this many degrees wide, and each further level is this much coarser.
 _FINEST_CELL = 2.0**-9
 _LEVEL_RATIO = 8.0
 
+# The columns by which the pairs of `join_recent_nearby` are partitioned.
+SEARCH_PART = ("_cell", SALT)
+
 
 def join_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Pair points (`lat`, `lng`) with the `zone_id` of every zone whose `ring` contains them.
@@ -36,27 +39,33 @@ def join_recent_nearby(probes: DataFrame, pings: DataFrame, radius_m: float, loo
     """Pair probes (`start_time`, `start_lat`, `start_lng`) with the pings close to them shortly before.
 
     A ping matches within `radius_m` metres and `lookback` seconds up to the probe's time, all limits
-    included; its `distance_m` is added. Each ping goes to one cell of space and time, and each probe to the
-    few cells that its reach touches, so even the busiest place is spread over the whole calendar.
+    included; its `distance_m` is added. Each probe has one home cell of space and time, and each ping visits the
+    few cells from which it can be seen, so even the busiest place is spread over the whole calendar.
+
+    Pairs grow with the square of density. All those of one probe and `sign` share their `SEARCH_PART`, so an
+    aggregation that also groups by these columns runs where the pairs arise, and no pair is ever shuffled.
     """
     # The straight line is never longer than the way over the surface; the extra metre absorbs float error.
-    reach, edge, period = radius_m + 1, 3 * (radius_m + 1), 2 * (lookback + 1)
-    start_time = F.col("start_time").cast("bigint")
-    spans = [((axis - reach) / edge, (axis + reach) / edge) for axis in _axes("start_lat", "start_lng")]
-    spans.append(((start_time - lookback) / period, start_time / period))
-
-    reached, indices = probes, [f"_index{number}" for number in range(len(spans))]
+    reach, edge, period = radius_m + 1, 4 * (radius_m + 1), 3 * (lookback + 1)
+    start_time, time = F.col("start_time").cast("bigint"), F.col("time").cast("bigint")
+    home = [*(F.floor(axis / edge) for axis in _axes("start_lat", "start_lng")), F.floor(start_time / period)]
+    probes = materialize(probes.withColumn("_cell", F.xxhash64(*home)), "probes")
+
+    spans = [((axis - reach) / edge, (axis + reach) / edge) for axis in _axes("lat", "lng")]
+    spans.append((time / period, (time + lookback) / period))
+    visits, indices = pings, [f"_index{number}" for number in range(len(spans))]
     for name, (low, high) in zip(indices, spans):
-        reached = reached.withColumn(name, F.explode(F.sequence(F.floor(low), F.floor(high))))
-    reached = reached.select(*probes.columns, F.xxhash64(*indices).alias("_cell"))
+        visits = visits.withColumn(name, F.explode(F.sequence(F.floor(low), F.floor(high))))
+    visits = visits.select(*pings.columns, F.xxhash64(*indices).alias("_cell"))
+    if (homes := broadcast_if_few(probes.select("_cell"), probes.count())) is not None:
+        visits = visits.join(homes, "_cell", "left_semi")
 
-    home = [*(F.floor(axis / edge) for axis in _axes("lat", "lng")), F.floor(F.col("time") / period)]
+    visits, probes = salt_crowds(visits, probes, ["_cell"], by=["sign"])
     return (
-        join_salted(pings.withColumn("_cell", F.xxhash64(*home)), reached, ["_cell"])
-        .where(F.col("time").between(start_time - lookback, start_time))
+        visits.join(probes.hint("merge"), list(SEARCH_PART))
+        .where(time.between(start_time - lookback, start_time))
         .withColumn("distance_m", distance_m(F.col("start_lat"), F.col("start_lng"), F.col("lat"), F.col("lng")))
         .where(F.col("distance_m") <= radius_m)
-        .drop("_cell")
     )
 
 

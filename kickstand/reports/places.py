@@ -10,7 +10,7 @@ from kickstand.functions.geo import COARSE_GRID, FINE_GRID, cell_index
 from kickstand.operators.components import label_patches
 from kickstand.operators.random_walk import stationary_shares
 from kickstand.operators.readings import LOW_ENERGY, READING, VEHICLE_DAY
-from kickstand.operators.spatial import join_recent_nearby, join_zones
+from kickstand.operators.spatial import SEARCH_PART, join_recent_nearby, join_zones
 from kickstand.operators.trips import RIDE, is_type
 from kickstand.schemas import CITY
 from kickstand.session import materialize
@@ -41,6 +41,11 @@ def top_cells(trips: DataFrame, end: str, limit: int = 10, grid: int = FINE_GRID
     return ranked.where(F.col("cell_rank") <= limit)
 
 
+def ride_distances(rides: DataFrame) -> DataFrame:
+    """List the measured rides with their distance and speed, and whether a scooter could have made them."""
+    return rides.select(*TRIP_KEY, *CITY, "distance_m", "speed_kmh", "plausible")
+
+
 def ride_routes(trips: DataFrame) -> DataFrame:
     """Count each city's rides, and average their duration, for every ordered pair of coarse cells."""
     positions = ("start_lat", "start_lng", "end_lat", "end_lng")
@@ -89,27 +94,18 @@ def vehicles_near_ride_start(
     """Count the other vehicles seen near each ride's start just before it, with the nearest and the fullest.
 
     Rides that start in the same place and second share one search, so a crowded spot costs the same however
-    many rides leave it. The vehicles that stay behind are then aggregated into one row per search.
+    many rides leave it. The vehicles that stay behind become one row per search before anything is shuffled.
     """
     origin = ["start_time", "start_lat", "start_lng"]
     rides = materialize(trips.where(is_type(RIDE)).select(*TRIP_KEY, *origin), "ride-starts")
     sightings = join_recent_nearby(rides.select(origin).distinct(), pings.select("sign", *READING), radius_m, lookback)
-    vehicles = sightings.groupBy(*origin, "sign").agg(
-        F.min("distance_m").alias("distance"), F.max("energylevel").alias("energy")
+    # A search always finds its riders, through the very pings with which their rides began.
+    is_at_origin = F.expr("time = start_time AND lat = start_lat AND lng = start_lng")
+    vehicles = sightings.groupBy(*SEARCH_PART, *origin, "sign").agg(
+        F.min("distance_m").alias("distance"), F.max("energylevel").alias("energy"), F.max(is_at_origin).alias("rides")
     )
-
-    # A search always finds its riders, through the pings with which their rides began. One ping begins several
-    # rides only if it was filed under several days.
-    riders = rides.groupBy(*origin, "sign").agg(F.collect_list(F.struct(*TRIP_KEY)).alias("rides"))
-    parties = (
-        vehicles.join(riders, [*origin, "sign"], "left")
-        .groupBy(*origin, F.when(F.col("rides").isNotNull(), F.col("sign")).alias("rider"))
-        .agg(
-            F.any_value("rides").alias("rides"),
-            F.count("*").alias("vehicles"),
-            F.min("distance").alias("distance"),
-            F.max("energy").alias("energy"),
-        )
+    parties = vehicles.groupBy(*SEARCH_PART, *origin, F.when(F.col("rides"), F.col("sign")).alias("rider")).agg(
+        F.count("*").alias("vehicles"), F.min("distance").alias("distance"), F.max("energy").alias("energy")
     )
 
     search = Window.partitionBy(origin)
@@ -119,7 +115,8 @@ def vehicles_near_ride_start(
         "nearest_m": F.least(*(F.min("distance").over(side) for side in others)),
         "best_energy": F.greatest(*(F.max("energy").over(side) for side in others)),
     }
-    return parties.withColumns(measures).select(F.inline("rides"), *measures)
+    outlooks = parties.withColumns(measures).withColumnRenamed("rider", "sign")
+    return rides.join(outlooks, [*origin, "sign"]).select(*TRIP_KEY, *measures)
 
 
 def zone_ride_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:

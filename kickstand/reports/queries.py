@@ -45,7 +45,7 @@ def normalize_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride's straight-line distance and speed, and whether a scooter could have made it."""
-    return find_rides(_pings(spark, data_dir)).select(*places.TRIP_KEY, *CITY, "distance_m", "speed_kmh", "plausible")
+    return places.ride_distances(find_rides(_pings(spark, data_dir)))
 
 
 def late_ping_trip_changes(spark: SparkSession, data_dir: str) -> DataFrame:
