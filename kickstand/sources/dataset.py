@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
-from kickstand.sources.feed import stream_files
 
 _LINES = "line_id bigint, file_id bigint, line string"
 
@@ -29,11 +28,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table of a data set that is a folder of files as a stream."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", TABLES[name], files_per_batch)
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data set, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -5,10 +5,15 @@ from __future__ import annotations
 import copy
 import json
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How file systems that keep checksums answer for a file whose write was cut short.
+_CUT_SHORT = ("ChecksumException", "EOFException")
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
@@ -30,6 +35,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._locate(name))
+
     def modified_at(self, name: str) -> int | None:
         """Return when a file was last changed, in Unix milliseconds, or None if there is none.
 
@@ -45,9 +53,23 @@ class Folder:
         """Return the names that Spark would read in a subfolder, none if it is absent."""
         return sorted(self._entries(name)) if self.exists(name) else []
 
-    def any_file(self, name: str) -> str | None:
-        """Return one of the files that Spark would read in a subfolder, without going through them all."""
-        return next((f"{name}/{entry}" for entry in self._entries(name)), None)
+    def has_entries(self, name: str) -> bool:
+        """Whether a subfolder holds anything that Spark would read, without going through it all."""
+        return self.exists(name) and any(self._entries(name))
+
+    def file_sizes(self, name: str) -> list[int]:
+        """Return the bytes of each file that Spark would read in and below a subfolder."""
+        sizes = []
+        for entry in (f"{name}/{entry}" for entry in self.list(name)):
+            status = self._fs.getFileStatus(self._locate(entry))
+            sizes += self.file_sizes(entry) if status.isDirectory() else [status.getLen()]
+        return sizes
+
+    def write_nothing(self, name: str) -> None:
+        """Overwrite a subfolder of Parquet files with no rows."""
+        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false")
+        # Without partitions, Spark would leave a file that holds just this schema.
+        nothing.write.partitionBy("part").parquet(self.path_of(name), mode="overwrite")
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
@@ -59,24 +81,35 @@ class Folder:
             raise OSError(f"Could not move {self.path_of(name)} to {self.path_of(new_name)}.")
 
     def write_note(self, name: str, content: Any) -> None:
-        """Store a small JSON document."""
-        stream = self._fs.create(self._locate(name), True)
+        """Store a small JSON document. Two files take turns, so a write that is cut short spares the one before."""
+        serial = self._latest_note(name)[0] + 1
+        stream = self._fs.create(self._locate(f"{name}.{serial % 2}"), True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(json.dumps([serial, content]).encode())
         finally:
             stream.close()
 
     def read_note(self, name: str, default: Any = None) -> Any:
-        """Return a stored JSON document, or `default` if it is absent or its write was cut short."""
+        """Return the last JSON document that was stored whole, or `default` if there is none."""
+        serial, content = self._latest_note(name)
+        return content if serial else default
+
+    def _latest_note(self, name: str) -> list:
+        versions = filter(None, (self._read_whole(f"{name}.{turn}") for turn in range(2)))
+        return max(versions, key=lambda version: version[0], default=[0, None])
+
+    def _read_whole(self, name: str) -> list | None:
         if not self.exists(name):
-            return default
-        stream = self._fs.open(self._locate(name))
+            return None
         try:
-            return json.loads(stream.readAllBytes())
+            with closing(self._fs.open(self._locate(name))) as stream:
+                return json.loads(stream.readAllBytes())
         except ValueError:
-            return default
-        finally:
-            stream.close()
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _CUT_SHORT:
+                return None
+            raise
 
     def _entries(self, name: str) -> Iterator[str]:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))

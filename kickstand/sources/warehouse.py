@@ -1,21 +1,23 @@
-"""Parquet tables with fixed schemas whose rows are replaced by day or as a whole.
+"""Parquet tables with fixed schemas whose rows are replaced by day or as a whole, or appended in batches.
 
-Every write is one of Spark's own overwrite modes. A day's new files stay hidden until all tasks of the
-write have finished, so a lost executor or a failed job leaves the stored day as it was.
+Every write takes effect entirely or not at all, be it an executor that is lost or the whole application.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.schemas import CORE_TABLES, Schema
+from kickstand.schemas import CORE_TABLES, Field, Schema
 from kickstand.session import scratch_folder
 from kickstand.sources.folder import Folder
+from kickstand.sources.handover import Handover
 
 # Day labels come from suppliers and may be any text. They stay in the data as they are, and the partition
 # is named after the label only where that is safe in a path; any other label is represented by its hash.
@@ -25,6 +27,13 @@ _PATH_SAFE = "[0-9a-z][0-9a-z-]{0,15}"
 # The only partition of a table that is not stored by day.
 _UNDATED = "all"
 
+# In an appended batch of changes, this column is 1 for a row that is added and -1 for one that is taken back.
+CHANGE = "_change"
+
+# Compacted files aim at this size, and lie in this subfolder of their day, beside those of later batches.
+FILE_BYTES = 128 << 20
+_COMPACTED = "batch=-1"
+
 # A selection of day labels, or None for all days.
 Days = Collection[str] | None
 
@@ -34,10 +43,10 @@ def partition_of(day: Column) -> Column:
     return F.when(day.rlike(rf"\A{_PATH_SAFE}\z"), day).otherwise(F.sha2(day, 256))
 
 
-def partition_folder(day: str) -> str:
-    """The folder in which `partition_of` puts a day label."""
-    value = day if re.fullmatch(_PATH_SAFE, day) else hashlib.sha256(day.encode()).hexdigest()
-    return f"{PARTITION}={value}"
+def partition_folder(label: str, column: str = PARTITION) -> str:
+    """The folder in which `partition_of` puts a label."""
+    value = label if re.fullmatch(_PATH_SAFE, label) else hashlib.sha256(label.encode()).hexdigest()
+    return f"{column}={value}"
 
 
 def on_days(rows: DataFrame, days: Days) -> DataFrame:
@@ -61,94 +70,200 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
 
+def as_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Return the changes that put the rows `new` in place of the rows `old`."""
+    return old.withColumn(CHANGE, F.lit(-1)).unionByName(new.withColumn(CHANGE, F.lit(1)))
+
+
+def net_changes(changes: DataFrame, schema: Schema) -> DataFrame:
+    """Add up the changes of equal rows, and leave out those that cancel. A row without a change is added."""
+    change = F.sum(F.coalesce(CHANGE, F.lit(1))).cast("int").alias(CHANGE)
+    return changes.groupBy(*schema.columns).agg(change).where(F.col(CHANGE) != 0)
+
+
 class Table:
-    """One stored table. It is created by its first write and reads as empty until then."""
+    """One stored table. It is created by its first write and reads as empty until then.
+
+    It takes one writer at a time, except that one process may compact while another appends.
+    """
 
     def __init__(self, folder: Folder, schema: Schema):
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
+        self._replacing, self._appending, self._compacting = (
+            Handover(folder, kind) for kind in ("replace", "append", "compact")
+        )
 
-    def read(self, days: Days = None) -> DataFrame:
-        """Return the stored rows. A table stored by day lists and opens only the files of `days`."""
-        if days is None or self.schema.day is None:
-            return self._read([""] if self.folder.exists() else [])
-        return self._read(self._stored_partitions(days))
+    def read(self, days: Days = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Return the stored rows. A table stored by day lists and opens only the files of `days`.
 
-    def read_batches(self, days: Days, before: int) -> DataFrame:
-        """Return the rows that batches with a lower number appended to the given days."""
-        paths = [self.folder.path_of(name) for name in self._stored_partitions(days)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema.ddl}, {PARTITION} string, batch bigint")
-        batches = reader.option("basePath", self.folder.path).parquet(*paths)
-        return batches.where(F.col("batch") < before).select(*self.schema.columns)
+        `narrow` filters the rows as they come from the files, before any appended changes are added up.
+        """
+        return self._read(self._current_folders(days), narrow)
+
+    def read_between(self, first: str, last: str) -> DataFrame:
+        """Return the rows whose day label lies, as text, from `first` to `last`. No date outside is opened."""
+
+        def may_fit(folder: str) -> bool:
+            value = re.search(f"{PARTITION}=([^/]+)", folder)[1]
+            return first <= value <= last or not re.fullmatch(_PATH_SAFE, value)
+
+        folders = list(filter(may_fit, self._current_folders(None)))
+        return self._read(folders, lambda rows: rows.where(F.expr(self.schema.day).between(first, last)))
 
     def days_from(self, first_day: str) -> list[str]:
         """Return the stored days that sort at or after a day, for tables whose days are all path-safe."""
-        days = (name.removeprefix(f"{PARTITION}=") for name in self._stored_partitions(None))
+        days = (name.removeprefix(f"{PARTITION}=") for name in _partitions(self.folder, None))
         return [day for day in days if day >= first_day]
 
+    def file_sizes(self, day: str) -> list[int]:
+        """Return the bytes of each of a day's files."""
+        return [size for folder in self._current_folders([day]) for size in self.folder.file_sizes(folder)]
+
+    def has_day(self, day: str) -> bool:
+        """Whether there are files for a day, or any at all in a table that is not stored by day."""
+        return any(map(self.folder.has_entries, self._current_folders([day])))
+
+    def recover(self) -> Table:
+        """Finish a write that was stopped after it took effect. Do so before deriving new rows from the stored ones."""
+        self._replacing.finish()
+        self._appending.finish()
+        return self
+
     def replace(self, rows: DataFrame, days: Days = None) -> None:
         """Replace every day for which there are `rows`, and empty those of `days` for which there are none.
 
         Without `days`, nothing of the earlier content remains. The rows may be derived from this very table,
         as old files are only given up once the new ones are complete.
         """
-        earlier = {name: self.folder.any_file(name) for name in self._stored_partitions(days)}
-        self._write(rows)
-        # Spark leaves a partition alone if it has no rows for it. Its files then keep their names.
-        for name, file in earlier.items():
-            if file and self.folder.exists(file):
-                self._empty(name)
+        self.recover()
+        self._compacting.finish()
+        written = self._write_aside(conform(rows, self.schema), self._replacing)
+        self._replacing.publish(sorted({*written, *_partitions(self.folder, days)}))
+
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        self.replace(no_rows(self.spark, self.schema))
 
     def append_batch(self, rows: DataFrame, batch: int) -> None:
-        """Add rows to their days. Appending under the same batch number again replaces the earlier attempt."""
-        self._write(rows, batch=F.lit(batch))
+        """Add rows to their days, unless the batch of this number has been added already."""
+        self.prepare_batch(rows, batch)()
 
-    def truncate(self) -> None:
-        """Recreate the table without rows."""
-        self._empty("")
+    def prepare_batch(self, rows: DataFrame, batch: int) -> Callable[[], list[str]]:
+        """Write a batch aside, and return the step that adds it to the table and tells the partitions that it touched.
 
-    def _read(self, subfolders: list[str]) -> DataFrame:
-        if not subfolders:
+        Batch numbers must rise, and only the latest may come again. Rows with the column `CHANGE` are changes to a
+        table whose rows are all distinct.
+        """
+        facts = self.recover()._appending.facts
+        if batch == facts.get("batch"):
+            return list
+        if batch < facts.get("batch", 0):
+            raise ValueError(f"{self.schema.name} is past batch {batch}. It belongs to another job, or to a lost one.")
+        has_changes = CHANGE in rows.columns
+        rows = conform(rows, self._with_change() if has_changes else self.schema)
+        written = self._write_aside(net_changes(rows, self.schema) if has_changes else rows, self._appending, batch)
+
+        def publish() -> list[str]:
+            self._appending.publish(batch=batch, has_changes=has_changes or facts.get("has_changes", False))
+            return written
+
+        return publish
+
+    def compact(self, days: Collection[str], file_bytes: int = FILE_BYTES) -> None:
+        """Merge the appended batches of each day into one file per `file_bytes`. Rows appended meanwhile stay."""
+        self.compact_partitions(_partitions(self.folder, days), file_bytes)
+
+    def compact_partitions(self, partitions: Iterable[str], file_bytes: int = FILE_BYTES, min_batches: int = 1) -> None:
+        """Like `compact`, for those of the named partitions that hold at least `min_batches` batches."""
+        self._replacing.finish()
+        self._compacting.finish()
+        files = {}
+        for partition in partitions:
+            batches = [name for name in self.folder.list(partition) if name.startswith("batch=")]
+            if len(batches) >= min_batches:
+                # Gathered in one subfolder, the batches are still read, and are set apart from any that follow.
+                for name in set(batches) - {_COMPACTED}:
+                    self.folder.move(f"{partition}/{name}", f"{partition}/{_COMPACTED}/{name}")
+                sizes = self.folder.file_sizes(f"{partition}/{_COMPACTED}")
+                entries = self.folder.list(f"{partition}/{_COMPACTED}")
+                wanted = -(-sum(sizes) // file_bytes)
+                if len(sizes) > wanted or any(name.startswith("batch=") for name in entries):
+                    files[partition] = wanted
+        if files:
+            gathered = [f"{partition}/{_COMPACTED}" for partition in files]
+            rows = self._dealt_to_files(self._read(gathered), files).withColumn("batch", F.lit(-1))
+            self._compacting.write_aside(rows, PARTITION, "batch")
+            self._compacting.publish(gathered)
+
+    def _dealt_to_files(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
+        """Give each partition's rows to as many tasks as it shall have files."""
+        values, counts = F.lit([name.removeprefix(f"{PARTITION}=") for name in files]), list(files.values())
+        firsts = [0, *accumulate(counts[:-1])]
+        first, count = (F.map_from_arrays(values, F.lit(numbers))[F.col(PARTITION)] for numbers in (firsts, counts))
+        task = first + F.pmod(F.hash(*self.schema.columns), count)
+        return rows.withColumn(PARTITION, self._partition()).repartitionById(sum(counts), task)
+
+    def _current_folders(self, days: Days) -> list[str]:
+        days = days if self.schema.day else None
+        folders = _partitions(self.folder, days)
+        for handover in (self._replacing, self._compacting, self._appending):
+            folders = handover.current(folders, lambda aside: _partitions(aside, days))
+        return folders
+
+    def _read(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        paths = [self.folder.path_of(name) for name in subfolders]
-        return self.spark.read.schema(self.schema.ddl).parquet(*paths, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, **subpartitions: Column) -> None:
-        day = partition_of(F.expr(self.schema.day)) if self.schema.day else F.lit(_UNDATED)
-        partitions = {PARTITION: day, **subpartitions}
-        rows = conform(rows, self.schema).withColumns(partitions)
+        has_changes = self._appending.facts.get("has_changes")
+        reader = self.spark.read.schema((self._with_change() if has_changes else self.schema).ddl)
+        rows = narrow(reader.parquet(*map(self.folder.path_of, folders), recursiveFileLookup=True))
+        return (net_changes(rows, self.schema) if has_changes else rows).selectExpr(*map(_quoted, self.schema.columns))
+
+    def _write_aside(self, rows: DataFrame, handover: Handover, batch: int | None = None) -> list[str]:
+        partitions = {PARTITION: self._partition()} | ({} if batch is None else {"batch": F.lit(batch)})
+        rows = rows.withColumns(partitions)
         if not self.schema.is_bulk:
             # Unlike repartitioning, rebalancing splits a large day over many tasks and merges small ones.
-            rows = rows.hint("rebalance", PARTITION)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
-        writer.parquet(self.folder.path, mode="overwrite")
+            rows = rows.hint("rebalance", *([PARTITION] if self.schema.day else []))
+        return handover.write_aside(rows, *partitions)
 
-    def _empty(self, subfolder: str) -> None:
-        no_rows(self.spark, self.schema).write.parquet(self.folder.path_of(subfolder), mode="overwrite")
+    def _partition(self) -> Column:
+        return partition_of(F.expr(self.schema.day)) if self.schema.day else F.lit(_UNDATED)
 
-    def _stored_partitions(self, days: Days) -> list[str]:
-        if days is None:
-            return [name for name in self.folder.list() if name.startswith(f"{PARTITION}=")]
-        return sorted(filter(self.folder.exists, {partition_folder(day) for day in days}))
+    def _with_change(self) -> Schema:
+        return dataclasses.replace(self.schema, fields=(*self.schema.fields, Field(CHANGE, "int")))
 
 
 class Warehouse:
-    """A folder with one subfolder per table."""
+    """A folder with one subfolder per table.
 
-    def __init__(self, spark: SparkSession, path: str):
+    `names` gives tables other names than their own, so that a second set of them can lie beside the first.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, names: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.names = dict(names or {})
+        taken = [self.name_of(table) for table in CORE_TABLES]
+        if len(set(taken)) < len(taken):
+            raise ValueError(f"Two tables cannot have the same name: {', '.join(taken)}.")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
         """Return a new warehouse without tables below the shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def name_of(self, schema: Schema) -> str:
+        """Return the name under which a table is stored here."""
+        name = self.names.get(schema.name, schema.name)
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_-]*", name):
+            raise ValueError(f"{name!r} is no table name: use a letter, and then letters, digits, _ and -.")
+        return name
+
     def table(self, schema: Schema) -> Table:
-        return Table(self.folder.subfolder(schema.name), schema)
+        name = self.name_of(schema)
+        return Table(self.folder.subfolder(name), dataclasses.replace(schema, name=name))
 
     def read(self, schema: Schema, days: Days = None) -> DataFrame:
         return self.table(schema).read(days)
@@ -157,3 +272,13 @@ class Warehouse:
         """Let `spark.sql` read tables under their names, as they are now. With `days` it sees only those."""
         for schema in tables:
             self.read(schema, days).createOrReplaceTempView(schema.name)
+
+
+def _partitions(folder: Folder, days: Days) -> list[str]:
+    if days is None:
+        return [name for name in folder.list() if name.startswith(f"{PARTITION}=")]
+    return sorted(filter(folder.exists, {partition_folder(day) for day in days}))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep live tables equal to what a batch over all pings would give.
 
-No ping is ever dropped as late, so no watermark could ever release state. History is therefore kept in
-tables by day, of which a batch touches only the days that it brings rows for.
+No ping is ever dropped as late, so no watermark could ever release state. History is therefore kept in tables by
+day. A batch looks up only the vehicles and days that it brings rows for, and appends what it changes about them.
 """

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kickstand.functions.clock import time_slot, utc_day_sql
 from kickstand.operators.readings import LOW_ENERGY, READING
 from kickstand.schemas import CITY, Schema, fields
-from kickstand.session import concurrently
-from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming.live import LiveJob
+from kickstand.sources.warehouse import Warehouse, as_changes
+from kickstand.streaming.live import LiveJob, Reach
 
 WINDOW_SECONDS = 600
 
@@ -64,24 +63,18 @@ def track_fleet_windows(pings: DataFrame, warehouse: Warehouse, interval: str |
     A batch only appends its sightings and counts its own windows again, so its work does not grow over the day.
     """
     job = LiveJob(warehouse, "track_fleet_windows", interval)
-    sightings, windows = warehouse.table(WINDOW_SIGHTINGS), warehouse.table(FLEET_WINDOWS)
+    sightings, windows = job.table(WINDOW_SIGHTINGS), job.table(FLEET_WINDOWS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("window_start").distinct().selectExpr("*", FLEET_WINDOWS.day).collect()
-        is_touched, days = F.col("window_start").isin([row[0] for row in touched]), {row[1] for row in touched}
-        earlier = sightings.read_batches(days, before=batch_id).where(is_touched)
-        counted = _per_vehicle(earlier.unionByName(batch)).groupBy(*CITY, "window_start").agg(
+        reach = Reach(batch, ("window_start", *CITY), day=F.expr(FLEET_WINDOWS.day))
+        vehicles = _per_vehicle(reach.within(sightings).unionByName(batch))
+        counted = vehicles.groupBy(*CITY, "window_start").agg(
             F.sum("pings_num").alias("pings_num"),
             F.count("*").alias("vehicles_num"),
             F.count_if(F.col("energy_min") < LOW_ENERGY).alias("low_vehicles_num"),
             (F.sum("energy_sum") / F.sum("pings_num")).alias("energy_level_avg"),
         )
-        updated = windows.read(days).where(~is_touched).unionByName(counted)
-        concurrently(
-            warehouse.spark,
-            lambda: sightings.append_batch(_per_vehicle(batch), batch_id),
-            lambda: windows.replace(job.stage(batch_id, FLEET_WINDOWS, updated), days),
-        )
+        job.commit(batch_id, (windows, as_changes(reach.within(windows), counted)), (sightings, _per_vehicle(batch)))
 
     single_pings = pings.select(
         *CITY,
@@ -99,13 +92,12 @@ def track_vehicle_state(pings: DataFrame, warehouse: Warehouse, interval: str |
 
     This state grows with the fleet and not with time, so it lives in Spark's own state store.
     """
-    job, table = LiveJob(warehouse, "track_vehicle_state", interval), warehouse.table(VEHICLE_STATE)
+    job = LiveJob(warehouse, "track_vehicle_state", interval)
+    table = job.table(VEHICLE_STATE)
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        # Of a stored row and its update, the update is the one that has seen more pings.
-        newer = F.max_by(F.struct(*VEHICLE_STATE.columns), "pings_num").alias("row")
-        merged = table.read().unionByName(updates).groupBy("sign").agg(newer).select("row.*")
-        table.replace(job.stage(batch_id, VEHICLE_STATE, merged))
+        outdated = Reach(updates, ["sign"], day=F.lit("any")).within(table)
+        job.commit(batch_id, (table, as_changes(outdated, updates)))
 
     vehicles = pings.groupBy("sign").agg(
         F.max(F.struct(*READING, *CITY)).alias("latest"),

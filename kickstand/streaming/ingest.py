@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickstand.operators.crowds import join_lookup
 from kickstand.operators.frames import union_all
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
-from kickstand.session import concurrently
 from kickstand.sources.archive import current_files, ping_deliveries
 from kickstand.sources.delimited import PING_FORMAT
 from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming.live import LiveJob
+from kickstand.streaming.live import LiveJob, Reach
 
 STAGED_LINES = Schema("staged_lines", fields(line_id="bigint") + MOBILITY_STAGING.fields, day="dd", is_bulk=True)
 QUARANTINED_LINES = Schema(
@@ -27,32 +27,29 @@ def ingest_lines(
     lines: DataFrame, deliveries: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Stage each good line of the current ping files exactly once, and quarantine the bad ones."""
+    job = LiveJob(warehouse, "ingest_lines", interval)
+    staged, quarantined = job.table(STAGED_LINES), job.table(QUARANTINED_LINES)
     files = current_files(ping_deliveries(deliveries)).select("file_id", "path", "file_day")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        current = batch.join(files, "file_id")
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(STAGED_LINES).append_batch(PING_FORMAT.records(current, "line_id"), batch_id),
-            lambda: warehouse.table(QUARANTINED_LINES).append_batch(PING_FORMAT.faults(current), batch_id),
-        )
+        current = join_lookup(batch, files, ["file_id"], lookup_rows=deliveries.count())
+        good, bad = PING_FORMAT.records(current, "line_id"), PING_FORMAT.faults(current)
+        job.commit(batch_id, (staged, good), (quarantined, bad))
 
-    return LiveJob(warehouse, "ingest_lines", interval).start(lines, apply_batch)
+    return job.start(lines, apply_batch)
 
 
 def deduplicate_pings(*feeds: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each distinct ping of some feeds once, however long after its twin a repeat comes.
 
-    Twins agree in their day and time, so a batch is only compared with the stored pings of its own days and
-    span of time.
+    Twins agree in day, time and sign, so a batch is compared with just the stored pings that share these with it.
     """
-    table, columns = warehouse.table(DISTINCT_PINGS), DISTINCT_PINGS.columns
+    job = LiveJob(warehouse, "deduplicate_pings", interval)
+    table, columns = job.table(DISTINCT_PINGS), DISTINCT_PINGS.columns
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days, earliest, latest = batch.agg(F.collect_set("dd"), F.min("time"), F.max("time")).first()
-        known = table.read_batches(days, before=batch_id).where(F.col("time").between(earliest, latest))
+        known = Reach(batch, ("time", "sign")).within(table)
         both = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        table.append_batch(both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new"), batch_id)
+        job.commit(batch_id, (table, both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")))
 
-    pings = union_all(feed.select(*columns) for feed in feeds)
-    return LiveJob(warehouse, "deduplicate_pings", interval).start(pings, apply_batch)
+    return job.start(union_all(feed.select(*columns) for feed in feeds), apply_batch)

@@ -1,16 +1,22 @@
-"""What all live jobs share: starting them, and folding a batch into stored state exactly once."""
+"""What all live jobs share: starting them, finding what a batch touches, and applying it exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kickstand.operators.crowds import broadcast_if_few
 from kickstand.schemas import Schema
-from kickstand.sources.folder import Folder
-from kickstand.sources.warehouse import Warehouse, conform
+from kickstand.session import cached, concurrently
+from kickstand.sources.warehouse import CHANGE, Table, Warehouse
+
+# A day's changes are added up once it has this many batches of them, so that looking up a vehicle stays cheap.
+BATCHES_PER_COMPACTION = 32
 
 
 @dataclass(frozen=True)
@@ -25,34 +31,57 @@ class LiveJob:
     name: str
     interval: str | None = None
 
-    @property
-    def folder(self) -> Folder:
-        return self.warehouse.folder.subfolder(f"_streams/{self.name}")
+    def table(self, schema: Schema) -> Table:
+        """Return one of the job's tables, ready to go on from wherever the job was stopped."""
+        return self.warehouse.table(schema).recover()
 
     def start(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call `apply_batch` for every batch. After a stop, the unfinished batch comes again unchanged."""
+        """Call `apply_batch` for every batch, read once. After a stop, the unfinished batch comes again unchanged."""
+
+        def apply_cached(batch: DataFrame, batch_id: int) -> None:
+            # Spark fails to cache a batch that its state store hands over sorted.
+            with cached(batch if output_mode == "append" else batch.hint("rebalance")) as rows:
+                apply_batch(rows, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(apply_batch)
+            stream.writeStream.foreachBatch(apply_cached)
             .outputMode(output_mode)
-            .option("checkpointLocation", self.folder.path_of("progress"))
+            .option("checkpointLocation", self.warehouse.folder.path_of(f"_streams/{self.name}/progress"))
             .trigger(**trigger)
             .start()
         )
 
-    def stage(self, batch_id: int, schema: Schema, new_state: DataFrame) -> DataFrame:
-        """Write a batch's new state aside before any table changes, and return it as read back.
+    def commit(self, batch_id: int, *writes: tuple[Table, DataFrame]) -> None:
+        """Append rows or changes to tables. All are computed first, and then take effect in the order given.
 
-        When the batch comes again its first result is reused, as the stored state that it was derived from
-        may by then be partly replaced. Publishing that result again is harmless.
+        A batch that comes again skips the tables that have it. So that the others get what they would have got, the
+        rows for a table may be derived from that table and from later ones, but not from earlier ones.
         """
-        folder = self.folder
-        if folder.read_note("staged.json") == batch_id:
-            # Spark's own state store only advances if the batch is consumed.
-            new_state.write.format("noop").mode("append").save()
-        else:
-            conform(new_state, schema).write.parquet(folder.path_of("staged"), mode="overwrite")
-            folder.write_note("staged.json", batch_id)
-        return folder.spark.read.schema(schema.ddl).parquet(folder.path_of("staged"))
+        prepared = concurrently(self.warehouse.spark, *(partial(t.prepare_batch, rows, batch_id) for t, rows in writes))
+        touched = [publish() for publish in prepared]
+        for (table, rows), partitions in zip(writes, touched):
+            if CHANGE in rows.columns:
+                table.compact_partitions(partitions, min_batches=BATCHES_PER_COMPACTION)
+
+
+class Reach:
+    """The `days` and the keys that a batch touches."""
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], day: Column | str = "dd"):
+        self._keys, leading = list(keys), F.col(keys[0])
+        figures = F.collect_set(day), F.approx_count_distinct(F.xxhash64(*keys)), F.min(leading), F.max(leading)
+        self.days, keys_num, least, greatest = batch.agg(*figures).first()
+        self._is_in_range = leading.between(least, greatest)
+        distinct = batch.select(*keys).distinct()
+        self._distinct = broadcast_if_few(distinct, keys_num) or distinct
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Keep the rows with one of the keys. The range of the first key column lets the scan skip row groups."""
+        return stored.where(self._is_in_range).join(self._distinct, self._keys, "left_semi")
+
+    def within(self, table: Table) -> DataFrame:
+        """Return the table's rows of these days and keys."""
+        return table.read(self.days, self.narrow)

@@ -1,12 +1,12 @@
 """When each vehicle was on offer, and when it has been silent for too long, over all days.
 
-Both tables are stored by the day on which a row stops being open to change from later pings. A batch then
-rewrites only the days from its oldest ping onward, which is normally just today.
+Both tables are stored by the day on which a row stops being open to change from later pings. A batch then looks
+for its signs only in the days from its oldest ping onward, normally just today, and writes only what it changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,12 +14,13 @@ from kickstand.functions.clock import utc_day, utc_day_sql
 from kickstand.operators.runs import merge_runs, slot_runs
 from kickstand.operators.trips import DEFAULT_RULE
 from kickstand.schemas import Schema, fields
-from kickstand.session import concurrently
-from kickstand.sources.warehouse import Warehouse
-from kickstand.streaming.live import LiveJob
+from kickstand.session import cached
+from kickstand.sources.warehouse import CHANGE, Table, Warehouse, as_changes
+from kickstand.streaming.live import LiveJob, Reach
 
 # Rows whose vehicle has not come back yet are stored under a label that sorts after every date.
-_DAY_OF_RETURN = f"coalesce({utc_day_sql('back_time')}, 'open')"
+_OPEN = "open"
+_DAY_OF_RETURN = f"coalesce({utc_day_sql('back_time')}, '{_OPEN}')"
 
 VISIBILITY_SESSIONS = Schema(
     "visibility_sessions",
@@ -38,16 +39,16 @@ def track_sessions(
     pings: DataFrame, warehouse: Warehouse, silence: int = DEFAULT_RULE.min_gap, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the unbroken periods in which each sign was heard from. A late ping may join two of them."""
-    job, table = LiveJob(warehouse, "track_sessions", interval), warehouse.table(VISIBILITY_SESSIONS)
+    job = LiveJob(warehouse, "track_sessions", interval)
+    table = job.table(VISIBILITY_SESSIONS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if (first_day := _first_day(batch, margin=silence)) is None:
-            return
-        days = table.days_from(first_day)
+        is_near = (F.col("end_time") > F.col("earliest") - silence) & (F.col("start_time") < F.col("latest") + silence)
+        old = _periods_near(batch, table, is_near, margin=silence)
         fresh = slot_runs(batch, ["sign"], silence, pings_num=F.count("*"), min_energy=F.min("energylevel"))
-        runs = _as_runs(table.read(days)).unionByName(fresh)
+        runs = _as_runs(old).unionByName(fresh)
         merged = merge_runs(runs, ["sign"], silence, pings_num=F.sum("pings_num"), min_energy=F.min("min_energy"))
-        table.replace(job.stage(batch_id, VISIBILITY_SESSIONS, _as_periods(merged)), days)
+        job.commit(batch_id, (table, as_changes(old, _as_periods(merged))))
 
     return job.start(pings.select("sign", "time", "energylevel"), apply_batch)
 
@@ -63,36 +64,38 @@ def track_silences(
     The clock is the latest time in any ping, so an alert is raised without waiting for its vehicle. It is
     closed when the vehicle is back, and withdrawn if a late ping shows that the silence was shorter.
     """
-    job, state = LiveJob(warehouse, "track_silences", interval), warehouse.table(ACTIVE_SPELLS)
+    job = LiveJob(warehouse, "track_silences", interval)
+    alerts, state = job.table(SILENCE_ALERTS), job.table(ACTIVE_SPELLS)
+    alert_time = F.col("end_time").cast("bigint") + silence
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if (first_day := _first_day(batch)) is None:
-            return
-        days = state.days_from(first_day)
-        runs = _as_runs(state.read(days).drop("back_time")).unionByName(slot_runs(batch, ["sign"], silence))
+        old = _periods_near(batch, state, F.col("back_time").isNull() | (F.col("back_time") >= F.col("earliest")))
+        runs = _as_runs(old.drop("back_time")).unionByName(slot_runs(batch, ["sign"], silence))
         back_time = F.lead("start_time").over(Window.partitionBy("sign").orderBy("start_time"))
-        merged = _as_periods(merge_runs(runs, ["sign"], silence)).withColumn("back_time", back_time)
-        spells = job.stage(batch_id, ACTIVE_SPELLS, merged)
-
-        clock = spells.agg(F.max("end_time")).first()[0]
-        alerts = (
-            spells.withColumnRenamed("end_time", "last_seen")
-            .withColumn("alert_time", F.col("last_seen").cast("bigint") + silence)
-            .where(F.col("alert_time") <= clock)
-        )
-        table = warehouse.table(SILENCE_ALERTS)
-        concurrently(
-            warehouse.spark,
-            lambda: state.replace(spells, days),
-            lambda: table.replace(alerts, table.days_from(first_day)),
-        )
+        new = _as_periods(merge_runs(runs, ["sign"], silence)).withColumn("back_time", back_time)
+
+        last_spells = state.read([_OPEN])
+        times = last_spells.selectExpr("end_time", "end_time AS time").union(batch.selectExpr("NULL", "time"))
+        earlier_clock, clock = times.agg(F.max("end_time"), F.max("time")).first()
+        newly_due = last_spells.where(alert_time > earlier_clock).withColumn(CHANGE, F.lit(1))
+        with cached(as_changes(old, new)) as spells:
+            due = spells.unionByName(newly_due).where(alert_time <= clock)
+            changes = due.withColumns({"last_seen": F.col("end_time"), "alert_time": alert_time})
+            job.commit(batch_id, (alerts, changes), (state, spells))
 
     return job.start(pings.select("sign", "time"), apply_batch)
 
 
-def _first_day(batch: DataFrame, margin: int = 0) -> str | None:
-    """The day that lies `margin` seconds before a batch's oldest ping, or None for an empty batch."""
-    return batch.agg(utc_day(F.min("time").cast("bigint") - margin)).first()[0]
+def _periods_near(batch: DataFrame, table: Table, is_near: Column, margin: int = 0) -> DataFrame:
+    """Return the stored periods of a batch's signs that are near, given each sign's `earliest` and `latest` time in it.
+
+    None of them may be stored under a day that ended over `margin` seconds before the batch's oldest ping.
+    """
+    time = F.col("time").cast("bigint")
+    reach = Reach(batch, ["sign"], day=utc_day(time - margin))
+    stored = table.read(table.days_from(min(reach.days)) if reach.days else [], reach.narrow)
+    spans = batch.groupBy("sign").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    return stored.join(spans, "sign").where(is_near).select(stored.columns)
 
 
 def _as_runs(periods: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The live jobs as entry points over a data set.
 
 Each streams its tables in several batches into a new warehouse below the shared folder, and returns its own
-table as read back at the end. Tables of many files are streamed where they lie. Spark cannot spread a single
-file over batches, so other tables are replayed from a copy, with the job stopped and resumed between batches.
+table as read back at the end. However a table is laid out in files, its rows are replayed in their order of
+arrival, and the job is stopped and resumed between batches.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from kickstand.operators.readings import READING
 from kickstand.operators.weather import transform_weather
 from kickstand.schemas import CITY, MOBILITY_TRIPS, TRIPS_AGGREGATE, Schema
 from kickstand.session import concurrently
-from kickstand.sources.dataset import read_table, stream_table
+from kickstand.sources.dataset import read_table
 from kickstand.sources.warehouse import Warehouse
 from kickstand.streaming import fleet, ingest, presence, trips
-from kickstand.streaming.replay import BATCHES, Replay, play
+from kickstand.streaming.replay import Replay, play
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +87,7 @@ def _run(
 ) -> DataFrame:
     """Run a job to the end over some `columns` of the tables named in `arrivals`."""
     warehouse = Warehouse.in_scratch(spark)
-    start_job = partial(job, warehouse=warehouse)
-    tables = {name: read_table(spark, data_dir, name).select(*columns) for name in arrivals}
-    files_per_batch = {name: len(rows.inputFiles()) // BATCHES for name, rows in tables.items()}
-    if all(files_per_batch.values()):
-        streams = (stream_table(spark, data_dir, name, files) for name, files in files_per_batch.items())
-        start_job(*streams).awaitTermination()
-    else:
-        play(concurrently(spark, *(partial(Replay, tables[name], arrivals[name]) for name in tables)), start_job)
+    tables = (read_table(spark, data_dir, name).select(*columns) for name in arrivals)
+    replays = concurrently(spark, *(partial(Replay, *source) for source in zip(tables, arrivals.values())))
+    play(replays, partial(job, warehouse=warehouse))
     return warehouse.read(result)

@@ -1,31 +1,44 @@
 """Trips and their daily aggregate, kept current as pings arrive.
 
-The state is not the pings but the runs between silences, about one row per trip. A batch merges its own runs
-into those of its days, so a ping that falls into a reported gap shortens, splits or closes it.
+The state is not the pings but the runs between silences, about one row per trip. A batch merges its own runs into
+those of its vehicles' days, so a ping that falls into a reported gap shortens, splits or closes it. The trips of
+these vehicles are derived before and after, and only the difference is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.operators.aggregates import CITY_DAY, aggregate_trips
+from kickstand.operators.frames import union_all
 from kickstand.operators.readings import DETAILS, READING, VEHICLE_DAY, ping_order
 from kickstand.operators.runs import merge_runs
 from kickstand.operators.trips import DEFAULT_RULE, NO_TRIP, TripRule, as_trip_table, gaps_between, is_type, ping_runs
-from kickstand.schemas import MOBILITY_STAGING, MOBILITY_TRIPS, TRIPS_AGGREGATE, Schema, fields
-from kickstand.session import concurrently
-from kickstand.sources.warehouse import Warehouse, days_of
-from kickstand.streaming.live import LiveJob
+from kickstand.schemas import CITY, MOBILITY_STAGING, MOBILITY_TRIPS, TRIPS_AGGREGATE, Schema, fields
+from kickstand.session import cached
+from kickstand.sources.warehouse import CHANGE, Table, Warehouse, as_changes, net_changes
+from kickstand.streaming.live import LiveJob, Reach
+
+# Distinct counts and extremes cannot be corrected without the trips that they were taken over.
+_COUNTED = {*CITY_DAY, "sign", "end_time", "type", "time_diff", "start_energy", "end_energy"}
+AGGREGATED_TRIPS = replace(
+    MOBILITY_TRIPS, name="aggregated_trips", fields=tuple(f for f in MOBILITY_TRIPS.fields if f.name in _COUNTED)
+)
+
+_Writes = list[tuple[Table, DataFrame]]
 
 
 def track_trips(
     pings: DataFrame, warehouse: Warehouse, rule: TripRule = DEFAULT_RULE, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the trip table current."""
-    return _track_gaps(pings, LiveJob(warehouse, "track_trips", interval), rule, DETAILS, MOBILITY_TRIPS, as_trip_table)
+    job = LiveJob(warehouse, "track_trips", interval)
+    trips = job.table(MOBILITY_TRIPS)
+    return _track_gaps(pings, job, rule, DETAILS, lambda gaps: [(trips, as_trip_table(gaps, CHANGE))])
 
 
 def track_trips_aggregate(
@@ -35,38 +48,37 @@ def track_trips_aggregate(
     rule: TripRule = DEFAULT_RULE,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the trip aggregate current. `weather` is a fixed frame with the rows of the weather table."""
-
-    def aggregate(gaps: DataFrame) -> DataFrame:
-        return aggregate_trips(gaps.where(~is_type(NO_TRIP)), weather)
+    """Keep the trip aggregate current. `weather` is a fixed frame with the rows of the weather table.
 
+    Only the groups that gain or lose a trip are counted again.
+    """
     job = LiveJob(warehouse, "track_trips_aggregate", interval)
-    return _track_gaps(pings, job, rule, CITY_DAY, TRIPS_AGGREGATE, aggregate)
+    groups, trips = job.table(TRIPS_AGGREGATE), job.table(AGGREGATED_TRIPS)
+
+    def recount(gaps: DataFrame) -> _Writes:
+        changes = net_changes(gaps.where(~is_type(NO_TRIP)), AGGREGATED_TRIPS)
+        reach = Reach(changes, (*CITY, "type", "dd"))
+        current = net_changes(union_all([reach.within(trips), changes]), AGGREGATED_TRIPS)
+        return [(groups, as_changes(reach.within(groups), aggregate_trips(current, weather))), (trips, changes)]
+
+    return _track_gaps(pings, job, rule, CITY_DAY, recount)
 
 
 def _track_gaps(
-    pings: DataFrame,
-    job: LiveJob,
-    rule: TripRule,
-    details: Sequence[str],
-    target: Schema,
-    derive: Callable[[DataFrame], DataFrame],
+    pings: DataFrame, job: LiveJob, rule: TripRule, details: Sequence[str], derive: Callable[[DataFrame], _Writes]
 ) -> StreamingQuery:
-    """After every batch, replace its days in `target` by what `derive` makes of all their gaps."""
+    """With every batch, write what `derive` makes of the changes to the gaps of its vehicles."""
     if rule.normalize_energy:
         raise ValueError("Energy cannot be normalised live, as a day's highest reading is not known yet.")
     order = ping_order(details, VEHICLE_DAY)
     ends = {"first": MOBILITY_STAGING.struct_of(*order), "last": MOBILITY_STAGING.struct_of(*READING)}
-    state = job.warehouse.table(Schema(f"{target.name}_runs", fields(sign="string", dd="string", **ends), day="dd"))
+    state = job.table(Schema(f"{job.name}_runs", fields(sign="string", dd="string", **ends), day="dd"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch)
-        runs = state.read(days).unionByName(ping_runs(batch, rule, details).drop("pings_num"))
-        merged = job.stage(batch_id, state.schema, merge_runs(runs, VEHICLE_DAY, rule.silence))
-        concurrently(
-            job.warehouse.spark,
-            lambda: state.replace(merged, days),
-            lambda: job.warehouse.table(target).replace(derive(gaps_between(merged, rule, details)), days),
-        )
+        old = Reach(batch, VEHICLE_DAY).within(state)
+        new = merge_runs(old.unionByName(ping_runs(batch, rule, details).drop("pings_num")), VEHICLE_DAY, rule.silence)
+        with cached(as_changes(old, new)) as runs:
+            gaps = gaps_between(runs, rule, details, keys=(*VEHICLE_DAY, CHANGE))
+            job.commit(batch_id, *derive(gaps), (state, runs))
 
     return job.start(pings.select(*VEHICLE_DAY, *order), apply_batch)

@@ -8,8 +8,10 @@ import pytest
 
 from kickstand.catalog import QUERIES
 from kickstand.operators.trips import calculate_trips, classify_gaps
+from kickstand.schemas import WEATHER_STAGING
 from kickstand.sources.dataset import read_table
 from kickstand.sources.delimited import PING_FORMAT
+from kickstand.sources.handover import Handover
 from tests.support import DAY, data_dir, deliver, ping_line
 
 
@@ -64,3 +66,25 @@ def test_joins_have_keys_and_broadcast_nothing_beyond_the_limits(spark, plan_of,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     steps = nodes(plan_of(QUERIES[name](session, data_dir("sf0.001"))))
     assert {step for step in steps if re.search("Join|Broadcast|Cartesian", step)} == {"SortMergeJoin"}
+
+
+def test_scan_for_a_crowd_is_narrowed_to_its_keys(plan_of, pings, monkeypatch):
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", 50)
+    filters = re.findall(r"PushedFilters: (.*)", plan_of(calculate_trips(pings)))
+    assert any(all(re.search(rf"(In|EqualTo)\({key},", pushed) for key in ("sign", "dd")) for pushed in filters)
+
+
+@pytest.mark.parametrize("crowd_rows", [50_000, 1])
+def test_neighbour_pairs_cross_no_exchange(spark, plan_of, monkeypatch, crowd_rows):
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr("kickstand.operators.crowds._CROWD_SHARE", 0.05)
+    plan = plan_of(QUERIES["vehicles_near_ride_start"](spark, data_dir("sf0.001")), "simple")
+    from_count_to_join = re.search(r"(?s)partial_count.*?SortMergeJoin \[_cell", plan)[0]
+    assert "Exchange" not in from_count_to_join
+
+
+def test_undated_table_is_not_shuffled_on_a_constant(spark, plan_of, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Handover, "write_aside", lambda _, rows, *__: plans.append(plan_of(rows)) or [])
+    warehouse.table(WEATHER_STAGING).replace(read_table(spark, data_dir("sf0.001"), "weather_days"))
+    assert "RoundRobinPartitioning" in plans[0] and "hashpartitioning" not in plans[0]

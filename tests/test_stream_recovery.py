@@ -33,9 +33,19 @@ JOBS = {
 
 
 @pytest.fixture(scope="module")
-def second_batch_dies_once():
-    """Stop a job after its second batch has changed the tables but before Spark has recorded that."""
-    start, survivors = LiveJob.start, set()
+def later_batches_die_once():
+    """Stop a job after its second batch has changed the tables but before Spark has recorded that.
+
+    Its third batch is stopped as well, when only the first of its tables has changed.
+    """
+    start, commit, survivors = LiveJob.start, LiveJob.commit, set()
+
+    def commit_with_fault(job, batch_id, *writes):
+        if batch_id == 2 and (job.name, batch_id) not in survivors:
+            survivors.add((job.name, batch_id))
+            commit(job, batch_id, writes[0])
+            raise RuntimeError("stopped by the test")
+        commit(job, batch_id, *writes)
 
     def start_with_fault(job, stream, apply_batch, **options):
         def apply_and_die(batch, batch_id):
@@ -48,11 +58,12 @@ def second_batch_dies_once():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(LiveJob, "start", start_with_fault)
+        patch.setattr(LiveJob, "commit", commit_with_fault)
         yield
 
 
 @pytest.fixture(scope="module")
-def recoveries(request, spark, awkward_data, second_batch_dies_once):
+def recoveries(request, spark, awkward_data, later_batches_die_once):
     def recover(name: str) -> None:
         job, sources, result = JOBS[name]
         if job is ingest.ingest_lines:
@@ -67,7 +78,7 @@ def recoveries(request, spark, awkward_data, second_batch_dies_once):
         for number in range(3):
             for replay in replays:
                 replay.release(number)
-            if number == 1:
+            if number > 0:
                 with pytest.raises(StreamingQueryException, match="stopped by the test"):
                     start().awaitTermination()
             start().awaitTermination()

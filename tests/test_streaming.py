@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from kickstand.catalog import QUERIES
 from kickstand.cli import main
 from kickstand.schemas import TRIPS_AGGREGATE
-from kickstand.streaming import fleet, ingest, presence
-from tests.support import MIDNIGHT, bag, frame, ping
+from kickstand.streaming import fleet, ingest, live, presence
+from tests.awkward import write_data
+from tests.support import MIDNIGHT, bag, frame, parquet_files, ping
 
 
 @pytest.fixture
@@ -62,3 +65,31 @@ def test_repeat_is_removed_but_a_correction_is_kept(feed, warehouse):
     feed("distinct-pings", ping(0), ping(0))
     feed("distinct-pings", ping(0), ping(0, energylevel=49))
     assert bag(warehouse.read(ingest.DISTINCT_PINGS), "energylevel") == {(50,): 1, (49,): 1}
+
+
+@pytest.mark.parametrize("job", ["trips", "trips-aggregate", "vehicle-state", "sessions", "silences", "distinct-pings"])
+def test_late_ping_writes_only_about_its_own_vehicle(feed, warehouse, job):
+    feed(job, *(ping(second, sign=sign, lat=48 + second / 1e5) for sign in "ABCD" for second in (0, 20_000, 200_000)))
+    before = parquet_files(warehouse.folder.path)
+    feed(job, ping(10_000, sign="B", lat=48.1))
+    after = parquet_files(warehouse.folder.path)
+    assert before.items() < after.items()
+    written = [pq.ParquetFile(warehouse.folder.path_of(file)).read() for file in after.keys() - before.keys()]
+    assert {sign for rows in written if "sign" in rows.column_names for sign in rows["sign"].to_pylist()} == {"B"}
+
+
+def test_job_adds_up_its_own_changes_from_time_to_time(feed, warehouse, monkeypatch):
+    monkeypatch.setattr(live, "BATCHES_PER_COMPACTION", 3)
+    for second in range(0, 480, 120):
+        feed("sessions", ping(second))
+    assert bag(warehouse.read(presence.VISIBILITY_SESSIONS), "pings_num") == {(4,): 1}
+    assert len(parquet_files(warehouse.folder.path)) == 2
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_job_is_resumed_for_every_batch_however_many_files_its_table_has(spark, tmp_path, monkeypatch, files):
+    start, started = live.LiveJob.start, []
+    monkeypatch.setattr(live.LiveJob, "start", lambda *args: started.append(start(*args)) or started[-1])
+    data = write_data(tmp_path, {"pings": [ping(120 * number) for number in range(60)]}, files)
+    assert bag(QUERIES["stream_visibility_sessions"](spark, data), "pings_num") == {(60,): 1}
+    assert [[batch.batchId for batch in query.recentProgress] for query in started] == [[0], [1], [2]]

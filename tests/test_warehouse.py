@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -9,11 +11,24 @@ from pyspark.sql import functions as F
 from kickstand.plans.gate import EmptyTableError, check_tables
 from kickstand.plans.tables import REFUSE_DAY, REPORT, DayCheck, store_trips
 from kickstand.schemas import MOBILITY_STAGING, MOBILITY_TRIPS, WEATHER
+from kickstand.sources.folder import Folder
+from kickstand.sources.handover import Handover
+from kickstand.sources.warehouse import Warehouse, as_changes
 from tests.awkward import ODD_DAYS
-from tests.support import DAY, bag, frame, ping
+from tests.support import DAY, bag, frame, killed_at, parquet_files, ping
 
 NEXT_DAY = "2021-03-02"
 
+# Every point of a write at which the application can die, and whether the write has taken effect by then.
+KILLS = {
+    "before the note": ("write_note", 1, False),
+    "before clearing": ("write_nothing", 1, True),
+    "amid clearing": ("write_nothing", 2, True),
+    "after clearing": ("write_note", 2, True),
+    "amid moving": ("move", 2, True),
+    "before the last note": ("write_note", 3, True),
+}
+
 
 @pytest.fixture
 def staging(spark, warehouse):
@@ -89,3 +104,92 @@ def test_gate_names_the_first_table_without_rows(warehouse, staging):
     assert result.counts == {"mobility_staging": 3, "weather": 0, "mobility_trips": 0}
     with pytest.raises(EmptyTableError, match="weather is absent or empty"):
         result.require()
+
+
+@pytest.mark.parametrize("moment", KILLS)
+def test_killed_write_has_happened_entirely_or_not_at_all(spark, staging, moment):
+    function, call, has_happened = KILLS[moment]
+    old, new = bag(staging.read()), frame(spark, [ping(sign="B"), ping(2 * 86_400)])
+    with killed_at(Folder, function, call):
+        staging.replace(new, [DAY, NEXT_DAY])
+    expected = bag(new) if has_happened else old
+    assert bag(staging.read()) == expected
+
+    staging.replace(frame(spark, []), ["another day"])
+    assert bag(spark.read.parquet(staging.folder.path).drop("day")) == expected
+    assert not any(file.startswith("_") for file in parquet_files(staging.folder.path))
+
+
+def test_files_of_a_write_that_was_killed_halfway_are_never_read_and_then_discarded(spark, staging):
+    # This is what a task leaves when it dies with the application. Its content is made up.
+    partial = Path(staging.folder.path, f"_replace/_temporary/0/task/day={DAY}/part-0.parquet")
+    partial.parent.mkdir(parents=True)
+    partial.write_bytes(b"PAR1")
+    staging.replace(staging.read([DAY]).limit(1), [DAY])
+    assert (staging.read().count(), partial.exists()) == (2, False)
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 9])
+def test_note_that_is_cut_short_leaves_the_one_before(spark, tmp_path, kept_bytes):
+    folder = Folder(spark, str(tmp_path))
+    folder.write_note("days", [DAY])
+    for _ in range(2):
+        folder.write_note("days", [DAY, NEXT_DAY])
+        (newest,) = (file for file in tmp_path.glob("days*") if NEXT_DAY in file.read_text())
+        newest.write_bytes(newest.read_bytes()[:kept_bytes])
+        assert folder.read_note("days") == [DAY]
+
+
+@pytest.mark.parametrize("moment", KILLS)
+def test_killed_compaction_leaves_every_row_once_and_no_batch_comes_twice(spark, warehouse, moment):
+    table, rows = warehouse.table(MOBILITY_STAGING), frame(spark, [ping(0), ping(86_400)])
+    for batch in range(2):
+        table.append_batch(rows, batch)
+    with killed_at(Folder, *KILLS[moment][:2]):
+        table.compact([DAY, NEXT_DAY])
+    for batch in (1, 2):
+        table.append_batch(rows, batch)
+    assert bag(table.read(), "dd") == {(DAY,): 3, (NEXT_DAY,): 3}
+
+    table.compact([DAY, NEXT_DAY])
+    assert bag(table.read(), "dd") == {(DAY,): 3, (NEXT_DAY,): 3}
+    assert len(parquet_files(table.folder.path)) == 2
+
+
+def test_compaction_aims_at_the_file_size_and_keeps_what_is_appended_meanwhile(spark, warehouse, monkeypatch):
+    table, rows, publish = warehouse.table(MOBILITY_STAGING), frame(spark, list(map(ping, range(50)))), Handover.publish
+    table.append_batch(rows, 0)
+
+    def append_first(handover, outdated=(), **facts):
+        if outdated:
+            table.append_batch(rows.coalesce(1), 1)
+        publish(handover, outdated, **facts)
+
+    monkeypatch.setattr(Handover, "publish", append_first)
+    table.compact([DAY], file_bytes=sum(table.file_sizes(DAY)) // 3 + 1)
+    assert (len(table.file_sizes(DAY)), bag(table.read())) == (3 + 1, bag(rows.union(rows)))
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.append_batch(rows, 0)
+
+
+def test_changes_add_up_before_and_after_compaction(spark, warehouse):
+    table = warehouse.table(MOBILITY_STAGING)
+    for batch, signs in enumerate(["AB", "BC", "CA"]):
+        table.append_batch(as_changes(table.read(), frame(spark, [ping(sign=sign) for sign in signs])), batch)
+    assert bag(table.read(), "sign") == {("A",): 1, ("C",): 1}
+    table.compact([DAY])
+    assert bag(spark.read.parquet(table.folder.path), "sign") == bag(table.read(), "sign") == {("A",): 1, ("C",): 1}
+
+
+def test_range_of_days_opens_no_other_date_and_finds_odd_labels(spark, warehouse):
+    table, days = warehouse.table(MOBILITY_STAGING), ["2021-02-28", DAY, "2021-03-01 B", NEXT_DAY, "2021-03-03", "Z"]
+    table.replace(frame(spark, [ping(dd=day) for day in days]))
+    found = table.read_between(DAY, NEXT_DAY)
+    assert sorted(row.dd for row in found.collect()) == days[1:4]
+    assert not any("2021-02-28" in file or "2021-03-03" in file for file in found.inputFiles())
+
+
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_journal", "weather"])
+def test_table_cannot_take_an_unsafe_name_or_that_of_another(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="name"):
+        Warehouse(spark, str(tmp_path), {"mobility_trips": name})
