@@ -33,8 +33,8 @@ def apply_corrections(pings: DataFrame, winners: DataFrame, in_crowd: Column | N
     return _match(pings, winners, in_crowd, "left_anti").unionByName(winners.select(pings.columns))
 
 
-def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
-    """Return each `batch` and `dd` that gains or loses a row when the winners are applied batch after batch.
+def changed_vehicle_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
+    """Return each `batch`, `sign` and `dd` that gains or loses a row when the winners are applied batch after batch.
 
     A batch adds its winners, and removes the stored rows or earlier winners that they replace. Where both
     are the same single row, the message was a plain resend and changes nothing.
@@ -52,7 +52,7 @@ def changed_days(pings: DataFrame, winners: DataFrame) -> DataFrame:
         ]
     )
     balance = changes.groupBy("batch", *columns).agg(F.sum("change").alias("change"))
-    return balance.where("change != 0").select("batch", "dd").distinct()
+    return balance.where("change != 0").select("batch", *VEHICLE_DAY).distinct()
 
 
 def trip_changes(pings: DataFrame, messages: DataFrame, rule: TripRule = DEFAULT_RULE) -> DataFrame:

@@ -32,6 +32,7 @@ from kickstand.schemas import (
     WEATHER_STAGING,
 )
 from kickstand.session import concurrently
+from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT, FileFormat
 from kickstand.sources.landing import Landing
 from kickstand.sources.literal import literal_rows
 from kickstand.sources.warehouse import Warehouse
@@ -48,6 +49,14 @@ LAYERS = (
     },
     {"aggregate_trips": ("calculate_trips", "transform_weather")},
 )
+TARGETS = {
+    "load_pings": MOBILITY_STAGING,
+    "load_weather": WEATHER_STAGING,
+    "calculate_trips": MOBILITY_TRIPS,
+    "aggregate_base": BASE_AGGREGATE,
+    "transform_weather": WEATHER,
+    "aggregate_trips": TRIPS_AGGREGATE,
+}
 GATE = "quality_gate"
 STEPS = (*(step for layer in LAYERS for step in layer), GATE)
 
@@ -61,10 +70,15 @@ def date_range(first: date, last: date) -> list[str]:
 
 @dataclass
 class RunReport:
-    """The days on which each step of a run failed or was skipped, and the outcome of the gate."""
+    """The days on which each step of a run failed or was skipped, and the outcome of the gate.
+
+    `tables` names each step's table. `stale` has the days for which a skipped step left the rows of an earlier run.
+    """
 
     days: Sequence[str]
+    tables: dict[str, str]
     failures: dict[str, Failures] = field(default_factory=dict)
+    stale: dict[str, list[str]] = field(default_factory=dict)
     gate: GateResult | None = None
 
     def status(self, day: str) -> str:
@@ -77,11 +91,16 @@ class RunReport:
     def problems(self) -> list[str]:
         """One sentence for everything that went wrong. The run succeeded if there are none."""
         problems = [
-            f"{step} failed for {day}: {failure.reason}"
+            f"{step} failed for {day}: {failure.reason} (table {self.tables[step]})"
             for step, failures in self.failures.items()
             for day, failure in sorted(failures.items())
             if failure.status != SKIPPED
         ]
+        problems += [
+            f"{self.tables[step]} is stale for {day}: it keeps an earlier run's rows, as {self.failures[step][day].reason}"
+            for step, days in self.stale.items()
+            for day in days
+        ]
         if self.gate and self.gate.problem:
             problems.append(self.gate.problem)
         return problems
@@ -93,7 +112,7 @@ class DailyRun:
 
     A step that fails for a day leaves that day empty in its table, and the steps that read from it skip the
     day. A step that raises an error is tried `retries` more times, `retry_delay` seconds apart. With
-    `truncate`, loading empties the whole staging table first.
+    `truncate`, loading empties the whole staging table first. The warehouse may give the six tables other names.
     """
 
     landing: Landing
@@ -102,6 +121,8 @@ class DailyRun:
     truncate: bool = False
     retries: int = 2
     retry_delay: float = 15
+    ping_format: FileFormat = PING_FORMAT
+    weather_format: FileFormat = WEATHER_FORMAT
 
     def run_date(self, day: date, step: str | None = None) -> RunReport:
         """Run all steps, or the named one, for a date."""
@@ -115,18 +136,19 @@ class DailyRun:
         """Run steps for any days.
 
         With a `run_id` the warehouse keeps a journal of the days that each step has completed. Starting a
-        stopped run again under its id skips those and replaces whatever the other steps left behind.
+        stopped run again under its id skips those, and the other steps discard whatever they had half written.
         """
         if unknown := set(steps) - set(STEPS):
             raise ValueError(f"Unknown steps {sorted(unknown)}; choose from {STEPS}.")
         if run_id and self.truncate:
             raise ValueError("A run that truncates cannot be resumed, as it would drop the days it had loaded.")
 
-        report = RunReport(days)
+        report = RunReport(days, {step: self.warehouse.name_of(table) for step, table in TARGETS.items()})
         for layer in LAYERS:
             due = [step for step in layer if step in steps]
             actions = (partial(self._run_step, step, layer[step], report, run_id) for step in due)
             report.failures.update(zip(due, concurrently(self.warehouse.spark, *actions)))
+        report.stale = {step: self._stale_days(step, failures) for step, failures in report.failures.items()}
         for problem in report.problems:
             log.error("%s", problem)
         if GATE in steps:
@@ -134,10 +156,10 @@ class DailyRun:
         return report
 
     def load_pings(self, days: Sequence[str]) -> Failures:
-        return loads.load_pings(self.landing, self.warehouse, days, self.truncate)
+        return loads.load_pings(self.landing, self.warehouse, days, self.truncate, self.ping_format)
 
     def load_weather(self, days: Sequence[str]) -> Failures:
-        failure = loads.load_weather(self.landing, self.warehouse)
+        failure = loads.load_weather(self.landing, self.warehouse, self.weather_format)
         return dict.fromkeys(days, failure) if failure else {}
 
     def calculate_trips(self, days: Sequence[str]) -> Failures:
@@ -162,7 +184,7 @@ class DailyRun:
             for source in sources
             for day in report.failures.get(source, {})
         }
-        journal = f"_journal/run-{quote(run_id, safe='')}/{step}.json" if run_id else None
+        journal = f"_journal/run-{quote(run_id, safe='')}/{report.tables[step]}.json" if run_id else None
         done = self.warehouse.folder.read_note(journal, []) if journal else []
         if due := [day for day in report.days if day not in failures and day not in done]:
             failures.update(self._attempt(step, due, self.retries))
@@ -170,6 +192,10 @@ class DailyRun:
                 self.warehouse.folder.write_note(journal, done + [day for day in due if day not in failures])
         return failures
 
+    def _stale_days(self, step: str, failures: Failures) -> list[str]:
+        table = self.warehouse.table(TARGETS[step])
+        return sorted(day for day, failure in failures.items() if failure.status == SKIPPED and table.has_day(day))
+
     def _attempt(self, step: str, days: Sequence[str], retries: int) -> Failures:
         """Run a step with retries. If it keeps raising for several days at once, find out which are to blame."""
         try:

@@ -1,70 +1,93 @@
-"""Merging late pings into the warehouse and refreshing only the days that they change."""
+"""Merging late pings into the warehouse and refreshing only the vehicles and days that they change."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.corrections import IDENTITY, apply_corrections, changed_days, winning_pings
-from kickstand.operators.crowds import find_crowds
+from kickstand.operators.corrections import IDENTITY, apply_corrections, changed_vehicle_days, winning_pings
+from kickstand.operators.crowds import broadcast_if_few, find_crowds
 from kickstand.operators.trips import DEFAULT_RULE, TripRule
-from kickstand.plans.tables import refresh_days
+from kickstand.plans.tables import refresh_days, refresh_vehicle_days
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
 from kickstand.sources.warehouse import Warehouse, on_days
 
 log = logging.getLogger(__name__)
 
-# The days whose pings have changed since their trips and aggregates were derived.
-_STALE_DAYS = "_journal/stale-days.json"
-
 # Stored by batch, so that Spark sees each batch's size and broadcasts only those under its threshold.
 _WINNERS = Schema("winning_pings", fields(batch="string") + MOBILITY_STAGING.fields, day="batch")
+_CHANGED = Schema("changed_vehicle_days", fields(batch="string", sign="string", dd="string"), day="batch")
+
+
+class _Merged(NamedTuple):
+    """A batch with the days that it changed, and the pairs of sign and day unless they are too many to broadcast."""
+
+    batch: str
+    days: list[str]
+    vehicle_days: DataFrame | None
 
 
 def merge_late_pings(messages: DataFrame, warehouse: Warehouse) -> list[str]:
     """Upsert late messages into the staging table and return the days that gained or lost a row."""
-    return dict(_merge_batches(messages, F.lit("all"), warehouse)).get("all", [])
+    return [day for merged in _merge_batches(messages, F.lit("all"), warehouse) for day in merged.days]
 
 
 def apply_late_batches(messages: DataFrame, warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> None:
-    """Merge messages in one batch per date of receipt, oldest first, refreshing the warehouse after each."""
+    """Merge messages in one batch per date of receipt, oldest first, refreshing the warehouse after each.
+
+    `rule` must be the one by which the stored trips were derived.
+    """
     refresh_stale_days(warehouse, rule)
     received_on = F.col("received_at").cast("date").cast("string")
-    for batch, days in _merge_batches(messages, received_on, warehouse):
+    for batch, days, vehicle_days in _merge_batches(messages, received_on, warehouse):
         log.info("The messages of %s changed %s", batch, ", ".join(days))
-        refresh_stale_days(warehouse, rule)
+        if vehicle_days is None or rule.normalize_energy:
+            refresh_days(warehouse, days, rule)
+        else:
+            refresh_vehicle_days(warehouse, days, vehicle_days, rule)
+        warehouse.folder.write_note(_stale_note(warehouse), [])
 
 
 def refresh_stale_days(warehouse: Warehouse, rule: TripRule = DEFAULT_RULE) -> list[str]:
     """Derive trips and aggregates anew for the days that merges have changed, and return these days."""
-    days = warehouse.folder.read_note(_STALE_DAYS, [])
+    days = stale_days(warehouse)
     if days:
         refresh_days(warehouse, days, rule)
-        warehouse.folder.write_note(_STALE_DAYS, [])
+        warehouse.folder.write_note(_stale_note(warehouse), [])
     return days
 
 
-def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse) -> Iterator[tuple[str, list[str]]]:
-    """Merge batch after batch, and after each one that changed anything yield its name and the days rewritten.
+def stale_days(warehouse: Warehouse) -> list[str]:
+    """Return the days whose pings have changed since their trips and aggregates were derived."""
+    return warehouse.folder.read_note(_stale_note(warehouse), [])
+
+
+def _stale_note(warehouse: Warehouse) -> str:
+    return f"_journal/stale-days/{warehouse.name_of(MOBILITY_STAGING)}.json"
+
+
+def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse) -> Iterator[_Merged]:
+    """Merge batch after batch, and yield after each one that changed anything.
 
     One search of the staging table serves all batches. Days are noted as stale before they are rewritten, so
     that a job which stops after a merge still refreshes them, although merging again finds nothing to change.
     """
-    staging, winners = warehouse.table(MOBILITY_STAGING), Warehouse.in_scratch(warehouse.spark).table(_WINNERS)
+    staging, scratch = warehouse.table(MOBILITY_STAGING).recover(), Warehouse.in_scratch(warehouse.spark)
+    winners, changed = scratch.table(_WINNERS), scratch.table(_CHANGED)
     winners.replace(winning_pings(messages.withColumn("batch", batch_of), "batch"))
 
     # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
     earliest, latest = winners.read().agg(F.min("time"), F.max("time")).first()
-    candidates = staging.read().where(F.col("time").between(earliest, latest))
-    changes = changed_days(candidates, winners.read()).groupBy("batch").agg(F.sort_array(F.collect_list("dd")))
-    batches = sorted(changes.collect())
-    in_crowd = find_crowds(staging.read({day for _, days in batches for day in days}), IDENTITY)
+    changed.replace(changed_vehicle_days(staging.read().where(F.col("time").between(earliest, latest)), winners.read()))
+    batches = sorted(changed.read().groupBy("batch").agg(F.sort_array(F.collect_set("dd")), F.count("*")).collect())
+    in_crowd = find_crowds(staging.read({day for _, days, _ in batches for day in days}), IDENTITY)
 
-    for batch, days in batches:
-        warehouse.folder.write_note(_STALE_DAYS, sorted({*warehouse.folder.read_note(_STALE_DAYS, []), *days}))
+    for batch, days, pairs_num in batches:
+        warehouse.folder.write_note(_stale_note(warehouse), sorted({*stale_days(warehouse), *days}))
         merged = apply_corrections(staging.read(days), winners.read([batch]), in_crowd)
         staging.replace(on_days(merged, days), days)
-        yield batch, days
+        yield _Merged(batch, days, broadcast_if_few(changed.read([batch]).drop("batch"), pairs_num))

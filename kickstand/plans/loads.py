@@ -58,14 +58,20 @@ def load_pings(
     return failures
 
 
-def load_pings_with_quarantine(landing: Landing, warehouse: Warehouse, days: Collection[str]) -> dict[str, Tally]:
-    """Stage the good lines of each day's file and set the bad ones aside. Return the tally of each file."""
+def load_pings_with_quarantine(
+    landing: Landing, warehouse: Warehouse, days: Collection[str], file_format: FileFormat = PING_FORMAT
+) -> dict[str, Tally]:
+    """Stage the good lines of each day's file, and set the bad ones aside unchanged under the path of the delivery.
+
+    Returns the tally of each file.
+    """
+    staging, quarantine = warehouse.table(file_format.schema), warehouse.table(PING_QUARANTINE)
     with landing.unchanged(*map(landing.ping_path, days)):
-        tallies = _check_ping_files(landing, days, PING_FORMAT)
+        tallies = _check_ping_files(landing, days, file_format)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.table(MOBILITY_STAGING).replace(_ping_records(landing, tallies, PING_FORMAT), days),
-            lambda: warehouse.table(PING_QUARANTINE).replace(_ping_rejects(landing, tallies), days),
+            lambda: staging.replace(_ping_records(landing, tallies, file_format), days),
+            lambda: quarantine.replace(_ping_rejects(landing, tallies, file_format), days),
         )
     for day in sorted(set(days) - set(tallies)):
         log.warning("%s was not delivered", landing.ping_path(day))
@@ -76,7 +82,7 @@ def load_weather(landing: Landing, warehouse: Warehouse, file_format: FileFormat
     """Replace the staged weather by the weather file. A missing or faulty file leaves the table empty."""
     staging = warehouse.table(file_format.schema)
     with landing.unchanged(landing.weather_path):
-        lines = landing.weather_lines() if landing.has_weather() else None
+        lines = landing.weather_lines(file_format.line_end) if landing.has_weather() else None
         tally = None if lines is None else tally_lines(lines, file_format).get(None, Tally())
         if failure := _failure_of(landing.weather_path, tally):
             staging.truncate()
@@ -117,25 +123,26 @@ def replay_deliveries(deliveries: DataFrame, ping_lines: DataFrame, warehouse: W
 def _check_ping_files(landing: Landing, days: Collection[str], file_format: FileFormat) -> dict[str, Tally]:
     """Return the tally of each day that has a file."""
     delivered = [day for day in days if landing.has_pings(day)]
-    tallies = tally_lines(landing.ping_lines(delivered), file_format) if delivered else {}
+    tallies = tally_lines(landing.ping_lines(delivered, file_format.line_end), file_format) if delivered else {}
     return {day: tallies.get(day, Tally()) for day in delivered}
 
 
 def _ping_records(landing: Landing, tallies: dict[str, Tally], file_format: FileFormat) -> DataFrame:
     if not tallies:
         return no_rows(landing.spark, file_format.schema)
-    records = good_records(landing.ping_lines(tallies), file_format, tallies.values())
+    records = good_records(landing.ping_lines(tallies, file_format.line_end), file_format, tallies.values())
     # Should a file change after its check, a stray line must not replace a day that is not being loaded.
     stray = F.raise_error("A line is filed under a day that is not being loaded.")
     return records.withColumn("dd", F.when(F.col("dd").isin(list(tallies)), F.col("dd")).otherwise(stray))
 
 
-def _ping_rejects(landing: Landing, tallies: dict[str, Tally]) -> DataFrame:
+def _ping_rejects(landing: Landing, tallies: dict[str, Tally], file_format: FileFormat) -> DataFrame:
     faulty = {day: tally for day, tally in tallies.items() if tally.bad_lines}
     if not faulty:
         return no_rows(landing.spark, PING_QUARANTINE)
-    rejects = bad_lines(landing.ping_lines(faulty), PING_FORMAT, faulty.values())
-    return rejects.withColumnsRenamed({"file": "path", "file_day": "dd"})
+    rejects = bad_lines(landing.ping_lines(faulty, file_format.line_end), file_format, faulty.values())
+    day, paths = F.col("file_day"), F.map_from_arrays(F.lit(list(faulty)), F.lit(list(map(landing.ping_path, faulty))))
+    return rejects.withColumns({"dd": day, "path": paths[day], "line": landing.as_delivered(F.col("line"))})
 
 
 def _failure_of(path: str, tally: Tally | None) -> Failure | None:

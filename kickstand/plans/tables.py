@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.aggregates import aggregate_base, aggregate_trips
 from kickstand.operators.limits import violations_per_day
+from kickstand.operators.readings import VEHICLE_DAY
 from kickstand.operators.trips import DEFAULT_RULE, TripRule, calculate_trips
 from kickstand.operators.weather import repeated_dates, transform_weather
 from kickstand.schemas import (
@@ -99,6 +101,27 @@ def refresh_days(warehouse: Warehouse, days: Days = None, rule: TripRule = DEFAU
     _derive_days(warehouse.read(MOBILITY_STAGING, days), warehouse.read(WEATHER), warehouse, days, rule)
 
 
+def refresh_vehicle_days(
+    warehouse: Warehouse, days: Collection[str], changed: DataFrame, rule: TripRule = DEFAULT_RULE
+) -> None:
+    """Like `refresh_days` if only the `changed` pairs of sign and dd have other pings than their trips were made from.
+
+    Just their pings are sorted, and the other vehicles keep their stored trips. A day without any is derived whole.
+    """
+    if rule.normalize_energy:
+        raise ValueError("With normalised energy, one vehicle's ping may change the trips of all others on its day.")
+    pings, trips = warehouse.read(MOBILITY_STAGING, days), warehouse.table(MOBILITY_TRIPS).recover()
+    is_due = F.col("is_changed") | F.col("dd").isin([day for day in days if not trips.has_day(day)])
+    due = pings.join(changed.withColumn("is_changed", F.lit(True)), list(VEHICLE_DAY), "left").where(is_due)
+
+    def derive_trips() -> None:
+        kept = trips.read(days).join(changed, list(VEHICLE_DAY), "left_anti")
+        trips.replace(kept.unionByName(calculate_trips(due, rule)), days)
+        store_trips_aggregate(trips.read(days), warehouse.read(WEATHER), warehouse, days)
+
+    concurrently(warehouse.spark, derive_trips, lambda: store_base_aggregate(pings, warehouse, days))
+
+
 def build_warehouse(
     pings: DataFrame, staged_weather: DataFrame, warehouse: Warehouse, rule: TripRule = DEFAULT_RULE
 ) -> None:

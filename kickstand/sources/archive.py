@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.session import concurrently, scratch_folder
 from kickstand.sources.dataset import read_table
+from kickstand.sources.delimited import PING_FORMAT, FileFormat
 from kickstand.sources.folder import Folder
 from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
 from kickstand.sources.literal import literal_rows
@@ -22,6 +23,21 @@ from kickstand.sources.warehouse import days_of
 _PING_PATH = PING_PATH.replace(".", r"\.").format(year=r"(?!0000)(\d{4})", month=r"(\d\d)", date=r"(\1-\2-\d\d)")
 
 
+class RestoredLanding(Landing):
+    """A landing folder filled by `restore_files`.
+
+    A line break inside an archived line would cut it in two. It is written as a carriage return and a letter, which
+    keeps the line whole and as malformed as it was, and can be undone.
+    """
+
+    @staticmethod
+    def as_restored(line: Column) -> Column:
+        return F.replace(F.replace(line, F.lit("\r"), F.lit("\rr")), F.lit("\n"), F.lit("\rn"))
+
+    def as_delivered(self, line: Column) -> Column:
+        return F.replace(F.replace(line, F.lit("\rn"), F.lit("\n")), F.lit("\rr"), F.lit("\r"))
+
+
 def ping_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep the deliveries whose path is that of a real date's ping file, and add the date as `file_day`."""
     dated = deliveries.withColumn("file_day", F.regexp_extract("path", rf"\A{_PING_PATH}\z", 3))
@@ -46,34 +62,41 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     return in_delivery_order(deliveries).where("is_current").select(deliveries.columns)
 
 
-def restore_files(files: DataFrame, lines: DataFrame, folder: Folder, parts: int | None = None) -> None:
+def restore_files(
+    files: DataFrame, lines: DataFrame, folder: Folder, parts: int | None = None, layout: FileFormat = PING_FORMAT
+) -> None:
     """Write archived files back as text, each at its `path` in a folder that does not hold it yet.
 
     So that no task has to write a whole day, a file comes back as a folder of `parts` parts, by default one
-    per core, that each begin with its header. The loaders read both forms alike.
+    per core, that each begin with its header. The loaders read both forms alike. `layout` tells how often
+    the header is written, and whether lines end in LF or CRLF.
     """
     spark = folder.spark
     parts = parts or spark.sparkContext.defaultParallelism
     listing = files.select("file_id", "path", "header").collect()
     unfinished = f"_restoring-{uuid.uuid4().hex}"
 
-    headers = literal_rows(spark, [(file.file_id, file.header) for file in listing], "file_id bigint, line string")
+    headers = [(file.file_id, file.header) for file in listing]
+    headers = literal_rows(spark, headers * layout.header_lines, "file_id bigint, line string")
     headers = headers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     (
         lines.where(F.col("file_id").isin([file.file_id for file in listing]))
         .withColumn("part", F.pmod(F.hash("line_id"), F.lit(parts)))
         .unionByName(headers, allowMissingColumns=True)
-        # A line feed would cut an archived line in two. As a carriage return it stays one malformed line.
-        .withColumn("line", F.replace("line", F.lit("\n"), F.lit("\r")))
+        .withColumn("line", RestoredLanding.as_restored(F.col("line")))
         .repartitionById(parts, "part")
         .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
         .select("file_id", "line")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file_id")
-        .text(folder.path_of(unfinished))
+        .text(folder.path_of(unfinished), lineSep=layout.line_end)
     )
     for file in listing:
-        folder.move(f"{unfinished}/file_id={file.file_id}", file.path)
+        written = f"{unfinished}/file_id={file.file_id}"
+        if folder.exists(written):
+            folder.move(written, file.path)
+        else:
+            folder.subfolder(file.path).create()
 
 
 def delivered_days(spark: SparkSession, data_dir: str) -> list[str]:
@@ -83,7 +106,7 @@ def delivered_days(spark: SparkSession, data_dir: str) -> list[str]:
 
 def restore_landing(spark: SparkSession, data_dir: str, days: Sequence[str] = (), weather: bool = False) -> Landing:
     """Restore the current ping files of some days, and the weather file if asked, into a new landing folder."""
-    landing = Landing(spark, scratch_folder(spark, "landing"))
+    landing = RestoredLanding(spark, scratch_folder(spark, "landing"))
     current = current_files(read_table(spark, data_dir, "deliveries"))
 
     def restore_pings() -> None:

@@ -1,6 +1,6 @@
 """Strict reading of the suppliers' delimited text files.
 
-A file has a header line, which is skipped whatever it says, and then one record per line with the columns
+A file has header lines, which are skipped whatever they say, and then one record per line with the columns
 by position. A field is either free of separators and quotes, or wrapped in quotes with inner quotes
 doubled. An empty field is null and nothing is trimmed.
 
@@ -22,16 +22,30 @@ from pyspark.sql import functions as F
 
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING, Field, Schema
 
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
+
+_PLACE = ("file", "split", "position")
 _QUOTED_CHARACTER = r'(?:[^"\r\n]|"")'
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """The table whose columns a file holds, and the column that must repeat the file's date, if any."""
+    """The table whose columns a file holds, the column that must repeat the file's date if any, and its layout.
+
+    Any line break but the `line_end` makes its line a bad one.
+    """
 
     schema: Schema
     separator: str
     day_column: str | None = None
+    header_lines: int = 1
+    line_end: str = "\n"
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator.isalnum() or self.separator in '"\r\n.-':
+            raise ValueError(f"{self.separator!r} cannot separate fields.")
+        if self.header_lines < 0 or self.line_end not in LINE_ENDS.values():
+            raise ValueError("Header lines cannot be fewer than none, and lines must end in LF, CRLF or CR.")
 
     @property
     def is_good(self) -> Column:
@@ -123,12 +137,12 @@ class Tally:
     header_hashes: Sequence[int] = ()
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], file_day: Column | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str, file_day: Column | None = None) -> DataFrame:
     """Read all lines of some files, headers included. A path may be a folder of parts, each with a header.
 
     `file_day` derives a file's date from its path, the column `file`.
     """
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(list(paths), lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
@@ -139,22 +153,24 @@ def read_lines(spark: SparkSession, paths: Sequence[str], file_day: Column | Non
 
 def tally_lines(lines: DataFrame, file_format: FileFormat) -> dict[str | None, Tally]:
     """Count the lines below the headers for each `file_day`, in one pass over the files."""
-    is_bad, from_the_top = F.col("is_bad"), F.when(F.col("split") == 0, F.col("position"))
-    parts = (
-        lines.withColumn("is_bad", ~file_format.is_good)
-        .groupBy("file_day", "file")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if(is_bad).alias("bad_lines"),
-            F.min_by(is_bad, from_the_top).cast("int").alias("bad_header"),
-            F.min_by(F.xxhash64("line"), from_the_top).alias("header_hash"),
-        )
+    judged = lines.select(*_PLACE, "file_day", (~file_format.is_good).alias("is_bad"), F.xxhash64("line").alias("hash"))
+    if file_format.header_lines > 1:
+        judged = judged.withColumn("is_header", _is_header(file_format))
+        headers = F.collect_list(F.when(F.col("is_header"), F.struct("is_bad", "hash")))
+    else:
+        # The first line of a file can be found without sorting.
+        from_the_top = F.when(F.col("split") == 0, F.col("position"))
+        first_line = F.struct(*(F.min_by(name, from_the_top).alias(name) for name in ("is_bad", "hash")))
+        headers = F.array_repeat(first_line, file_format.header_lines)
+    parts = judged.groupBy("file_day", "file").agg(
+        F.count("*").alias("lines"), F.count_if("is_bad").alias("bad_lines"), headers.alias("headers")
     )
+    bad_headers = F.size(F.array_remove("headers.is_bad", False))
     files = parts.groupBy("file_day").agg(
-        F.expr("sum(lines - 1)"),
-        F.expr("sum(bad_lines - bad_header)"),
-        F.expr("sum(1 - bad_header)"),
-        F.collect_set("header_hash"),
+        F.sum(F.col("lines") - F.size("headers")),
+        F.sum(F.col("bad_lines") - bad_headers),
+        F.sum(F.size("headers") - bad_headers),
+        F.flatten(F.collect_set("headers.hash")),
     )
     return {day: Tally(*findings) for day, *findings in files.collect()}
 
@@ -169,23 +185,28 @@ def good_records(lines: DataFrame, file_format: FileFormat, tallies: Collection[
     if not any(tally.bad_lines for tally in tallies):
         # Only what may be a header has to be checked a second time.
         is_wanted = ~F.xxhash64("line").isin([code for tally in tallies for code in tally.header_hashes]) | is_wanted
-    return file_format.parse((_below_headers(lines) if _has_sound_header(tallies) else lines).where(is_wanted))
+    candidates = _below_headers(lines, file_format) if _has_sound_header(tallies) else lines
+    return file_format.parse(candidates.where(is_wanted))
 
 
 def bad_lines(lines: DataFrame, file_format: FileFormat, tallies: Collection[Tally]) -> DataFrame:
     """Return the bad lines below the headers, unchanged and with their faults."""
     with_headers = lines if _has_sound_header(tallies) else lines.where(~file_format.is_good)
-    return file_format.faults(_below_headers(with_headers).select("file", "file_day", "line"))
+    return file_format.faults(_below_headers(with_headers, file_format).select("file_day", "line"))
 
 
 def _has_sound_header(tallies: Collection[Tally]) -> bool:
     return any(tally.sound_headers for tally in tallies)
 
 
-def _below_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first of each file's lines. A task sorts one split of a file, never the whole."""
+def _below_headers(lines: DataFrame, file_format: FileFormat) -> DataFrame:
+    return lines.withColumn("is_header", _is_header(file_format)).where("NOT is_header")
+
+
+def _is_header(file_format: FileFormat) -> Column:
+    """Whether a line is among the first of its file. A task sorts one split of a file, never the whole."""
     line_no = F.row_number().over(Window.partitionBy("file", "split").orderBy("position"))
-    return lines.withColumn("line_no", line_no).where("split > 0 OR line_no > 1")
+    return (F.col("split") == 0) & (line_no <= file_format.header_lines)
 
 
 def _unquote(text: Column) -> Column:

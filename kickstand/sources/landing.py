@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.sources.delimited import read_lines
@@ -56,12 +56,16 @@ class Landing:
             if self.folder.modified_at(path) != modified_at:
                 raise OSError(f"{path} was delivered while it was being loaded.")
 
-    def ping_lines(self, days: Collection[str]) -> DataFrame:
+    def ping_lines(self, days: Collection[str], line_end: str = "\n") -> DataFrame:
         """Read the ping files of the given days, which must exist, in a single scan."""
         last_date_in_path = F.regexp_extract("file", r"\A.*(\d{4}-\d\d-\d\d)", 1)
         paths = [self.folder.path_of(self.ping_path(day)) for day in sorted(set(days))]
-        return read_lines(self.spark, paths, last_date_in_path)
+        return read_lines(self.spark, paths, line_end, last_date_in_path)
 
-    def weather_lines(self) -> DataFrame:
+    def weather_lines(self, line_end: str = "\n") -> DataFrame:
         """Read the weather file, which must exist."""
-        return read_lines(self.spark, [self.folder.path_of(self.weather_path)])
+        return read_lines(self.spark, [self.folder.path_of(self.weather_path)], line_end)
+
+    def as_delivered(self, line: Column) -> Column:
+        """A line of these files as the supplier wrote it."""
+        return line

@@ -7,23 +7,21 @@ from datetime import date, datetime
 import pytest
 
 from kickstand.cli import main
-from kickstand.operators.corrections import changed_days
+from kickstand.operators.corrections import changed_vehicle_days
 from kickstand.plans import late, loads, tables
 from kickstand.plans.daily import DailyRun, date_range
 from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, MOBILITY_TRIPS, TRIPS_AGGREGATE, WEATHER_STAGING
 from kickstand.sources.dataset import TABLES
+from kickstand.sources.folder import Folder
+from kickstand.sources.handover import Handover
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
-from tests.support import DAY, bag, deliver, deliver_weather, frame, ping, ping_line
+from tests.support import DAY, Killed, bag, deliver, deliver_weather, frame, killed_at, parquet_files, ping, ping_line
 
 FIRST, LAST = date(2021, 3, 1), date(2021, 3, 5)
 DAYS = date_range(FIRST, LAST)
 
 
-class Killed(BaseException):
-    """Stands for the end of the process, which nothing may catch."""
-
-
 def contents(warehouse):
     return {table.name: bag(warehouse.read(table)) for table in CORE_TABLES}
 
@@ -83,6 +81,25 @@ def test_stopped_run_resumes_without_loading_again(landing, warehouse, backfille
     assert set(warehouse.read(MOBILITY_STAGING).inputFiles()) == staged_files
 
 
+def test_run_that_is_killed_before_and_amid_publishing_resumes_without_a_trace(landing, warehouse, backfilled):
+    for place in ((Handover, "publish", 3), (Folder, "move", 2)):
+        with killed_at(*place):
+            DailyRun(landing, warehouse).backfill(FIRST, LAST, run_id="march")
+        assert any("/_" in file for file in parquet_files(warehouse.folder.path))
+    DailyRun(landing, warehouse).backfill(FIRST, LAST, run_id="march")
+    assert contents(warehouse) == backfilled[1]
+    assert not any("/_" in file for file in parquet_files(warehouse.folder.path))
+
+
+def test_refused_redelivery_reports_the_rows_that_it_leaves_stale(spark, inbox, warehouse):
+    deliver_weather(inbox, [f"{DAY};Arden;Velt;7;9;0.0;60"])
+    for tail in ([], ["cut sh"]):
+        deliver(inbox, DAY, [ping_line(0), ping_line(600, lat=49.0), *tail])
+        report = DailyRun(Landing(spark, str(inbox)), warehouse).run_date(FIRST)
+    stale = [problem.split()[0] for problem in report.problems if f"is stale for {DAY}" in problem]
+    assert stale == ["mobility_trips", "base_aggregate", "trips_aggregate"]
+
+
 @pytest.mark.parametrize(("errors", "status"), [(2, "ok"), (3, "failed")])
 def test_step_is_retried_twice(landing, warehouse, monkeypatch, errors, status):
     calls = []
@@ -99,14 +116,14 @@ def test_step_is_retried_twice(landing, warehouse, monkeypatch, errors, status):
 
 
 def test_day_that_keeps_raising_is_singled_out(landing, warehouse, monkeypatch):
-    def load(_landing, _warehouse, days, _truncate):
+    def load(_landing, _warehouse, days, *_options):
         if DAYS[1] in days:
             raise OSError("unreadable block")
         return {}
 
     monkeypatch.setattr(loads, "load_pings", load)
     report = DailyRun(landing, warehouse, retry_delay=0).run(DAYS, ["load_pings"])
-    assert report.problems == ["load_pings failed for 2021-03-02: OSError: unreadable block"]
+    assert report.problems == ["load_pings failed for 2021-03-02: OSError: unreadable block (table mobility_staging)"]
 
 
 def test_unknown_step_is_refused(landing, warehouse):
@@ -130,6 +147,23 @@ def test_late_pings_rewrite_only_changed_days_and_survive_a_stop_before_the_refr
     assert [warehouse.read(table, [DAYS[1]]).inputFiles() for table in (MOBILITY_STAGING, TRIPS_AGGREGATE)] == untouched
 
 
+def test_late_pings_sort_only_their_own_vehicles_again(spark, warehouse, monkeypatch):
+    pings = [ping(second, sign=sign, lat=48 + second / 600) for sign in "ABC" for second in (0, 600)]
+    tables.build_warehouse(frame(spark, pings), frame(spark, [], WEATHER_STAGING.ddl), warehouse)
+    calculate_trips, sorted_signs = tables.calculate_trips, []
+
+    def record(due, rule):
+        sorted_signs.extend(row.sign for row in due.collect())
+        return calculate_trips(due, rule)
+
+    monkeypatch.setattr(tables, "calculate_trips", record)
+    missed = {"message_id": 1, "received_at": datetime(2021, 3, 9), **ping(1200, sign="B", lat=50.0)}
+    late.apply_late_batches(frame(spark, [missed], TABLES["late_pings"]), warehouse)
+    assert sorted_signs == ["B"] * 3
+    assert bag(warehouse.read(MOBILITY_TRIPS), "sign") == {("A",): 1, ("B",): 2, ("C",): 1}
+    assert bag(warehouse.read(TRIPS_AGGREGATE), "trips_num") == {(4,): 1}
+
+
 def test_command_line_exit_status_follows_the_run(spark, landing, warehouse):
     places = ["--landing", landing.folder.path, "--warehouse", warehouse.folder.path]
     assert main(["gate", *places[2:]], spark) == 1
@@ -160,5 +194,5 @@ def test_each_batch_changes_the_days_that_its_predecessor_left(spark):
         "4": ping(86_400, sign="TWICE"),
     }
     rows = [{"batch": batch, **row} for batch, row in batches.items()]
-    changes = changed_days(stored, frame(spark, rows, f"batch string, {MOBILITY_STAGING.ddl}"))
+    changes = changed_vehicle_days(stored, frame(spark, rows, f"batch string, {MOBILITY_STAGING.ddl}")).drop("sign")
     assert sorted(bag(changes)) == [("1", DAY), ("1", DAYS[2]), ("3", DAYS[2]), ("3", DAYS[3]), ("4", DAYS[1])]

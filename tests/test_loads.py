@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import gzip
 import itertools
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from kickstand import specs
 from kickstand.plans.daily import DailyRun
 from kickstand.plans.loads import PING_QUARANTINE, load_pings, load_pings_with_quarantine, load_weather
 from kickstand.plans.tables import store_trips
 from kickstand.schemas import MOBILITY_STAGING, MOBILITY_TRIPS, WEATHER_STAGING
+from kickstand.sources.archive import delivered_days, restore_landing
 from kickstand.sources.delimited import PING_FORMAT, FileFormat, tally_lines
 from kickstand.sources.landing import Landing
 from kickstand.sources.warehouse import Warehouse
-from tests.support import DAY, PING_HEADER, bag, deliver, deliver_weather, frame, ping, ping_line
+from tests.support import DAY, PING_HEADER, bag, deliver, deliver_weather, frame, ping, ping_line, run_sql
 
 NEXT_DAY = "2021-03-02"
 
@@ -159,3 +162,30 @@ def test_another_supplier_has_its_own_file_names_format_and_tables(spark, inbox,
     store_trips(warehouse.read(staging), warehouse, table_name=trips.name)
     assert bag(warehouse.read(trips), "type") == {("ride",): 1}
     assert warehouse.folder.list() == ["bike_staging", "bike_trips"]
+
+
+def test_archived_lines_reach_the_quarantine_unchanged_under_their_deliverys_path(spark, warehouse, awkward_data):
+    days = delivered_days(spark, awkward_data)
+    load_pings_with_quarantine(restore_landing(spark, awkward_data, days), warehouse, days)
+    sql = """
+        SELECT path, line FROM ping_lines JOIN deliveries USING (file_id)
+        WHERE line_id IN (
+            SELECT line_id FROM $checked_lines
+            WHERE source = 'ping' AND file_day IS NOT NULL AND is_current AND reason IS NOT NULL
+        )
+    """
+    expected = Counter(tuple(row.values()) for row in run_sql(specs.expand(sql), awkward_data).to_pylist())
+    assert bag(warehouse.read(PING_QUARANTINE), "path", "line") == expected
+    assert all(any(line_break in line for _, line in expected) for line_break in "\r\n")
+
+
+@pytest.mark.parametrize("headers", [[], ["Export", PING_HEADER, ""], [PING_HEADER, ping_line()]])
+def test_any_number_of_header_lines_is_skipped_whatever_they_say(spark, inbox, warehouse, headers):
+    inbox.mkdir()
+    torn = ping_line(city="Ar\nden")
+    (inbox / f"{DAY}.csv").write_bytes("".join(f"{line}\r\n" for line in [*headers, ping_line(), torn]).encode())
+    file_format = replace(PING_FORMAT, header_lines=len(headers), line_end="\r\n")
+    tally = load_pings_with_quarantine(Landing(spark, str(inbox), "{date}.csv"), warehouse, [DAY], file_format)[DAY]
+    assert (tally.lines, tally.bad_lines) == (2, 1)
+    assert bag(warehouse.read(MOBILITY_STAGING)) == {tuple(ping().values()): 1}
+    assert bag(warehouse.read(PING_QUARANTINE), "line") == {(torn,): 1}
