@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,21 @@ from kickstand.plans.daily import STEPS, DailyRun, date_range, summarize_run
 from kickstand.plans.gate import check_tables
 from kickstand.plans.late import apply_late_batches
 from kickstand.plans.loads import load_pings_with_quarantine
-from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, WEATHER
+from kickstand.plans.publishing import POLICY, Publication, Role
+from kickstand.plans.retention import HELD, archive_old_days
+from kickstand.reports.stored import TRIP_REPORTS, compare_trips, trip_report
+from kickstand.schemas import CORE_TABLES, MOBILITY_STAGING, MOBILITY_TRIPS, WEATHER
 from kickstand.session import build_session
 from kickstand.sources.dataset import TABLES
+from kickstand.sources.delimited import LINE_ENDS, PING_FORMAT, WEATHER_FORMAT, FileFormat
 from kickstand.sources.feed import stream_files
 from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
-from kickstand.sources.warehouse import Days, Warehouse
+from kickstand.sources.warehouse import FILE_BYTES, Days, Warehouse
 from kickstand.streaming import fleet, ingest, presence, trips
+from kickstand.streaming.compaction import APPENDED_TABLES, compact_closed_days
 
 _TABLES_BY_NAME = {table.name: table for table in CORE_TABLES}
+_FORMATS = {"ping": PING_FORMAT, "weather": WEATHER_FORMAT}
 _LIVE_JOBS = ("trips", "trips-aggregate", "fleet-windows", "vehicle-state", "sessions", "silences", "distinct-pings")
 
 
@@ -46,13 +54,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def build_parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables")
+    warehouse.add_argument("--prefix", default="", help="text in front of the names of all six tables")
+    warehouse.add_argument("--rename", type=_renaming, action="append", default=[], help="a table's name, as usual=other")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="folder of the suppliers' files")
     files.add_argument("--ping-file", default=PING_PATH, help="name of a day's ping file in that folder: %(default)s")
     files.add_argument("--weather-file", default=WEATHER_PATH, help="name of the weather file in that folder")
-    files.add_argument("--date", required=True, type=date.fromisoformat, help="the date, or the first of a range")
-    files.add_argument("--until", type=date.fromisoformat, help="the last date of a range")
+    for kind, usual in _FORMATS.items():
+        files.add_argument(f"--{kind}-separator", default=usual.separator, help="between fields: %(default)s")
+        files.add_argument(f"--{kind}-header-lines", type=int, default=usual.header_lines, help="to skip: %(default)s")
+        files.add_argument(f"--{kind}-line-end", choices=LINE_ENDS, default="lf")
+
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date", required=True, type=date.fromisoformat, help="the date, or the first of a range")
+    dates.add_argument("--until", type=date.fromisoformat, help="the last date of a range")
 
     rule = argparse.ArgumentParser(add_help=False)
     rule.add_argument("--maintenance-threshold", type=int, default=DEFAULT_RULE.maintenance_threshold, help="seconds")
@@ -78,14 +94,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    run = add("run", _run, files, warehouse, rule)
+    run = add("run", _run, files, dates, warehouse, rule)
     run.add_argument("--step", choices=STEPS, action="append", help="run only this step; may be repeated")
     run.add_argument("--retries", type=int, default=DailyRun.retries)
     restart = run.add_mutually_exclusive_group()
     restart.add_argument("--run-id", help="keep a journal under this id, and resume from it if there is one")
     restart.add_argument("--truncate", action="store_true", help="empty the whole staging table before loading")
 
-    add("load-leniently", _load_leniently, files, warehouse)
+    add("load-leniently", _load_leniently, files, dates, warehouse)
     add("merge-late", _merge_late, warehouse, rule).add_argument("messages", help="Parquet table of late messages")
     add("gate", _gate, warehouse, period).add_argument("--table", choices=_TABLES_BY_NAME, action="append")
 
@@ -95,6 +111,21 @@ def build_parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help='such as "2 minutes"; without it the job catches up and ends')
     live.add_argument("--files-per-batch", type=int, default=1000)
 
+    compact = add("compact", _compact, warehouse)
+    compact.add_argument("--before", required=True, type=date.fromisoformat, help="the first date that is still open")
+    compact.add_argument("--table", choices=[table.name for table in APPENDED_TABLES], action="append")
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES)
+
+    archive = add("archive", _archive, warehouse, rule)
+    archive.add_argument("--keep-from", required=True, type=date.fromisoformat, help="the first date to keep")
+    archive.add_argument("--to", required=True, help="folder of the archive")
+
+    publish = add("publish", _publish, warehouse, period)
+    publish.add_argument("--to", required=True, help="folder of the published trips")
+    publish.add_argument("--policy", type=_policy, default=POLICY, help="JSON file with a list of roles")
+
+    add("report", _report, warehouse, dates, output).add_argument("name", choices=TRIP_REPORTS)
+    add("compare", _compare, warehouse, period, output).add_argument("trial", help="name of the other trip table")
     add("sql", _sql, warehouse, period, output).add_argument("statement")
 
     query = add("query", _query, output)
@@ -107,8 +138,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load the files of a date or a range of dates, derive all tables and check them."""
-    warehouse = Warehouse(spark, args.warehouse)
-    daily = DailyRun(_landing(spark, args), warehouse, _rule(args), args.truncate, args.retries)
+    warehouse = _warehouse(spark, args)
+    formats = {f"{kind}_format": _format(args, kind) for kind in _FORMATS}
+    daily = DailyRun(_landing(spark, args), warehouse, _rule(args), args.truncate, args.retries, **formats)
     report = daily.run(_days(args), args.step or STEPS, args.run_id)
     summarize_run(report, warehouse).orderBy("dd").show(len(report.days))
     return not report.problems
@@ -116,8 +148,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _load_leniently(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Stage the good lines of the ping files and put the bad ones in quarantine."""
-    days = _days(args)
-    tallies = load_pings_with_quarantine(_landing(spark, args), Warehouse(spark, args.warehouse), days)
+    days, file_format = _days(args), _format(args, "ping")
+    tallies = load_pings_with_quarantine(_landing(spark, args), _warehouse(spark, args), days, file_format)
     for day, tally in tallies.items():
         print(f"{day}: {tally.lines - tally.bad_lines} lines loaded, {tally.bad_lines} in quarantine")
     return len(tallies) == len(days)
@@ -126,19 +158,19 @@ def _load_leniently(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _merge_late(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Merge late pings and refresh the days that they change."""
     messages = spark.read.schema(TABLES["late_pings"]).parquet(args.messages)
-    apply_late_batches(messages, Warehouse(spark, args.warehouse), _rule(args))
+    apply_late_batches(messages, _warehouse(spark, args), _rule(args))
     return True
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Check that the named tables, or all six, have rows."""
     tables = [_TABLES_BY_NAME[name] for name in args.table or _TABLES_BY_NAME]
-    return check_tables(Warehouse(spark, args.warehouse), tables, _period(args)).problem is None
+    return check_tables(_warehouse(spark, args), tables, _period(args)).problem is None
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Keep a live table current from a feed of pings."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     pings = stream_files(spark, args.feed, MOBILITY_STAGING.ddl, args.files_per_batch)
     match args.job:
         case "trips":
@@ -159,6 +191,40 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Merge the small files that live jobs have appended to days that are over."""
+    tables = [table for table in APPENDED_TABLES if not args.table or table.name in args.table]
+    days = compact_closed_days(_warehouse(spark, args), tables, args.before, args.file_bytes)
+    days.groupBy("table_name").sum("files_before", "files_after").show()
+    return True
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Move old days whose trips are safely stored from the staging table to an archive."""
+    actions = archive_old_days(_warehouse(spark, args), Warehouse(spark, args.to), args.keep_from, _rule(args))
+    for day, action in sorted(actions.items()):
+        print(f"{day}: {action}")
+    return HELD not in actions.values()
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the stored trips, each audience's apart and with only what its role may see."""
+    Publication(spark, args.to).publish(_warehouse(spark, args).read(MOBILITY_TRIPS), args.policy, _period(args))
+    return True
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a report on the stored trips of a date or a range of dates."""
+    return _deliver(trip_report(args.name, _warehouse(spark, args), args.date, args.until), args)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Count the trips by their types in the trip table and in another one beside it."""
+    trial = Warehouse(spark, args.warehouse, {MOBILITY_TRIPS.name: args.trial})
+    sides = (side.read(MOBILITY_TRIPS, _period(args)) for side in (_warehouse(spark, args), trial))
+    return _deliver(compare_trips(*sides), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a job, report or model over a data set."""
     return _deliver(QUERIES[args.name](spark, args.data), args)
@@ -166,7 +232,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a Spark SQL statement over the six tables."""
-    Warehouse(spark, args.warehouse).create_views(days=_period(args))
+    _warehouse(spark, args).create_views(days=_period(args))
     return _deliver(spark.sql(args.statement), args)
 
 
@@ -177,6 +243,26 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    usual, other = _setting(text)
+    if usual not in _TABLES_BY_NAME:
+        raise argparse.ArgumentTypeError(f"{usual!r} is none of {', '.join(_TABLES_BY_NAME)}")
+    return usual, other
+
+
+def _policy(path: str) -> list[Role]:
+    return [Role(**role) for role in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, {name: args.prefix + name for name in _TABLES_BY_NAME} | dict(args.rename))
+
+
+def _format(args: argparse.Namespace, kind: str) -> FileFormat:
+    options = {name: getattr(args, f"{kind}_{name}") for name in ("separator", "header_lines")}
+    return dataclasses.replace(_FORMATS[kind], line_end=LINE_ENDS[getattr(args, f"{kind}_line_end")], **options)
+
+
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
     return Landing(spark, args.landing, args.ping_file, args.weather_file)
 

@@ -17,18 +17,20 @@ from kickstand.operators.aggregates import CITY_DAY
 from kickstand.operators.frames import union_all
 from kickstand.operators.trips import DEFAULT_RULE, TripRule, find_trips
 from kickstand.operators.weather import transform_weather as derive_weather
-from kickstand.plans import late, loads, tables
+from kickstand.plans import late, loads, publishing, retention, tables
 from kickstand.plans.daily import DailyRun, date_range, summarize_run
 from kickstand.plans.gate import check_tables
+from kickstand.reports.stored import compare_trips, range_summary
 from kickstand.schemas import (
     BASE_AGGREGATE,
+    CORE_TABLES,
     MOBILITY_STAGING,
     MOBILITY_TRIPS,
     TRIPS_AGGREGATE,
     WEATHER,
     WEATHER_STAGING,
 )
-from kickstand.session import concurrently
+from kickstand.session import concurrently, scratch_folder
 from kickstand.sources.archive import current_files, delivered_days, ping_deliveries, restore_landing
 from kickstand.sources.dataset import read_table, read_tables
 from kickstand.sources.literal import literal_rows
@@ -38,6 +40,9 @@ from kickstand.sources.warehouse import Days, Warehouse, no_rows
 FIRST_DATE = date(2021, 3, 1)
 LAST_DATE = date(2021, 3, 10)
 
+# The thresholds that are on trial: maintenance from three hours of silence, and a charge from 20 points.
+TRIAL_RULE = TripRule(maintenance_threshold=10_800, charge_threshold=20)
+
 
 def daily_run(spark: SparkSession, data_dir: str, day: date = FIRST_DATE) -> DataFrame:
     """Run one date from the files to the gate and return its trip aggregate, or no rows if the run fails."""
@@ -185,6 +190,41 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TRIPS_AGGREGATE)
 
 
+def report_stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all trips once, and summarise the first scheduled date and all of them from the stored table alone."""
+    warehouse = Warehouse.in_scratch(spark)
+    tables.store_trips(read_table(spark, data_dir, "pings"), warehouse)
+    return union_all(range_summary(warehouse, FIRST_DATE, last) for last in (None, LAST_DATE))
+
+
+def shadow_run(spark: SparkSession, data_dir: str, rule: TripRule = TRIAL_RULE) -> DataFrame:
+    """Run all delivered dates with trial thresholds beside the live tables, and count the trips that would change."""
+    days, live = delivered_days(spark, data_dir), Warehouse.in_scratch(spark)
+    landing = restore_landing(spark, data_dir, days, weather=True)
+    trial = Warehouse(spark, live.folder.path, {table.name: f"trial_{table.name}" for table in CORE_TABLES})
+    concurrently(spark, partial(DailyRun(landing, live).run, days), partial(DailyRun(landing, trial, rule).run, days))
+    return compare_trips(live.read(MOBILITY_TRIPS), trial.read(MOBILITY_TRIPS))
+
+
+def archive_old_days(spark: SparkSession, data_dir: str, keep_from: date = date(2021, 3, 4)) -> DataFrame:
+    """Move the old days whose trips are safely stored from staging to an archive, and account for every day."""
+    pings = read_table(spark, data_dir, "pings")
+    warehouse, archive = Warehouse.in_scratch(spark), Warehouse.in_scratch(spark)
+    concurrently(
+        spark,
+        lambda: warehouse.table(MOBILITY_STAGING).replace(pings),
+        lambda: tables.store_trips(pings, warehouse, on_violation=tables.REFUSE_DAY),
+    )
+    return retention.account_for_days(retention.archive_old_days(warehouse, archive, keep_from), warehouse, archive)
+
+
+def publish_trips_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trips to providers, authorities and analysts, each with only what it may see, and read them back."""
+    publication = publishing.Publication(spark, scratch_folder(spark, "published"))
+    publication.publish(find_trips(read_table(spark, data_dir, "pings"), details=publishing.DETAILS), publishing.POLICY)
+    return publication.read()
+
+
 def _filled_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.in_scratch(spark)
     tables.build_warehouse(*read_tables(spark, data_dir, "pings", "weather_days"), warehouse)
