@@ -143,14 +143,14 @@ def nest_classes(keys: list[int], classes: list[dict]) -> list[dict]:
 
 
 def _differentiated_keys(page: Page, classes: list[dict]) -> list[int]:
-    """Return the page's tokens, less the tags around a text of another class, which stands for its whole element.
+    """Return the page's tokens, less the tags around a text of a wider class, which stands for its whole element.
 
     So a fixed notice in a plain paragraph is not taken for one of the paragraphs that come and go.
     """
     class_no = {key: number for number, own in enumerate(classes) for key in own["tokens"]}
     keys, wrapping = [token.key for token in page.tokens], set()
     for place, (key, role, text, _) in enumerate(page.tokens):
-        if text and key in class_no and class_no[key] != class_no.get(role):
+        if text and key in class_no and class_no[key] < class_no.get(role, 0):
             if keys[place - 1 : place + 2] == [role, key, ~role]:
                 wrapping |= {place - 1, place + 1}
     return [key for place, key in enumerate(keys) if place not in wrapping]
