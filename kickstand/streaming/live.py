@@ -42,7 +42,7 @@ class LiveJob:
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
             # Spark fails to cache a batch that its state store hands over sorted.
-            with cached(batch if output_mode == "append" else batch.hint("rebalance")) as rows:
+            with cached(batch if output_mode == "append" else batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)) as rows:
                 apply_batch(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
