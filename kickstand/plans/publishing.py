@@ -26,7 +26,7 @@ from kickstand.sources.warehouse import PARTITION, Days, on_days, partition_fold
 class Role:
     """What a kind of user gets: some `columns` of the trips for which the SQL condition `rows` holds.
 
-    Each value of `audience_column` is an audience that gets only its own trips; null and empty values are none.
+    Each value of `audience_column` is an audience that gets only its own trips; null is none.
     Without such a column there is the single audience `all`.
     """
 
@@ -46,7 +46,7 @@ _WHEN_AND_WHERE = ("start_time", "end_time", "start_lat", "start_lng", "end_lat"
 
 # The standard policy, and the columns of pings that it needs.
 POLICY = (
-    Role("provider", (*_FOR_ALL, "sign", "code", *_WHEN_AND_WHERE), audience_column="provider"),
+    Role("provider", (*_FOR_ALL, "sign", "code", *_WHEN_AND_WHERE), audience_column="provider", rows="provider <> ''"),
     Role("authority", (*_FOR_ALL, *_WHEN_AND_WHERE), audience_column="country"),
     Role("analyst", _FOR_ALL, rows="type = 'ride'"),
 )
@@ -96,7 +96,7 @@ class Publication:
 
 def _share(trips: DataFrame, role: Role, *kept: str) -> DataFrame:
     audience = F.col(role.audience_column).cast("string") if role.audience_column else F.lit("all")
-    return trips.where(role.rows).where(audience != "").select(audience.alias("audience"), *role.columns, *kept)
+    return trips.where(role.rows).where(audience.isNotNull()).select(audience.alias("audience"), *role.columns, *kept)
 
 
 def _day_folders(folder: Folder, days: Days = None) -> list[str]:
