@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the tables")
     warehouse.add_argument("--prefix", default="", help="text in front of the names of all six tables")
-    warehouse.add_argument("--rename", type=_renaming, action="append", default=[], help="a table's name, as usual=other")
+    warehouse.add_argument("--rename", type=_renaming, action="append", default=[], help="a table, as usual=other")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--landing", required=True, help="folder of the suppliers' files")

@@ -147,8 +147,8 @@ def spells_between_trips(
         ridden_in=F.bool_or(is_type(RIDE) & F.col("plausible")),
     )
     in_order = Window.partitionBy(*keys).orderBy("first.time")
-    endings = {"ended_by": F.lead("begun_by").over(in_order), "ridden_off": F.lead("ridden_in", 1, False).over(in_order)}
-    return spells.withColumns(endings).drop("ridden_in")
+    endings = {"ended_by": F.lead("begun_by"), "ridden_off": F.lead("ridden_in", default=False)}
+    return spells.withColumns({name: ending.over(in_order) for name, ending in endings.items()}).drop("ridden_in")
 
 
 def find_trips(pings: DataFrame, rule: TripRule = DEFAULT_RULE, details: Sequence[str] = CITY) -> DataFrame:

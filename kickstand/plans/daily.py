@@ -97,7 +97,7 @@ class RunReport:
             if failure.status != SKIPPED
         ]
         problems += [
-            f"{self.tables[step]} is stale for {day}: it keeps an earlier run's rows, as {self.failures[step][day].reason}"
+            f"{self.tables[step]} is stale for {day}: it keeps earlier rows, as {self.failures[step][day].reason}"
             for step, days in self.stale.items()
             for day in days
         ]

@@ -23,8 +23,10 @@ FROM (
     GROUP BY ALL
 )
 NATURAL JOIN (
-    SELECT DISTINCT ON (last_dd, city, country, type) * FROM starts ORDER BY starts_num DESC, start_cell_lat, start_cell_lng
+    SELECT DISTINCT ON (last_dd, city, country, type) * FROM starts
+    ORDER BY starts_num DESC, start_cell_lat, start_cell_lng
 )
 NATURAL JOIN (
-    SELECT DISTINCT ON (last_dd, city, country, type) * FROM ends ORDER BY ends_num DESC, end_cell_lat, end_cell_lng
+    SELECT DISTINCT ON (last_dd, city, country, type) * FROM ends
+    ORDER BY ends_num DESC, end_cell_lat, end_cell_lng
 )

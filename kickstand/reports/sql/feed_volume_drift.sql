@@ -13,7 +13,8 @@ days AS (
         coalesce(distinct_num, 0) AS distinct_num
     FROM (SELECT city, country, min(dd) AS launch FROM volumes GROUP BY ALL) part
     JOIN (SELECT DISTINCT dd FROM dated) file ON file.dd >= launch
-    LEFT JOIN volumes ON (volumes.city, volumes.country, volumes.dd) IS NOT DISTINCT FROM (part.city, part.country, file.dd)
+    LEFT JOIN volumes
+        ON (volumes.city, volumes.country, volumes.dd) IS NOT DISTINCT FROM (part.city, part.country, file.dd)
 )
 SELECT *,
     CASE

@@ -41,9 +41,11 @@ class LiveJob:
         """Call `apply_batch` for every batch, read once. After a stop, the unfinished batch comes again unchanged."""
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            # Spark fails to cache a batch that its state store hands over sorted.
-            with cached(batch if output_mode == "append" else batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)) as rows:
-                apply_batch(rows, batch_id)
+            if output_mode != "append":
+                # Spark fails to cache a batch that its state store hands over sorted.
+                batch = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+            with cached(batch):
+                apply_batch(batch, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -133,9 +133,12 @@ def test_large_city_is_proven_close_to_its_known_optimum_while_still_in_blocks(s
     surplus = Counter({("a", row, column): amount for (row, column), amount in amounts.items()})
     surplus.subtract({("a", row + 50, column): amount for (row, column), amount in amounts.items()})
     sweep, block_sizes = transport._sweep, []
-    monkeypatch.setattr(
-        transport, "_sweep", lambda moves, *args: block_sizes.append(moves.first()["_block_size"]) or sweep(moves, *args)
-    )
+
+    def record(moves, *args):
+        block_sizes.append(moves.first()["_block_size"])
+        return sweep(moves, *args)
+
+    monkeypatch.setattr(transport, "_sweep", record)
     balances = frame(spark, [(*cell, amount) for cell, amount in surplus.items()], f"{CELLS}, surplus bigint")
     plan = plan_moves(balances, ["city"], 200, moves_per_block=300).collect()
     assert surpluses_levelled(plan) == surplus

@@ -60,7 +60,8 @@ def test_hubs_are_the_means_of_their_rides(spark, any_data):
 
 def test_clustering_settles_on_all_of_many_points_whatever_their_order(spark):
     chance = np.random.default_rng(5)
-    points = np.vstack([chance.normal(centre, 1, size=(20_000, 2)) for centre in (0, 9, 18)] + [np.full((9000, 2), 9.5)])
+    clouds = [chance.normal(centre, 1, size=(20_000, 2)) for centre in (0, 9, 18)]
+    points = np.vstack([*clouds, np.full((9000, 2), 9.5)])
     kinds = [("many", *point) for point in points] + [("few", 1.0, 1.0)] * 4
     rows = frame(spark, kinds, "kind string, x double, y double")
     found = {row.kind: row for row in cluster_centres(rows.repartition(3), ["kind"], ["x", "y"], 3, 1e-3).collect()}

@@ -53,8 +53,8 @@ def test_volume_is_held_against_the_median_of_the_week_before(spark):
 
 def test_doubled_and_halved_files_are_the_only_ones_flagged(spark):
     pings, doubled, halved = read_table(spark, data_dir("sf0.1"), "pings"), "2021-03-02", "2021-03-08"
-    spoiled = pings.where((F.col("dd") != halved) | (F.hash("sign", "time") < 0)).union(pings.where(F.col("dd") == doubled))
-    days = feed_volume_drift(spoiled).collect()
+    thinned = pings.where((F.col("dd") != halved) | (F.hash("sign", "time") < 0))
+    days = feed_volume_drift(thinned.union(pings.where(F.col("dd") == doubled))).collect()
     flagged = {day.dd: day.verdict for day in days if day.city is None and day.verdict not in ("usual", "unknown")}
     assert flagged == {doubled: "doubled", halved: "drop"}
     assert {day.verdict for day in days if day.dd == doubled and day.pings_num} == {"doubled"}
