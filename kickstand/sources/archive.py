@@ -20,6 +20,9 @@ from kickstand.sources.landing import PING_PATH, WEATHER_PATH, Landing
 from kickstand.sources.literal import literal_rows
 from kickstand.sources.warehouse import days_of
 
+# Fewer lines than these are not worth a task of their own, and more make parts of over about 128 MB.
+_LINES_PER_TASK = range(20_000, 1_000_000)
+
 _PING_PATH = PING_PATH.replace(".", r"\.").format(year=r"(?!0000)(\d{4})", month=r"(\d\d)", date=r"(\1-\2-\d\d)")
 
 
@@ -62,26 +65,25 @@ def current_files(deliveries: DataFrame) -> DataFrame:
     return in_delivery_order(deliveries).where("is_current").select(deliveries.columns)
 
 
-def restore_files(
-    files: DataFrame, lines: DataFrame, folder: Folder, parts: int | None = None, layout: FileFormat = PING_FORMAT
-) -> None:
+def restore_files(files: DataFrame, lines: DataFrame, folder: Folder, layout: FileFormat = PING_FORMAT) -> None:
     """Write archived files back as text, each at its `path` in a folder that does not hold it yet.
 
-    So that no task has to write a whole day, a file comes back as a folder of `parts` parts, by default one
-    per core, that each begin with its header. The loaders read both forms alike. `layout` tells how often
-    the header is written, and whether lines end in LF or CRLF.
+    So that no task has to write a whole day, a file comes back as a folder of parts that each begin with its header.
+    The loaders read both forms alike. `layout` tells how often the header is written, and whether lines end in LF or
+    in CRLF.
     """
     spark = folder.spark
-    parts = parts or spark.sparkContext.defaultParallelism
     listing = files.select("file_id", "path", "header").collect()
+    lines = lines.where(F.col("file_id").isin([file.file_id for file in listing]))
+    lines_num, cores = lines.count(), spark.sparkContext.defaultParallelism
+    parts = max(min(lines_num // _LINES_PER_TASK.start, cores - 1), lines_num // _LINES_PER_TASK.stop) + 1
     unfinished = f"_restoring-{uuid.uuid4().hex}"
 
     headers = [(file.file_id, file.header) for file in listing]
     headers = literal_rows(spark, headers * layout.header_lines, "file_id bigint, line string")
     headers = headers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     (
-        lines.where(F.col("file_id").isin([file.file_id for file in listing]))
-        .withColumn("part", F.pmod(F.hash("line_id"), F.lit(parts)))
+        lines.withColumn("part", F.pmod(F.hash("line_id"), F.lit(parts)))
         .unionByName(headers, allowMissingColumns=True)
         .withColumn("line", RestoredLanding.as_restored(F.col("line")))
         .repartitionById(parts, "part")
@@ -117,7 +119,7 @@ def restore_landing(spark: SparkSession, data_dir: str, days: Sequence[str] = ()
     def restore_weather() -> None:
         if weather:
             lines = read_table(spark, data_dir, "weather_lines")
-            restore_files(weather_deliveries(current), lines, landing.folder, parts=1)
+            restore_files(weather_deliveries(current), lines, landing.folder)
 
     concurrently(spark, restore_pings, restore_weather)
     return landing
