@@ -57,19 +57,17 @@ class Folder:
         """Whether a subfolder holds anything that Spark would read, without going through it all."""
         return self.exists(name) and any(self._entries(name))
 
+    def files(self, name: str) -> Iterator[str]:
+        """Yield the files that Spark would read in and below a subfolder."""
+        return (file for file, _ in self._walk(name))
+
     def file_sizes(self, name: str) -> list[int]:
-        """Return the bytes of each file that Spark would read in and below a subfolder."""
-        sizes = []
-        for entry in (f"{name}/{entry}" for entry in self.list(name)):
-            status = self._fs.getFileStatus(self._locate(entry))
-            sizes += self.file_sizes(entry) if status.isDirectory() else [status.getLen()]
-        return sizes
-
-    def write_nothing(self, name: str) -> None:
-        """Overwrite a subfolder of Parquet files with no rows."""
-        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value WHERE false")
-        # Without partitions, Spark would leave a file that holds just this schema.
-        nothing.write.partitionBy("part").parquet(self.path_of(name), mode="overwrite")
+        """Return the bytes of each of those files."""
+        return [status.getLen() for _, status in self._walk(name)]
+
+    def delete(self, name: str) -> None:
+        """Delete a subfolder. This is only for those that the calling process has written itself."""
+        self._fs.delete(self._locate(name), True)
 
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
@@ -112,8 +110,15 @@ class Folder:
             raise
 
     def _entries(self, name: str) -> Iterator[str]:
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._locate(name)))
-        return (entry for entry in entries if not entry.startswith(("_", ".")))
+        return (entry for entry, _ in self._statuses(name))
+
+    def _statuses(self, name: str) -> Iterator[tuple[str, Any]]:
+        named = ((status.getPath().getName(), status) for status in self._fs.listStatus(self._locate(name)))
+        return ((entry, status) for entry, status in named if not entry.startswith(("_", ".")))
+
+    def _walk(self, name: str) -> Iterator[tuple[str, Any]]:
+        for entry, status in self._statuses(name):
+            yield from self._walk(f"{name}/{entry}") if status.isDirectory() else [(f"{name}/{entry}", status)]
 
     def _locate(self, name: str = ""):
         return self._path_class(self.path_of(name))

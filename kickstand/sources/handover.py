@@ -1,28 +1,38 @@
 """Changing a folder of Parquet files all at once, wherever the writer may be killed.
 
 New files are written aside. One small note then declares them current and names the subfolders that they outdate.
-Before that note nothing has changed, and writing aside again discards the partial files. After it readers get the
-new state, and any later writer can finish overwriting the outdated subfolders and moving the new files in.
+Before that note nothing has changed, and the next write discards the partial files. After it readers get the new
+state, and any later writer can finish taking the outdated subfolders out and moving the new ones in.
+
+A process deletes only what it wrote itself. Whatever else it has to take out is kept, unread, under `_retired`.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from kickstand.session import concurrently
 from kickstand.sources.folder import Folder
 
+RETIRED = "_retired"
+
+# Spark puts the id of a write into the names of all its files. These are the ids of this process's writes.
+_OWN_WRITES: set[str] = set()
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 class Handover:
     """The changes to a folder of one kind, which only one process at a time may make."""
 
     def __init__(self, folder: Folder, kind: str):
         self._folder = folder
-        self._aside, self._note = f"_{kind}", f"_{kind}.json"
+        self._attempts, self._note = f"_{kind}", f"_{kind}.json"
+        self._aside: str | None = None
 
     @property
     def facts(self) -> dict[str, Any]:
@@ -30,57 +40,83 @@ class Handover:
         return self._read_note()["facts"]
 
     def write_aside(self, rows: DataFrame, *partitions: str, add: bool = False) -> list[str]:
-        """Write rows where nobody reads them yet, and return the top subfolders written so far.
+        """Write rows where nobody reads them yet, and return the top subfolders that this made.
 
-        With `add` they join the rows just written aside. Otherwise whatever an earlier attempt left is overwritten.
+        With `add` they join the rows just written aside, under other values of the first partition column.
         """
-        self.finish()
-        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy(*partitions)
-        writer.parquet(self._folder.path_of(self._aside), mode="append" if add else "overwrite")
-        return self._folder.list(self._aside)
+        if not add:
+            self.finish()
+            for attempt in self._folder.list(self._attempts):
+                self._discard_attempt(f"{self._attempts}/{attempt}")
+            _OWN_WRITES.add(attempt := str(uuid.uuid4()))
+            self._aside = f"{self._attempts}/{attempt}"
+        earlier = self._folder.list(self._aside)
+        writer = rows.write.option("maxRecordsPerFile", 0).partitionBy(*partitions)
+        writer.parquet(self._folder.path_of(self._aside), mode="append")
+        written = [name for name in self._folder.list(self._aside) if name not in earlier]
+        if written:
+            _OWN_WRITES.update(_write_ids(next(self._folder.files(f"{self._aside}/{written[0]}"))))
+        return written
 
     def publish(self, outdated: Iterable[str] = (), **facts: Any) -> None:
         """Make the files written aside current, in place of all that the `outdated` subfolders hold."""
-        self._write_note([name for name in outdated if self._folder.has_entries(name)], facts)
+        note = {"aside": self._aside, "outdated": list(filter(self._folder.exists, outdated)), "facts": facts}
+        self._folder.write_note(self._note, note)
         self.finish()
 
     def finish(self) -> None:
         """Put the files of a published change in their places, if that is still to be done."""
         note = self._read_note()
-        if note["outdated"] is None:
+        if note["aside"] is None:
             return
         if note["outdated"]:
-            concurrently(self._folder.spark, *(partial(self._folder.write_nothing, name) for name in note["outdated"]))
-            self._write_note([], note["facts"])
-        for name in self._folder.list(self._aside):
-            self._move_in(name)
-        self._write_note(None, note["facts"])
+            for name in filter(self._folder.exists, note["outdated"]):
+                self._take_out(name, self._folder.has_entries(name) and all(map(_is_own, self._folder.files(name))))
+            self._folder.write_note(self._note, note | {"outdated": []})
+        for name in self._folder.list(note["aside"]):
+            self._move_in(note["aside"], name)
+        self._folder.write_note(self._note, note | {"aside": None, "outdated": []})
+        self._discard_attempt(note["aside"])
 
     def current(self, stored: list[str], choose: Callable[[Folder], list[str]]) -> list[str]:
         """Correct a list of subfolders to read for an unfinished change. `choose` picks their like among its files."""
-        outdated = self._read_note()["outdated"]
-        if outdated is None:
+        note = self._read_note()
+        if note["aside"] is None:
             return stored
 
         def still_valid(name: str) -> Iterator[str]:
-            if any(other.startswith(f"{name}/") for other in outdated):
+            if any(other.startswith(f"{name}/") for other in note["outdated"]):
                 for entry in self._folder.list(name):
                     yield from still_valid(f"{name}/{entry}")
-            elif name not in outdated:
+            elif name not in note["outdated"]:
                 yield name
 
-        waiting = [f"{self._aside}/{name}" for name in choose(self._folder.subfolder(self._aside))]
+        waiting = [f"{note['aside']}/{name}" for name in choose(self._folder.subfolder(note["aside"]))]
         return [valid for name in stored for valid in still_valid(name)] + waiting
 
-    def _move_in(self, name: str) -> None:
-        if self._folder.is_folder(name):
-            for entry in self._folder.list(f"{self._aside}/{name}"):
-                self._move_in(f"{name}/{entry}")
-        elif not self._folder.exists(name):
-            self._folder.move(f"{self._aside}/{name}", name)
+    def _move_in(self, aside: str, name: str) -> None:
+        if not self._folder.exists(name):
+            self._folder.move(f"{aside}/{name}", name)
+        elif self._folder.is_folder(name):
+            for entry in self._folder.list(f"{aside}/{name}"):
+                self._move_in(aside, f"{name}/{entry}")
+
+    def _discard_attempt(self, name: str) -> None:
+        self._take_out(name, _is_own(name))
+
+    def _take_out(self, name: str, is_own: bool) -> None:
+        if is_own:
+            self._folder.delete(name)
+        else:
+            self._folder.move(name, f"{RETIRED}/{datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}/{name}")
 
     def _read_note(self) -> dict[str, Any]:
-        return self._folder.read_note(self._note, {"outdated": None, "facts": {}})
+        return self._folder.read_note(self._note, {"aside": None, "outdated": [], "facts": {}})
+
+
+def _write_ids(name: str) -> list[str]:
+    return _WRITE_ID.findall(name.rpartition("/")[2])
+
 
-    def _write_note(self, outdated: list[str] | None, facts: dict[str, Any]) -> None:
-        self._folder.write_note(self._note, {"outdated": outdated, "facts": facts})
+def _is_own(name: str) -> bool:
+    return not _OWN_WRITES.isdisjoint(_write_ids(name))

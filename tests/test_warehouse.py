@@ -12,7 +12,7 @@ from kickstand.plans.gate import EmptyTableError, check_tables
 from kickstand.plans.tables import REFUSE_DAY, REPORT, DayCheck, store_trips
 from kickstand.schemas import MOBILITY_STAGING, MOBILITY_TRIPS, WEATHER
 from kickstand.sources.folder import Folder
-from kickstand.sources.handover import Handover
+from kickstand.sources.handover import RETIRED, Handover
 from kickstand.sources.warehouse import Warehouse, as_changes
 from tests.awkward import ODD_DAYS
 from tests.support import DAY, bag, frame, killed_at, parquet_files, ping
@@ -22,8 +22,8 @@ NEXT_DAY = "2021-03-02"
 # Every point of a write at which the application can die, and whether the write has taken effect by then.
 KILLS = {
     "before the note": ("write_note", 1, False),
-    "before clearing": ("write_nothing", 1, True),
-    "amid clearing": ("write_nothing", 2, True),
+    "before clearing": ("delete", 1, True),
+    "amid clearing": ("delete", 2, True),
     "after clearing": ("write_note", 2, True),
     "amid moving": ("move", 2, True),
     "before the last note": ("write_note", 3, True),
@@ -120,13 +120,19 @@ def test_killed_write_has_happened_entirely_or_not_at_all(spark, staging, moment
     assert not any(file.startswith("_") for file in parquet_files(staging.folder.path))
 
 
-def test_files_of_a_write_that_was_killed_halfway_are_never_read_and_then_discarded(spark, staging):
+def test_files_of_other_processes_are_retired_but_never_deleted(spark, staging, monkeypatch):
     # This is what a task leaves when it dies with the application. Its content is made up.
-    partial = Path(staging.folder.path, f"_replace/_temporary/0/task/day={DAY}/part-0.parquet")
+    partial = Path(staging.folder.path, f"_replace/killed/_temporary/0/task/day={DAY}/part-0.parquet")
     partial.parent.mkdir(parents=True)
     partial.write_bytes(b"PAR1")
-    staging.replace(staging.read([DAY]).limit(1), [DAY])
-    assert (staging.read().count(), partial.exists()) == (2, False)
+    theirs = set(parquet_files(staging.folder.path))
+    monkeypatch.setattr("kickstand.sources.handover._OWN_WRITES", set())
+    for sign in "BC":
+        staging.replace(frame(spark, [ping(sign=sign)]))
+
+    assert bag(staging.read(), "sign") == bag(spark.read.parquet(staging.folder.path), "sign") == {("C",): 1}
+    assert {file.partition("/")[2] for file in parquet_files(staging.folder.path_of(RETIRED))} == theirs
+    assert len(parquet_files(staging.folder.path)) == len(theirs) + 1
 
 
 @pytest.mark.parametrize("kept_bytes", [0, 9])
