@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kickstand.operators.crowds import join_lookup
 from kickstand.reports.places import CELL, ride_routes
 from kickstand.schemas import CITY
-from kickstand.session import materialize
+from kickstand.session import materialize, release
 
 # Why a district wants to merge. A city follows only the strongest reason that any of its districts has.
 _RAISES_MODULARITY, _KEEPS_TOO_FEW, _CITY_KEEPS_TOO_FEW = 3, 2, 1
@@ -34,10 +34,11 @@ def flow_districts(rides: DataFrame, min_staying: float = 0.6) -> DataFrame:
     cells = links.groupBy(*CITY, F.col("a").alias("cell")).agg(F.sum("rides").alias("size"))
     cities_num = routes.select(*CITY).distinct().count()
 
-    members = cells.withColumn("a", F.col("cell"))
+    members = materialize(cells.withColumn("a", F.col("cell")), "cells")
     while (mergers := _mergers(links, min_staying, cities_num)) is not None:
-        links = materialize(_added_up(_renamed(_renamed(links, mergers, "a"), mergers, "b")), "links")
+        earlier, links = links, materialize(_added_up(_renamed(_renamed(links, mergers, "a"), mergers, "b")), "links")
         members = _renamed(members, mergers, "a")
+        release(earlier)
     return _count_rides(routes, materialize(members, "districts"))
 
 
@@ -79,7 +80,9 @@ def _mergers(links: DataFrame, min_staying: float, cities_num: int) -> DataFrame
     picks = materialize(join_lookup(choices, cities, CITY, lookup_rows=cities_num).where(is_due), "picks")
     onward = _renamed(picks.withColumn("next", F.col("b")), picks, "next")
     returning = _renamed(onward.withColumn("after_next", F.col("next")), picks, "after_next").where("after_next = b")
-    return materialize(returning.select(*CITY, "a", F.least("b", "next").alias("b")), "mergers")
+    mergers = materialize(returning.select(*CITY, "a", F.least("b", "next").alias("b")), "mergers")
+    release(choices, picks)
+    return mergers
 
 
 def _choices(links: DataFrame, min_staying: float, cities_num: int) -> DataFrame:

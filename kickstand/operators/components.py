@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.session import materialize
+from kickstand.session import materialize, release
 
 # A task labels one tile of the grid, so it never holds more than about the square of this many cells.
 TILE_CELLS = 512
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     links = materialize(links.where("node != root").distinct(), "components")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        earlier, links = links, materialize(_small_star(_large_star(links)), "components")
+        release(earlier)
     return links
 
 

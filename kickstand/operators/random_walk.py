@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.session import materialize
+from kickstand.session import materialize, release
 
 # A graph with more edges than this is iterated with joins instead of in one task.
 EDGES_PER_TASK = 2_000_000
@@ -69,11 +69,14 @@ def _shares_by_joins(edges: DataFrame, groups: Sequence[str], damping: float, st
     cells = moves.select(origin).union(moves.select(*groups, *_TO)).distinct()
     visits = restarts = materialize(cells.withColumn("visits", F.lit(1.0)), "walk-cells")
 
+    stored = []
     for step in range(1, steps + 1):
         inflow = moves.join(visits, origin).select(*groups, *_TO, F.col("chance") * F.col("visits"))
         visits = restarts.union(inflow).groupBy(origin).agg(F.sum("visits").alias("visits"))
         if step % _STEPS_PER_WRITE == 0 or step == steps:
             visits = materialize(visits, "walk-visits")
+            release(*stored)
+            stored = [visits]
 
     totals = visits.groupBy(*groups).agg(F.sum("visits").alias("total"))
     shares = visits.join(totals, list(groups)).select(*origin, (F.col("visits") / F.col("total")).alias("share"))

@@ -8,13 +8,17 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ACTIONS_AT_ONCE = 16
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,7 +69,16 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _MATERIALIZED[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind results of `materialize`, which must not be read again. Loops use this as they go."""
+    for rows in stored:
+        parent, _, name = _MATERIALIZED.pop(rows).rpartition("/")
+        Folder(rows.sparkSession, parent).delete(name)
 
 
 @contextmanager

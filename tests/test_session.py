@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from kickstand.session import SHARED_FOLDER_SETTING, concurrently, materialize, shared_folder
+from kickstand.session import SHARED_FOLDER_SETTING, concurrently, materialize, release, shared_folder
 
 
 @pytest.fixture
@@ -42,3 +42,12 @@ def test_error_is_raised_only_once_the_other_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, slow_write)
     assert finished
+
+
+def test_only_stored_results_can_be_released(session, tmp_path):
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    first, second = (materialize(session.range(size), "numbers") for size in (2, 3))
+    release(first)
+    with pytest.raises(KeyError):
+        release(session.read.parquet(*second.inputFiles()))
+    assert (len(list(tmp_path.glob("kickstand/*"))), second.count()) == (1, 3)
