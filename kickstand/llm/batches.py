@@ -8,11 +8,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Kernels build arrays many times the size of their texts, so they see about this much at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+
+# What a row counts beside its text, so that empty texts fill a slice too.
+_ROW_BYTES = 32
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(text: Column, kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -24,10 +30,28 @@ def map_texts(text: Column, kernel: Callable[[pa.Array], pa.Array], result_type:
     return F.arrow_udf(apply, result_type)(F.coalesce(text, F.lit("")))
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for functions that need their memory for themselves.
+
+    Spark's batches hold up to 64 MB, and several copies of one are alive on its way to Python. This lowers the
+    session's limit, unless it has been set.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def sliced(texts: pa.Array, limit: int = SLICE_BYTES) -> list[pa.Array]:
     """Cut texts into one or more slices of `limit` bytes plus one text at most."""
-    cuts = np.flatnonzero(np.diff(bounds_of(_weights(texts))[:-1] // limit)) + 1
-    return [texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    return [texts[part] for part in slices(pc.binary_length(texts).to_numpy(), limit)]
+
+
+def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
+    """Return where `sliced` cuts texts of the given sizes."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes + _ROW_BYTES)[:-1] // limit)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
 def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -35,7 +59,7 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table
     held, room = [], limit
     for batch in batches:
         while batch.num_rows:
-            ends = np.cumsum(_weights(batch["text"]))
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
             taken = min(np.searchsorted(ends, room) + 1, len(ends))
             held.append(batch[:taken])
             batch, room = batch[taken:], room - ends[taken - 1]
@@ -69,8 +93,3 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Return one struct per position of the equally long fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _weights(texts: pa.Array) -> np.ndarray:
-    """The bytes of each text and a few for its row, so that empty texts fill a slice too."""
-    return pc.binary_length(texts).to_numpy().astype(np.int64) + 32

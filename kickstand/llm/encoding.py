@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from kickstand.llm.batches import raw_bytes, sliced, split_words
 
 _ID = np.dtype("<i4")
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 3 << 20
 _REMEMBERED_STRINGS = 1_000_000
 _STRINGS_PER_CALL = 500
 
@@ -46,17 +46,18 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        id_bytes = self._id_bytes(tokenizer)
+        raw_ids = self._raw_ids(tokenizer)
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            data, bounds = id_bytes(texts)
+            data, bounds = raw_ids(texts)
             bounds = bounds // _ID.itemsize
             ids = np.insert(data.view(_ID), bounds[1:], self._end_id)
+            pa.default_memory_pool().release_unused()
             return pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), ids)
 
         return lambda texts: pa.concat_arrays([encode(part) for part in sliced(texts, _SLICE_BYTES)])
 
-    def _id_bytes(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    def _raw_ids(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """Return a function that gives the bytes of all ids of some texts, and the bounds between the texts."""
         return lambda texts: raw_bytes(_in_calls(_encode_each, tokenizer, texts, 16))
 
@@ -67,7 +68,7 @@ class WordEncoder(Encoder):
     It suits tokenizers that ignore case and white space, split letters from punctuation, and mark the ends of words.
     """
 
-    def _id_bytes(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    def _raw_ids(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         if not suffix:
             raise ValueError("The tokenizer does not mark the ends of words. Use Encoder for it.")
@@ -75,13 +76,15 @@ class WordEncoder(Encoder):
 
         def encode_together(tokenizer: Tokenizer, stems: list[str]) -> pa.Array:
             ids = np.array(tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, _ID)
-            bounds = np.append(0, np.flatnonzero(ends_word[ids]) + 1) * _ID.itemsize
-            return pa.Array.from_buffers(pa.large_binary(), len(stems), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+            bounds = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+            if len(bounds) != len(stems) + 1:
+                raise ValueError("The tokenizer splits runs of letters. Use Encoder for it.")
+            return id_bytes(ids, bounds)
 
         stem_ids = _Memo(lambda stems: _in_calls(encode_together, tokenizer, stems))
         rest_ids = _Memo(lambda rests: _in_calls(_encode_each, tokenizer, rests))
 
-        def id_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def raw_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words, owners = split_words(texts)
             words = words.dictionary_encode()
             stems, rests = pc.extract_regex(words.dictionary, _STEM_AND_REST).flatten()
@@ -93,7 +96,13 @@ class WordEncoder(Encoder):
             data, bounds = raw_bytes(ids.take(words.indices))
             return data, bounds[np.searchsorted(owners, np.arange(len(texts) + 1))]
 
-        return id_bytes
+        return raw_ids
+
+
+def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Return the ids between each two bounds as the bytes of little-endian 32-bit integers, without copying them."""
+    buffers = bounds.astype(np.int64) * _ID.itemsize, ids.astype(_ID, copy=False)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 def ids_crc32(ids: Column) -> Column:

@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.batches import gathered
+from kickstand.llm.batches import gathered, map_batches
 from kickstand.llm.corpus import whole_text
-from kickstand.llm.encoding import Encoder
+from kickstand.llm.encoding import Encoder, id_bytes
 
 SEQUENCE_TOKENS = 4096
 
@@ -27,7 +27,7 @@ ATTENTION_COST = 1 / (6 * 2048)
 # So much text is packed together, which leaves less than one sequence of padding in about a thousand.
 POOL_BYTES = 12 << 20
 
-_PIECES = "doc_id bigint, row_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids array<int>"
+_PIECES = "doc_id bigint, row_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 def pack_documents(
@@ -39,6 +39,7 @@ def pack_documents(
 ) -> DataFrame:
     """Return one row per piece: `doc_id`, `row_id`, `start`, `doc_tokens`, `sequence_id`, `offset` and `ids`.
 
+    The ids are the bytes of little-endian 32-bit integers, which a data loader can use as they are.
     Every id of every row lies in exactly one piece, `start` ids into its document and `offset` ids into its sequence.
     A null or empty text is just the end id. Repeated rows are each packed, and `row_id` tells them apart. Sequence
     and row ids are unique but not consecutive. Nothing is shuffled: a partition's documents are packed among
@@ -60,13 +61,13 @@ def pack_documents(
                 "doc_tokens": lengths[rows],
                 "sequence_id": first_sequence + sequences,
                 "offset": offsets,
-                "ids": pa.ListArray.from_arrays(np.append(bounds[rows] + starts, bounds[-1]), ids.values),
+                "ids": id_bytes(ids.values.to_numpy(), np.append(bounds[rows] + starts, bounds[-1])).cast(pa.binary()),
             }
             yield from pa.table(pieces).to_batches(1000)
             first_row, first_sequence = first_row + len(pool), first_sequence + sequences.max() + 1
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    return texts.sortWithinPartitions(F.xxhash64("doc_id"), "text").mapInArrow(pack, _PIECES)
+    return map_batches(texts.sortWithinPartitions(F.xxhash64("doc_id"), "text"), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -74,15 +75,16 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_
 
     A sequence is padded to `capacity` unless its length is a power of two.
     """
-    ordered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
-    joined = ordered.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("offsets"))
-    length = F.size("ids")
-    padding = F.array_repeat(F.lit(pad_id), F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length))
-    return joined.select(
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    length = (F.octet_length("ids") / 4).cast("int")
+    missing = F.when(F.bit_count(length) == 1, 0).otherwise(capacity - length)
+    sequences = pieces.groupBy("sequence_id").agg(ordered).withColumn("ids", ids)
+    return sequences.select(
         "sequence_id",
-        F.concat("ids", padding).alias("ids"),
+        F.concat("ids", F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing))).alias("ids"),
         length.alias("n_tokens"),
-        F.col("offsets").alias("piece_offsets"),
+        F.col("pieces.offset").alias("piece_offsets"),
     )
 
 

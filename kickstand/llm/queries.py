@@ -79,7 +79,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return packing_report(read_documents(spark, data_dir))
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,17 +113,18 @@ def corpus_encoder() -> Encoder:
     return WordEncoder(tokenizer_file(VOCABULARY), END_ID)
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Pack documents, and give each piece's length and checksum in place of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, and give each piece's length and checksum beside its ids."""
     return pack_documents(docs, corpus_encoder()).select(
         "doc_id",
         "start",
-        F.size("ids").cast("bigint").alias("length"),
-        ids_crc32(F.col("ids")).alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
         "row_id",
+        "ids",
     )
 
 

@@ -59,7 +59,7 @@ def test_sequences_unpack_to_the_documents(spark):
     for piece in pieces:
         own, sequence = unpacked[piece.row_id, piece.doc_id, piece.doc_tokens], sequences[piece.sequence_id]
         assert piece.start == len(own) and piece.offset in sequence.piece_offsets
-        own += sequence.ids[piece.offset : piece.offset + len(piece.ids)]
+        own += np.frombuffer(sequence.ids, "<u4", len(piece.ids) // 4, 4 * piece.offset).tolist()
     expected = Counter((row[0], len(token_ids(row[1])), *token_ids(row[1])) for row in rows)
     assert Counter((*key[1:], *ids) for key, ids in unpacked.items()) == expected
     assert sum(row.n_tokens for row in sequences.values()) > 0.99 * 128 * len(sequences)
@@ -67,6 +67,9 @@ def test_sequences_unpack_to_the_documents(spark):
 
 
 def test_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
-    pieces = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
-    sequences = assemble_sequences(frame(spark, pieces, "sequence_id bigint, offset bigint, ids array<int>"), 0, 8)
-    assert [row.ids for row in sorted(sequences.collect())] == [[5, 6, 7, 0, 0, 0, 0, 0], [1, 2, 3, 4]]
+    def packed(*ids: int) -> bytes:
+        return np.array(ids, "<u4").tobytes()
+
+    pieces = [(0, 2, packed(7)), (0, 0, packed(5, 6)), (1, 0, packed(1, 2, 3, 4))]
+    sequences = assemble_sequences(frame(spark, pieces, "sequence_id bigint, offset bigint, ids binary"), 300, 6)
+    assert [row.ids for row in sorted(sequences.collect())] == [packed(5, 6, 7, 300, 300, 300), packed(1, 2, 3, 4)]
