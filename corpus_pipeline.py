@@ -13,7 +13,7 @@ from kickstand.llm.corpus import read_documents
 from kickstand.llm.exact import drop_exact_duplicates
 from kickstand.llm.language import keep_identified
 from kickstand.llm.mixing import mix_documents
-from kickstand.llm.queries import TRAINING_MIX, corpus_language_model, packing_report
+from kickstand.llm.queries import TRAINING_MIX, corpus_language_model, training_pieces
 from kickstand.llm.simhash import drop_near_duplicates
 from kickstand.session import materialize
 
@@ -42,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of the training sequences. A document that the mix repeats is packed each time."""
-    return packing_report(docs)
+    """Return the pieces of the training sequences with their ids. A document is packed as often as the mix has it."""
+    return training_pieces(docs)
 
 
 STAGES = [
