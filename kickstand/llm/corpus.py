@@ -58,7 +58,11 @@ def whole_row(docs: DataFrame) -> Column:
 
 def attach_documents(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each row of `chosen` the struct `document` that its `row_key` stands for."""
-    return chosen.join(docs.select(row_key(docs), whole_row(docs)).dropDuplicates(["row_key"]), "row_key")
+    # Plain columns let the join use the shuffle that drops the repeated rows. A struct would cost a second one.
+    keys = {f"key_{name}": F.col(f"row_key.{name}") for name in ("is_unnamed", "text_hash", "others_hash")}
+    keys["key_id"] = F.coalesce("row_key.doc_id", F.lit(0))
+    distinct = docs.select(row_key(docs), whole_row(docs)).withColumns(keys).drop("row_key").dropDuplicates(list(keys))
+    return chosen.withColumns(keys).join(distinct, list(keys)).drop(*keys)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread: str) -> DataFrame:

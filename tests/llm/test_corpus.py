@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kickstand.llm.batches import gathered, raw_bytes, sliced, split_words
-from kickstand.llm.corpus import ROWS_PER_SALT, join_groups
-from tests.llm.support import words
+from kickstand.llm.corpus import ROWS_PER_SALT, attach_documents, join_groups, row_key
+from kickstand.session import materialize
+from tests.llm.support import ODD_ROWS, documents, plan_of, words
+from tests.support import bag
 
 TEXTS = st.lists(st.text("ab \t\n\v\f\r\x1c\x85\u00a0é", max_size=40), max_size=12)
 
@@ -47,3 +49,12 @@ def test_group_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     loads = tasks.agg(F.count("*"), F.count_if(F.col("members") == size), F.count_if(F.isnull("members"))).collect()
     assert [sum(load[column] for load in loads) for column in (1, 2, 3)] == [3 * size, size, 1]
     assert max(load[1] for load in loads) < 1.3 * 3 * size / 8
+
+
+def test_documents_are_shuffled_once_on_their_way_to_the_chosen_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = materialize(documents(session, ODD_ROWS), "docs")
+    attached = attach_documents(materialize(docs.select(row_key(docs)), "keys"), docs).select("document.*")
+    assert plan_of(attached).count("Exchange") == 2
+    assert bag(attached) == bag(docs)
