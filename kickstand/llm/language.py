@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm import gru
@@ -92,7 +92,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         cuts = np.union1d(bounds, np.flatnonzero(np.diff(labels)) + 1)
         starts, ends = cuts[:-1], cuts[1:]
         origins = bounds[np.searchsorted(bounds, starts, "right") - 1]
-        runs = struct_of(start=starts - origins, end=ends - origins, lang=pa.array(model.languages).take(labels[starts]))
+        names = pa.array(model.languages).take(labels[starts])
+        runs = struct_of(start=starts - origins, end=ends - origins, lang=names)
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), runs)
 
     spans = map_texts(F.col("text"), find_runs, "array<struct<start: bigint, end: bigint, lang: string>>")
@@ -120,13 +121,15 @@ def _has_letter() -> Column:
 def _even_sample(drawn: DataFrame, size: int) -> DataFrame:
     """Take distinct rows from the languages in turn, each language's in the order of their random `draw`.
 
-    A language is ranked in separate lanes of few places each, which lets Spark cut them short before the shuffle.
+    A draw, scaled by its language's number of texts, tells a row's place in that order closely enough. So nothing is
+    ranked, and only rows that stand a chance leave their task.
     """
-    places = 128
-    lane = F.pmod("draw", F.lit(2 * size // places + 1))
-    ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang", lane).orderBy("draw")))
-    leading = ranked.where(F.col("place") <= places).groupBy(*drawn.columns).agg(F.min("place").alias("place"))
-    return leading.orderBy("place", "draw", "lang").limit(size)
+    texts_num = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).collect())
+    if not texts_num:
+        return drawn
+    population = F.map_from_arrays(F.lit(list(texts_num)), F.lit(list(texts_num.values())))[F.col("lang")]
+    place = (F.col("draw") / 2.0**64 + 0.5) * population
+    return drawn.where(place <= size).distinct().orderBy(place, "lang").limit(size)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
