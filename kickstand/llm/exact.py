@@ -62,8 +62,8 @@ def misra_gries(items: DataFrame, counters: int) -> DataFrame:
     summaries = items.groupBy("chunk", "digest").count().withColumn("count", lowered).where("count > 0")
     while chunks > 1:
         chunks = -(-chunks // _SUMMARIES_PER_MERGE)
-        merged = summaries.groupBy((F.col("chunk") % chunks).alias("chunk"), "digest").agg(F.sum("count").alias("count"))
-        summaries = merged.withColumn("count", lowered).where("count > 0")
+        merged = summaries.groupBy((F.col("chunk") % chunks).alias("chunk"), "digest")
+        summaries = merged.agg(F.sum("count").alias("count")).withColumn("count", lowered).where("count > 0")
     return summaries.select("digest", "count")
 
 

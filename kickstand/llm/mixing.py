@@ -124,9 +124,9 @@ def _draw(docs: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)))
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("size") / 2
-    block = F.least(F.floor(middle / F.col("target") * F.col("quota")), F.col("quota") - 1)
+    block = F.least(F.floor(middle / F.col("target") * F.col("quota")), F.col("quota") - 1).alias("block")
     laid = _end_to_end(rows.where("size > 0"), recipe.seed).withColumn("epoch", epochs)
-    taken = laid.where(middle < F.col("target")).select("serial", "row_key", "epoch", "source_index", block.alias("block"))
+    taken = laid.where(middle < F.col("target")).select("serial", "row_key", "epoch", "source_index", block)
     return rows, taken.join(_deal_blocks(spark, sources, plan["quota"].to_numpy(), recipe), ["source_index", "block"])
 
 
@@ -138,7 +138,8 @@ def _plan_sources(sized: DataFrame, recipe: Recipe) -> pa.Table:
         raise ValueError(f"A mix can have at most {MAX_SOURCES:,} sources. Group them first.")
     names, sizes = totals["source"].to_pylist(), totals["size"].to_pylist()
     by_name = recipe.weights if isinstance(recipe.weights, Mapping) else dict(zip(names, cycle(recipe.weights)))
-    targets = np.array(capped_targets(sizes, [by_name.get(name, 0) for name in names], recipe.budget, recipe.max_epochs))
+    weights = [by_name.get(name, 0) for name in names]
+    targets = np.array(capped_targets(sizes, weights, recipe.budget, recipe.max_epochs))
     quotas = np.ceil(targets / max(recipe.block_words, targets.sum() / _MOST_BLOCKS)).astype(np.int64)
 
     starts, shifts = np.random.default_rng(recipe.seed).integers(quotas + 1, size=(2, len(quotas)))

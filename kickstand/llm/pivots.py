@@ -41,7 +41,8 @@ def near_links(
 
     def link(rows: pa.Table) -> pa.Table:
         values, masks = (rows[name].to_numpy().view(np.uint64) for name in ("fingerprint", "mask"))
-        return pa.table([ends.view(np.int64) for ends in _link_buckets(values, masks, references, max_bits)], ["a", "b"])
+        linked, roots = _link_buckets(values, masks, references, max_bits)
+        return pa.table({"a": linked.view(np.int64), "b": roots.view(np.int64)})
 
     # With more rows than 2 ** max_bits, a bucket is sure to have enough free bits to be cut by.
     buckets = _bounded_buckets(fingerprints.select("fingerprint"), max_bits, max(bucket_rows, 2**max_bits))

@@ -77,7 +77,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], list(_OCCURRENCES))
 
     schema = ", ".join(f"{name} bigint" for name in _OCCURRENCES)
-    tokens = pages.select("host", "page", "text").mapInArrow(list_tokens, schema).groupBy("host", "token", "role", "prose")
+    occurrences = pages.select("host", "page", "text").mapInArrow(list_tokens, schema)
+    tokens = occurrences.groupBy("host", "token", "role", "prose")
     # A token's occurrence vector has an entry for each page. The sum of the entries' hashes stands in for it.
     vector = F.sum(F.hash("page", "times")).alias("vector")
     tokens = materialize(tokens.agg(F.count("*").alias("pages"), vector, F.sum("place").alias("place")), "tokens")
@@ -190,7 +191,8 @@ def _outside_furniture(page: Page) -> list[Token]:
         prose[block.role] += block.prose
     prose = _summed_upwards(page, prose)
     cores = _summed_upwards(page, {key: role.tag in ("h1", "main") for key, role in page.roles.items()})
-    wrappers = {key for key, role in page.roles.items() if role.tag in CONTAINERS and cores[key] and 2 * prose[key] > prose[0]}
+    containers = (key for key, role in page.roles.items() if role.tag in CONTAINERS)
+    wrappers = {key for key in containers if cores[key] and 2 * prose[key] > prose[0]}
     furniture = _with_descendants(page, {key for key, role in page.roles.items() if role.is_furniture} - wrappers)
     return [block for block in blocks if block.role not in furniture]
 

@@ -67,7 +67,8 @@ def test_texts_without_letters_are_undetermined(spark, model):
     found = predictions(cluttered(documents(spark, ODD_ROWS)), model)
     assert len(found) == len(ODD_ROWS)
     for text, lang, score in found:
-        assert (lang in SYLLABLES and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in SYLLABLES and 0 < score <= 1) if has_letter else (lang, score) == ("und", 0)
 
 
 def test_filter_keeps_sure_texts_of_wanted_languages_in_one_pass(spark, model):

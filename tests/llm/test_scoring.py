@@ -53,7 +53,8 @@ def test_score_is_the_ratio_of_weighted_probabilities_in_exact_arithmetic(spark)
         trees[prefix].append((context, bit))
 
     def probability(prefix: str, context: bytes, bit: str) -> Fraction:
-        return weighted_probability([*trees[prefix], (context, bit)], depth) / weighted_probability(trees[prefix], depth)
+        seen = trees[prefix]
+        return weighted_probability([*seen, (context, bit)], depth) / weighted_probability(seen, depth)
 
     found = score_documents(texts(spark, values), F.col("doc_id") >= 4, depth).orderBy("doc_id").collect()
     for text, row in zip(values, found, strict=True):
@@ -63,7 +64,7 @@ def test_score_is_the_ratio_of_weighted_probabilities_in_exact_arithmetic(spark)
 
 
 def test_probabilities_of_the_next_byte_add_up_to_one_even_with_huge_counts(spark):
-    grams = [(context << 8 | byte, context**12 * (byte % 7 == context % 7)) for context in (0, 1, 9) for byte in range(256)]
+    grams = [(last << 8 | byte, last**12 * (byte % 7 == last % 7)) for last in (0, 1, 9) for byte in range(256)]
     lengths = code_lengths(frame(spark, grams, "gram bigint, count bigint"), depth=1)
     totals = lengths.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(2, -F.col("bits")))).collect()
     assert [total for _, total in totals] == pytest.approx([1, 1, 1])

@@ -52,7 +52,7 @@ def components(rows: list[tuple]) -> list[tuple]:
 
 
 def test_short_text_is_fingerprinted_by_its_own_hash(spark):
-    (row,) = texts(spark, [" Two\nwÖrds "]).select(fingerprint(F.col("text")), F.xxhash64(F.lit("two wÖrds"))).collect()
+    row = texts(spark, [" Two\nwÖrds "]).select(fingerprint(F.col("text")), F.xxhash64(F.lit("two wÖrds"))).first()
     assert row[0] == row[1]
 
 
