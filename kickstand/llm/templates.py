@@ -119,12 +119,9 @@ def main_text(page: Page, classes: list[dict]) -> str:
     slot = _main_slot(page, weights)
 
     inside = _with_descendants(page, {slot})
-    blocks = [
-        block
-        for block in blocks
-        if (block.role in inside or page.roles[block.role].tag == "h1")
-        and (block.prose or page.roles[block.role].in_article)
-    ]
+    headlines = {key for key, role in page.roles.items() if role.tag == "h1"}
+    wanted = inside if inside & headlines else inside | headlines
+    blocks = [block for block in blocks if block.role in wanted and (block.prose or page.roles[block.role].in_article)]
     # Where the fixed wording outweighs all that is new, the host's pages are copies of one article.
     if sum(block.prose for block in blocks if is_wording(block)) < weights[slot]:
         blocks = [block for block in blocks if not is_wording(block)] or blocks

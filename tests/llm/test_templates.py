@@ -17,6 +17,8 @@ ALONE = {
     "just\n text": "just text",
     "<p>a &amp;lt; b &#233;&#x1F6F4;&nbsp;<b>bo</b>ld < 3<p>two<br>lines": "a &lt; b é🛴 bold < 3\ntwo\nlines",
     "<TITLE>t</TITLE><script>x='</p><p>no'</script><!-- <p>no --><P title='a>b'>yes</P><style>p{": "yes",
+    "<h1>Site</h1><article><h1>Head</h1><p>Body</article>": "Head\nBody",
+    "<h1>Head</h1><article><p>Body</article>": "Head\nBody",
     "<nav>menu</nav><footer>foot</footer>": "",
     "<ul><li>one<li>two</ul></div></p><table><tr><td>abc<td>def<tr><td>g</table><p>a paragraph": (
         "one\ntwo\nabc\ndef\ng\na paragraph"
