@@ -104,7 +104,9 @@ def track_vehicle_state(pings: DataFrame, warehouse: Warehouse, interval: str |
         F.min("time").alias("first_time"),
         F.count("*").alias("pings_num"),
     )
-    return job.start(vehicles.select("sign", "latest.*", "first_time", "pings_num"), upsert, output_mode="update")
+    updates = vehicles.select("sign", "latest.*", "first_time", "pings_num")
+    # Spark fails to cache a batch in the order in which its state store hands it over.
+    return job.start(updates, upsert, prepare=lambda batch: batch.repartition("sign"), output_mode="update")
 
 
 def _per_vehicle(sightings: DataFrame) -> DataFrame:

@@ -36,16 +36,20 @@ class LiveJob:
         return self.warehouse.table(schema).recover()
 
     def start(
-        self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply_batch: Callable[[DataFrame, int], None],
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call `apply_batch` for every batch, read once. After a stop, the unfinished batch comes again unchanged."""
+        """Call `apply_batch` with what `prepare` makes of every batch, computed once.
+
+        After a stop, the unfinished batch comes again unchanged.
+        """
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            if output_mode != "append":
-                # Spark fails to cache a batch that its state store hands over sorted.
-                batch = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
-            with cached(batch):
-                apply_batch(batch, batch_id)
+            with cached(prepare(batch)) as rows:
+                apply_batch(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -74,11 +74,14 @@ def _track_gaps(
     ends = {"first": MOBILITY_STAGING.struct_of(*order), "last": MOBILITY_STAGING.struct_of(*READING)}
     state = job.table(Schema(f"{job.name}_runs", fields(sign="string", dd="string", **ends), day="dd"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        old = Reach(batch, VEHICLE_DAY).within(state)
-        new = merge_runs(old.unionByName(ping_runs(batch, rule, details).drop("pings_num")), VEHICLE_DAY, rule.silence)
+    def condense(batch: DataFrame) -> DataFrame:
+        return ping_runs(batch, rule, details).drop("pings_num")
+
+    def apply_runs(fresh: DataFrame, batch_id: int) -> None:
+        old = Reach(fresh, VEHICLE_DAY).within(state)
+        new = merge_runs(old.unionByName(fresh), VEHICLE_DAY, rule.silence)
         with cached(as_changes(old, new)) as runs:
             gaps = gaps_between(runs, rule, details, keys=(*VEHICLE_DAY, CHANGE))
             job.commit(batch_id, *derive(gaps), (state, runs))
 
-    return job.start(pings.select(*VEHICLE_DAY, *order), apply_batch)
+    return job.start(pings.select(*VEHICLE_DAY, *order), apply_runs, prepare=condense)
