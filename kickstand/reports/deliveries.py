@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.crowds import join_lookup
 from kickstand.operators.frames import union_all
 from kickstand.sources.archive import in_delivery_order, ping_deliveries
 from kickstand.sources.delimited import PING_FORMAT, WEATHER_FORMAT
@@ -14,7 +15,7 @@ def rejected_lines(deliveries: DataFrame, ping_lines: DataFrame, weather_lines:
     """List every line of every delivered file that cannot be loaded, with its leftmost fault."""
     file_days = ping_deliveries(deliveries).select("file_id", "file_day")
     faults = {
-        "ping": PING_FORMAT.faults(ping_lines.join(file_days, "file_id", "left")),
+        "ping": PING_FORMAT.faults(join_lookup(ping_lines, file_days, ["file_id"], "left")),
         "weather": WEATHER_FORMAT.faults(weather_lines),
     }
     return union_all(
