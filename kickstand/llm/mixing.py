@@ -181,4 +181,6 @@ def _deal_blocks(spark: SparkSession, sources: DataFrame, quotas: np.ndarray, re
 
     shares = spark.range(shards).mapInArrow(walk, "shard bigint, source_index bigint, first bigint, last bigint")
     ranks = shares.join(sources, "source_index").withColumn("rank", F.explode(F.sequence("first", "last")))
-    return ranks.selectExpr("int(source_index)", "pmod(rank * stride + shift, quota) AS block", "int(shard)")
+    blocks = ranks.selectExpr("int(source_index)", "pmod(rank * stride + shift, quota) AS block", "int(shard)")
+    # Spark takes the blocks for as few as the shards that they come from, and would broadcast them.
+    return blocks.hint("merge")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand.llm.mixing import Recipe, capped_targets, mix_documents, plan_mix, split_quotas
-from tests.llm.support import ODD_ROWS, cluttered, document, documents, prose, words
+from tests.llm.support import ODD_ROWS, cluttered, document, documents, plan_of, prose, words
 from tests.support import bag
 
 RECIPE = Recipe((5, 2, 1), budget=1.5, max_epochs=2, block_words=40, shard_blocks=200)
@@ -78,3 +79,8 @@ def test_odd_rows_are_planned_and_unnamed_sources_left_out(spark):
     sizes = [len(words(row[1])) for row in ODD_ROWS]
     expected = [(row[0], size, 0 if row[3] == "web" else 3 * size) for row, size in zip(ODD_ROWS, sizes)]
     assert bag(found, "doc_id", "size", "taken") == Counter(expected)
+
+
+def test_blocks_are_not_broadcast_and_no_text_is_shuffled(spark):
+    plan = plan_of(plan_mix(documents(spark, ROWS), RECIPE))
+    assert re.search(r"SortMergeJoin \[source_index#\d+, block#", plan) and "text#" not in plan
