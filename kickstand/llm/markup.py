@@ -28,6 +28,9 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies consent notice popup modal newsletter subscribe search comment comments reply replies".split()
 )
 
+# Those that name a part of an article.
+_CONTENT_NAMES = frozenset("article body caption content entry intro lead paragraph post story summary text".split())
+
 # The open elements that a start tag ends. Any other block ends just a paragraph.
 _ENDED_BY = {
     "li": ("p", "li"),
@@ -46,18 +49,24 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of a name, and the short numbers that tell columns apart. Longer numbers tell articles apart.
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<!\d)(?<!post-)\d\d?(?!\d)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Role(NamedTuple):
-    """What the elements at one path from the root have in common."""
+    """What the elements at one path from the root have in common. Unnamed boxes are told apart by their order."""
 
     parent: int | None
     tag: str
+    names: frozenset[str]
     is_furniture: bool
     in_article: bool
 
+    @property
+    def is_content(self) -> bool:
+        return not self.names.isdisjoint(_CONTENT_NAMES)
+
 
 class Token(NamedTuple):
     """A start tag, an end tag, or a block of `text` of which `prose` characters lie outside links.
@@ -76,8 +85,9 @@ class Page:
 
     def __init__(self, html: str):
         self.tokens: list[Token] = []
-        self.roles = {0: Role(None, "html", False, False)}
-        self._open, self._open_tags = [0], Counter()
+        self.roles = {0: Role(None, "html", frozenset(), False, False)}
+        # The roles of the open elements, how many unnamed boxes each has had so far, and their tags.
+        self._open, self._boxes, self._open_tags = [0], [0], Counter()
         self._pieces: list[str] = []
         self._linked_chars, self._in_link = 0, False
         self._muted: list[str] = []
@@ -123,18 +133,23 @@ class Page:
         parent = self._open[-1]
         # The classes of a whole page tell which article it is, not how it is laid out.
         path = [tag] if tag in ("html", "body") else [tag, str(is_hidden), *sorted(names)]
+        if tag in ("div", "tr", "td") and not names:
+            self._boxes[-1] += 1
+            path.append(f"#{self._boxes[-1]}")
         role = _hash(" ".join(path), parent)
         if role not in self.roles:
             in_article = self.roles[parent].in_article or tag in ("article", "main")
             marks = (names & _FURNITURE_NAMES | {tag} & _FURNITURE) - ({"header"} if in_article else set())
             is_furniture = tag not in ("html", "body", "main") and bool(marks or is_hidden)
-            self.roles[role] = Role(parent, tag, is_furniture, in_article)
+            self.roles[role] = Role(parent, tag, frozenset(names), is_furniture, in_article)
         self._open.append(role)
+        self._boxes.append(0)
         self._open_tags[tag] += 1
         self.tokens.append(Token(role, role))
 
     def _close(self) -> str:
         role = self._open.pop()
+        self._boxes.pop()
         self.tokens.append(Token(~role, role))
         self._open_tags[tag := self.roles[role].tag] -= 1
         self._in_link = False

@@ -7,7 +7,7 @@ what lies between their tokens are its slots. The article is in the slot where t
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.batches import SLICE_BYTES, gathered
 from kickstand.llm.corpus import join_groups
-from kickstand.llm.markup import CONTAINERS, Page, Token
+from kickstand.llm.markup import Page, Token
+from kickstand.llm.slots import Usage, article_blocks
 from kickstand.session import materialize
 
 # A token can be part of a template if it is on so many of a host's pages, and on such a share of them. The share
@@ -65,9 +66,9 @@ def extract_main_text(pages: DataFrame, broadcast_tokens: int = BROADCAST_TOKENS
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """From `host`, `page` and the html in `text`, return per host its number of `members` and its `classes`.
 
-    The widest and largest classes come first. Each has its `share` of the pages, its `tokens` in order, and for
-    each start tag among them the new `prose` that an average page puts there: a text counts once however often it
-    recurs. Only hashes are shuffled, by host and token, so a large host is spread like any other.
+    The widest and largest classes come first. Each has its `share` of the pages, its `tokens` in order, and for each
+    start tag among them the `times` that an average page has it and the new `prose` that it puts there: a text counts
+    once however often it recurs. Only hashes are shuffled, by host and token, so a large host is spread like any other.
     """
 
     def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,21 +82,23 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     tokens = occurrences.groupBy("host", "token", "role", "prose")
     # A token's occurrence vector has an entry for each page. The sum of the entries' hashes stands in for it.
     vector = F.sum(F.hash("page", "times")).alias("vector")
-    tokens = materialize(tokens.agg(F.count("*").alias("pages"), vector, F.sum("place").alias("place")), "tokens")
+    sums = (F.sum(name).alias(name) for name in ("place", "times"))
+    tokens = materialize(tokens.agg(F.count("*").alias("pages"), vector, *sums), "tokens")
 
     hosts = pages.groupBy("host").agg(F.count("*").alias("members")).where(F.col("members") >= MIN_PAGES)
     hosts = materialize(hosts, "hosts")
     frequent = join_groups(tokens.where(F.col("pages") >= MIN_PAGES).drop("prose"), hosts, ["host"], "token")
     frequent = frequent.withColumn("share", F.col("pages") / F.col("members")).where(F.col("share") >= MIN_SHARE)
     slots = tokens.groupBy("host", F.col("role").alias("token")).agg(F.sum("prose").alias("prose"))
-    member = F.struct("place", "token", (F.col("prose") / F.col("members")).alias("prose"))
+    member = F.expr("struct(place, token, prose / members AS prose, times / members AS times)")
     classes = (
         frequent.join(slots, ["host", "token"], "left")
         .groupBy("host", "share", "vector")
         .agg(F.sort_array(F.collect_list(member)).alias("ordered"))
         .where(F.size("ordered") > 1)
     )
-    described = F.expr("struct(share, size(ordered) AS size, ordered.token AS tokens, ordered.prose AS prose)")
+    lists = "ordered.token AS tokens, ordered.prose AS prose, ordered.times AS times"
+    described = F.expr(f"struct(share, size(ordered) AS size, {lists})")
     templates = classes.groupBy("host").agg(F.sort_array(F.collect_list(described), asc=False).alias("classes"))
     return hosts.join(templates, "host", "left")
 
@@ -104,28 +107,14 @@ def main_text(page: Page, classes: list[dict]) -> str:
     """Return the text in the page's main slot, given the classes of its host."""
     template = nest_classes(_differentiated_keys(page, classes), classes)
     class_of = {key: own for own in template for key in own["tokens"]}
-    usual_prose = {key: prose for own in template for key, prose in zip(own["tokens"], own["prose"])}
+    usual = {key: Usage(*usage) for own in template for key, *usage in zip(own["tokens"], own["prose"], own["times"])}
 
     def is_wording(block: Token) -> bool:
         # Paragraphs that merely travel together are a copied article. Wording has its own tags, or is everywhere.
         own = class_of.get(block.key)
         return own is not None and (own is class_of.get(block.role) or own["share"] == 1)
 
-    blocks = _outside_furniture(page)
-    prose = Counter()
-    for block in blocks:
-        prose[block.role] += block.prose
-    weights = _summed_upwards(page, {role: usual_prose.get(role, own) for role, own in prose.items()})
-    slot = _main_slot(page, weights)
-
-    inside = _with_descendants(page, {slot})
-    headlines = {key for key, role in page.roles.items() if role.tag == "h1"}
-    wanted = inside if inside & headlines else inside | headlines
-    blocks = [block for block in blocks if block.role in wanted and (block.prose or page.roles[block.role].in_article)]
-    # Where the fixed wording outweighs all that is new, the host's pages are copies of one article.
-    if sum(block.prose for block in blocks if is_wording(block)) < weights[slot]:
-        blocks = [block for block in blocks if not is_wording(block)] or blocks
-    return "\n".join(block.text for block in blocks)
+    return "\n".join(block.text for block in article_blocks(page, usual, is_wording))
 
 
 def nest_classes(keys: list[int], classes: list[dict]) -> list[dict]:
@@ -175,56 +164,3 @@ def _occurrences(page: Page) -> Iterator[tuple[int, int, int, int, int]]:
     for place, token in enumerate(page.tokens):
         if token.key in times:
             yield token.key, token.role, times.pop(token.key), place, token.prose
-
-
-def _outside_furniture(page: Page) -> list[Token]:
-    """Return the blocks of text that the markup does not mark as furniture.
-
-    A mark is ignored on a wrapper around the headline and most of the page, such as a form around everything.
-    """
-    blocks = [token for token in page.tokens if token.text]
-    prose = Counter()
-    for block in blocks:
-        prose[block.role] += block.prose
-    prose = _summed_upwards(page, prose)
-    cores = _summed_upwards(page, {key: role.tag in ("h1", "main") for key, role in page.roles.items()})
-    containers = (key for key, role in page.roles.items() if role.tag in CONTAINERS)
-    wrappers = {key for key in containers if cores[key] and 2 * prose[key] > prose[0]}
-    furniture = _with_descendants(page, {key for key, role in page.roles.items() if role.is_furniture} - wrappers)
-    return [block for block in blocks if block.role not in furniture]
-
-
-def _main_slot(page: Page, weights: dict[int, float]) -> int:
-    """Return the role of the heaviest article that has the headline or a fair share, or else follow the weight down."""
-    headlines = _summed_upwards(page, {key: role.tag == "h1" for key, role in page.roles.items()})
-    articles = [key for key, role in page.roles.items() if role.tag == "article" and weights[key]]
-    if articles := [key for key in articles if headlines[key]] or [k for k in articles if 4 * weights[k] >= weights[0]]:
-        return max(articles, key=weights.get)
-
-    containers = defaultdict(list)
-    for key, role in page.roles.items():
-        if role.tag in CONTAINERS:
-            containers[role.parent].append(key)
-    with_paragraphs = {role.parent for key, role in page.roles.items() if role.tag == "p" and weights[key]}
-    slot = 0
-    while containers[slot]:
-        heaviest = max(containers[slot], key=weights.get)
-        if weights[heaviest] <= weights[slot] * (0.9 if slot in with_paragraphs else 0.5):
-            break
-        slot = heaviest
-    return slot
-
-
-def _summed_upwards(page: Page, amounts: dict[int, float]) -> dict[int, float]:
-    sums = dict.fromkeys(page.roles, 0) | dict(amounts)
-    for key, role in reversed(page.roles.items()):
-        if role.parent is not None:
-            sums[role.parent] += sums[key]
-    return sums
-
-
-def _with_descendants(page: Page, roles: set[int]) -> set[int]:
-    for key, role in page.roles.items():
-        if role.parent in roles:
-            roles.add(key)
-    return roles

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 
 import pytest
@@ -82,3 +83,30 @@ def test_template_tells_what_the_markup_does_not(spark, broadcast_tokens):
 
     pages = cluttered(frame(spark, [row[:3] for row in expected], PAGES).coalesce(3))
     assert bag(extract_main_text(pages, broadcast_tokens)) == Counter((*row[:2], row[3]) for row in expected)
+
+
+def test_layouts_without_telling_names_and_with_changing_surroundings(spark):
+    layouts = {
+        "numbered": "<div class=c1>{side}</div><div class=c2><h1>{head}</h1>{first}<div class=c3>{advert}</div>{rest}"
+        "</div><div class=c4>{remarks}</div><div class=c5>{advert}</div>",
+        "bare": "<div>{advert}</div><div><div>{side}</div><div><h1>{head}</h1>{first}{rest}</div><div>{remarks}</div>",
+        "table": "<table><tr><td>{advert}<tr><td>{side}<td><h1>{head}</h1>{first}{rest}<tr><td>{remarks}</table>",
+        "nested": "<div id=x><h1>{head}</h1><div id=y>{first}{rest}</div><div id=z>{remarks}</div></div>{side}",
+        "article": "<article><h1>{head}</h1>{first}<div class=q>{advert}</div>{rest}<div class=z>{remarks}</div>",
+        "boxes": "<div class=a>{side}</div><div class=b><h1>{head}</h1>{boxes}</div><div class=z>{remarks}</div>",
+    }
+    pages = []
+    for (host, layout), seed in itertools.product(layouts.items(), range(1, 13)):
+        head, *body = article(seed)
+        parts = {
+            "first": f"<p>{body[0]}</p>",
+            "rest": "".join(f"<p>{block}</p>" for block in body[1:]),
+            "boxes": "".join(f"<div class=p>{block}</div>" for block in body),
+            "side": f"<p>{prose(-seed, 30, 'cc')}</p><ul><li><a href=x>{prose(seed, 50, 'cc')}</a></ul>",
+            "advert": prose(seed, 8, "cc"),
+            "remarks": "".join(f"<div class=r><b>Ann</b><p>{prose(seed * 9 + n, 35, 'bb')}</div>" for n in range(seed)),
+        }
+        html = "<body>" + layout.format(head=head, **parts)
+        pages.append((seed, f"https://{host}.test/", html, "\n".join([head, *body])))
+    found = bag(extract_main_text(frame(spark, [page[:3] for page in pages], PAGES).coalesce(2)))
+    assert [page[:2] for page in pages if (*page[:2], page[3]) not in found] == []
