@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kickstand.llm.corpus import WORD, attach_documents, row_key, whole_text
 from kickstand.session import materialize
 
-# The table of sources is planned on the driver and broadcast. A corpus with more is refused, never cut short.
+# The table of sources is collected, planned and broadcast. A corpus with more is refused, never cut short.
 MAX_SOURCES = 1_000_000
 
 # Blocks grow beyond their size rather than their number beyond what numpy can draw from.

@@ -11,7 +11,7 @@ from kickstand.llm.encoding import Encoder, WordEncoder, tokenizer_file
 from kickstand.llm.queries import END_ID, corpus_encoder
 from tests.llm.support import ODD_ROWS, prose, token_ids
 
-PIECES = [*"aZ'sé \n\v.,!9ΣİßÿЖ×\u0301\u0338=<\u00a0\x85\x1c\u2028\0中🛴", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+PIECES = [*"aZ'sé \n\v.,!9ΣİßÿЖ×\u0301\u0338=<\u00a0\x85\x1c\u2028\0中🛴", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
 
 
 @pytest.fixture(scope="module")
