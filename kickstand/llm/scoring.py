@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kickstand.llm.batches import gathered, raw_bytes, sliced, split_words
+from kickstand.llm.batches import SLICE_BYTES, gathered, map_batches, raw_bytes, slices, split_words
 from kickstand.llm.context_tree import code_lengths
 from kickstand.llm.corpus import whole_text
 from kickstand.session import materialize
@@ -63,10 +63,10 @@ def score_documents(
             yield from _stored_rows(number, block, depth)
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        return _score_block(block.sort_by("key"), entries, depth, totals)
+        return _score_block(block, entries, depth, totals)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), whole_text())
-    stored = materialize(texts.mapInArrow(store, from_arrow_schema(_STORED)), "blocks", compression="zstd")
+    stored = materialize(map_batches(texts, store, from_arrow_schema(_STORED)), "blocks", compression="zstd")
     blocks = stored.where("held_out IS NOT NULL").select("block", "key", "doc_id", "held_out", "text")
 
     words = _corpus_word_counts(stored)
@@ -101,18 +101,21 @@ def _stored_rows(number: int, block: pa.Table, depth: int) -> Iterator[pa.Record
         absent = {field.name: pa.nulls(len(key), field.type) for field in _STORED}
         return pa.table(absent | columns | {"block": np.full(len(key), number), "key": key}, _STORED).to_batches(2000)
 
-    texts, trains = block["text"].combine_chunks(), ~block["held_out"].to_numpy()
-    yield from rows(np.arange(len(block)), doc_id=block["doc_id"], held_out=block["held_out"], text=texts)
+    yield from rows(np.arange(len(block)), doc_id=block["doc_id"], held_out=block["held_out"], text=block["text"])
 
-    words, codes, sizes = _coded_words(texts)
-    counts = np.bincount(codes[np.repeat(trains, sizes)], minlength=len(words))
-    yield from rows(np.arange(len(words)), word=words, word_count=counts)
-
-    tallies = []
-    for weight, chosen in enumerate([~trains, trains]):
-        for part in sliced(texts.filter(chosen)):
-            grams, counts = pc.value_counts(_grams(part, depth)[0]).flatten()
+    words, word_counts, tallies = [], [], []
+    for part in gathered(block.to_batches(), SLICE_BYTES):
+        texts, trains = part["text"].combine_chunks(), ~part["held_out"].to_numpy()
+        distinct, codes, sizes = _coded_words(texts)
+        words.append(distinct)
+        word_counts.append(np.bincount(codes[np.repeat(trains, sizes)], minlength=len(distinct)))
+        for weight, chosen in enumerate([~trains, trains]):
+            grams, counts = pc.value_counts(_grams(texts.filter(chosen), depth)[0]).flatten()
             tallies.append(pa.table({"gram": grams, "count": pc.multiply(counts, weight)}))
+
+    distinct, places = _united(words)
+    counts = np.bincount(np.concatenate(places), np.concatenate(word_counts)).astype(np.int64)
+    yield from rows(np.arange(len(distinct)), word=distinct, word_count=counts)
     tally = pa.concat_tables(tallies).group_by("gram", use_threads=False).aggregate([("count", "sum")])
     yield from rows(tally["gram"], gram_count=tally["count_sum"])
 
@@ -120,45 +123,50 @@ def _stored_rows(number: int, block: pa.Table, depth: int) -> Iterator[pa.Record
 def _score_block(block: pa.Table, entries: pa.Table, depth: int, totals: tuple[int, int, int]) -> pa.Table:
     train_words, distinct_words, train_ends = totals
     denominator = train_words + train_ends + distinct_words + (train_ends > 0) + 1
-    texts = block["text"].combine_chunks()
-
-    words, codes, sizes = _coded_words(texts)
-    known = entries.filter(entries["is_word"])
-    counts = np.zeros(len(words) + 1)
-    counts[known["key"].to_numpy()], counts[-1] = known["value"].to_numpy(), train_ends
-    ends = np.cumsum(sizes)
-    tokens, starts = np.insert(codes, ends, len(words)), ends - sizes + np.arange(len(sizes))
-
-    costs = entries.filter(pc.invert(entries["is_word"])).combine_chunks()
-    bits, lengths = [], []
-    for part in sliced(texts):
-        grams, bounds = _grams(part, depth)
-        bits.append(np.add.reduceat(costs["value"].take(pc.index_in(grams, costs["key"])).to_numpy(), bounds[:-1]))
-        lengths.append(np.diff(bounds))
-
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "held_out": block["held_out"],
+    known, costs = entries.filter(entries["is_word"]), entries.filter(pc.invert(entries["is_word"]))
+
+    # Read in their first order, the texts give their words the same places as when they were stored.
+    block, order = block.combine_chunks(), np.argsort(block["key"].to_numpy())
+    distinct, places = _united([_coded_words(part["text"].combine_chunks())[0] for part in _parts(block, order)])
+    word_counts = np.zeros(len(distinct))
+    word_counts[known["key"].to_numpy()] = known["value"].to_numpy()
+
+    def score(part: pa.Table, own_places: np.ndarray) -> pa.Table:
+        texts = part["text"].combine_chunks()
+        _, codes, sizes = _coded_words(texts)
+        counts, ends = np.append(word_counts[own_places], train_ends), np.cumsum(sizes)
+        tokens, starts = np.insert(codes, ends, len(own_places)), ends - sizes + np.arange(len(sizes))
+        grams, bounds = _grams(texts, depth)
+        bits = np.add.reduceat(costs["value"].take(pc.index_in(grams, costs["key"])).to_numpy(), bounds[:-1])
+        scores = {
             "n_tokens": sizes + 1,
             "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
-            "train_tokens": np.full(len(block), train_words + train_ends),
+            "train_tokens": np.full(len(part), train_words + train_ends),
             "base_score": np.add.reduceat(np.log10((counts + 1) / denominator)[tokens], starts),
-            "score": np.concatenate(bits) * -np.log10(2),
-            "bits_per_byte": np.concatenate(bits) / np.concatenate(lengths),
+            "score": bits * -np.log10(2),
+            "bits_per_byte": bits / np.diff(bounds),
         }
-    )
+        return pa.table({"doc_id": part["doc_id"], "held_out": part["held_out"], **scores})
+
+    return pa.concat_tables(map(score, _parts(block, order), places))
+
+
+def _parts(block: pa.Table, order: np.ndarray) -> Iterator[pa.Table]:
+    """Yield a block's rows in the given order, a slice at a time, so that the block is never copied whole."""
+    return (block.take(order[part]) for part in slices(pc.binary_length(block["text"]).to_numpy()[order]))
 
 
 def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Return the distinct words in order of appearance, every word's place among them, and each text's word count."""
-    words, sizes = [], []
-    for part in sliced(texts):
-        some, owners = split_words(pc.ascii_lower(part))
-        words.append(some)
-        sizes.append(np.bincount(owners, minlength=len(part)))
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    return coded.dictionary, coded.indices.to_numpy(), np.concatenate(sizes)
+    words, owners = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), np.bincount(owners, minlength=len(texts))
+
+
+def _united(vocabularies: list[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """Return the distinct words of several lists in order of appearance, and the places of each list's words."""
+    coded = pa.concat_arrays(vocabularies).dictionary_encode()
+    return coded.dictionary, np.split(coded.indices.to_numpy(), np.cumsum([len(words) for words in vocabularies])[:-1])
 
 
 def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
