@@ -17,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kickstand.llm.batches import gathered
+from kickstand.llm.batches import gathered, map_batches
 from kickstand.llm.corpus import whole_text
 from kickstand.llm.encoding import Encoder
 
 # Shards grow beyond their size rather than their number beyond this, which bounds the broadcast of `shards`.
 _MOST_SHARDS = 1 << 20
-_ENCODED_AT_ONCE = 1 << 23
+_ENCODED_AT_ONCE = 3 << 20
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_token bigint, shard_tokens bigint, longest bigint"
@@ -83,7 +83,7 @@ class TokenStore:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         order = (F.asc_nulls_last("doc_id"), "tie")
         shards = texts.repartitionByRange(min(text_bytes // layout.shard_text_bytes + 1, _MOST_SHARDS), *order)
-        encoded = shards.sortWithinPartitions(*order).mapInArrow(encode_shard, _TOKENS)
+        encoded = map_batches(shards.sortWithinPartitions(*order), encode_shard, _TOKENS)
         encoded.write.options(**layout.writer_options()).parquet(self._tokens_path)
         self._write_shards()
         return self
