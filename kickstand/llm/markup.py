@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from html import unescape
 from typing import NamedTuple
 
@@ -28,8 +30,9 @@ _FURNITURE_NAMES = frozenset(
     "cookie cookies consent notice popup modal newsletter subscribe search comment comments reply replies".split()
 )
 
-# Those that name a part of an article.
-_CONTENT_NAMES = frozenset("article body caption content entry intro lead paragraph post story summary text".split())
+# Those that name an article, and those that name it or a part of it.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | frozenset("body caption content intro lead paragraph summary text".split())
 
 # The open elements that a start tag ends. Any other block ends just a paragraph.
 _ENDED_BY = {
@@ -51,6 +54,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # The words of a name, and the short numbers that tell columns apart. Longer numbers tell articles apart.
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<!\d)(?<!post-)\d\d?(?!\d)")
+# Classes that tell what an element has or is filed under, not what it is: `has-sidebar`, or `post tag-social`.
+_MODIFIER = re.compile(r"""(?:(?<![^\s"'])(?:has|with|no)|(?<=\s)(?:tag|category))[-_]\S*""")
+# Python refuses numbers of thousands of digits. Eight are enough to tell that a reference names no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,6 +74,10 @@ class Role(NamedTuple):
     def is_content(self) -> bool:
         return not self.names.isdisjoint(_CONTENT_NAMES)
 
+    @property
+    def is_named_article(self) -> bool:
+        return self.tag not in ("html", "body") and not self.names.isdisjoint(_ARTICLE_NAMES)
+
 
 class Token(NamedTuple):
     """A start tag, an end tag, or a block of `text` of which `prose` characters lie outside links.
@@ -94,9 +105,9 @@ class Page:
 
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
-        for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for tag, is_end, attributes, text in _outside_widgets(zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])):
             if tag:
-                self._add_tag(tag.lower(), bool(slash), attributes)
+                self._add_tag(tag, is_end, attributes)
             if text:
                 self._add_text(text)
         self._end_block()
@@ -105,7 +116,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._muted:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._linked_chars += self._in_link * len(self._pieces[-1])
 
     def _add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
@@ -139,7 +150,9 @@ class Page:
         role = _hash(" ".join(path), parent)
         if role not in self.roles:
             in_article = self.roles[parent].in_article or tag in ("article", "main")
-            marks = (names & _FURNITURE_NAMES | {tag} & _FURNITURE) - ({"header"} if in_article else set())
+            marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
+            if in_article or names & _ARTICLE_NAMES or self.roles[parent].is_named_article:
+                marks.discard("header")
             is_furniture = tag not in ("html", "body", "main") and bool(marks or is_hidden)
             self.roles[role] = Role(parent, tag, frozenset(names), is_furniture, in_article)
         self._open.append(role)
@@ -162,6 +175,26 @@ class Page:
         self._pieces, self._linked_chars, self._muted = [], 0, []
 
 
+def _outside_widgets(markup: Iterable[tuple]) -> list[tuple[str | None, bool, str, str]]:
+    """Return each tag, whether it ends an element, its attributes and the text after it, less closed inline furniture.
+
+    Such an element goes with any blocks in it, like a player's fallback. One left open mutes just its own block.
+    """
+    kept, starts = [], defaultdict(list)
+    for slash, tag, attributes, text in markup:
+        tag = tag and tag.lower()
+        if tag in _INLINE_FURNITURE and not attributes.endswith("/"):
+            if not slash:
+                starts[tag].append(len(kept))
+            elif starts[tag]:
+                del kept[starts[tag][-1] :]
+                for places in starts.values():
+                    del places[bisect_left(places, len(kept)) :]
+                tag = None
+        kept.append((tag, bool(slash), attributes, text))
+    return kept
+
+
 def _hides_inline(tag: str, attributes: str) -> bool:
     if tag in _VOID or attributes.endswith("/"):
         return False
@@ -175,7 +208,7 @@ def _describe(attributes: str) -> tuple[set[str], bool]:
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in ("class", "id", "role"):
-            names.update(map(str.lower, _NAME.findall(value)))
+            names.update(map(str.lower, _NAME.findall(_MODIFIER.sub("", value) if name == "class" else value)))
         is_hidden |= name == "hidden" or name == "style" and bool(_INVISIBLE.search(value))
     return names, is_hidden
 

@@ -32,6 +32,14 @@ ALONE = {
     "<aside>More</aside><p><a href=x>linked</a></p><section class='comments'><article><p>A long comment by a reader"
     "</article></section></article><div>A long teaser that is not part of it</div></main>": "Head\nBody text\nlinked",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
+    f"<p>a &#{'9' * 5000}; b &#{'0' * 5000}233; c": "a \ufffd b é c",
+    "<article><p>Watch <video><p>No player</p></video>this<BUTTON><div>Like</div></button></article>": "Watch this",
+    "<article><p>One<label>open<p>Two<label>shut</label><p>Three<svg/> four</svg></article>": "One\nTwo\nThree four",
+    "<div class='has-sidebar'><article class='post tag-social category-search'><p>Body</article></div>"
+    "<div class='category-menu'>All the sections of the site</div>": "Body",
+    "<header><h1>Site</h1></header><div class=post><header><h1>Head</h1></header><p>Body<p>More</div>": (
+        "Head\nBody\nMore"
+    ),
 }
 
 
