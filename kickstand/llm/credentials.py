@@ -48,20 +48,30 @@ _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"""([^\s"',;&<>]+)"""
 _SCHEME = r"\b[a-z][a-z0-9+:]{1,23}://"
 
+
+def _setting(names: str) -> str:
+    """What leads up to the value of a setting: an assignment, an XML element or a command-line option."""
+    return rf"""(?i)(?:(?:{names}){_IS_SET_TO}|<(?:{names})>|--(?:{names})\x20+["']?)"""
+
+
 # Written in the syntax that RE2 and Python share: the first picks out the texts, and the second the places.
 _RULES = (
     _Rule("assign", "secret", rf"(?i)(password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)", 12),
     _Rule("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
     _Rule("hex", "secret", r"[0-9a-f]{16,}"),
-    _Rule("identifier", "identifier", rf"(?i)(?:user(?:_?name)?|login|(?:client|key|user|u)_?id){_IS_SET_TO}{_VALUE}"),
+    _Rule("identifier", "identifier", _setting("user(?:_?name)?|login|(?:client|key|user|u)_?id") + _VALUE),
+    _Rule("identifier", "identifier", r"\bASIA[A-Z0-9]{16}\b"),
     _Rule("identifier", "identifier", rf"{_SCHEME}([^\s:/@]+):[^\s/@]+@"),
-    _Rule("secret", "secret", rf"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|_)key){_IS_SET_TO}{_VALUE}", 4),
+    _Rule("secret", "secret", _setting("pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|_)key") + _VALUE, 4),
     _Rule("secret", "secret", rf"{_SCHEME}[^\s:/@]*:([^\s/@]+)@"),
-    _Rule("secret", "secret", r"""(?:^|[\s"'=,])([A-Za-z0-9+/_-]{24,}=*)""", min_entropy=4.2),
+    _Rule("secret", "secret", r"""(?:^|[\s\v"'=,])([A-Za-z0-9+/_-]{24,}=*)""", min_entropy=4.2),
     _Rule("endpoint", "endpoint", rf"{_SCHEME}(?:[^\s/@]+@)?([A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?)"),
-    _Rule("endpoint", "endpoint", rf"(?i)(?:host(?:name)?|server|endpoint){_IS_SET_TO}(?:{_SCHEME})?([\w.:-]*\w)"),
+    _Rule("endpoint", "endpoint", _setting("host(?:name)?|server|endpoint") + rf"(?:{_SCHEME})?([\w.:-]*\w)"),
 )
 
+# What stands in for a secret: a variable, a template's field, the next option, a mask or a keyword.
+_PLACEHOLDER = re.compile(r"\$[{(]|\$[A-Z_]+$|\{\{|%\(|--[a-z-]+$|[*xX.]+$|(?i:none|null|true|false)$")
+
 # A scope ends at a blank line, or where a section of a configuration file begins.
 _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\]|---)")
 
@@ -73,8 +83,9 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     Places count code points, and ends are exclusive. Spans of the `STRONG_KINDS` are always reported; of an
     assignment, that is the value. A weak candidate is reported under its role if a complementary part lies in the
-    same scope and at most `reach` away: an identifier or endpoint for a secret, and a secret for those two. Null and
-    empty texts have no spans. Nothing is shuffled, as a credential's parts share their text.
+    same scope and at most `reach` away: an identifier or endpoint for a secret, and a secret for those two. A
+    placeholder such as `${PASSWORD}` is no weak secret. Null and empty texts have no spans. Nothing is shuffled, as a
+    credential's parts share their text.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -113,7 +124,10 @@ def _findings(texts: pa.Array, reach: int) -> Iterator[list[_Part]]:
 def _matches(rule: _Rule, text: str) -> Iterator[_Part]:
     for match in re.finditer(rule.pattern, text, re.ASCII):
         start, end = match.span(match.re.groups)
-        if end - start >= rule.min_length and (not rule.min_entropy or _entropy(text[start:end]) >= rule.min_entropy):
+        value = text[start:end]
+        if rule.kind == "secret" and _PLACEHOLDER.match(value):
+            continue
+        if len(value) >= rule.min_length and (not rule.min_entropy or _entropy(value) >= rule.min_entropy):
             yield _Part(start, end, rule.kind, rule.role)
 
 

@@ -27,6 +27,14 @@ LINKED = {
     f"{ACCESS} internationalisationalistically": [],
     "see pg://ann:pw@db.test/main": [("identifier", "ann"), ("secret", "pw"), ("endpoint", "db.test")],
     "https://api.test/v1 token: abcdefghijklmnop": [("endpoint", "api.test")],
+    "<user>ann</user>, <password>tiny1</password>": [("identifier", "ann"), ("secret", "tiny1")],
+    "dump --host db.test --password 'tiny1'": [("endpoint", "db.test"), ("secret", "tiny1")],
+    "dump --user ann --password --verbose": [],
+    "the user ann forgot the password again": [],
+    "user=ann password=${DB_PASSWORD} pwd=$PASS token={{vault}} secret=******** passwd=null": [],
+    "pg://ann:$PASSWORD@db.test/main": [],
+    "user=ann password=$tiny1": [("identifier", "ann"), ("secret", "$tiny1")],
+    f"ASIA{ACCESS[4:]}\v{RANDOM_LOOKING}": [("identifier", f"ASIA{ACCESS[4:]}"), ("secret", RANDOM_LOOKING)],
 }
 
 
