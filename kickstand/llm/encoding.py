@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import zlib
 from collections.abc import Callable
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from kickstand.llm.batches import raw_bytes, sliced, split_words
 
@@ -23,7 +27,8 @@ _REMEMBERED_STRINGS = 1_000_000
 _STRINGS_PER_CALL = 500
 
 # Leading Latin or Cyrillic letters that end at ASCII punctuation or with the word, and the rest of the word.
-_STEM_AND_REST = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿА-я]+)(?P<rest>[[:punct:]].*)?$"
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-я]"
+_STEM_AND_REST = f"^(?P<stem>{_LETTER}+)(?P<rest>[[:punct:]].*)?$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,30 +64,20 @@ class Encoder:
 
     def _raw_ids(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """Return a function that gives the bytes of all ids of some texts, and the bounds between the texts."""
-        return lambda texts: raw_bytes(_in_calls(_encode_each, tokenizer, texts, 16))
+        return lambda texts: raw_bytes(_in_calls(partial(_encode_each, tokenizer), texts, 16))
 
 
 class WordEncoder(Encoder):
     """Gives the same ids many times faster, as the tokenizer sees each distinct word only once per task.
 
-    It suits tokenizers that ignore case and white space, split letters from punctuation, and mark the ends of words.
+    It suits byte-level tokenizers that ignore case and white space, split letters from punctuation, and mark the ends
+    of words.
     """
 
     def _raw_ids(self, tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        if not suffix:
-            raise ValueError("The tokenizer does not mark the ends of words. Use Encoder for it.")
-        ends_word = np.array([tokenizer.id_to_token(i).endswith(suffix) for i in range(tokenizer.get_vocab_size())])
-
-        def encode_together(tokenizer: Tokenizer, stems: list[str]) -> pa.Array:
-            ids = np.array(tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, _ID)
-            bounds = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
-            if len(bounds) != len(stems) + 1:
-                raise ValueError("The tokenizer splits runs of letters. Use Encoder for it.")
-            return id_bytes(ids, bounds)
-
-        stem_ids = _Memo(lambda stems: _in_calls(encode_together, tokenizer, stems))
-        rest_ids = _Memo(lambda rests: _in_calls(_encode_each, tokenizer, rests))
+        encode_stems = _StemEncoder(tokenizer)
+        stem_ids = _Memo(lambda stems: _in_calls(encode_stems, stems))
+        rest_ids = _Memo(lambda rests: _in_calls(partial(_encode_each, tokenizer), rests))
 
         def raw_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             words, owners = split_words(texts)
@@ -115,6 +110,36 @@ def ids_crc32(ids: Column) -> Column:
     return F.arrow_udf(checksums, "bigint")(ids)
 
 
+class _StemEncoder:
+    """Gives the bytes of each stem's ids, straight from the tokenizer's model.
+
+    A run of letters needs no normalising but lower case, and no splitting, which are half of the tokenizer's work.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("The tokenizer does not mark the ends of words. Use Encoder for it.")
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+
+        # A byte-level vocabulary spells visible Latin-1 bytes as themselves, and the others in order from U+0100.
+        stand_ins, chars = map(chr, count(256)), map(chr, range(256))
+        self._spelling = "".join(char if char.isprintable() and char != " " else next(stand_ins) for char in chars)
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(self._spelling[ord(" ")])
+
+        letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+        probes = [*letters, "".join(letters)]
+        if not self(probes).equals(_encode_each(tokenizer, probes)):
+            raise ValueError("The tokenizer does not read letters as lower-case bytes. Use Encoder for it.")
+
+    def __call__(self, stems: list[str]) -> pa.Array:
+        spelled, _ = codecs.charmap_decode(" ".join(stems).lower().encode(), "strict", self._spelling)
+        ids = np.array(self._bare.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, _ID)
+        return id_bytes(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
 class _Memo:
     """Maps strings to the bytes of their ids, and encodes only those that are not among the ones it remembers."""
 
@@ -135,8 +160,8 @@ def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> pa.Array:
     return pa.array([np.array(encoding.ids, _ID).tobytes() for encoding in encodings], pa.large_binary())
 
 
-def _in_calls(encode: Callable, tokenizer: Tokenizer, strings: pa.Array, size: int = _STRINGS_PER_CALL) -> pa.Array:
+def _in_calls(encode: Callable[[list[str]], pa.Array], strings: pa.Array, size: int = _STRINGS_PER_CALL) -> pa.Array:
     """Encode a few strings at a time, as the library's results take some hundred bytes per token."""
     listed = strings.to_numpy(zero_copy_only=False).tolist()
-    parts = [encode(tokenizer, listed[first : first + size]) for first in range(0, len(listed), size)]
+    parts = [encode(listed[first : first + size]) for first in range(0, len(listed), size)]
     return pa.chunked_array(parts, pa.large_binary()).combine_chunks()

@@ -6,9 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from kickstand.llm.encoding import Encoder, WordEncoder, tokenizer_file
-from kickstand.llm.queries import END_ID, corpus_encoder
+from kickstand.llm.queries import END_ID, VOCABULARY, corpus_encoder
 from tests.llm.support import ODD_ROWS, prose, token_ids
 
 PIECES = [*"aZ'sé \n\v.,!9ΣİßÿЖ×\u0301\u0338=<\u00a0\x85\x1c\u2028\0中🛴", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
@@ -38,3 +40,11 @@ def test_tokenizer_that_keeps_spaces_is_given_whole_texts():
     assert found.to_pylist() == [token_ids(text, name) for text in values]
     with pytest.raises(ValueError, match="ends of words"):
         WordEncoder(tokenizer_file(name), END_ID).load()
+
+
+def test_tokenizer_that_keeps_case_is_refused_word_by_word(tmp_path):
+    cased, path = Tokenizer.from_file(tokenizer_file(VOCABULARY)), str(tmp_path / "cased.json")
+    cased.normalizer = NFC()
+    cased.save(path)
+    with pytest.raises(ValueError, match="lower-case bytes"):
+        WordEncoder(path, END_ID).load()
