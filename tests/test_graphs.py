@@ -76,7 +76,8 @@ def test_patches_equal_a_flood_fill(spark, tile):
     assert {tuple(row[:3]): tuple(row.patch) for row in labelled} == flood_fill(cells)
 
 
-def test_walk_by_joins_and_in_a_task_both_solve_the_equations(spark):
+@pytest.mark.parametrize(("damping", "tolerance"), [(0.3, 1e-8), (0.85, 1e-6)])
+def test_walk_by_joins_and_in_a_task_both_solve_the_equations(spark, damping, tolerance):
     chance = random.Random(3)
     graphs = {
         "large": [(*(chance.randint(-2, 2) for _ in range(4)), chance.randint(1, 9)) for _ in range(30)],
@@ -84,9 +85,10 @@ def test_walk_by_joins_and_in_a_task_both_solve_the_equations(spark):
     }
     ddl = "city string, from_lat bigint, from_lng bigint, to_lat bigint, to_lng bigint, weight bigint"
     edges = frame(spark, [(city, *edge) for city, graph in graphs.items() for edge in graph], ddl)
-    shares = stationary_shares(edges, ["city"], damping=0.3, tolerance=1e-8, edges_per_task=10).collect()
-    expected = {(city, *cell): share for city in graphs for cell, share in exact_shares(graphs[city], 0.3).items()}
-    assert {tuple(row[:3]): row.share for row in shares} == pytest.approx(expected, abs=1e-8)
+    shares = stationary_shares(edges, ["city"], damping, tolerance, edges_per_task=10).collect()
+    exact = {city: exact_shares(graph, damping) for city, graph in graphs.items()}
+    expected = {(city, *cell): share for city in graphs for cell, share in exact[city].items()}
+    assert {tuple(row[:3]): row.share for row in shares} == pytest.approx(expected, abs=tolerance)
 
 
 def test_cell_flow_rank_solves_the_equations_of_the_ride_flows(spark, any_data):
