@@ -38,10 +38,13 @@ class _Rule(NamedTuple):
 
 
 class _Part(NamedTuple):
+    """A value from `start` to `end`. Its span is reported from `span_start`, which takes in an assignment's name."""
+
     start: int
     end: int
     kind: str
     role: str
+    span_start: int
 
 
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
@@ -81,22 +84,22 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end
 def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Return `doc_id` and the `spans` (`kind`, `start`, `end`) of its secrets, ordered by start and then kind.
 
-    Places count code points, and ends are exclusive. Spans of the `STRONG_KINDS` are always reported; of an
-    assignment, that is the value. A weak candidate is reported under its role if a complementary part lies in the
-    same scope and at most `reach` away: an identifier or endpoint for a secret, and a secret for those two. A
-    placeholder such as `${PASSWORD}` is no weak secret. Null and empty texts have no spans. Nothing is shuffled, as a
-    credential's parts share their text.
+    Places count code points, and ends are exclusive. Spans of the `STRONG_KINDS` are always reported, each as its whole
+    match, so an assignment runs from its name to the end of its value. A weak candidate is reported under its role if
+    a complementary part lies in the same scope and at most `reach` away: an identifier or endpoint for a secret, and a
+    secret for those two. A placeholder such as `${PASSWORD}` is no weak secret. Null and empty texts have no spans.
+    Nothing is shuffled, as a credential's parts share their text.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([[(p.kind, p.start, p.end) for p in parts] for parts in _findings(texts, reach)], _SPANS)
+        return pa.array(list(map(_spans, _findings(texts, reach))), _SPANS)
 
     spans = map_texts(F.col("text"), scan, "array<struct<kind: string, start: bigint, end: bigint>>")
     return docs.select("doc_id", spans.alias("spans"))
 
 
 def redacted(text: Column, mask: str = "[REDACTED]", reach: int = REACH) -> Column:
-    """The text with `mask` in place of everything that `find_secrets` reports. Null stays null."""
+    """The text with `mask` in place of every value that `find_secrets` reports. Names stay, and so does null."""
 
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(cover, texts.to_pylist(), _findings(texts, reach)), pa.string())
@@ -128,7 +131,7 @@ def _matches(rule: _Rule, text: str) -> Iterator[_Part]:
         if rule.kind == "secret" and _PLACEHOLDER.match(value):
             continue
         if len(value) >= rule.min_length and (not rule.min_entropy or _entropy(value) >= rule.min_entropy):
-            yield _Part(start, end, rule.kind, rule.role)
+            yield _Part(start, end, rule.kind, rule.role, match.start() if rule.kind in STRONG_KINDS else start)
 
 
 def _entropy(value: str) -> float:
@@ -150,5 +153,10 @@ def _reported(parts: list[_Part], text: str, reach: int) -> list[_Part]:
 
     partner_end = np.where(is_secret, furthest_end(~is_secret, ends + reach), furthest_end(is_secret, ends + reach))
     is_reported = is_strong | ((partner_end >= starts - reach) & (furthest_end(is_strong, starts) < ends))
+    return [parts[index] for index in np.flatnonzero(is_reported)]
+
+
+def _spans(parts: list[_Part]) -> list[tuple[str, int, int]]:
     kinds = STRONG_KINDS + ROLES
-    return sorted((parts[i] for i in np.flatnonzero(is_reported)), key=lambda p: (p.start, kinds.index(p.kind), p.end))
+    in_order = sorted(parts, key=lambda part: (part.span_start, kinds.index(part.kind), part.end))
+    return [(part.kind, part.span_start, part.end) for part in in_order]

@@ -45,7 +45,7 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("[0-9a-f]+", 0, 16),
     )
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in zip(STRONG_KINDS, patterns)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -72,6 +72,11 @@ def test_strong_spans_equal_a_plain_search_in_random_texts(spark):
     assert {span[0] for spans in strong for span in spans} == set(STRONG_KINDS)
 
 
+def test_span_of_an_assignment_begins_at_its_name(spark):
+    (found,) = find_secrets(texts(spark, ["🛴 Token = '0123456789abcdef' secret=tooshort"])).collect()
+    assert found.spans == [("assign", 2, 27), ("hex", 11, 27)]
+
+
 def test_odd_rows_have_no_spans_and_take_no_shuffle(spark):
     found = find_secrets(cluttered(documents(spark, ODD_ROWS)))
     assert found.collect() == [(row[0], []) for row in ODD_ROWS]
