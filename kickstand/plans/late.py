@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.corrections import IDENTITY, apply_corrections, changed_vehicle_days, winning_pings
 from kickstand.operators.crowds import broadcast_if_few, find_crowds
+from kickstand.operators.sieve import Sieve
 from kickstand.operators.trips import DEFAULT_RULE, TripRule
 from kickstand.plans.tables import refresh_days, refresh_vehicle_days
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
-from kickstand.sources.warehouse import Warehouse, on_days
+from kickstand.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +77,12 @@ def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse)
 
     One search of the staging table serves all batches. Days are noted as stale before they are rewritten, so
     that a job which stops after a merge still refreshes them, although merging again finds nothing to change.
+    The pings that no message concerns are never shuffled, and are rewritten once however many batches touch their day.
     """
     staging, scratch = warehouse.table(MOBILITY_STAGING).recover(), Warehouse.in_scratch(warehouse.spark)
     winners, changed = scratch.table(_WINNERS), scratch.table(_CHANGED)
     winners.replace(winning_pings(messages.withColumn("batch", batch_of), "batch"))
+    concerned = Sieve(winners.read(), F.xxhash64(*IDENTITY))
 
     # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
     earliest, latest = winners.read().agg(F.min("time"), F.max("time")).first()
@@ -86,8 +90,9 @@ def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse)
     batches = sorted(changed.read().groupBy("batch").agg(F.sort_array(F.collect_set("dd")), F.count("*")).collect())
     in_crowd = find_crowds(staging.read({day for _, days, _ in batches for day in days}), IDENTITY)
 
+    open_files: dict[str, list[str]] = {}
     for batch, days, pairs_num in batches:
         warehouse.folder.write_note(_stale_note(warehouse), sorted({*stale_days(warehouse), *days}))
-        merged = apply_corrections(staging.read(days), winners.read([batch]), in_crowd)
-        staging.replace(on_days(merged, days), days)
+        merge = partial(apply_corrections, winners=winners.read([batch]), in_crowd=in_crowd)
+        open_files = staging.revise(days, concerned.split, merge, open_files)
         yield _Merged(batch, days, broadcast_if_few(changed.read([batch]).drop("batch"), pairs_num))

@@ -42,7 +42,7 @@ class Handover:
     def write_aside(self, rows: DataFrame, *partitions: str, add: bool = False) -> list[str]:
         """Write rows where nobody reads them yet, and return the top subfolders that this made.
 
-        With `add` they join the rows just written aside, under other values of the first partition column.
+        With `add` they join the rows just written aside. If they share subfolders with them, call `claim_files` next.
         """
         if not add:
             self.finish()
@@ -58,8 +58,14 @@ class Handover:
             _OWN_WRITES.update(_write_ids(next(self._folder.files(f"{self._aside}/{written[0]}"))))
         return written
 
+    def claim_files(self) -> list[str]:
+        """Note all files just written aside as this process's own, and return the names that they will have."""
+        files = [file.removeprefix(f"{self._aside}/") for file in self._folder.files(self._aside)]
+        _OWN_WRITES.update(*map(_write_ids, files))
+        return files
+
     def publish(self, outdated: Iterable[str] = (), **facts: Any) -> None:
-        """Make the files written aside current, in place of all that the `outdated` subfolders hold."""
+        """Make the files written aside current, in place of the `outdated` subfolders or files."""
         note = {"aside": self._aside, "outdated": list(filter(self._folder.exists, outdated)), "facts": facts}
         self._folder.write_note(self._note, note)
         self.finish()

@@ -142,6 +142,34 @@ class Table:
         written = self._write_aside(conform(rows, self.schema), self._replacing)
         self._replacing.publish(sorted({*written, *_partitions(self.folder, days)}))
 
+    def revise(
+        self,
+        days: Collection[str],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+        change: Callable[[DataFrame], DataFrame],
+        open_files: Mapping[str, list[str]],
+    ) -> dict[str, list[str]]:
+        """Replace the open rows of some days by what `change` makes of them, as one of a series of such writes.
+
+        `split` tells the open rows, which the series may concern, from the settled ones. The first write to a day puts
+        them in separate files, and later ones rewrite just the open files. These are returned by day, to be passed as
+        `open_files` to the next write of the series.
+        """
+        self.recover()
+        self._compacting.finish()
+        new_days = [day for day in days if day not in open_files]
+        files = [file for day in days for file in open_files.get(day, [])]
+        opened, settled = split(self.read(new_days))
+        changed = on_days(change(opened.unionByName(self._read(files))), days)
+        self._write_aside(conform(changed, self.schema), self._replacing)
+        written = self._replacing.claim_files()
+        if new_days:
+            self._replacing.write_aside(settled.withColumn(PARTITION, self._partition()), PARTITION, add=True)
+            self._replacing.claim_files()
+        self._replacing.publish([*_partitions(self.folder, new_days), *files])
+        by_day = {day: [file for file in written if file.startswith(f"{partition_folder(day)}/")] for day in days}
+        return {**open_files, **by_day}
+
     def truncate(self) -> None:
         """Leave the table without rows."""
         self.replace(no_rows(self.spark, self.schema))
