@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +22,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _ACTIONS_AT_ONCE = 16
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
+# How many running writes of each session rely on that setting.
+_UNSORTED_WRITES: Counter[str] = Counter()
+_UNSORTED_WRITES_LOCK = threading.Lock()
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -90,6 +99,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task that writes by partition keep a file open for each, instead of sorting and spilling all its rows.
+
+    A task that meets more partitions than a month has days sorts the rest. A limit that the session has set stays.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _UNSORTED_WRITES_LOCK:
+        if is_ours := _UNSORTED_WRITES[session] or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _UNSORTED_WRITES[session] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _UNSORTED_WRITES_LOCK:
+                _UNSORTED_WRITES[session] -= 1
+                if not _UNSORTED_WRITES[session]:
+                    del _UNSORTED_WRITES[session]
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, wait for all, and return their results in order."""
     with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:

@@ -17,10 +17,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from kickstand.session import unsorted_writes
 from kickstand.sources.folder import Folder
 
 RETIRED = "_retired"
 
+# Small row groups bound what each open file holds in memory, and let many tasks share the reading of a single day.
+_FILE_OPTIONS = {"maxRecordsPerFile": 0, "parquet.block.size": 8 << 20}
+
 # Spark puts the id of a write into the names of all its files. These are the ids of this process's writes.
 _OWN_WRITES: set[str] = set()
 _WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
@@ -51,8 +55,9 @@ class Handover:
             _OWN_WRITES.add(attempt := str(uuid.uuid4()))
             self._aside = f"{self._attempts}/{attempt}"
         earlier = self._folder.list(self._aside)
-        writer = rows.write.option("maxRecordsPerFile", 0).partitionBy(*partitions)
-        writer.parquet(self._folder.path_of(self._aside), mode="append")
+        with unsorted_writes(rows.sparkSession):
+            writer = rows.write.options(**_FILE_OPTIONS).partitionBy(*partitions)
+            writer.parquet(self._folder.path_of(self._aside), mode="append")
         written = [name for name in self._folder.list(self._aside) if name not in earlier]
         if written:
             _OWN_WRITES.update(_write_ids(next(self._folder.files(f"{self._aside}/{written[0]}"))))

@@ -113,3 +113,18 @@ def test_killed_revision_of_open_files_leaves_every_row_once(session, warehouse,
         charge(open_files)
     assert bag(staging.read(), "sign", "energylevel") == {("A", energy): 1, ("B", 50): 1}
     assert bag(staging.recover().read(), "sign", "energylevel") == {("A", energy): 1, ("B", 50): 1}
+
+
+def test_pings_of_mixed_days_are_stored_without_a_sort(session, warehouse, pings):
+    mixed = pings.withColumn("dd", F.expr("concat('2021-03-0', int(sign) % 9 + 1)"))
+    with measured(session) as work:
+        warehouse.table(MOBILITY_STAGING).replace(mixed)
+    assert (work["written_rows"], work["shuffled_rows"], work["memory"]) == (PINGS_NUM, 0, 0)
+    assert bag(warehouse.read(MOBILITY_STAGING, [DAY])) == bag(mixed.where(F.col("dd") == DAY))
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_task_with_more_days_than_open_files_stores_them_all(session, warehouse):
+    rows = frame(session, [ping(86_400 * day) for day in range(40)] * 2).coalesce(1)
+    warehouse.table(MOBILITY_STAGING).replace(rows)
+    assert bag(warehouse.read(MOBILITY_STAGING)) == bag(rows)
