@@ -6,11 +6,13 @@ pass too, so an exact step has to follow. Its size is bounded: beyond some 20 mi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators import crowds
-from kickstand.session import materialize
+from kickstand.session import materialize, release
 
 # A key picks one block, and sets one bit in each of its words.
 _WORDS = ("_word0", "_word1", "_word2", "_word3")
@@ -19,6 +21,8 @@ _KEYS_PER_BLOCK = 8
 # Each word's bit is picked by six of the key's low bits, and the block by all others.
 _BITS = {word: f"shiftleft(1L, int(shiftright(_key, {6 * number}) & 63))" for number, word in enumerate(_WORDS)}
 
+_HASHES_PER_TASK = 1_000_000
+
 
 class Sieve:
     """The values that `key`, a 64-bit hash, takes in the rows `wanted`. It is made at once and can serve many jobs."""
@@ -45,3 +49,25 @@ class Sieve:
     def _placed(self, rows: DataFrame) -> DataFrame:
         block = F.shiftrightunsigned("_key", 6 * len(_WORDS)) % self._blocks_num
         return rows.withColumn("_key", self._key).withColumn("_block", block)
+
+
+def split_off_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that may equal another in the given columns, and those that do not. Only hashes are shuffled."""
+    tasks = max(rows.count() // _HASHES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    # Nearly all hashes are distinct, so counting them before the shuffle would only fill memory. Crowds are the
+    # exception: they are known to repeat, and are not brought to one task.
+    ordinary, crowded = crowds.split_off_crowds(hashed.select("_hash"), ["_hash"])
+    repeated = ordinary.repartition(tasks, "_hash").groupBy("_hash").count().where("count > 1").select("_hash")
+    repeated = materialize(repeated if crowded is None else repeated.union(crowded.distinct()), "repeats")
+    sieve = Sieve(repeated, F.col("_hash"))
+    release(repeated)
+    suspects, singles = sieve.split(hashed)
+    return suspects.drop("_hash"), singles.drop("_hash")
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Return each distinct row with the number of its `copies`, for wide rows of which few are repeated."""
+    suspects, singles = split_off_repeats(rows, rows.columns)
+    counted = suspects.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return singles.withColumn("copies", F.lit(1)).unionByName(counted)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from kickstand.session import unsorted_writes
+from kickstand.session import concurrently, unsorted_writes
 from kickstand.sources.folder import Folder
 
 RETIRED = "_retired"
@@ -49,11 +50,7 @@ class Handover:
         With `add` they join the rows just written aside. If they share subfolders with them, call `claim_files` next.
         """
         if not add:
-            self.finish()
-            for attempt in self._folder.list(self._attempts):
-                self._discard_attempt(f"{self._attempts}/{attempt}")
-            _OWN_WRITES.add(attempt := str(uuid.uuid4()))
-            self._aside = f"{self._attempts}/{attempt}"
+            self._begin()
         earlier = self._folder.list(self._aside)
         with unsorted_writes(rows.sparkSession):
             writer = rows.write.options(**_FILE_OPTIONS).partitionBy(*partitions)
@@ -63,6 +60,16 @@ class Handover:
             _OWN_WRITES.update(_write_ids(next(self._folder.files(f"{self._aside}/{written[0]}"))))
         return written
 
+    def write_folders_aside(self, contents: Mapping[str, DataFrame]) -> None:
+        """Like `write_aside`, given the rows of each subfolder. Every task writes one file."""
+        self._begin()
+
+        def write(name: str) -> None:
+            contents[name].write.options(**_FILE_OPTIONS).parquet(self._folder.path_of(f"{self._aside}/{name}"))
+
+        concurrently(self._folder.spark, *(partial(write, name) for name in contents))
+        self.claim_files()
+
     def claim_files(self) -> list[str]:
         """Note all files just written aside as this process's own, and return the names that they will have."""
         files = [file.removeprefix(f"{self._aside}/") for file in self._folder.files(self._aside)]
@@ -105,6 +112,13 @@ class Handover:
         waiting = [f"{note['aside']}/{name}" for name in choose(self._folder.subfolder(note["aside"]))]
         return [valid for name in stored for valid in still_valid(name)] + waiting
 
+    def _begin(self) -> None:
+        self.finish()
+        for attempt in self._folder.list(self._attempts):
+            self._discard_attempt(f"{self._attempts}/{attempt}")
+        _OWN_WRITES.add(attempt := str(uuid.uuid4()))
+        self._aside = f"{self._attempts}/{attempt}"
+
     def _move_in(self, aside: str, name: str) -> None:
         if not self._folder.exists(name):
             self._folder.move(f"{aside}/{name}", name)

@@ -9,7 +9,6 @@ import dataclasses
 import hashlib
 import re
 from collections.abc import Callable, Collection, Iterable, Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,31 +206,23 @@ class Table:
         """Like `compact`, for those of the named partitions that hold at least `min_batches` batches."""
         self._replacing.finish()
         self._compacting.finish()
-        files = {}
+        merged = {}
         for partition in partitions:
             batches = [name for name in self.folder.list(partition) if name.startswith("batch=")]
             if len(batches) >= min_batches:
                 # Gathered in one subfolder, the batches are still read, and are set apart from any that follow.
                 for name in set(batches) - {_COMPACTED}:
                     self.folder.move(f"{partition}/{name}", f"{partition}/{_COMPACTED}/{name}")
-                sizes = self.folder.file_sizes(f"{partition}/{_COMPACTED}")
-                entries = self.folder.list(f"{partition}/{_COMPACTED}")
+                gathered = f"{partition}/{_COMPACTED}"
+                sizes = self.folder.file_sizes(gathered)
                 wanted = -(-sum(sizes) // file_bytes)
-                if len(sizes) > wanted or any(name.startswith("batch=") for name in entries):
-                    files[partition] = wanted
-        if files:
-            gathered = [f"{partition}/{_COMPACTED}" for partition in files]
-            rows = self._dealt_to_files(self._read(gathered), files).withColumn("batch", F.lit(-1))
-            self._compacting.write_aside(rows, PARTITION, "batch")
-            self._compacting.publish(gathered)
-
-    def _dealt_to_files(self, rows: DataFrame, files: dict[str, int]) -> DataFrame:
-        """Give each partition's rows to as many tasks as it shall have files."""
-        values, counts = F.lit([name.removeprefix(f"{PARTITION}=") for name in files]), list(files.values())
-        firsts = [0, *accumulate(counts[:-1])]
-        first, count = (F.map_from_arrays(values, F.lit(numbers))[F.col(PARTITION)] for numbers in (firsts, counts))
-        task = first + F.pmod(F.hash(*self.schema.columns), count)
-        return rows.withColumn(PARTITION, self._partition()).repartitionById(sum(counts), task)
+                if len(sizes) > wanted or any(name.startswith("batch=") for name in self.folder.list(gathered)):
+                    # Small files are joined as they are read. Only cutting up large ones takes a shuffle.
+                    rows = self._read([gathered])
+                    merged[gathered] = rows.coalesce(wanted) if len(sizes) >= wanted else rows.repartition(wanted)
+        if merged:
+            self._compacting.write_folders_aside(merged)
+            self._compacting.publish(merged)
 
     def _current_folders(self, days: Days) -> list[str]:
         days = days if self.schema.day else None

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.corrections import apply_corrections, winning_pings
-from kickstand.operators.sieve import Sieve
+from kickstand.operators.sieve import Sieve, count_copies
 from kickstand.plans import late, tables
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
 from kickstand.session import materialize
@@ -128,3 +128,33 @@ def test_task_with_more_days_than_open_files_stores_them_all(session, warehouse)
     rows = frame(session, [ping(86_400 * day) for day in range(40)] * 2).coalesce(1)
     warehouse.table(MOBILITY_STAGING).replace(rows)
     assert bag(warehouse.read(MOBILITY_STAGING)) == bag(rows)
+
+
+def bulky(pings: DataFrame) -> DataFrame:
+    """The pings with 128 more bytes each that hardly compress."""
+    return pings.withColumn("lastactivity", F.sha2(F.concat_ws(" ", "sign", "time"), 512))
+
+
+def test_small_files_are_merged_without_a_shuffle_or_sort(session, warehouse, pings):
+    table = warehouse.table(MOBILITY_STAGING)
+    for batch in range(2):
+        table.append_batch(pings, batch)
+    with measured(session) as work:
+        table.compact([DAY])
+    assert (work["written_rows"], work["shuffled_rows"], work["memory"]) == (2 * PINGS_NUM, 0, 0)
+    assert len(table.file_sizes(DAY)) == 1
+
+
+def test_copies_are_counted_without_shuffling_the_single_rows(session, pings):
+    rows = bulky(pings.union(pings.where("sign = '0'")))
+    with measured(session) as work:
+        counted = bag(count_copies(rows))
+    assert work["shuffled_bytes"] < 30 * PINGS_NUM
+    assert counted == bag(rows.groupBy(*rows.columns).count())
+
+
+@pytest.mark.parametrize("crowd_rows", [50_000, 2])
+def test_rows_that_only_share_their_hash_are_no_copies(session, monkeypatch, crowd_rows):
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", crowd_rows)
+    rows = frame(session, [("x", None), (None, "x"), (None, None), (None, None), ("", None)], "a string, b string")
+    assert bag(count_copies(rows)) == Counter([("x", None, 1), (None, "x", 1), (None, None, 2), ("", None, 1)])
