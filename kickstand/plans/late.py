@@ -86,7 +86,8 @@ def _merge_batches(messages: DataFrame, batch_of: Column, warehouse: Warehouse)
 
     # A corrected ping may be filed under any day. Its time lets Parquet skip nearly all of the history.
     earliest, latest = winners.read().agg(F.min("time"), F.max("time")).first()
-    changed.replace(changed_vehicle_days(staging.read().where(F.col("time").between(earliest, latest)), winners.read()))
+    candidates = concerned.narrow(staging.read().where(F.col("time").between(earliest, latest)))
+    changed.replace(changed_vehicle_days(candidates, winners.read()))
     batches = sorted(changed.read().groupBy("batch").agg(F.sort_array(F.collect_set("dd")), F.count("*")).collect())
     in_crowd = find_crowds(staging.read({day for _, days, _ in batches for day in days}), IDENTITY)
 

@@ -158,3 +158,11 @@ def test_rows_that_only_share_their_hash_are_no_copies(session, monkeypatch, cro
     monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", crowd_rows)
     rows = frame(session, [("x", None), (None, "x"), (None, None), (None, None), ("", None)], "a string, b string")
     assert bag(count_copies(rows)) == Counter([("x", None, 1), (None, "x", 1), (None, None, 2), ("", None, 1)])
+
+
+def test_merge_shuffles_only_the_pings_that_messages_concern(session, warehouse, pings):
+    warehouse.table(MOBILITY_STAGING).replace(pings)
+    with measured(session) as work:
+        assert late.merge_late_pings(corrections(pings, 100), warehouse) == [DAY]
+    assert work["shuffled_rows"] < PINGS_NUM / 10
+    assert bag(warehouse.read(MOBILITY_STAGING), "energylevel") == {(7,): 100, (50,): PINGS_NUM - 100}
