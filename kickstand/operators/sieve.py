@@ -32,38 +32,45 @@ class Sieve:
         self._blocks_num = min(wanted.count() // _KEYS_PER_BLOCK + 1, crowds.BROADCAST_ROWS)
         if self._blocks_num:
             words = (F.bit_or(F.expr(bit)).alias(word) for word, bit in _BITS.items())
-            self._blocks = materialize(self._placed(wanted).groupBy("_block").agg(*words), "sieve")
+            self._blocks = materialize(self._placed(wanted, key).groupBy("_block").agg(*words), "sieve")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return the rows that may have one of the keys, and those that have none. Neither are shuffled."""
+    def split(self, rows: DataFrame, key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """Return the rows that may have one of the keys, and those that have none. Neither are shuffled.
+
+        `key` is for rows that state their key in another way than the wanted ones.
+        """
         if not self._blocks_num:
             return rows, rows.where(F.lit(False))
-        looked_up = self._placed(rows).join(F.broadcast(self._blocks), "_block", "left")
+        # The columns travel under other names. Otherwise Spark's planner keeps track of how the key follows from them,
+        # at a cost that doubles with every hashed column that is renamed or cast later on.
+        names = {f"_column{number}": name for number, name in enumerate(rows.columns)}
+        placed = self._placed(rows, self._key if key is None else key, *(rows[names[new]].alias(new) for new in names))
+        looked_up = placed.join(F.broadcast(self._blocks), "_block", "left")
         passes = F.expr("({}) IS TRUE".format(" AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())))
-        return looked_up.where(passes).select(rows.columns), looked_up.where(~passes).select(rows.columns)
+        passing, others = (looked_up.where(side).select(*names).toDF(*rows.columns) for side in (passes, ~passes))
+        return passing, others
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that may have one of the keys."""
         return self.split(rows)[0]
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
+    def _placed(self, rows: DataFrame, key: Column, *kept: Column) -> DataFrame:
         block = F.shiftrightunsigned("_key", 6 * len(_WORDS)) % self._blocks_num
-        return rows.withColumn("_key", self._key).withColumn("_block", block)
+        return rows.select(*kept, key.alias("_key")).withColumn("_block", block)
 
 
 def split_off_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Return the rows that may equal another in the given columns, and those that do not. Only hashes are shuffled."""
     tasks = max(rows.count() // _HASHES_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    key = F.xxhash64(*columns)
     # Nearly all hashes are distinct, so counting them before the shuffle would only fill memory. Crowds are the
     # exception: they are known to repeat, and are not brought to one task.
-    ordinary, crowded = crowds.split_off_crowds(hashed.select("_hash"), ["_hash"])
+    ordinary, crowded = crowds.split_off_crowds(rows.select(key.alias("_hash")), ["_hash"])
     repeated = ordinary.repartition(tasks, "_hash").groupBy("_hash").count().where("count > 1").select("_hash")
     repeated = materialize(repeated if crowded is None else repeated.union(crowded.distinct()), "repeats")
     sieve = Sieve(repeated, F.col("_hash"))
     release(repeated)
-    suspects, singles = sieve.split(hashed)
-    return suspects.drop("_hash"), singles.drop("_hash")
+    return sieve.split(rows, key)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kickstand.operators.crowds import join_lookup
 from kickstand.operators.frames import union_all
+from kickstand.operators.sieve import split_off_repeats
 from kickstand.schemas import MOBILITY_STAGING, Schema, fields
 from kickstand.sources.archive import current_files, ping_deliveries
 from kickstand.sources.delimited import PING_FORMAT
@@ -42,14 +43,17 @@ def ingest_lines(
 def deduplicate_pings(*feeds: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each distinct ping of some feeds once, however long after its twin a repeat comes.
 
-    Twins agree in day, time and sign, so a batch is compared with just the stored pings that share these with it.
+    Twins agree in day, time and sign, so a batch is compared with just the stored pings around it. Hashes tell which
+    pings may have a twin, and only those are shuffled and compared in full.
     """
-    job = LiveJob(warehouse, "deduplicate_pings", interval)
+    job = LiveJob(warehouse, "deduplicate_pings", interval, caches=False)
     table, columns = job.table(DISTINCT_PINGS), DISTINCT_PINGS.columns
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = Reach(batch, ("time", "sign")).within(table)
+        known = Reach(batch, ("time", "sign")).around(table)
         both = known.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        job.commit(batch_id, (table, both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")))
+        suspects, singles = split_off_repeats(both, columns)
+        compared = suspects.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new"))
+        job.commit(batch_id, (table, singles.unionByName(compared).where("is_new")))
 
     return job.start(union_all(feed.select(*columns) for feed in feeds), apply_batch)

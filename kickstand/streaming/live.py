@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,12 +25,14 @@ class LiveJob:
     """Where a live job writes and how it is triggered.
 
     Progress is kept in the warehouse under the job's name, so starting a job again resumes it. Without an
-    `interval`, such as "2 minutes", it handles what has arrived and then ends.
+    `interval`, such as "2 minutes", it handles what has arrived and then ends. A job that needs whole rows reads its
+    batch again for each step rather than `caches` it, as a backlog would not fit in memory.
     """
 
     warehouse: Warehouse
     name: str
     interval: str | None = None
+    caches: bool = True
 
     def table(self, schema: Schema) -> Table:
         """Return one of the job's tables, ready to go on from wherever the job was stopped."""
@@ -42,13 +45,13 @@ class LiveJob:
         prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call `apply_batch` with what `prepare` makes of every batch, computed once.
+        """Call `apply_batch` with what `prepare` makes of every batch, computed once if the job `caches`.
 
         After a stop, the unfinished batch comes again unchanged.
         """
 
         def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(prepare(batch)) as rows:
+            with (cached if self.caches else nullcontext)(prepare(batch)) as rows:
                 apply_batch(rows, batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -82,7 +85,8 @@ class Reach:
         self.days, keys_num, least, greatest = batch.agg(*figures).first()
         self._is_in_range = leading.between(least, greatest)
         distinct = batch.select(*keys).distinct()
-        self._distinct = broadcast_if_few(distinct, keys_num) or distinct
+        self._few = broadcast_if_few(distinct, keys_num)
+        self._distinct = self._few or distinct
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """Keep the rows with one of the keys. The range of the first key column lets the scan skip row groups."""
@@ -91,3 +95,7 @@ class Reach:
     def within(self, table: Table) -> DataFrame:
         """Return the table's rows of these days and keys."""
         return table.read(self.days, self.narrow)
+
+    def around(self, table: Table) -> DataFrame:
+        """Like `within` but without a shuffle: if the keys are many, all rows in their range are returned."""
+        return self.within(table) if self._few else table.read(self.days, lambda rows: rows.where(self._is_in_range))

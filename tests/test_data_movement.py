@@ -15,9 +15,11 @@ from kickstand.operators.sieve import Sieve, count_copies
 from kickstand.plans import late, tables
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
 from kickstand.session import materialize
+from kickstand.sources.feed import stream_files
 from kickstand.sources.folder import Folder
 from kickstand.sources.handover import RETIRED
 from kickstand.sources.warehouse import Warehouse, no_rows
+from kickstand.streaming.ingest import DISTINCT_PINGS, deduplicate_pings
 from tests.support import DAY, MIDNIGHT, bag, frame, killed_at, ping
 
 PINGS_NUM = 20_000
@@ -166,3 +168,15 @@ def test_merge_shuffles_only_the_pings_that_messages_concern(session, warehouse,
         assert late.merge_late_pings(corrections(pings, 100), warehouse) == [DAY]
     assert work["shuffled_rows"] < PINGS_NUM / 10
     assert bag(warehouse.read(MOBILITY_STAGING), "energylevel") == {(7,): 100, (50,): PINGS_NUM - 100}
+
+
+def test_large_batches_lose_their_repeats_without_a_shuffle_of_all_pings(session, warehouse, pings, monkeypatch):
+    monkeypatch.setattr("kickstand.operators.crowds.BROADCAST_ROWS", 1_000)
+    rows, inbox = bulky(pings), warehouse.folder.path_of("inbox")
+    with measured(session) as work:
+        for share in ("int(sign) <= 100", "int(sign) >= 100"):
+            rows.where(share).write.parquet(inbox, mode="append")
+            feed = stream_files(session, inbox, MOBILITY_STAGING.ddl)
+            deduplicate_pings(feed, warehouse=warehouse).awaitTermination()
+    assert work["shuffled_bytes"] < 40 * PINGS_NUM
+    assert bag(warehouse.read(DISTINCT_PINGS)) == bag(rows)
