@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.corrections import apply_corrections, winning_pings
 from kickstand.operators.sieve import Sieve, count_copies
-from kickstand.plans import late, tables
+from kickstand.plans import late, retention, tables
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
 from kickstand.session import materialize
 from kickstand.sources.feed import stream_files
@@ -68,6 +69,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             shuffled_rows=stage.shuffleWriteRecords(),
             written_rows=stage.outputRecords(),
             memory=stage.peakExecutionMemory(),
+            rows_held_and_written=stage.outputRecords() if stage.peakExecutionMemory() else 0,
             shuffled_bytes=stage.shuffleWriteBytes(),
         )
 
@@ -180,3 +182,11 @@ def test_large_batches_lose_their_repeats_without_a_shuffle_of_all_pings(session
             deduplicate_pings(feed, warehouse=warehouse).awaitTermination()
     assert work["shuffled_bytes"] < 40 * PINGS_NUM
     assert bag(warehouse.read(DISTINCT_PINGS)) == bag(rows)
+
+
+def test_old_day_is_copied_to_the_archive_without_being_held_in_memory(session, warehouse, pings, tmp_path):
+    warehouse.table(MOBILITY_STAGING).replace(pings)
+    archive = Warehouse(session, str(tmp_path / "archive"))
+    with measured(session) as work:
+        assert retention.archive_old_days(warehouse, archive, date(2021, 3, 2)) == {DAY: retention.ARCHIVED}
+    assert (work["written_rows"], work["rows_held_and_written"]) == (PINGS_NUM, 0)
