@@ -5,11 +5,14 @@ Crowded cells are salted. Points that are equal in every column may come back ju
 
 from __future__ import annotations
 
+from math import degrees
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.geo import distance_m, earth_centred, encloses, is_polygon, ring_edges
-from kickstand.operators.crowds import SALT, broadcast_if_few, join_evenly, salt_crowds
+from kickstand.functions.geo import EARTH_RADIUS_M, distance_m, earth_centred, encloses, is_polygon, ring_edges
+from kickstand.operators.crowds import SALT, join_evenly, salt_crowds
+from kickstand.operators.sieve import Sieve
 from kickstand.session import materialize
 
 # Zone grids: cells of level 0 are this many degrees wide, and each further level is this much coarser.
@@ -46,7 +49,9 @@ def join_recent_nearby(probes: DataFrame, pings: DataFrame, radius_m: float, loo
     aggregation that also groups by these columns runs where the pairs arise, and no pair is ever shuffled.
     """
     # The straight line is never longer than the way over the surface; the extra metre absorbs float error.
-    reach, edge, period = radius_m + 1, 4 * (radius_m + 1), 3 * (lookback + 1)
+    reach = radius_m + 1
+    # With cells of this size a ping visits 2.6 of them on average, however dense the fleet.
+    edge, period = 8 * reach, 3 * (lookback + 1)
     start_time, time = F.col("start_time").cast("bigint"), F.col("time").cast("bigint")
     home = [*(F.floor(axis / edge) for axis in _axes("start_lat", "start_lng")), F.floor(start_time / period)]
     probes = materialize(probes.withColumn("_cell", F.xxhash64(*home)), "probes")
@@ -57,13 +62,15 @@ def join_recent_nearby(probes: DataFrame, pings: DataFrame, radius_m: float, loo
     for name, (low, high) in zip(indices, spans):
         visits = visits.withColumn(name, F.explode(F.sequence(F.floor(low), F.floor(high))))
     visits = visits.select(*pings.columns, F.xxhash64(*indices).alias("_cell"))
-    if (homes := broadcast_if_few(probes.select("_cell"), probes.count())) is not None:
-        visits = visits.join(homes, "_cell", "left_semi")
+    visits = Sieve(probes, F.col("_cell")).narrow(visits)
 
+    # Latitudes rule out most pairs without trigonometry, unless one of them lies beyond a pole.
+    lat, start_lat, reach_degrees = F.col("lat"), F.col("start_lat"), degrees(reach / EARTH_RADIUS_M)
+    may_be_near = (F.abs(lat - start_lat) <= reach_degrees) | (F.abs(lat) > 90) | (F.abs(start_lat) > 90)
     visits, probes = salt_crowds(visits, probes, ["_cell"], by=["sign"])
     return (
         visits.join(probes.hint("merge"), list(SEARCH_PART))
-        .where(time.between(start_time - lookback, start_time))
+        .where(time.between(start_time - lookback, start_time) & may_be_near)
         .withColumn("distance_m", distance_m(F.col("start_lat"), F.col("start_lng"), F.col("lat"), F.col("lng")))
         .where(F.col("distance_m") <= radius_m)
     )

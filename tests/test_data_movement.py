@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kickstand.operators.corrections import apply_corrections, winning_pings
 from kickstand.operators.sieve import Sieve, count_copies
+from kickstand.operators.spatial import join_recent_nearby
 from kickstand.plans import late, retention, tables
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
 from kickstand.session import materialize
@@ -190,3 +191,12 @@ def test_old_day_is_copied_to_the_archive_without_being_held_in_memory(session,
     with measured(session) as work:
         assert retention.archive_old_days(warehouse, archive, date(2021, 3, 2)) == {DAY: retention.ARCHIVED}
     assert (work["written_rows"], work["rows_held_and_written"]) == (PINGS_NUM, 0)
+
+
+def test_pings_far_from_every_search_are_not_shuffled_however_many_searches_there_are(session, pings, monkeypatch):
+    monkeypatch.setattr("kickstand.operators.crowds.BROADCAST_ROWS", 50)
+    probes = pings.where("sign = '0'").selectExpr("time AS start_time", "lat AS start_lat", "lng AS start_lng")
+    with measured(session) as work:
+        found = bag(join_recent_nearby(probes, pings, 200, 120), "sign")
+    assert work["shuffled_rows"] < PINGS_NUM / 10
+    assert found == {("0",): 199}
