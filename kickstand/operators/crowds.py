@@ -24,6 +24,9 @@ _SAMPLED_ROWS = 50
 # The most rows of a few small columns that are ever broadcast on purpose.
 BROADCAST_ROWS = 500_000
 
+# About this many rows of a few small columns are sorted by one task of a salted join.
+JOIN_ROWS_PER_TASK = 500_000
+
 SALT = "_salt"
 
 
@@ -62,9 +65,11 @@ def join_evenly(rows: DataFrame, partners: DataFrame, keys: Sequence[str], partn
 def join_salted(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for rows whose repeats do not matter. A crowd loses them, and is salted by its content.
 
-    Spark's own handling of skew goes by compressed size, and so overlooks rows that are all alike.
+    Spark goes by compressed size both to find skew and to merge small partitions, and so gives one task millions of
+    rows that are much alike. Here a count of the rows sets the number of tasks.
     """
-    salted, replicas = salt_crowds(rows, partners, keys, by=rows.columns)
+    tasks = max(rows.count() // JOIN_ROWS_PER_TASK + 1, _shuffle_partitions(rows.sparkSession))
+    salted, replicas = salt_crowds(rows, partners, keys, by=rows.columns, tasks=tasks)
     return salted.join(replicas, [*keys, SALT]).drop(SALT)
 
 
@@ -87,18 +92,30 @@ def broadcast_if_few(rows: DataFrame, rows_num: int) -> DataFrame | None:
 
 
 def salt_crowds(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], by: Sequence[str], keep_repeats: bool = False
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    keep_repeats: bool = False,
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both sides of a join. A crowd is spread by its columns `by`, and its partners get every salt."""
+    """Add `SALT` to both sides of a join. A crowd is spread by its columns `by`, and its partners get every salt.
+
+    With `tasks`, the rows come back shuffled for the join into that many partitions.
+    """
+
+    def dealt(salted: DataFrame, *columns: str) -> DataFrame:
+        return salted.repartition(tasks, *columns) if tasks else salted
+
     in_crowd = find_crowds(rows, keys)
     if in_crowd is None:
-        return rows.withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
+        return dealt(rows, *keys).withColumn(SALT, F.lit(0)), partners.withColumn(SALT, F.lit(0))
     if not keep_repeats:
         rows = rows.where(~in_crowd).unionByName(rows.where(in_crowd).distinct())
     salts = F.when(in_crowd, _shuffle_partitions(rows.sparkSession)).otherwise(1)
     replicas = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     # Spark does not know how much the replicas have grown, and might broadcast them.
-    return rows.withColumn(SALT, F.pmod(F.hash(*by), salts)), replicas.hint("merge")
+    return dealt(rows.withColumn(SALT, F.pmod(F.hash(*by), salts)), *keys, SALT), replicas.hint("merge")
 
 
 def _is_among(column: Column, values: set) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.operators.corrections import apply_corrections, winning_pings
+from kickstand.operators.crowds import join_salted
 from kickstand.operators.sieve import Sieve, count_copies
 from kickstand.operators.spatial import join_recent_nearby
 from kickstand.plans import late, retention, tables
@@ -200,3 +201,14 @@ def test_pings_far_from_every_search_are_not_shuffled_however_many_searches_ther
         found = bag(join_recent_nearby(probes, pings, 200, 120), "sign")
     assert work["shuffled_rows"] < PINGS_NUM / 10
     assert found == {("0",): 199}
+
+
+@pytest.mark.parametrize("key", ["id", "if(id % 2 = 0, 0, id)"])
+def test_salted_join_takes_more_tasks_for_more_rows_and_shuffles_them_once(session, pings, monkeypatch, key):
+    monkeypatch.setattr("kickstand.operators.crowds.JOIN_ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", 1_000)
+    rows, partners = session.range(PINGS_NUM).selectExpr("id", f"{key} AS key"), session.range(PINGS_NUM).toDF("key")
+    with measured(session) as work:
+        tasks = bag(join_salted(rows, partners, ["key"]).select(F.spark_partition_id()))
+    assert tasks.total() == PINGS_NUM and max(tasks.values()) < 5_000
+    assert work["shuffled_rows"] < 2.6 * PINGS_NUM
