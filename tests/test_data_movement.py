@@ -212,3 +212,10 @@ def test_salted_join_takes_more_tasks_for_more_rows_and_shuffles_them_once(sessi
         tasks = bag(join_salted(rows, partners, ["key"]).select(F.spark_partition_id()))
     assert tasks.total() == PINGS_NUM and max(tasks.values()) < 5_000
     assert work["shuffled_rows"] < 2.6 * PINGS_NUM
+
+
+def test_filling_all_tables_sorts_no_pings_for_their_write(session, warehouse, pings):
+    with measured(session) as work:
+        tables.build_warehouse(pings, no_rows(session, WEATHER_STAGING), warehouse)
+    assert work["written_rows"] == PINGS_NUM + 1
+    assert work["rows_held_and_written"] == 0
