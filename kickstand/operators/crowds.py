@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil, inf
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ BROADCAST_ROWS = 500_000
 # About this many rows of a few small columns are sorted by one task of a salted join.
 JOIN_ROWS_PER_TASK = 500_000
 
+# About this many whole pings are sorted by one task that puts keys in order, which takes some 200 MB.
+SORT_ROWS_PER_TASK = 500_000
+
 SALT = "_salt"
 
 
@@ -37,22 +41,25 @@ def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     the number of partitions bounds the number of crowds. The condition names their values, so that a scan for them
     can skip the files and row groups that have none.
     """
-    key, partitions = F.xxhash64(*keys), _shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(min(_SAMPLED_ROWS / CROWD_ROWS, 1.0), seed=0).select(F.struct(key, *keys).alias("key"))
-    # The roll-up adds the size of the whole sample, under the key null.
-    sizes = sample.rollup("key").count().where(f"count >= {min(_SAMPLED_ROWS, CROWD_ROWS)}")
-    largest = dict(sizes.orderBy(F.desc("count")).take(int(partitions / _CROWD_SHARE) + 1))
-    partition_size = largest.pop(None, 0) / partitions
-    crowds = [crowd for crowd, size in largest.items() if size >= partition_size * _CROWD_SHARE]
-    if not crowds:
-        return None
-    return reduce(and_, map(_is_among, [key, *map(F.col, keys)], map(set, zip(*crowds))))
+    return _crowds_and_tasks(rows, keys)[0]
 
 
 def split_off_crowds(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary keys, and those of crowds or None."""
-    in_crowd = find_crowds(rows, keys)
-    return (rows, None) if in_crowd is None else (rows.where(~in_crowd), rows.where(in_crowd))
+    return _split(rows, find_crowds(rows, keys))
+
+
+def split_for_sort(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None, int | None]:
+    """Like `split_off_crowds`, and also return the number of tasks in which the rows can be sorted without spilling.
+
+    It follows the size of the sample, however few shuffle partitions the session has, and crowds are measured against
+    one such task. It is None if the rows are so few that Spark may share them out as it likes.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    in_crowd, tasks = _crowds_and_tasks(rows, keys, SORT_ROWS_PER_TASK)
+    are_few = tasks <= min(_shuffle_partitions(rows.sparkSession), cores)
+    # Whole waves of tasks leave no core idle, and their number seldom depends on the luck of the sample.
+    return *_split(rows, in_crowd), None if are_few else ceil(tasks / cores) * cores
 
 
 def join_evenly(rows: DataFrame, partners: DataFrame, keys: Sequence[str], partners_num: int) -> DataFrame:
@@ -118,6 +125,29 @@ def salt_crowds(
     return dealt(rows.withColumn(SALT, F.pmod(F.hash(*by), salts)), *keys, SALT), replicas.hint("merge")
 
 
+def _crowds_and_tasks(rows: DataFrame, keys: Sequence[str], rows_per_task: float = inf) -> tuple[Column | None, int]:
+    """Return what `find_crowds` does if no partition has over `rows_per_task` rows, and how many that takes."""
+    key, partitions = F.xxhash64(*keys), _shuffle_partitions(rows.sparkSession)
+    fraction = min(_SAMPLED_ROWS / CROWD_ROWS, 1.0)
+    sample = rows.sample(fraction, seed=0).select(F.struct(key, *keys).alias("key"))
+    # The roll-up adds the size of the whole sample, under the key null.
+    sizes = sample.rollup("key").count().where(f"count >= {min(_SAMPLED_ROWS, CROWD_ROWS)}").orderBy(F.desc("count"))
+    largest = dict(sizes.take(int(partitions / _CROWD_SHARE) + 1))
+    tasks = ceil(largest.get(None, 0) / fraction / rows_per_task)
+    if tasks > partitions and len(largest) > partitions / _CROWD_SHARE:
+        # Smaller partitions can have more crowds than were fetched.
+        largest = dict(sizes.take(int(tasks / _CROWD_SHARE) + 1))
+    partition_size = largest.pop(None, 0) / max(partitions, tasks)
+    crowds = [crowd for crowd, size in largest.items() if size >= partition_size * _CROWD_SHARE]
+    if not crowds:
+        return None, tasks
+    return reduce(and_, map(_is_among, [key, *map(F.col, keys)], map(set, zip(*crowds)))), tasks
+
+
+def _split(rows: DataFrame, in_crowd: Column | None) -> tuple[DataFrame, DataFrame | None]:
+    return (rows, None) if in_crowd is None else (rows.where(~in_crowd), rows.where(in_crowd))
+
+
 def _is_among(column: Column, values: set) -> Column:
     """Like `isin`, but never null, and true for null if that is among the values."""
     is_listed = column.isNotNull() & column.isin(list(values - {None}))

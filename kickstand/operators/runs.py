@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import time_slot
-from kickstand.operators.crowds import split_off_crowds
+from kickstand.operators.crowds import split_for_sort
 
 
 def partial_runs(
@@ -26,13 +26,19 @@ def partial_runs(
     Pings are ordered by the columns in `first`, of which `last` must be a prefix. `pings_num` counts each
     run's rows. An ordinary key takes one shuffle and one sort. A crowd is aggregated instead, first by its
     copies and then by time, which leaves at most one run per slot: 576 a day for silences of 150 seconds.
+    More pings are sorted by more tasks, not by larger ones.
     """
-    ordinary, crowds = split_off_crowds(pings, keys)
-    runs = _sorted_runs(ordinary, keys, silence, first, last)
+    ordinary, crowds, tasks = split_for_sort(pings, keys)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows
+
+    runs = _sorted_runs(dealt(ordinary), keys, silence, first, last)
     if crowds is None:
         return runs
     distinct = crowds.groupBy(*keys, *first).count()
-    return runs.unionByName(slot_runs(distinct, keys, silence, first, last, pings_num=F.sum("count")))
+    # Dealt alike, both kinds of runs stay in these tasks when they are linked.
+    return runs.unionByName(dealt(slot_runs(distinct, keys, silence, first, last, pings_num=F.sum("count"))))
 
 
 def slot_runs(

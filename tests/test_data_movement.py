@@ -15,6 +15,7 @@ from kickstand.operators.corrections import apply_corrections, winning_pings
 from kickstand.operators.crowds import join_salted
 from kickstand.operators.sieve import Sieve, count_copies
 from kickstand.operators.spatial import join_recent_nearby
+from kickstand.operators.trips import calculate_trips, ping_runs
 from kickstand.plans import late, retention, tables
 from kickstand.schemas import MOBILITY_STAGING, WEATHER_STAGING
 from kickstand.session import materialize
@@ -219,3 +220,24 @@ def test_filling_all_tables_sorts_no_pings_for_their_write(session, warehouse, p
         tables.build_warehouse(pings, no_rows(session, WEATHER_STAGING), warehouse)
     assert work["written_rows"] == PINGS_NUM + 1
     assert work["rows_held_and_written"] == 0
+
+
+@pytest.mark.parametrize("vehicles", [100, 200])
+def test_more_pings_are_sorted_by_more_tasks_and_not_by_larger_ones(session, pings, monkeypatch, vehicles):
+    monkeypatch.setattr("kickstand.operators.crowds.SORT_ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", 500)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    runs = ping_runs(pings.where(f"int(sign) < {vehicles}")).withColumn("task", F.spark_partition_id())
+    sorted_pings = dict(runs.groupBy("task").sum("pings_num").collect()).values()
+    assert sum(sorted_pings) == 100 * vehicles and max(sorted_pings) <= 2_000
+
+
+def test_key_that_outgrows_a_task_is_cut_up_and_keeps_its_trips(session, pings, monkeypatch):
+    monkeypatch.setattr("kickstand.operators.crowds.CROWD_ROWS", 50)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = pings.withColumn("sign", F.expr("if(int(sign) < 100, string(nullif(int(sign) % 10, 0)), sign)"))
+    rows = rows.withColumn("time", F.expr(f"time + if(time < {MIDNIGHT + 6_000}, 0, 18000)"))
+    trips = bag(calculate_trips(rows))
+    monkeypatch.setattr("kickstand.operators.crowds.SORT_ROWS_PER_TASK", 800)
+    assert bag(ping_runs(rows).groupBy("sign").count(), "count") == {(2,): 100, (100 * 120 // 150,): 10}
+    assert bag(calculate_trips(rows)) == trips and trips.total() == 110
