@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.clock import time_slot
+from kickstand.functions.texts import pack_texts_sql, unpack_text_sql
 from kickstand.operators.crowds import split_for_sort
 
 
@@ -29,16 +30,13 @@ def partial_runs(
     More pings are sorted by more tasks, not by larger ones.
     """
     ordinary, crowds, tasks = split_for_sort(pings, keys)
-
-    def dealt(rows: DataFrame) -> DataFrame:
-        return rows.repartition(tasks, *keys) if tasks else rows
-
-    runs = _sorted_runs(dealt(ordinary), keys, silence, first, last)
+    runs = _sorted_runs(ordinary, keys, silence, first, last, tasks)
     if crowds is None:
         return runs
     distinct = crowds.groupBy(*keys, *first).count()
+    slots = slot_runs(distinct, keys, silence, first, last, pings_num=F.sum("count"))
     # Dealt alike, both kinds of runs stay in these tasks when they are linked.
-    return runs.unionByName(dealt(slot_runs(distinct, keys, silence, first, last, pings_num=F.sum("count"))))
+    return runs.unionByName(_dealt(slots, keys, tasks))
 
 
 def slot_runs(
@@ -89,11 +87,23 @@ def merge_runs(runs: DataFrame, keys: Sequence[str], silence: int, **measures: C
 
 
 def _sorted_runs(
-    pings: DataFrame, keys: Sequence[str], silence: int, first: Sequence[str], last: Sequence[str]
+    pings: DataFrame, keys: Sequence[str], silence: int, first: Sequence[str], last: Sequence[str], tasks: int | None
 ) -> DataFrame:
-    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY time, first)"
+    # The texts that end the order travel as one, and are taken apart only for the pings at the edges of runs.
+    types = dict(pings.dtypes)
+    plain = first[: max(no for no, name in enumerate(first, 1) if types[name] != "string")]
+    texts = first[len(plain) :]
+    carried = {name: name for name in plain} | ({"_texts": pack_texts_sql(texts)} if texts else {})
+    fields = {name: f"ping.{name}" for name in plain}
+    fields |= {name: unpack_text_sql("ping._texts", no) for no, name in enumerate(texts, 1)}
+
+    def unpacked(names: Sequence[str]) -> str:
+        return "struct({})".format(", ".join(f"{fields[name]} AS {name}" for name in names))
+
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY time, ping)"
+    narrow = pings.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in carried.items()))
     # Packed into one struct, a ping goes through the sort and the window as a single block of bytes.
-    packed = pings.selectExpr(*keys, "time", f"struct({', '.join(first)}) AS first")
+    packed = _dealt(narrow, keys, tasks).selectExpr(*keys, "time", f"struct({', '.join(carried)}) AS ping")
     edges = packed.selectExpr(
         "*",
         f"row_number() {in_order} AS row_no",
@@ -102,17 +112,21 @@ def _sorted_runs(
     ).where("opens OR closes")
 
     # Among the edges, a ping that opens a run either closes it too or is followed by the one that does.
-    ending = "struct({})".format(", ".join(f"first.{name}" for name in last))
+    ending = unpacked(last)
     runs = edges.selectExpr(
         *keys,
         "opens",
-        "first",
+        f"{unpacked(first)} AS first",
         f"if(closes, {ending}, lead({ending}) {in_order}) AS last",
         f"if(closes, 0, lead(row_no) {in_order} - row_no) + 1L AS pings_num",
     )
     return runs.where("opens").drop("opens")
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _extreme(pick: Callable[[Column], Column], columns: Sequence[str]) -> Column:
     """Aggregate: the least or greatest struct of some columns. On a bare number Spark needs no sort for it."""
     if len(columns) == 1:

@@ -6,11 +6,13 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.functions.texts import pack_texts_sql, unpack_text_sql
 from kickstand.operators.corrections import apply_corrections, winning_pings
 from kickstand.operators.crowds import join_salted
 from kickstand.operators.sieve import Sieve, count_copies
@@ -241,3 +243,20 @@ def test_key_that_outgrows_a_task_is_cut_up_and_keeps_its_trips(session, pings,
     monkeypatch.setattr("kickstand.operators.crowds.SORT_ROWS_PER_TASK", 800)
     assert bag(ping_runs(rows).groupBy("sign").count(), "count") == {(2,): 100, (100 * 120 // 150,): 10}
     assert bag(calculate_trips(rows)) == trips and trips.total() == 110
+
+
+def test_packed_texts_sort_as_their_columns_do_and_come_back_unchanged(session):
+    texts = [None, *("".join(chars) for size in range(3) for chars in product("\0\1\2 ä", repeat=size)), "\1\0\0\2"]
+    rows = frame(session, list(product(texts, texts, [None, "", "\0"])), "a string, b string, c string")
+    packed = rows.selectExpr(f"{pack_texts_sql(rows.columns)} AS texts").orderBy("texts")
+    unpacked = packed.selectExpr(*(unpack_text_sql("texts", position) for position in (1, 2, 3)))
+    assert unpacked.collect() == rows.orderBy(*rows.columns).collect()
+
+
+def test_filling_all_tables_shuffles_few_bytes_for_the_labels_of_a_ping(session, warehouse, pings):
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    names = ("model", "code", "energytype", "lastactivity", "manufacturer", "provider", "category")
+    rows = pings.withColumns({name: F.expr(f"left(md5(sign), pmod(hash(sign, '{name}'), 10))") for name in names})
+    with measured(session) as work:
+        tables.build_warehouse(rows, no_rows(session, WEATHER_STAGING), warehouse)
+    assert work["shuffled_bytes"] < 60 * PINGS_NUM
